@@ -11,10 +11,12 @@ from tallywood.storage import child, escape_glob
 # A file with quoted line breaks can't be split when it is read, so none may grow too long.
 MAX_RECORDS_PER_FILE = 2_000_000
 
-# Spark's defaults would escape with backslashes, trim text and cut times to milliseconds.
+# Spark's defaults would escape with backslashes, trim text, lose quoted NUL characters and cut
+# times to milliseconds.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

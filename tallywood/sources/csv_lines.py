@@ -7,7 +7,7 @@ The functions here work on a table of lines: `line_id` (rising in file order), `
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StructField, StructType
 
 from tallywood.frames import aggregate, small_frame, sorted_report, spread, union_all
 from tallywood.functions import csv_text
@@ -158,13 +158,9 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame) -> StructType:
-    """The schema that `infer_types` arrives at."""
+    """The schema that `infer_types` arrives at. Without a header it has no columns."""
     columns = infer_types(lines).collect()
-    if not columns:
-        raise ValueError("The CSV input has no header to take column names from")
-    return StructType.fromDDL(
-        ", ".join(f"{quoted(column.column_name)} {column.inferred_type}" for column in columns)
-    )
+    return StructType([StructField(c.column_name, DataType.fromDDL(c.inferred_type)) for c in columns])
 
 
 def index_rows(lines: DataFrame) -> DataFrame:

@@ -29,7 +29,10 @@ MAX_CLASSES_FOR_TIGHT_BOUND = 8
 
 
 class SplitSearch:
-    """Finds each node's best split, or with `per_feature` its best split on every feature."""
+    """Finds each node's best split, or with `per_feature` its best split on every feature.
+
+    Features are compared even in a pure node, which a tree would leave unsplit.
+    """
 
     def __init__(self, points: Points, settings: TreeSettings, per_feature: bool = False):
         self._settings = settings
@@ -38,6 +41,7 @@ class SplitSearch:
         self._counts = points.count_columns
         self._weights = [*points.count_columns, "points"]
         self._contest = [*NODE_KEY, "feature"] if per_feature else list(NODE_KEY)
+        self._impurity_floor = -1.0 if per_feature else float(settings.impurity_floor)
 
     def run(self, routed: DataFrame) -> Measured:
         """Search the nodes that `routed`, a frame of points with a `node_path`, falls into.
@@ -120,7 +124,7 @@ class SplitSearch:
         weighted = self._impurity.weighted_sql
         left, right = self._of("left"), self._of("right")
         node = weighted([f"({a} + {b})" for a, b in zip(left, right)], "(left_rows + right_rows)")
-        is_impure = f"{node} > {literal(float(self._settings.impurity_floor))}"
+        is_impure = f"{node} > {literal(self._impurity_floor)}"
         is_allowed = f"least(left_rows, right_rows) >= {self._settings.min_leaf_rows}"
         cost = f"{weighted(left, 'left_rows')} + {weighted(right, 'right_rows')}"
         return sides.selectExpr(

@@ -1,0 +1,65 @@
+"""A Spark session and the data folders that the tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from tallywood.frames import small_frame
+from tallywood.session import build_session
+from tests import awkward_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A session far from UTC, since no result may depend on the time zone."""
+    session = build_session(
+        "tallywood tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "20",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    """The smallest generated tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, sample_dir):
+    """Small tables full of gaps, ties, copies and hostile text."""
+    return awkward_tables.write(tmp_path_factory.mktemp("awkward"), Path(sample_dir))
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def frame(spark):
+    """Build a frame from a schema and rows; a row of one column may be a bare value."""
+
+    def build(schema, rows):
+        return small_frame(spark, [r if isinstance(r, tuple) else (r,) for r in rows], schema)
+
+    return build
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles spread over all partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
