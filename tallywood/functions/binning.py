@@ -34,22 +34,33 @@ class Bins:
 
 
 def coarse_bin(value: Sql) -> Sql:
-    """Round a double to its leading bits, which puts neighbouring values into the same bin.
+    """Name a bin of neighbouring doubles: those that round to the same leading bits.
 
     A bin is under 1% of its values wide, so no earlier pass has to find the column's range, and
-    small integers get a bin each. The arithmetic is Veltkamp's splitting (Dekker, 1971). Values
-    on which it could overflow are their own bins.
+    small integers get a bin each. The rounding is Veltkamp's splitting (Dekker, 1971). Values on
+    which it could overflow are their own bins.
     """
     scaled = f"{value} * {literal(2.0 ** (53 - COARSE_BITS) + 1)}"
-    return f"IF(abs({value}) < {literal(2.0**900)}, {scaled} - ({scaled} - {value}), {value})"
+    rounded = f"{scaled} - ({scaled} - {value})"
+    return _bin_name(f"IF(abs({value}) < {literal(2.0**900)}, {rounded}, {value})")
 
 
 def finer_bin(value: Sql, low: Sql, high: Sql, size: Sql) -> Sql:
-    """Divide a bin of `size` values between `low` and `high`.
+    """Name the parts of a bin that has `size` values between `low` and `high`.
 
     A bin that one task can sort falls apart into its values, and a larger one into parts of equal
-    width. A part is named by a number within the bin, so parts of different bins never collide.
+    width. A part is named after a number within the bin, so parts of different bins never collide.
     """
     width = f"(({high} - {low}) / {FINER_PARTS})"
     part = f"least({low} + floor(({value} - {low}) / {width}) * {width}, {high})"
-    return f"IF({size} > {MAX_SORTED_VALUES} AND {low} < {high} AND {width} > 0, {part}, {value})"
+    return _bin_name(f"IF({size} > {MAX_SORTED_VALUES} AND {width} > 0, {part}, {value})")
+
+
+def max_finer_bins(size: Sql) -> Sql:
+    """The most parts that `finer_bin` makes of a bin."""
+    return f"IF({size} > {MAX_SORTED_VALUES}, {FINER_PARTS + 1}, {size})"
+
+
+def _bin_name(member: Sql) -> Sql:
+    """Hashing 64 bits to 64 is one-to-one. Round doubles would collide in Spark's hash tables."""
+    return f"xxhash64({member})"

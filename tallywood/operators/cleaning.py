@@ -111,7 +111,8 @@ def fill_by_group(
         "*", *(f"{present(field)} AS {key}" for field, key in zip(fields_of(df, by), join_keys))
     )
     filled = {f.name: f"coalesce({present(f)}, {fills[f.name]})" for f in fields_of(df, fills)}
-    return _with_replaced(lookup(keyed, table, join_keys), filled).drop(*table.frame.columns)
+    joined = lookup(keyed, table, join_keys, equals="<=>")
+    return _with_replaced(joined, filled).drop(*table.frame.columns)
 
 
 def _with_replaced(df: DataFrame, replacements: Mapping[str, Sql]) -> DataFrame:

@@ -66,25 +66,30 @@ def _bytes(value: Sql, data_type: DataType) -> Sql:
     return "8"
 
 
-def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of `table` to the rows with the same keys. Null keys match each other."""
+def lookup(
+    rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "left", equals: str = "="
+) -> DataFrame:
+    """Add the columns of `table` to the rows with the same keys.
+
+    `how` is "left" or "inner". With `equals="<=>"`, null keys match each other.
+    """
     if table.is_small or rows.isStreaming:
-        return _join(rows, table.for_join(), keys, how)
-    return salted_join(rows, table.for_join(), keys, how)
+        return _join(rows, table.for_join(), keys, how, equals)
+    return salted_join(rows, table.for_join(), keys, how, equals)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", equals: str = "="
 ) -> DataFrame:
-    """Join to a table of any size, dividing each hot key of `rows` among many tasks.
+    """`lookup` in a table of any size, dividing each hot key of `rows` among many tasks.
 
-    A hot row's salt is its input partition, which a retried task reproduces; the table's rows for
-    hot keys are repeated once per salt. `how` is "left" or "inner". Null keys match each other.
+    A hot row's salt is its input partition, which a retried task reproduces. The table's rows for
+    hot keys are repeated once per salt.
     """
     key_hash = f"xxhash64({listed(keys)})"
     hot_hashes = _hot_values(rows, key_hash)
     if not hot_hashes:
-        return _join(rows, table, keys, how)
+        return _join(rows, table, keys, how, equals)
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})"
     n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
     salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {n_salts}, 0) AS __salt")
@@ -92,7 +97,7 @@ def salted_join(
     repeated = table.withColumns(same_types).selectExpr(
         "*", f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0))) AS __salt"
     )
-    return _join(salted, repeated, [*keys, "__salt"], how).drop("__salt")
+    return _join(salted, repeated, [*keys, "__salt"], how, equals).drop("__salt")
 
 
 def _hot_values(rows: DataFrame, value: Sql) -> list[int]:
@@ -103,8 +108,10 @@ def _hot_values(rows: DataFrame, value: Sql) -> list[int]:
     return [item for item, n_rows in found.top if n_rows >= threshold]
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, equals: str
+) -> DataFrame:
     aliases = {key: f"__match_{position}" for position, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    condition = " AND ".join(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items())
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())

@@ -97,10 +97,8 @@ def _best_cuts(
     cuts = cuts.take(near[np.argsort(cuts.node[near], kind="stable")])
     nodes, winners, n_near = np.unique(cuts.node, return_index=True, return_counts=True)
     for i in np.flatnonzero((n_near > 1) & ~impurity.close_means_equal(n_rows[nodes])):
-        lefts = cuts.left[:, winners[i] : winners[i] + n_near[i]].T
-        rights = totals[:, nodes[i]] - lefts
-        gains = list(map(impurity.exact_gain, lefts.tolist(), rights.tolist()))
-        winners[i] += gains.index(max(gains))
+        left = cuts.left[:, winners[i] : winners[i] + n_near[i]]
+        winners[i] += impurity.first_best(left, totals[:, [nodes[i]]] - left)
     return cuts.take(winners)
 
 

@@ -13,23 +13,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallywood.frames import aggregate, union_all
-from tallywood.functions.sql import array_of, rows_of
+from tallywood.functions.sql import Sql, array_of, rows_of
 from tallywood.operators.joins import Measured, lookup, measure
 from tallywood.storage import checkpoint
 from tallywood.trees.best_first import limit_leaves
 from tallywood.trees.branches import grow_branch
-from tallywood.trees.nodes import IS_LEAF, NODE_FIELDS, NODE_KEY, Trees
+from tallywood.trees.nodes import IS_LEAF, NODE_FIELDS, NODE_KEY, SPLIT_COLUMNS, Trees
 from tallywood.trees.points import Points
 from tallywood.trees.settings import TreeSettings
 from tallywood.trees.splits import SplitSearch
 
 # A task gets a core's fair share of the points, within these bounds on points times features.
-MIN_TASK_CELLS = 250_000
-MAX_TASK_CELLS = 4_000_000
-MAX_TASK_POINTS = 500_000
+MIN_TASK_CELLS = 1_000_000
+MAX_TASK_CELLS = 8_000_000
+MAX_TASK_POINTS = 1_000_000
 
 LEVELS_PER_CHECKPOINT = 4
 
+# While the crown grows, a `node` is its path in binary after a leading 1, because Spark groups
+# and joins far faster by a number. Nodes too deep for a bigint go by the path itself.
+MAX_NUMBERED_DEPTH = 62
+
+_CROWN_KEY = ("tree", "node")
+
 
 def grow(points: Points, settings: TreeSettings = TreeSettings()) -> Trees:
     """Grow one tree for each `tree` of `points`. A tree without points has no nodes."""
@@ -73,30 +79,36 @@ def _grow_crown(
     points: Points, settings: TreeSettings, task_points: int
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """Split until every node fits a task. Return the nodes, and the points left to grow on."""
-    search = SplitSearch(points, settings)
-    routed = points.frame.selectExpr("*", "'' AS node_path")
+    search = SplitSearch(points, _CROWN_KEY, settings)
+    routed = points.frame.selectExpr("*", "1L AS node")
     crown, branches = [], []
-    for child_depth in itertools.count(1):
+    for depth in itertools.count():
         splits = search.run(routed)
-        crown.append(splits.frame.drop("left_points", "right_points"))
-        if child_depth == settings.depth_limit:
+        splits = splits.narrowed(splits.frame.selectExpr("*", f"{_path(depth)} AS node_path"))
+        crown.append(splits.frame.select(*NODE_KEY, "class_counts", *SPLIT_COLUMNS))
+        if depth + 1 == settings.depth_limit:
             crown.append(_children_as_leaves(splits.frame))
             break
-        if settings.max_leaves and 2**child_depth > settings.max_leaves:
+        if settings.max_leaves and 2 ** (depth + 1) > settings.max_leaves:
             splits = _within_leaf_limit(splits, union_all(crown), settings)
         if splits.facts.largest_child is None:
             break
-        routed = _descend(routed, splits, points)
+        routed = _descend(routed, splits, depth, points)
+        with_path = [*points.frame.columns, f"{_path(depth + 1)} AS node_path"]
         if splits.facts.largest_child <= task_points:
-            branches.append(routed)
+            branches.append(routed.selectExpr(*with_path))
             break
-        if child_depth % LEVELS_PER_CHECKPOINT == 0 or not splits.is_small:
+        if (depth + 1) % LEVELS_PER_CHECKPOINT == 0 or not splits.is_small:
             routed = checkpoint(routed)
-            branches.append(routed.where(f"node_points <= {task_points}"))
+            branches.append(routed.where(f"node_points <= {task_points}").selectExpr(*with_path))
             routed = routed.where(f"node_points > {task_points}")
     return crown, branches
 
 
+def _path(depth: int) -> Sql:
+    return "translate(substr(bin(node), 2), '01', 'LR')" if depth <= MAX_NUMBERED_DEPTH else "node"
+
+
 def _children_as_leaves(splits: DataFrame) -> DataFrame:
     right_counts = "zip_with(class_counts, left_counts, (total, part) -> total - part)"
     children = rows_of(
@@ -114,16 +126,18 @@ def _within_leaf_limit(splits: Measured, crown: DataFrame, settings: TreeSetting
     return measure(checkpoint(kept), largest_child="max(greatest(left_points, right_points))")
 
 
-def _descend(routed: DataFrame, splits: Measured, points: Points) -> DataFrame:
-    """Move points to the children of their nodes. Points in leaves drop out."""
-    rules = splits.frame.where(f"NOT {IS_LEAF}").drop("class_counts", "left_counts")
-    goes_left = f"{array_of(points.value_columns)}[feature] <= threshold"
-    return lookup(routed, splits.narrowed(rules), NODE_KEY, "inner").selectExpr(
-        "tree",
-        *points.value_columns,
-        *points.count_columns,
-        f"concat(node_path, IF({goes_left}, 'L', 'R')) AS node_path",
-        f"IF({goes_left}, left_points, right_points) AS node_points",
+def _descend(routed: DataFrame, splits: Measured, depth: int, points: Points) -> DataFrame:
+    """Move points from their nodes at `depth` to the children. Points in leaves drop out."""
+    rules = splits.frame.where(f"NOT {IS_LEAF}").drop("node_path", "class_counts", "left_counts")
+    goes_right = f"{array_of(points.value_columns)}[feature] > threshold"
+    if depth < MAX_NUMBERED_DEPTH:
+        child = f"2 * node + int({goes_right})"
+    else:
+        child = f"concat({_path(depth)}, IF({goes_right}, 'R', 'L'))"
+    return lookup(routed, splits.narrowed(rules), _CROWN_KEY, "inner").selectExpr(
+        *points.frame.columns,
+        f"{child} AS node",
+        f"IF({goes_right}, right_points, left_points) AS node_points",
     )
 
 
@@ -142,5 +156,4 @@ def _grow_branches(
     # The work per byte is high, so the partitions are set here rather than merged by their size.
     n_tasks = 1 + 4 * points.max_points // max(task_points, _fair_task_points(points))
     schema = f"tree {routed.schema['tree'].dataType.simpleString()}, {NODE_FIELDS}"
-    handed_over = routed.select(*NODE_KEY, *value_columns, *count_columns)
-    return handed_over.repartition(n_tasks, *NODE_KEY).groupBy(*NODE_KEY).applyInArrow(finish, schema)
+    return routed.repartition(n_tasks, *NODE_KEY).groupBy(*NODE_KEY).applyInArrow(finish, schema)

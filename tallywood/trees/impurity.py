@@ -31,7 +31,7 @@ class Gini:
     def weighted(self, counts: np.ndarray) -> np.ndarray:
         """The weighted impurity of each column of class counts."""
         n_rows = counts.sum(axis=0, dtype=float)
-        return (counts * (n_rows - counts)).sum(axis=0) / n_rows
+        return (counts * (n_rows - counts)).sum(axis=0) / np.maximum(n_rows, 1)
 
     def gain_sql(self, left: Sequence[Sql], n_left: Sql, right: Sequence[Sql], n_right: Sql) -> Sql:
         """A split's fall in weighted impurity, in a form that is exactly 0 when nothing falls."""
@@ -45,21 +45,10 @@ class Gini:
         squares = sum((a * n_right - b * n_left) ** 2 for a, b in zip(left, right))
         return squares * GAIN_UNIT // (n_left * n_right * (n_left + n_right))
 
-    def tie_rank_sql(
-        self, left: Sequence[Sql], n_left: Sql, right: Sequence[Sql], n_right: Sql
-    ) -> Sql:
-        """A key that rises with the gain within a node, and is equal for equal gains.
-
-        It is the long division of a fraction of integers, which fit Spark's decimals for nodes of
-        up to seven trillion rows.
-        """
-
-        def squares(counts: Sequence[Sql]) -> Sql:
-            return " + ".join(f"CAST({count} AS decimal(38)) * {count}" for count in counts)
-
-        dividend = f"(({squares(left)}) * {n_right} + ({squares(right)}) * {n_left})"
-        divisor = f"(CAST({n_left} AS decimal(38)) * {n_right})"
-        return f"array({dividend} DIV {divisor}, {dividend} % {divisor} * {10**12} DIV {divisor})"
+    def first_best(self, left: np.ndarray, right: np.ndarray) -> int:
+        """The first of a node's close splits, one per column, whose exact gain is the greatest."""
+        gains = list(map(self.exact_gain, left.T.tolist(), right.T.tolist()))
+        return gains.index(max(gains))
 
     def close_means_equal(self, n_rows: np.ndarray) -> np.ndarray:
         """Whether nodes are so small that unequal gains always differ by more than the slack."""
@@ -81,7 +70,8 @@ class Entropy:
 
     def weighted(self, counts: np.ndarray) -> np.ndarray:
         """The weighted impurity of each column of class counts."""
-        return (counts * np.log2(counts.sum(axis=0) / np.maximum(counts, 1))).sum(axis=0)
+        n_rows = np.maximum(counts.sum(axis=0), 1)
+        return (counts * np.log2(n_rows / np.maximum(counts, 1))).sum(axis=0)
 
     def gain_sql(self, left: Sequence[Sql], n_left: Sql, right: Sequence[Sql], n_right: Sql) -> Sql:
         """A split's fall in weighted impurity, in a form that is exactly 0 when nothing falls."""
@@ -111,11 +101,9 @@ class Entropy:
             self._known_terms[count] = int(digits.multiply(bits, count * GAIN_UNIT))
         return self._known_terms[count]
 
-    def tie_rank_sql(
-        self, left: Sequence[Sql], n_left: Sql, right: Sequence[Sql], n_right: Sql
-    ) -> Sql:
-        """The same key for every split, as close gains count as equal."""
-        return "array(0L)"
+    def first_best(self, left: np.ndarray, right: np.ndarray) -> int:
+        """The first of a node's close splits, as they all count as equal."""
+        return 0
 
     def close_means_equal(self, n_rows: np.ndarray) -> np.ndarray:
         """True for nodes of any size."""

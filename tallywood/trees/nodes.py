@@ -9,7 +9,7 @@ from tallywood.frames import aggregate, small_frame, union_all
 from tallywood.functions.numeric import share
 from tallywood.functions.sql import Sql, constant_array
 from tallywood.storage import checkpoint
-from tallywood.trees.impurity import criterion_named
+from tallywood.trees.impurity import Criterion, criterion_named
 
 NODE_KEY = ("tree", "node_path")
 SPLIT_COLUMNS = ("feature", "threshold", "left_counts")
@@ -32,6 +32,24 @@ def collapse(nodes: DataFrame, condition: Sql) -> DataFrame:
     )
 
 
+class CountColumns:
+    """Expressions over the `class_counts` and `left_counts` of a node.
+
+    `gain` is the weighted impurity that its split removes, and null for a leaf.
+    """
+
+    def __init__(self, n_classes: int, criterion: Criterion):
+        both = [f"class_counts[{i}]" for i in range(n_classes)]
+        self.left = [f"left_counts[{i}]" for i in range(n_classes)]
+        self.right = [f"({total} - {part})" for total, part in zip(both, self.left)]
+        self.n_rows, self.n_left, self.n_right = (
+            f"({' + '.join(counts)})" for counts in (both, self.left, self.right)
+        )
+        self.weighted_impurity = criterion.weighted_sql(both, self.n_rows)
+        gain = criterion.gain_sql(self.left, self.n_left, self.right, self.n_right)
+        self.gain = f"IF({IS_LEAF}, NULL, {gain})"
+
+
 @dataclass(frozen=True)
 class Trees:
     """One or more trees over the same features and classes.
@@ -55,28 +73,10 @@ class Trees:
         """Checkpoint the nodes, for trees that are read more than once."""
         return replace(self, nodes=checkpoint(self.nodes))
 
-    def _counts(self, column: str) -> list[Sql]:
-        return [f"{column}[{i}]" for i in range(len(self.classes))]
-
-    @property
-    def n_rows(self) -> Sql:
-        """A node's training rows."""
-        return f"({' + '.join(self._counts('class_counts'))})"
-
-    @property
-    def weighted_impurity(self) -> Sql:
-        """A node's rows times its impurity."""
-        counts = self._counts("class_counts")
-        return criterion_named(self.criterion).weighted_sql(counts, self.n_rows)
-
     @property
-    def gain(self) -> Sql:
-        """The weighted impurity that a node's split removes; null for a leaf."""
-        left = self._counts("left_counts")
-        right = [f"({total} - {part})" for total, part in zip(self._counts("class_counts"), left)]
-        n_left, n_right = (f"({' + '.join(side)})" for side in (left, right))
-        gain = criterion_named(self.criterion).gain_sql(left, n_left, right, n_right)
-        return f"IF({IS_LEAF}, NULL, {gain})"
+    def counts(self) -> CountColumns:
+        """Expressions over a node's class counts."""
+        return CountColumns(len(self.classes), criterion_named(self.criterion))
 
     def label(self, class_index: Sql) -> Sql:
         """The label at a position of `classes`."""
@@ -90,9 +90,9 @@ class Trees:
             "length(node_path) AS depth",
             f"{constant_array(self.features, 'string')}[feature] AS feature",
             "threshold",
-            f"{self.n_rows} AS n_rows",
+            f"{self.counts.n_rows} AS n_rows",
             "class_counts",
-            f"{self.weighted_impurity} / {self.n_rows} AS impurity",
+            f"{self.counts.weighted_impurity} / {self.counts.n_rows} AS impurity",
             f"{self.label(MAJORITY)} AS prediction",
             f"{constant_array(names, 'string')}[{MAJORITY}] AS class_name",
         )
@@ -102,7 +102,7 @@ class Trees:
         every_feature = small_frame(
             self.nodes.sparkSession, enumerate(self.features), "feature int, name string"
         )
-        splits = self.nodes.where(f"NOT {IS_LEAF}").selectExpr("feature", f"{self.gain} AS gain")
+        splits = self.nodes.where(f"NOT {IS_LEAF}").selectExpr("feature", f"{self.counts.gain} AS gain")
         totals = aggregate(
             union_all([splits, every_feature]),
             ["feature"],
@@ -128,7 +128,7 @@ class Trees:
     def training_score(self) -> DataFrame:
         """One row: the `node_count` and the share of training rows predicted correctly."""
         correct = f"sum(IF({IS_LEAF}, array_max(class_counts), 0))"
-        n_rows = f"sum(IF({IS_LEAF}, {self.n_rows}, 0))"
+        n_rows = f"sum(IF({IS_LEAF}, {self.counts.n_rows}, 0))"
         return self.nodes.selectExpr(
             "count(*) AS node_count", f"{share(correct, n_rows)} AS train_accuracy"
         )

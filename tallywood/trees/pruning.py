@@ -55,7 +55,7 @@ class Prunable:
     def of(cls, trees: Trees) -> "Prunable":
         """Find the blocks: within each branch in a task, then through the crown in Spark SQL."""
         if trees.max_nodes <= MAX_TASK_NODES:
-            root_rows = f"max({trees.n_rows}) OVER (PARTITION BY tree) AS tree_rows"
+            root_rows = f"max({trees.counts.n_rows}) OVER (PARTITION BY tree) AS tree_rows"
             nodes = _link_in_tasks(trees.nodes.selectExpr("*", root_rows), ["tree"], trees)
         else:
             nodes = _link_large_trees(trees.stored())
@@ -71,7 +71,7 @@ class Prunable:
             "tree",
             "coalesce(alpha, 0D) AS alpha",
             "block",
-            f"coalesce(alpha, {trees.weighted_impurity} / tree_rows) AS impurity",
+            f"coalesce(alpha, {trees.counts.weighted_impurity} / tree_rows) AS impurity",
             f"IF({IS_LEAF}, 1, -1) AS leaves",
         )
         steps = aggregate(
@@ -154,7 +154,7 @@ def _link_in_tasks(nodes: DataFrame, keys: list[str], trees: Trees) -> DataFrame
 
 
 def _link_large_trees(trees: Trees) -> DataFrame:
-    roots = trees.nodes.where("node_path = ''").selectExpr("tree", f"{trees.n_rows} AS tree_rows")
+    roots = trees.nodes.where("node_path = ''").selectExpr("tree", f"{trees.counts.n_rows} AS tree_rows")
     sized = lookup(trees.nodes, measure(roots), ["tree"])
     branches = _link_in_tasks(sized.where("branch IS NOT NULL"), ["tree", "branch"], trees)
     crown = sized.where("branch IS NULL").selectExpr(
@@ -172,7 +172,7 @@ def _link_crown_level(nodes: DataFrame, depth: int, trees: Trees) -> DataFrame:
     top = f"IF(length(node_path) >= {depth}, left(node_path, {depth}), NULL) AS top"
     under = nodes.selectExpr("*", top)
     splits = under.where(f"top IS NOT NULL AND NOT {IS_LEAF}").selectExpr(
-        "tree", "top", "-alpha AS weakness", f"{trees.gain} / tree_rows AS gain"
+        "tree", "top", "-alpha AS weakness", f"{trees.counts.gain} / tree_rows AS gain"
     )
     subtree = ["tree", "top"]
     blocks = aggregate(splits, [*subtree, "weakness"], "sum(gain) AS gain", "count(*) AS size")

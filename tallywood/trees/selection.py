@@ -37,7 +37,7 @@ def score_nodes(trees: Trees, held_out: Points | None = None) -> DataFrame:
 
     Without held-out points, the training rows stand in for them.
     """
-    train = [f"{trees.n_rows} AS train_rows", "array_max(class_counts) AS train_correct"]
+    train = [f"{trees.counts.n_rows} AS train_rows", "array_max(class_counts) AS train_correct"]
     if held_out is None:
         scored = trees.nodes.selectExpr("*", *train)
         return scored.selectExpr("*", "train_rows AS test_rows", "train_correct AS test_correct")

@@ -39,6 +39,8 @@ class TreeSettings:
             value = getattr(self, name)
             if value is not None and value < minimum:
                 raise ValueError(f"{name} must be at least {minimum}, not {value}")
+        if self.tolerance >= 1:
+            raise ValueError(f"tolerance must be below 1, not {self.tolerance}")
         criterion_named(self.criterion)
 
     @property

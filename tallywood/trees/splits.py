@@ -1,31 +1,29 @@
 """The exact best split of many nodes at once, whatever their size, without sorting their values.
 
-One scan counts classes per node, feature and coarse bin. Cuts between bins can be scored from
-those counts, and the concavity of impurity bounds what a cut inside a bin could achieve. Only bins
-whose bound competes with the best cut so far are divided in another scan, so the shuffles carry
-bin counts rather than rows. (The idea is that of CLOUDS: Alsabti, Ranka and Singh, 1998.)
-
-For a class count, `rows` or `points`, a bin has `in_*` for what it holds, and `left_*` and
-`right_*` for the two sides of the cut at its upper end. A cut's `cost` is the weighted impurity of
-both sides.
+One aggregation counts classes per node, feature and coarse bin. Cuts between bins can be scored
+from those counts, and the concavity of impurity bounds what a cut inside a bin could achieve. The
+points are then joined to the bins whose bound competes with the best cut so far, and counted again
+in finer bins, until no bin is left open. So the shuffles carry bin counts rather than rows. (The
+idea is that of CLOUDS: Alsabti, Ranka and Singh, 1998.)
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate, small_frame, sorted_report
-from tallywood.functions.binning import coarse_bin, finer_bin
-from tallywood.functions.sql import Sql, array_of, listed, literal
+from tallywood.frames import aggregate, small_frame, sorted_report, union_all
+from tallywood.functions import binning
+from tallywood.functions.sql import array_of, literal, rows_of
 from tallywood.operators.joins import Measured, lookup, measure
 from tallywood.storage import checkpoint
-from tallywood.trees.impurity import TIE_SLACK
-from tallywood.trees.nodes import NODE_KEY
+from tallywood.trees.contenders import keep_contenders
+from tallywood.trees.nodes import CountColumns
 from tallywood.trees.points import Points
 from tallywood.trees.settings import TreeSettings
 
-# The tight bound has a term per pair of classes; with more classes a looser one is used.
-MAX_CLASSES_FOR_TIGHT_BOUND = 8
+BINS_PER_TASK = 250_000
 
 
 class SplitSearch:
@@ -34,186 +32,114 @@ class SplitSearch:
     Features are compared even in a pure node, which a tree would leave unsplit.
     """
 
-    def __init__(self, points: Points, settings: TreeSettings, per_feature: bool = False):
+    def __init__(
+        self, points: Points, node_key: Sequence[str], settings: TreeSettings, per_feature: bool = False
+    ):
+        self._points = points
+        self._node_key = list(node_key)
         self._settings = settings
-        self._impurity = settings.impurity
-        self._values = points.value_columns
-        self._counts = points.count_columns
+        self._contest = [*node_key, "feature"] if per_feature else list(node_key)
+        self._impurity_floor = -1.0 if per_feature else settings.impurity_floor
         self._weights = [*points.count_columns, "points"]
-        self._contest = [*NODE_KEY, "feature"] if per_feature else list(NODE_KEY)
-        self._impurity_floor = -1.0 if per_feature else float(settings.impurity_floor)
+        self._whole_range = {
+            "parent": "0D",
+            "next_value": "double(NULL)",
+            "least_cost": literal(float("inf")),
+        } | {f"{side}_{weight}": "0L" for side in ("before", "after") for weight in self._weights}
 
     def run(self, routed: DataFrame) -> Measured:
-        """Search the nodes that `routed`, a frame of points with a `node_path`, falls into.
+        """Search the nodes that `routed`, a frame of points with their node keys, falls into.
 
-        The result has a row of the node table for each, as a leaf if it can't be split, with the
-        `left_points` and `right_points` of its children. Its fact `largest_child` is the most
-        points in any child, and None if nothing was split.
+        The result has each node's key, `class_counts`, `feature`, `threshold`, `left_counts`,
+        `left_points` and `right_points`; the feature is null if it can't be split. Its fact
+        `largest_child` is the most points in any child, and None if nothing was split.
         """
-        cells = routed.selectExpr(
-            *NODE_KEY,
-            *self._counts,
-            "1 AS points",
-            f"posexplode({array_of(self._values)}) AS (feature, value)",
-        ).selectExpr("*", f"{coarse_bin('value')} AS bin")
-        whole_range = ["0D AS parent", "double(NULL) AS parent_next"] + [
-            f"0L AS {side}_{weight}" for side in ("before", "after") for weight in self._weights
-        ]
-        histogram = self._histogram(cells.selectExpr("*", *whole_range))
-        cuts = self._scored(histogram.repartition(*self._contest))
+        n_finer = binning.max_finer_bins("in_points")
+        left_points, right_points = "before_points + in_points", "after_points"
+        bins = self._histogram(routed, range(len(self._points.features)), [])
+        opened = []
         while True:
             contenders = measure(
-                checkpoint(self._contenders(cuts, self._contest)),
-                n_open="count_if(is_open)",
-                largest_child="max(IF(is_near, greatest(left_points, right_points), NULL))",
+                checkpoint(self._judged(bins, self._contest)),
+                open_features="collect_set(IF(is_open, feature, NULL))",
+                max_finer_bins=f"sum(IF(is_open, {n_finer}, 0))",
+                largest_child=f"max(IF(is_best, greatest({left_points}, {right_points}), NULL))",
             )
-            if contenders.facts.n_open == 0:
-                return contenders.narrowed(self._as_nodes(contenders.frame))
-            inside = self._inside(cells, contenders)
-            cells = inside.select(*cells.columns)
-            finer = self._scored(self._histogram(inside))
-            cuts = self._contenders(finer, [*NODE_KEY, "feature", "parent"]).select(*finer.columns)
-
-    def _inside(self, cells: DataFrame, bins: Measured) -> DataFrame:
-        """Keep the cells of the given bins, in finer bins that know what lies around them."""
-        return lookup(cells, bins, [*NODE_KEY, "feature", "bin"], "inner").selectExpr(
-            *NODE_KEY,
-            *self._weights,
-            "feature",
-            "value",
-            f"{finer_bin('value', 'low', 'high', 'in_points')} AS bin",
-            "low AS parent",
-            "next_value AS parent_next",
-            *(f"left_{weight} - in_{weight} AS before_{weight}" for weight in self._weights),
-            *(f"right_{weight} AS after_{weight}" for weight in self._weights),
+            if not contenders.facts.open_features:
+                return contenders.narrowed(self._as_splits(contenders.frame))
+            opened.append(contenders.narrowed(contenders.frame.where("is_open")))
+            finer = self._histogram(routed, sorted(contenders.facts.open_features), opened)
+            if n_extra_tasks := contenders.facts.max_finer_bins // BINS_PER_TASK:
+                shard = f"pmod(xxhash64(feature, parent), {1 + n_extra_tasks}) AS shard"
+                finer = self._judged(finer.selectExpr("*", shard), [*self._contest, "shard"])
+            bins = union_all([finer, contenders.frame.where("NOT is_open")]).select(*bins.columns)
+
+    def _histogram(
+        self, routed: DataFrame, features: Iterable[int], opened: Sequence[Measured]
+    ) -> DataFrame:
+        """Count the points of some features in bins, within the bins opened by earlier passes."""
+        counts = self._points.count_columns
+        values = rows_of({"feature": str(i), "value": self._points.value_columns[i]} for i in features)
+        cell = [*self._node_key, *counts, "feature", "value"]
+        bin_key = [*self._node_key, "feature", "bin"]
+        cells = routed.selectExpr(*self._node_key, *counts, values).selectExpr(
+            *cell,
+            f"{binning.coarse_bin('value')} AS bin",
+            *(f"{sql} AS {name}" for name, sql in self._whole_range.items()),
         )
-
-    def _histogram(self, cells: DataFrame) -> DataFrame:
-        around = [f"{side}_{weight}" for side in ("before", "after") for weight in self._weights]
+        for open_bins in opened:
+            cells = lookup(cells.drop(*self._whole_range), open_bins, bin_key, "inner").selectExpr(
+                *cell,
+                f"{binning.finer_bin('value', 'low', 'high', 'in_points')} AS bin",
+                *self._whole_range,
+            )
         return aggregate(
             cells,
-            [*NODE_KEY, "feature", "bin", "parent", "parent_next", *around],
+            [*self._whole_range, *bin_key],
             "min(value) AS low",
             "max(value) AS high",
-            *(f"sum({weight}) AS in_{weight}" for weight in self._weights),
+            *(f"sum({count}) AS in_{count}" for count in counts),
+            "count(*) AS in_points",
         )
 
-    def _scored(self, histogram: DataFrame) -> DataFrame:
-        """Add the `cost` of each bin's upper cut, and a lower `bound` on cuts inside the bin."""
-        siblings = f"PARTITION BY {listed(NODE_KEY)}, feature, parent ORDER BY low"
-        so_far = f"OVER ({siblings} ROWS UNBOUNDED PRECEDING)"
-        overall = f"OVER ({siblings} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        sides = histogram.selectExpr(
-            *NODE_KEY,
-            "feature",
-            "bin",
-            "parent",
-            "low",
-            "high",
-            f"coalesce(lead(low) OVER ({siblings}), parent_next) AS next_value",
-            *(f"in_{w}" for w in self._weights),
-            *(f"before_{w} + sum(in_{w}) {so_far} AS left_{w}" for w in self._weights),
-            *(
-                f"after_{w} + sum(in_{w}) {overall} - sum(in_{w}) {so_far} AS right_{w}"
-                for w in self._weights
-            ),
-        ).selectExpr(
-            "*",
-            *(f"{' + '.join(self._of(side))} AS {side}_rows" for side in ("in", "left", "right")),
-        )
-        weighted = self._impurity.weighted_sql
-        left, right = self._of("left"), self._of("right")
-        node = weighted([f"({a} + {b})" for a, b in zip(left, right)], "(left_rows + right_rows)")
-        is_impure = f"{node} > {literal(self._impurity_floor)}"
-        is_allowed = f"least(left_rows, right_rows) >= {self._settings.min_leaf_rows}"
-        cost = f"{weighted(left, 'left_rows')} + {weighted(right, 'right_rows')}"
-        return sides.selectExpr(
-            "*",
-            f"IF({is_allowed} AND {is_impure}, {cost}, NULL) AS cost",
-            f"IF(low < high AND {is_impure}, {self._bound()}, NULL) AS bound",
-        )
+    def _judged(self, bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+        rules = self._weights, self._settings, self._impurity_floor
 
-    def _bound(self) -> Sql:
-        """The least cost that any cut inside a bin could have.
+        def judge(histogram: pa.Table) -> pa.Table:
+            return keep_contenders(histogram, *rules)
 
-        Weighted impurity is concave in the class counts, so a row of the bin adds at least what
-        the average row of a whole bin of its class would add, on the side where that is less.
-        """
-        weighted = self._impurity.weighted_sql
-        below = [f"(left_{c} - in_{c})" for c in self._counts], "(left_rows - in_rows)"
-        above = self._of("right"), "right_rows"
-        outside = f"{weighted(*below)} + {weighted(*above)}"
-        if len(self._counts) > MAX_CLASSES_FOR_TIGHT_BOUND:
-            return outside
-
-        def rise(counts: Sequence[Sql], n_rows: Sql, grown: int) -> Sql:
-            raised = [f"({c} + in_rows)" if i == grown else c for i, c in enumerate(counts)]
-            return f"{weighted(raised, f'({n_rows} + in_rows)')} - {weighted(counts, n_rows)}"
-
-        inside = (
-            f"in_{count} * least({rise(*below, i)}, {rise(*above, i)})"
-            for i, count in enumerate(self._counts)
-        )
-        return f"{outside} + ({' + '.join(inside)}) / in_rows"
-
-    def _contenders(self, cuts: DataFrame, contest: Sequence[str]) -> DataFrame:
-        """Keep each contest's best cut, and the bins that are open because they might beat it."""
-        rivals = f"PARTITION BY {listed(contest)}"
-        slack = f"{literal(TIE_SLACK)} * (left_rows + right_rows)"
-        target = f"least_cost * {literal(1.0 - self._settings.tolerance)} + {slack}"
-        exact_rank = self._impurity.tie_rank_sql(
-            self._of("left"), "left_rows", self._of("right"), "right_rows"
-        )
-        best_first = f"ORDER BY IF(is_near, {exact_rank}, NULL) DESC NULLS LAST, feature, low"
-        return (
-            cuts.selectExpr("*", f"min(cost) OVER ({rivals}) AS least_cost")
-            .selectExpr(
-                "*",
-                f"(cost <= least_cost + {slack}) IS TRUE AS is_near",
-                f"bound IS NOT NULL AND (bound <= {target}) IS NOT FALSE AS is_open",
-            )
-            .where("is_near OR is_open OR least_cost IS NULL")
-            .selectExpr("*", f"row_number() OVER ({rivals} {best_first}) AS place")
-            .where("place = 1 OR is_open")
-            .drop("least_cost", "place")
-        )
+        schema = StructType(list(bins.schema)).add("is_best", "boolean").add("is_open", "boolean")
+        return bins.groupBy(*keys).applyInArrow(judge, schema)
 
-    def _as_nodes(self, winners: DataFrame) -> DataFrame:
+    def _as_splits(self, winners: DataFrame) -> DataFrame:
+        counts = self._points.count_columns
         midpoint = "high / 2 + next_value / 2"
         return winners.selectExpr(
-            *NODE_KEY,
-            "IF(is_near, feature, NULL) AS feature",
-            f"IF(is_near, IF({midpoint} < next_value, {midpoint}, high), NULL) AS threshold",
-            f"{array_of(f'left_{c} + right_{c}' for c in self._counts)} AS class_counts",
-            f"IF(is_near, {array_of(self._of('left'))}, NULL) AS left_counts",
-            "left_points",
-            "right_points",
+            *self._node_key,
+            "IF(is_best, feature, NULL) AS feature",
+            f"IF(is_best, IF({midpoint} < next_value, {midpoint}, high), NULL) AS threshold",
+            f"{array_of(f'before_{c} + in_{c} + after_{c}' for c in counts)} AS class_counts",
+            f"IF(is_best, {array_of(f'before_{c} + in_{c}' for c in counts)}, NULL) AS left_counts",
+            "before_points + in_points AS left_points",
+            "after_points AS right_points",
         )
 
-    def _of(self, side: str) -> list[Sql]:
-        return [f"{side}_{count}" for count in self._counts]
-
 
 def best_split_per_feature(points: Points, settings: TreeSettings) -> DataFrame:
     """Compare the features of one training set by the best single split that each offers.
 
-    `gain` is the fall in impurity per row. All but the name is null for a feature that can't split.
+    `gain` is the fall in impurity per row. A feature that can't split has nothing but its name.
     """
-    found = SplitSearch(points, settings, per_feature=True).run(
-        points.frame.selectExpr("*", "'' AS node_path")
-    )
-    left = [f"left_counts[{i}]" for i in range(len(points.classes))]
-    right = [f"(class_counts[{i}] - left_counts[{i}])" for i in range(len(points.classes))]
-    n_left, n_right = (f"({' + '.join(side)})" for side in (left, right))
-    gain = settings.impurity.gain_sql(left, n_left, right, n_right)
+    found = SplitSearch(points, ["tree"], settings, per_feature=True).run(points.frame)
+    counts = CountColumns(len(points.classes), settings.impurity)
     splits = found.frame.where("feature IS NOT NULL").selectExpr(
         "feature AS position",
         "threshold",
-        f"{gain} / ({n_left} + {n_right}) AS gain",
-        f"{n_left} AS left_rows",
+        f"{counts.gain} / {counts.n_rows} AS gain",
+        f"{counts.n_left} AS left_rows",
         "left_counts",
-        f"{n_right} AS right_rows",
-        f"{array_of(right)} AS right_counts",
+        f"{counts.n_right} AS right_rows",
+        f"{array_of(counts.right)} AS right_counts",
     )
     every_feature = small_frame(
         points.frame.sparkSession, enumerate(points.features), "position int, feature string"

@@ -75,7 +75,8 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, frame, monkeypatch, many_parti
     keys = [(7, None, i)[i % 3] for i in range(3000)]
     facts = frame("id int, k bigint", enumerate(keys)).repartition(16, "id")
     names = {7: "hot", None: "none", 5: "five"}
-    joined = joins.salted_join(facts, frame("k int, name string", names.items()).hint("merge"), ["k"])
+    table = frame("k int, name string", names.items()).hint("merge")
+    joined = joins.salted_join(facts, table, ["k"], equals="<=>")
     placed = rows(joined.selectExpr("*", "spark_partition_id()"))
     assert_rows([row[:3] for row in placed], [(i, k, names.get(k)) for i, k in enumerate(keys)])
     for hot in (7, None):

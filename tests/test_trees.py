@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tallywood.functions import binning
 from tallywood.operators import joins, ranking
-from tallywood.trees import pruning, routing, selection, splits
+from tallywood.trees import growth, pruning, routing, selection, splits
 from tallywood.trees.branches import grow_branch
 from tallywood.trees.growth import grow
 from tallywood.trees.model import Target, TreeModel
@@ -113,9 +113,17 @@ def test_the_cluster_grows_the_same_tree_as_the_definition(points_of, n_classes,
     assert_tree(trees, cart.grow(examples, *limits))
 
 
+def test_the_crown_may_be_deeper_than_its_nodes_can_be_numbered(points_of, monkeypatch):
+    monkeypatch.setattr(growth, "MAX_NUMBERED_DEPTH", 2)
+    alternating = [((float(x), 0.0, 0.0), x % 2) for x in range(80)]
+    trees = grow(points_of(alternating), TreeSettings(task_points=74)).stored()
+    assert_tree(trees, cart.grow(alternating))
+
+
 def test_large_bins_are_divided_repeatedly_and_joined_without_broadcast(points_of, monkeypatch):
     monkeypatch.setattr(binning, "MAX_SORTED_VALUES", 10)
     monkeypatch.setattr(binning, "FINER_PARTS", 8)
+    monkeypatch.setattr(splits, "BINS_PER_TASK", 6)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
     examples = noisy_examples(400, seed=1)
