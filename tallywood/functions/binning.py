@@ -5,7 +5,7 @@ from itertools import pairwise
 
 from tallywood.functions.sql import Sql, constant_array, literal
 
-COARSE_BITS = 8
+COARSE_BITS = 7
 FINER_PARTS = 4096
 MAX_SORTED_VALUES = 250_000
 
@@ -34,15 +34,16 @@ class Bins:
 
 
 def coarse_bin(value: Sql) -> Sql:
-    """Name a bin of neighbouring doubles: those that round to the same leading bits.
+    """Name a bin of neighbouring doubles: those that round to the same leading bits from one side.
 
-    A bin is under 1% of its values wide, so no earlier pass has to find the column's range, and
-    small integers get a bin each. The rounding is Veltkamp's splitting (Dekker, 1971). Values on
-    which it could overflow are their own bins.
+    A bin is under 1% of its values wide, so no earlier pass has to find the column's range. Round
+    values such as small integers, which tend to be frequent, share their bin with nothing else.
+    The rounding is Veltkamp's splitting (Dekker, 1971); values that could overflow it stay apart.
     """
     scaled = f"{value} * {literal(2.0 ** (53 - COARSE_BITS) + 1)}"
-    rounded = f"{scaled} - ({scaled} - {value})"
-    return _bin_name(f"IF(abs({value}) < {literal(2.0**900)}, {rounded}, {value})")
+    rounded = f"({scaled} - ({scaled} - {value}))"
+    nudged = f"{rounded} + sign({value} - {rounded}) * abs({rounded}) * 1e-9D"
+    return _bin_name(f"IF(abs({value}) < {literal(2.0**900)}, {nudged}, {value})")
 
 
 def finer_bin(value: Sql, low: Sql, high: Sql, size: Sql) -> Sql:

@@ -1,7 +1,7 @@
 """Finishing a small node's subtree inside one task, so deep trees need no job for each level.
 
-All nodes of a level are searched together. For every feature, `orders` lists the points node by
-node and by rising value; a split divides those lists without sorting them again.
+All nodes of a level are searched together. Arrays have one row per feature or class and one column
+per point, node or cut.
 """
 
 from typing import NamedTuple
@@ -14,6 +14,18 @@ from tallywood.trees.impurity import TIE_SLACK
 from tallywood.trees.settings import TreeSettings
 
 
+class _Level(NamedTuple):
+    """The nodes of one depth. `orders` lists their points node by node, by each feature's value.
+
+    `sizes` counts the listed points, and is 0 for a node that is known to be a leaf.
+    """
+
+    paths: np.ndarray
+    totals: np.ndarray
+    sizes: np.ndarray
+    orders: np.ndarray
+
+
 class _Cuts(NamedTuple):
     """Candidate splits. `position` is that of the last left point in the feature's order."""
 
@@ -23,74 +35,59 @@ class _Cuts(NamedTuple):
     cost: np.ndarray
     left: np.ndarray
 
-    def take(self, selection: np.ndarray) -> "_Cuts":
-        return _Cuts(*(column[..., selection] for column in self))
+    def take(self, chosen: np.ndarray) -> "_Cuts":
+        return _Cuts(*(column.take(chosen, axis=-1) for column in self))
 
 
 def grow_branch(
     values: np.ndarray, counts: np.ndarray, root: str, settings: TreeSettings
 ) -> pa.Table:
-    """Grow the subtree at path `root` from its points' features and class counts, one per row."""
+    """Grow the subtree at path `root` from the features and class counts of its points."""
     impurity = settings.impurity
-    orders = np.argsort(values, axis=1)
-    paths, sizes = np.array([root], dtype=object), np.array([values.shape[1]])
+    level = _Level(
+        np.array([root], dtype=object),
+        counts.sum(axis=1, keepdims=True),
+        np.array([values.shape[1]]),
+        np.argsort(values, axis=1, kind="stable"),
+    )
     gains: dict[str, int] = {}
-    levels = []
-    while len(paths):
-        starts = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(paths)), sizes)
-        totals = np.add.reduceat(counts[:, orders[0]], starts, axis=1)
-        is_open = impurity.weighted(totals) > settings.impurity_floor
-        is_open &= len(paths[0]) != settings.depth_limit
-        cuts = _best_cuts(values, counts, orders, owner, totals, is_open, settings)
+    tables = []
+    while len(level.paths):
+        cuts = _best_cuts(values, counts, level, settings)
         if settings.max_leaves:
-            split_paths, both = paths[cuts.node], totals[:, cuts.node].T.tolist()
-            gains |= exact_gains(impurity, split_paths, both, cuts.left.T.tolist())
+            paths, totals = level.paths[cuts.node], level.totals.T[cuts.node]
+            gains |= exact_gains(impurity, paths, totals.tolist(), cuts.left.T.tolist())
             chosen = chosen_splits(gains, root, settings.max_leaves)
-            cuts = cuts.take(np.array([path in chosen for path in split_paths], dtype=bool))
-        levels.append(_level_nodes(paths, totals, cuts, _thresholds(values, orders, cuts)))
-
-        side = np.zeros(values.shape[1], dtype=np.int8)
-        feature, last_left = np.full((2, len(paths)), -1)
-        feature[cuts.node], last_left[cuts.node] = cuts.feature, cuts.position
-        moved = np.flatnonzero(feature[owner] >= 0)
-        side[orders[feature[owner[moved]], moved]] = 1 + (moved > last_left[owner[moved]])
-        sides = side[orders]
-        orders = np.hstack([orders[sides == s].reshape(len(values), -1) for s in (1, 2)])
-        left_sizes = cuts.position + 1 - starts[cuts.node]
-        sizes = np.concatenate([left_sizes, sizes[cuts.node] - left_sizes])
-        paths = np.concatenate([paths[cuts.node] + "L", paths[cuts.node] + "R"])
-    nodes = pa.concat_tables(levels)
+            cuts = cuts.take(np.flatnonzero([path in chosen for path in paths]))
+        tables.append(_node_table(level, cuts, _thresholds(values, level.orders, cuts)))
+        level = _children(level, cuts, values.shape[1], settings)
+    nodes = pa.concat_tables(tables)
     return cut_back(nodes, root, settings.max_leaves, impurity) if settings.max_leaves else nodes
 
 
 def _best_cuts(
-    values: np.ndarray,
-    counts: np.ndarray,
-    orders: np.ndarray,
-    owner: np.ndarray,
-    totals: np.ndarray,
-    is_open: np.ndarray,
-    settings: TreeSettings,
+    values: np.ndarray, counts: np.ndarray, level: _Level, settings: TreeSettings
 ) -> _Cuts:
-    """Find the best cut of every open node that has one."""
-    impurity = settings.impurity
+    """Find the best cut of every node that has one."""
+    impurity, totals = settings.impurity, level.totals
     n_rows = totals.sum(axis=0)
-    before = np.cumsum(totals, axis=1) - totals
-    within_open_node = (owner[:-1] == owner[1:]) & is_open[owner[:-1]]
-    ceiling = np.full(len(n_rows), np.inf)
+    in_earlier_nodes = np.cumsum(totals * (level.sizes > 0), axis=1) - totals
+    owner = np.repeat(np.arange(len(n_rows)), level.sizes)
+    is_within_node = owner[:-1] == owner[1:]
+    ceiling = np.full(len(n_rows), np.finfo(float).max)
     shortlists = []
-    for feature, order in enumerate(orders):
-        ordered = values[feature, order]
-        position = np.flatnonzero(within_open_node & (ordered[:-1] < ordered[1:]))
-        node = owner[position]
-        left = np.cumsum(counts[:, order], axis=1)[:, position] - before[:, node]
-        right = totals[:, node] - left
+    for feature, order in enumerate(level.orders):
+        ordered = values[feature].take(order)
+        position = np.flatnonzero(is_within_node & (ordered[:-1] < ordered[1:]))
+        node = owner.take(position)
+        left = counts.take(order, axis=1).cumsum(axis=1).take(position, axis=1)
+        left -= in_earlier_nodes.take(node, axis=1)
+        right = totals.take(node, axis=1) - left
         cost = impurity.weighted(left) + impurity.weighted(right)
-        allowed = np.minimum(left.sum(axis=0), right.sum(axis=0)) >= settings.min_leaf_rows
-        np.minimum.at(ceiling, node[allowed], (cost + TIE_SLACK * n_rows[node])[allowed])
+        cost[np.minimum(left.sum(axis=0), right.sum(axis=0)) < settings.min_leaf_rows] = np.inf
+        np.minimum.at(ceiling, node, cost + TIE_SLACK * n_rows.take(node))
         cuts = _Cuts(node, np.full(len(node), feature), position, cost, left)
-        shortlists.append(cuts.take(allowed & (cost <= ceiling[node])))
+        shortlists.append(cuts.take(np.flatnonzero(cost <= ceiling.take(node))))
 
     cuts = _Cuts(*(np.concatenate(parts, axis=-1) for parts in zip(*shortlists)))
     near = np.flatnonzero(cuts.cost <= ceiling[cuts.node])
@@ -102,6 +99,28 @@ def _best_cuts(
     return cuts.take(winners)
 
 
+def _children(level: _Level, cuts: _Cuts, n_points: int, settings: TreeSettings) -> _Level:
+    """Divide the points without sorting them again, and drop those of children that are leaves."""
+    paths = np.concatenate([level.paths[cuts.node] + step for step in "LR"])
+    totals = np.hstack([cuts.left, level.totals.take(cuts.node, axis=1) - cuts.left])
+    ends = np.cumsum(level.sizes)[cuts.node]
+    starts = np.concatenate([ends - level.sizes[cuts.node], cuts.position + 1])
+    sizes = np.concatenate([cuts.position + 1, ends]) - starts
+    sizes *= settings.impurity.weighted(totals) > settings.impurity_floor
+    sizes *= len(level.paths[0]) + 1 != settings.depth_limit
+
+    starts += np.tile(cuts.feature, 2) * level.orders.shape[1]
+    places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    left, right = np.split(level.orders.take(places), [sizes[: len(cuts.node)].sum()])
+    side = np.zeros(n_points, dtype=np.int8)
+    side[left], side[right] = 1, 2
+    orders = np.empty((len(level.orders), len(places)), dtype=np.intp)
+    for old, new in zip(level.orders, orders):
+        sides = side.take(old)
+        new[: len(left)], new[len(left) :] = old.compress(sides == 1), old.compress(sides == 2)
+    return _Level(paths, totals, sizes, orders)
+
+
 def _thresholds(values: np.ndarray, orders: np.ndarray, cuts: _Cuts) -> np.ndarray:
     low, high = (values[cuts.feature, orders[cuts.feature, cuts.position + i]] for i in (0, 1))
     with np.errstate(invalid="ignore"):
@@ -109,18 +128,16 @@ def _thresholds(values: np.ndarray, orders: np.ndarray, cuts: _Cuts) -> np.ndarr
     return np.where(midpoint < high, midpoint, low)
 
 
-def _level_nodes(
-    paths: np.ndarray, totals: np.ndarray, cuts: _Cuts, thresholds: np.ndarray
-) -> pa.Table:
-    cut_of_node = np.full(len(paths), -1)
+def _node_table(level: _Level, cuts: _Cuts, thresholds: np.ndarray) -> pa.Table:
+    cut_of_node = np.full(len(level.paths), -1)
     cut_of_node[cuts.node] = np.arange(len(cuts.node))
     own_cut = pa.array(cut_of_node, mask=cut_of_node < 0)
     return pa.table(
         {
-            "node_path": pa.array(paths, pa.string()),
+            "node_path": pa.array(level.paths, pa.string()),
             "feature": pa.array(cuts.feature, pa.int32()).take(own_cut),
             "threshold": pa.array(thresholds).take(own_cut),
-            "class_counts": _count_lists(totals),
+            "class_counts": _count_lists(level.totals),
             "left_counts": _count_lists(cuts.left).take(own_cut),
         }
     )

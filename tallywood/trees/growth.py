@@ -48,7 +48,9 @@ def grow(points: Points, settings: TreeSettings = TreeSettings()) -> Trees:
 
     parts = [union_all(crown).selectExpr("*", "string(NULL) AS branch")] if crown else []
     if branches:
-        parts.append(_grow_branches(union_all(branches), points, settings, task_points))
+        n_tasks = 1 if points.is_one_set and not crown else _branch_tasks(points)
+        handed_over = union_all(branches).repartition(n_tasks, *NODE_KEY)
+        parts.append(_grow_branches(handed_over, points, settings))
     nodes = union_all(parts)
     if crown and settings.max_leaves:
         nodes = limit_leaves(nodes, ["tree"], str(settings.max_leaves), settings.impurity)
@@ -67,9 +69,18 @@ def _fair_task_points(points: Points) -> int:
     return min(at_least, MAX_TASK_CELLS // n_features, MAX_TASK_POINTS)
 
 
+def _branch_tasks(points: Points) -> int:
+    """Enough partitions that large branches seldom share one.
+
+    Left to itself Spark would merge them by their bytes, which say little about the work.
+    """
+    cores = points.frame.sparkSession.sparkContext.defaultParallelism
+    return max(cores, 8 * points.max_points // _fair_task_points(points))
+
+
 def _largest_tree(points: Points, task_points: int) -> int:
     """Bound the points of any one tree, counting them only if it could matter."""
-    if points.max_points <= task_points:
+    if points.is_one_set or points.max_points <= task_points:
         return points.max_points
     sizes = aggregate(points.frame, ["tree"], "count(*) AS n_points")
     return sizes.selectExpr("coalesce(max(n_points), 0)").collect()[0][0]
@@ -141,9 +152,7 @@ def _descend(routed: DataFrame, splits: Measured, depth: int, points: Points) ->
     )
 
 
-def _grow_branches(
-    routed: DataFrame, points: Points, settings: TreeSettings, task_points: int
-) -> DataFrame:
+def _grow_branches(routed: DataFrame, points: Points, settings: TreeSettings) -> DataFrame:
     value_columns, count_columns = points.value_columns, points.count_columns
 
     def finish(node: pa.Table) -> pa.Table:
@@ -153,7 +162,5 @@ def _grow_branches(
         tree, branch = (pa.repeat(node[key][0], len(grown)) for key in NODE_KEY)
         return grown.add_column(0, "tree", tree).append_column("branch", branch)
 
-    # The work per byte is high, so the partitions are set here rather than merged by their size.
-    n_tasks = 1 + 4 * points.max_points // max(task_points, _fair_task_points(points))
     schema = f"tree {routed.schema['tree'].dataType.simpleString()}, {NODE_FIELDS}"
-    return routed.repartition(n_tasks, *NODE_KEY).groupBy(*NODE_KEY).applyInArrow(finish, schema)
+    return routed.groupBy(*NODE_KEY).applyInArrow(finish, schema)

@@ -25,7 +25,8 @@ class Points:
     """One row per `tree` and feature vector `x0, x1, ...`, with rows per class `c0, c1, ...`.
 
     Copies collapse before the shuffle, so repeated rows cost nothing later. `tree` tells apart
-    the training sets of trees that are grown side by side. `max_points` bounds the frame's rows.
+    the training sets of trees that are grown side by side, unless this `is_one_set`. `max_points`
+    bounds the frame's rows.
     """
 
     frame: DataFrame
@@ -33,6 +34,7 @@ class Points:
     classes: tuple
     label_type: str
     max_points: int
+    is_one_set: bool = True
 
     @classmethod
     def gather(
@@ -62,7 +64,7 @@ class Points:
         counts = (f"count_if(label = {literal(value)}) AS c{i}" for i, value in enumerate(classes))
         frame = checkpoint(aggregate(rows, rows.columns[:-1], *counts))
         label_type = label_field.dataType.simpleString()
-        return cls(frame, tuple(features), classes, label_type, frame.count())
+        return cls(frame, tuple(features), classes, label_type, frame.count(), tree == SINGLE_TREE)
 
     @property
     def value_columns(self) -> list[str]:
@@ -78,7 +80,7 @@ class Points:
         """The points of one tree, as a set of their own."""
         rows = self.frame.where(f"tree = {literal(tree)}")
         columns = [f"{SINGLE_TREE} AS tree", *self.value_columns, *self.count_columns]
-        return replace(self, frame=rows.selectExpr(*columns))
+        return replace(self, frame=rows.selectExpr(*columns), is_one_set=True)
 
     def regrouped(self, trees: Sql) -> "Points":
         """Give each point to every tree in the array `trees`, which may depend on its `tree`."""
@@ -87,7 +89,11 @@ class Points:
         ).withColumnRenamed("new_tree", "tree")
         sums = (f"sum({count}) AS {count}" for count in self.count_columns)
         frame = checkpoint(aggregate(rows, ["tree", *self.value_columns], *sums))
-        return replace(self, frame=frame, max_points=frame.count())
+        return replace(self, frame=frame, max_points=frame.count(), is_one_set=False)
+
+    def pooled(self) -> "Points":
+        """The points of all trees as one set."""
+        return replace(self.regrouped(f"array({SINGLE_TREE})"), is_one_set=True)
 
 
 def _classes_of(df: DataFrame, label: str) -> tuple:

@@ -18,7 +18,7 @@ from tallywood.session import concurrently
 from tallywood.trees.best_first import limit_leaves
 from tallywood.trees.growth import grow
 from tallywood.trees.nodes import IS_LEAF, MAJORITY, NODE_KEY, Trees, collapse
-from tallywood.trees.points import SINGLE_TREE, Points
+from tallywood.trees.points import Points
 from tallywood.trees.pruning import MAX_TASK_NODES, Prunable, outlasts
 from tallywood.trees.routing import with_leaf_path
 from tallywood.trees.settings import TreeSettings
@@ -118,9 +118,7 @@ def cross_validate_alphas(folds: Points, n_folds: int, settings: TreeSettings) -
     """
     others = f"filter(sequence(0L, {n_folds - 1}L), fold -> fold != tree)"
     everything, complements = concurrently(
-        folds.frame.sparkSession,
-        partial(folds.regrouped, array_of([SINGLE_TREE])),
-        partial(folds.regrouped, others),
+        folds.frame.sparkSession, folds.pooled, partial(folds.regrouped, others)
     )
     steps = _sweep_path(everything, settings, complements, folds).selectExpr(
         "struct(step, alpha, test_rows AS n_rows, test_correct AS n_correct,"
