@@ -10,6 +10,9 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from tallywood.functions.sql import Sql, quoted
 
+MIN_SHARE_BYTES = 128 * 1024
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def fields_of(df: DataFrame, columns: Iterable[str] | None = None) -> list[StructField]:
     """Return the schema fields of `columns`, or of all columns. An unknown name is an error."""
@@ -58,15 +61,24 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few rows, such as a list of columns or bins, into a frame that needs no tasks."""
+    """Turn a few rows, such as a list of columns or bins, into a frame of one partition."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
+
+
+def gather_report(report: DataFrame) -> DataFrame:
+    """Bring a report into one partition, where regrouping and sorting it need no more shuffles.
+
+    This is only for rows per column, bin, day or parameter, which don't grow with the data.
+    """
+    return report.repartition(1)
 
 
 def sorted_report(report: DataFrame, *order: str) -> DataFrame:
-    """Sort a report whose length is set by a schema or by parameters, never by the data."""
-    return report.repartition(1).orderBy(*order)
+    """Sort a report that `gather_report` may be used on."""
+    return gather_report(report).orderBy(*order)
 
 
 def evaluated_once(df: DataFrame, **expressions: Sql) -> DataFrame:
@@ -80,6 +92,8 @@ def evaluated_once(df: DataFrame, **expressions: Sql) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger scans stay in place."""
+    """Share out an input too small to give every core a split. Larger ones stay in place."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+    n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_shares = min(cores, n_bytes // MIN_SHARE_BYTES)
+    return df.repartition(n_shares) if n_shares > 1 and n_bytes < cores * MIN_SPLIT_BYTES else df

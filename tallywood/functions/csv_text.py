@@ -64,10 +64,15 @@ def covers_record(fields: Sql, record: Sql) -> Sql:
     return f"(concat_ws(',', {fields}) = {record})"
 
 
-def unquoted(fields: Sql) -> Sql:
-    """The text of each raw field."""
-    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    return f"""transform({fields}, field -> IF(startswith(field, '"'), {inner}, field))"""
+def unquoted(field: Sql) -> Sql:
+    """The text of a raw field."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""IF(startswith({field}, '"'), {inner}, {field})"""
+
+
+def header_names(record: Sql) -> Sql:
+    """The text of every field of a header."""
+    return f"transform({raw_fields(record)}, field -> {unquoted('field')})"
 
 
 def unless_null_token(text: Sql) -> Sql:
@@ -75,11 +80,6 @@ def unless_null_token(text: Sql) -> Sql:
     return f"IF({text} IN ({', '.join(map(literal, NULL_TOKENS))}), NULL, {text})"
 
 
-def field_values(fields: Sql) -> Sql:
-    """The text of each raw field, with null for the missing ones."""
-    return f"transform({unquoted(fields)}, text -> {unless_null_token('text')})"
-
-
 def typed(text: Sql, data_type: DataType) -> Sql:
     """The text as a value of `data_type`, or null if it doesn't spell one."""
     if isinstance(data_type, StringType):

@@ -10,7 +10,6 @@ from tallywood.session import concurrently
 from tallywood.sources.csv_files import ParsedFiles, read_files
 from tallywood.sources.csv_lines import ParsedLines, mismatched_headers, read_lines
 from tallywood.sources.tables import write_table
-from tallywood.storage import cached
 
 ROW_ORDER = "line_id"
 
@@ -29,8 +28,7 @@ def report_headers(lines: DataFrame, output_dir: str) -> DataFrame:
 def labelled_rows(spark: SparkSession, csv_input: str, output_dir: str) -> Iterator[DataFrame]:
     """Write `rejected_lines` and `mismatched_headers`, and lend out the accepted rows."""
     lines = read_lines(spark, csv_input)
-    with cached(ParsedLines.of(lines, LABELLED_SCHEMA).judged) as judged:
-        parsed = ParsedLines(judged)
+    with ParsedLines.of(lines, LABELLED_SCHEMA).cached() as parsed:
         concurrently(
             spark,
             lambda: set_aside(parsed.rejected, output_dir, "rejected_lines"),
@@ -42,7 +40,6 @@ def labelled_rows(spark: SparkSession, csv_input: str, output_dir: str) -> Itera
 @contextmanager
 def unlabelled_rows(spark: SparkSession, csv_input: str, output_dir: str) -> Iterator[DataFrame]:
     """Write `rejected_records`, whole files among them, and lend out the accepted rows."""
-    with cached(ParsedFiles.of(read_files(spark, csv_input), UNLABELLED_SCHEMA).judged) as judged:
-        parsed = ParsedFiles(judged)
+    with ParsedFiles.of(read_files(spark, csv_input), UNLABELLED_SCHEMA).cached() as parsed:
         set_aside(parsed.rejected, output_dir, "rejected_records")
         yield parsed.accepted

@@ -46,7 +46,9 @@ REPORTS = {
     "basic_statistics": Report(lambda df: describe(df, COLUMNS, ROW_ORDER).drop("missing_count")),
     "missing_values": Report(lambda df: missing_report(df.drop(ROW_ORDER))),
     "survival_by_sex_class": Report(lambda df: rate_by_group(df, ["sex", "pclass"], LABEL), 2),
-    "age_distribution": Report(lambda df: rate_by_bin(df, "age", AGE_BINS, LABEL).drop("bin_index")),
+    "age_distribution": Report(
+        lambda df: rate_by_bin(df, "age", AGE_BINS, LABEL).drop("bin_index")
+    ),
     "correlation_matrix": Report(lambda df: correlation_matrix(df, MEASURES)),
 }
 
@@ -74,6 +76,6 @@ def _cells(reports: Mapping[str, DataFrame]) -> DataFrame:
             }
             for field in report.schema[n_keys:]
         )
-        row_key = f"concat_ws('|', {listed(report.columns[:n_keys])})"
-        parts.append(report.selectExpr(f"{literal(name)} AS report", f"{row_key} AS row_key", cells))
+        row_key = f"concat_ws('|', {listed(report.columns[:n_keys])}) AS row_key"
+        parts.append(report.selectExpr(f"{literal(name)} AS report", row_key, cells))
     return union_all(parts)

@@ -1,15 +1,21 @@
 """Tables in long form, one row per cell, so that one aggregation serves any number of columns."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from tallywood.frames import aggregate, fields_of, is_numeric, small_frame, union_all
+from tallywood.frames import aggregate, fields_of, gather_report, is_numeric, small_frame, union_all
 from tallywood.functions.missing import number, present
-from tallywood.functions.sql import Sql, constant_array, rows_of
+from tallywood.functions.sql import Sql, array_of, constant_array, rows_of
+
+# A wide table is read a few columns at a time. Columnar input costs no more that way, whereas the
+# code generated for many columns at once is too long for the JVM to compile, and runs far slower.
+COLUMNS_PER_SCAN = 24
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,10 @@ class Cells:
         """The other columns, under the same ids."""
         return replace(self, columns=[c for c in self.columns if not is_numeric(c.field)])
 
+    def only(self, column_ids: Container[int]) -> "Cells":
+        """The columns with the given ids."""
+        return replace(self, columns=[c for c in self.columns if c.column_id in column_ids])
+
     @cached_property
     def _slot_names(self) -> dict[str, str]:
         types = dict.fromkeys(column.slot_type for column in self.columns) or ["string"]
@@ -89,31 +99,36 @@ class Cells:
 
     def numbers(self, *carried: Sql) -> DataFrame:
         """One row per cell: `carried`, `column_id` and the `value` as a double, null if missing."""
-        return self._stack(carried, {"value": "double"}, lambda c: {"value": number(c.field)})
+
+        def stack(df: DataFrame, columns: Sequence[TableColumn]) -> DataFrame:
+            values = f"CAST({array_of(number(c.field) for c in columns)} AS array<double>)"
+            ids = constant_array((c.column_id for c in columns), "int")
+            stacked = df.selectExpr(*carried, f"posexplode({values}) AS (column_id, value)")
+            return stacked.withColumn("column_id", F.expr(f"{ids}[column_id]"))
+
+        return self._stacked(stack)
 
     def values(self, *carried: Sql) -> DataFrame:
         """One row per cell: `carried`, `column_id` and the slots, all null for a missing value."""
+        nulls = {slot: f"CAST(NULL AS {slot_type})" for slot_type, slot in self._slot_names.items()}
+        blank = {"column_id": "0"} | nulls
+
+        def cell(column: TableColumn) -> dict[str, Sql]:
+            value = f"CAST({present(column.field)} AS {column.slot_type})"
+            return blank | {"column_id": str(column.column_id), self.slot_of(column): value}
+
+        def stack(df: DataFrame, columns: Sequence[TableColumn]) -> DataFrame:
+            return df.selectExpr(*carried, rows_of([*map(cell, columns)] or [blank]))
+
+        return self._stacked(stack)
 
-        def in_slot(column: TableColumn) -> dict[str, Sql]:
-            return {self.slot_of(column): f"CAST({present(column.field)} AS {column.slot_type})"}
-
-        types = {slot: slot_type for slot_type, slot in self._slot_names.items()}
-        return self._stack(carried, types, in_slot)
-
-    def _stack(
-        self,
-        carried: Sequence[Sql],
-        types: Mapping[str, str],
-        cell: Callable[[TableColumn], dict[str, Sql]],
-    ) -> DataFrame:
-        blank = {"column_id": "0"} | {name: f"CAST(NULL AS {t})" for name, t in types.items()}
-        parts = []
-        for table, df in self.tables.items():
-            own = [column for column in self.columns if column.table == table]
-            rows = [blank | {"column_id": str(column.column_id)} | cell(column) for column in own]
-            stacked = df.selectExpr(*carried, rows_of(rows or [blank]))
-            parts.append(stacked if rows else stacked.limit(0))
-        return union_all(parts)
+    def _stacked(self, stack: Callable[[DataFrame, Sequence[TableColumn]], DataFrame]) -> DataFrame:
+        parts = [
+            stack(self.tables[table], group)
+            for table, columns in groupby(self.columns, lambda column: column.table)
+            for group in batched(columns, COLUMNS_PER_SCAN)
+        ]
+        return union_all(parts) if parts else stack(next(iter(self.tables.values())), []).limit(0)
 
     def report(self, *statistics: DataFrame) -> DataFrame:
         """Line up frames keyed by `column_id` into one row per column, in table order.
@@ -138,6 +153,6 @@ class Cells:
             "column_id int, table_name string, n_columns int, column_name string, "
             "column_index int, data_type string, is_numeric boolean",
         )
-        parts = union_all([catalog, *statistics]).repartition(1)
+        parts = gather_report(union_all([catalog, *statistics]))
         merged = (f"first({name}, true) AS {name}" for name in parts.columns[1:])
         return aggregate(parts, ["column_id"], *merged).orderBy("column_id")

@@ -85,7 +85,7 @@ def fill_by_group(
     df: DataFrame, by: Sequence[str], means: Sequence[str] = (), modes: Sequence[str] = ()
 ) -> DataFrame:
     """Fill gaps from each group's own means and modes. Rows without a key form one group."""
-    keys = GroupKeys(df, by)
+    keys = GroupKeys.of(df, by)
     fills = {column: f"__fill_{i}" for i, column in enumerate([*means, *modes])}
     if not fills:
         return df
@@ -105,14 +105,10 @@ def fill_by_group(
     per_group = aggregate(
         union_all(parts), keys.names, *(f"max({name}) AS {name}" for name in fills.values())
     )
-    join_keys = [f"__{name}" for name in keys.names]
-    table = measure(checkpoint(per_group.toDF(*join_keys, *fills.values())))
-    keyed = df.selectExpr(
-        "*", *(f"{present(field)} AS {key}" for field, key in zip(fields_of(df, by), join_keys))
-    )
     filled = {f.name: f"coalesce({present(f)}, {fills[f.name]})" for f in fields_of(df, fills)}
-    joined = lookup(keyed, table, join_keys, equals="<=>")
-    return _with_replaced(joined, filled).drop(*table.frame.columns)
+    keyed = df.selectExpr("*", *keys.renamed)
+    joined = lookup(keyed, measure(checkpoint(per_group)), keys.names, equals="<=>")
+    return _with_replaced(joined, filled).drop(*per_group.columns)
 
 
 def _with_replaced(df: DataFrame, replacements: Mapping[str, Sql]) -> DataFrame:
@@ -163,7 +159,7 @@ class Recipe:
                 for name, value in self.fill_values.items()
             ),
             "column_name string, fill_value string, gaps_left bigint, n_rows bigint, n_columns int",
-        ).coalesce(1)
+        )
 
 
 def _as_text(value: Any) -> str | None:
@@ -220,4 +216,4 @@ class Triage:
             ),
             "column_name string, missing_count bigint, treatment string, "
             "fill_number double, fill_text string",
-        ).coalesce(1)
+        )

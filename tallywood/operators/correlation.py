@@ -9,12 +9,12 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from tallywood.frames import aggregate, numeric_fields, small_frame, union_all
+from tallywood.frames import aggregate, gather_report, numeric_fields, small_frame, union_all
 from tallywood.functions.missing import number
 from tallywood.functions.numeric import round_half_even
 from tallywood.functions.sql import Sql, constant_array, quoted, rows_of
 from tallywood.operators import comoments
-from tallywood.operators.groups import GroupKeys
+from tallywood.operators.groups import NO_KEYS, GroupKeys
 
 
 def _pearson(ab: Sql, aa: Sql, bb: Sql, both_vary: Sql) -> Sql:
@@ -55,13 +55,12 @@ def correlate_pairs(
     df: DataFrame,
     columns: Sequence[str],
     pairs: Sequence[tuple[int, int]],
-    by: GroupKeys | None = None,
+    by: GroupKeys = NO_KEYS,
 ) -> DataFrame:
     """Correlate a few pairs of positions in `columns` in one aggregation.
 
     Unlike the matrix products behind `correlation_matrix`, this works per group and on a stream.
     """
-    carried, keys = (by.renamed, by.names) if by else ([], [])
     numbers = (f"{number(f)} AS x{i}" for i, f in enumerate(numeric_fields(df, columns)))
     paired = rows_of(
         {
@@ -73,8 +72,8 @@ def correlate_pairs(
         for a, b in pairs
     )
     return aggregate(
-        df.selectExpr(*carried, *numbers).selectExpr(*keys, paired),
-        [*keys, "a", "b"],
+        df.selectExpr(*by.renamed, *numbers).selectExpr(*by.names, paired),
+        [*by.names, "a", "b"],
         "count(x) AS n_pairs",
         _pearson(
             "covar_pop(x, y)", "var_pop(x)", "var_pop(y)", "min(x) < max(x) AND min(y) < max(y)"
@@ -83,9 +82,9 @@ def correlate_pairs(
 
 
 def _with_every_pair(correlations: DataFrame, n_columns: int) -> DataFrame:
-    """Add a blank row per pair, in one partition: the schema sets the number of pairs."""
+    """Add a blank row per pair, so that pairs without any rows are reported too."""
     every_pair = small_frame(correlations.sparkSession, all_pairs(n_columns), "a int, b int")
-    return union_all([correlations, every_pair]).repartition(1)
+    return gather_report(union_all([correlations, every_pair]))
 
 
 def as_matrix(correlations: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -131,7 +130,7 @@ def correlation_by_group(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], target: str
 ) -> DataFrame:
     """Correlate each column with `target` within every group. Rows without a key are left out."""
-    keys = GroupKeys(df, by)
+    keys = GroupKeys.of(df, by)
     pairs = [(position, len(columns)) for position in range(len(columns))]
     return correlate_pairs(df.where(keys.are_present), [*columns, target], pairs, keys).selectExpr(
         *keys.restored,

@@ -41,7 +41,7 @@ class Categories:
             table = with_position(distinct, ["category"], "code").select("code", "category")
             return cls(table, measured=measure(table))
         schema = f"code bigint, category {_category_type(distinct)}"
-        return cls(small_frame(df.sparkSession, enumerate(inline), schema).coalesce(1), inline)
+        return cls(small_frame(df.sparkSession, enumerate(inline), schema), inline)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Categories":

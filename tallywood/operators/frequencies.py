@@ -13,27 +13,26 @@ from tallywood.frames import aggregate, field_of, sorted_report
 from tallywood.functions.missing import present
 from tallywood.functions.sql import listed, quoted
 from tallywood.operators.cells import Cells
-from tallywood.operators.groups import GroupKeys
+from tallywood.operators.groups import NO_KEYS, GroupKeys
 from tallywood.operators.ranking import with_position
 
 
-def _count_values(cells: Cells, order_by: str | None, by: GroupKeys | None = None) -> DataFrame:
+def _count_values(cells: Cells, order_by: str | None, by: GroupKeys = NO_KEYS) -> DataFrame:
     """Count rows per column and value. The lowest `precedence` wins among equal counts."""
-    carried, keys = (by.renamed, by.names) if by else ([], [])
     if order_by is None:
-        values, precedence = cells.values(*carried), f"struct({listed(cells.slots)})"
+        values, precedence = cells.values(*by.renamed), f"struct({listed(cells.slots)})"
     else:
-        values, precedence = cells.values(*carried, f"{quoted(order_by)} AS place"), "min(place)"
+        values, precedence = cells.values(*by.renamed, f"{quoted(order_by)} AS place"), "min(place)"
     return aggregate(
         values,
-        [*keys, "column_id", *cells.slots],
+        [*by.names, "column_id", *cells.slots],
         "count(*) AS n_rows",
         f"{precedence} AS precedence",
     )
 
 
 def frequency_summary(
-    cells: Cells, order_by: str | None = None, by: GroupKeys | None = None
+    cells: Cells, order_by: str | None = None, by: GroupKeys = NO_KEYS
 ) -> DataFrame:
     """Per group and `column_id`: gaps, values, distinct values and the most frequent value.
 
@@ -43,7 +42,7 @@ def frequency_summary(
     only_present = f"FILTER (WHERE {cells.has_value})"
     return aggregate(
         _count_values(cells, order_by, by),
-        [*(by.names if by else []), "column_id"],
+        [*by.names, "column_id"],
         f"sum(IF({cells.has_value}, 0, n_rows)) AS missing_count",
         f"sum(IF({cells.has_value}, n_rows, 0)) AS n_values",
         f"count_if({cells.has_value}) AS n_unique",
@@ -110,7 +109,8 @@ def value_counts(df: DataFrame, column: str, order_by: str | None = None) -> Dat
 
 def distinct_values(df: DataFrame, column: str, order_by: str) -> DataFrame:
     """List a column's values, the missing one too, as `appearance`, `value` and `first_seen`."""
-    rows = df.selectExpr(f"{present(field_of(df, column))} AS value", f"{quoted(order_by)} AS place")
+    value = present(field_of(df, column))
+    rows = df.selectExpr(f"{value} AS value", f"{quoted(order_by)} AS place")
     firsts = aggregate(rows, ["value"], "min(place) AS first_seen")
     numbered = with_position(firsts, ["first_seen"], "appearance")
     return numbered.select("appearance", "value", "first_seen")

@@ -1,32 +1,46 @@
 """Group keys under working names, so that a table's own names never clash with an operator's."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from tallywood.frames import fields_of
 from tallywood.functions.missing import is_missing, present
 from tallywood.functions.sql import Sql, quoted
 
 
+@dataclass(frozen=True)
 class GroupKeys:
     """The columns that divide a table into groups; none means one group."""
 
-    def __init__(self, df: DataFrame, columns: Sequence[str]):
-        self._fields = fields_of(df, columns)
-        self.names = [f"key_{i}" for i in range(len(columns))]
+    fields: Sequence[StructField] = ()
+
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str]) -> "GroupKeys":
+        """Take the named columns of a table as keys."""
+        return cls(fields_of(df, columns))
+
+    @property
+    def names(self) -> list[str]:
+        """The working names."""
+        return [f"__key_{i}" for i in range(len(self.fields))]
 
     @property
     def renamed(self) -> list[Sql]:
         """Select the keys from the table under their working names, with NaN as null."""
-        return [f"{present(field)} AS {name}" for field, name in zip(self._fields, self.names)]
+        return [f"{present(field)} AS {name}" for field, name in zip(self.fields, self.names)]
 
     @property
     def restored(self) -> list[Sql]:
         """Select the keys from a result under the table's names."""
-        return [f"{name} AS {quoted(field.name)}" for field, name in zip(self._fields, self.names)]
+        return [f"{name} AS {quoted(field.name)}" for field, name in zip(self.fields, self.names)]
 
     @property
     def are_present(self) -> Sql:
         """Whether a row of the table has all its keys."""
-        return " AND ".join(f"NOT {is_missing(field)}" for field in self._fields) or "true"
+        return " AND ".join(f"NOT {is_missing(field)}" for field in self.fields) or "true"
+
+
+NO_KEYS = GroupKeys()

@@ -19,17 +19,16 @@ NUMERIC_STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Summarise numeric columns: count, mean, sample deviation, extremes and exact quartiles."""
     cells = Cells.of(df, [field.name for field in numeric_fields(df, columns)])
-    return cells.report(moments_and_quantiles(cells.numbers(), ["column_id"])).selectExpr(
+    return cells.report(moments_and_quantiles(cells)).selectExpr(
         "column_name", "coalesce(n_values, 0) AS n_values", *NUMERIC_STATISTICS
     )
 
 
 def describe_groups(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Summarise numeric columns for every group of any size. Rows without a key are left out."""
-    keys = GroupKeys(df, by)
+    keys = GroupKeys.of(df, by)
     cells = Cells.of(df.where(keys.are_present), [f.name for f in numeric_fields(df, columns)])
-    summary = moments_and_quantiles(cells.numbers(*keys.renamed), [*keys.names, "column_id"])
-    return summary.selectExpr(
+    return moments_and_quantiles(cells, by=keys).selectExpr(
         *keys.restored, f"{cells.column_name} AS column_name", "n_values", *NUMERIC_STATISTICS
     )
 
@@ -44,7 +43,7 @@ def describe(
     """
     cells = Cells.of(df, columns)
     return cells.report(
-        moments_and_quantiles(cells.numeric.numbers(), ["column_id"]),
+        moments_and_quantiles(cells.numeric),
         frequency_summary(cells.non_numeric, order_by).drop("top"),
     ).selectExpr(
         "column_name",
@@ -64,7 +63,7 @@ def profile_tables(tables: Mapping[str, DataFrame], quartiles: bool = False) ->
     statistics = NUMERIC_STATISTICS if quartiles else MOMENTS
     return cells.report(
         frequency_summary(cells).select("column_id", "missing_count", "n_values", "n_unique"),
-        summarise(cells.numeric.numbers(), ["column_id"]).select("column_id", *statistics),
+        summarise(cells.numeric).select("column_id", *statistics),
     ).selectExpr(
         "table_name",
         "column_name",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywood.frames import aggregate
 from tallywood.functions.sql import constant_array, listed, quoted
-from tallywood.storage import checkpoint
+from tallywood.storage import checkpoint, is_one_partition
 
 MAX_WINDOW_ROWS = 250_000
 
@@ -24,14 +24,21 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str) -> Da
             "*", "spark_partition_id() AS __slice", "monotonically_increasing_id() AS __serial"
         )
     )
+    position = f"__serial + {constant_array(_serial_offsets(sliced), 'bigint')}[__slice]"
+    return sliced.selectExpr(*map(quoted, df.columns), f"{position} AS {quoted(name)}")
+
+
+def _serial_offsets(sliced: DataFrame) -> list[int]:
+    """What turns a serial number into a position, for each slice."""
+    if is_one_partition(sliced):
+        return [0]
     slices = sorted(aggregate(sliced, ["__slice"], "min(__serial)", "count(*)").collect())
     offsets = [0] * (slices[-1][0] + 1 if slices else 1)
     rows_before = 0
     for slice_id, first_serial, n_rows in slices:
         offsets[slice_id] = rows_before - first_serial
         rows_before += n_rows
-    position = f"__serial + {constant_array(offsets, 'bigint')}[__slice]"
-    return sliced.selectExpr(*map(quoted, df.columns), f"{position} AS {quoted(name)}")
+    return offsets
 
 
 def running_totals(
@@ -53,6 +60,8 @@ def running_totals(
             "*", "spark_partition_id() AS __slice", f"struct({listed(keys) or 0}) AS __group"
         )
     )
+    if is_one_partition(sliced):
+        return _with_running_sums(sliced.drop("__slice", "__group"), keys, order, totals)
     # Only the first group of a slice can have begun earlier, so this is one row per partition.
     earlier = F.broadcast(_earlier_totals(sliced, list(totals.values())))
     within = _with_running_sums(sliced, ["__slice", "__group"], order, totals)
@@ -75,7 +84,9 @@ def _with_running_sums(
 
 def _earlier_totals(sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
     sums = (f"sum({quoted(column)}) AS sum_{i}" for i, column in enumerate(columns))
-    before = "PARTITION BY __group ORDER BY __slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = (
+        "PARTITION BY __group ORDER BY __slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
     return (
         aggregate(sliced, ["__slice", "__group"], *sums)
         .selectExpr(

@@ -60,14 +60,14 @@ def with_bins(df: DataFrame, column: str, bins: Bins) -> DataFrame:
 
 def rate_by_group(df: DataFrame, by: Sequence[str], outcome: str) -> DataFrame:
     """One row per group that occurs, in key order. Rows without a key are left out."""
-    keys = GroupKeys(df, by)
+    keys = GroupKeys.of(df, by)
     tallies = _tally_groups(df, keys, outcome).orderBy(*keys.names)
     return tallies.selectExpr(*keys.restored, *RATE_COLUMNS)
 
 
 def rate_by_domain(df: DataFrame, domain: DataFrame, by: Sequence[str], outcome: str) -> DataFrame:
     """One row per row of `domain`, a table of known groups, whether or not `df` has any."""
-    keys = GroupKeys(df, by)
+    keys = GroupKeys.of(df, by)
     tallies = _tally_groups(df, keys, outcome).selectExpr(*keys.restored, "total", "positives")
     joined = domain.join(tallies, list(by), "left")
     return joined.selectExpr(*map(quoted, domain.columns), *RATE_COLUMNS)
@@ -84,7 +84,7 @@ def rate_by_bin(df: DataFrame, column: str, bins: Bins, outcome: str) -> DataFra
 def rate_by_quantile(df: DataFrame, column: str, outcome: str, n_bins: int = 4) -> DataFrame:
     """One row per bin between the column's own exact quantiles. The outer bins are open-ended."""
     shares = {f"edge_{i}": i / n_bins for i in range(1, n_bins)}
-    summary = moments_and_quantiles(Cells.of(df, [column]).numbers(), ["column_id"], shares)
+    summary = moments_and_quantiles(Cells.of(df, [column]), shares)
     (edges,) = summary.select(*shares).collect() or [[None] * len(shares)]
     value = number(field_of(df, column))
     bin_index = " + ".join(f"int({value} >= {literal(edge)})" for edge in edges)
@@ -106,7 +106,7 @@ def rate_by_combination(
     are, Spark generates them in parallel and joins only on equal keys.
     """
     spark = df.sparkSession
-    keys = GroupKeys(df, by)
+    keys = GroupKeys.of(df, by)
     rows = df.selectExpr(
         *keys.renamed,
         f"{bins.index(present(field_of(df, column)))} AS bin_index",

@@ -4,13 +4,15 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from tallywood.frames import aggregate, field_of, fields_of, numeric_fields
 from tallywood.functions.missing import number, present
 from tallywood.functions.sql import Sql, literal, rows_of
 from tallywood.operators.cells import Cells
 from tallywood.operators.groups import GroupKeys
-from tallywood.operators.summary import QUARTILES, moments
+from tallywood.operators.profile import NUMERIC_STATISTICS
+from tallywood.operators.summary import QUARTILES, moments_of
 
 # HyperLogLog with 2^14 registers has a relative standard error of 0.8%.
 HLL_BITS = 14
@@ -30,19 +32,15 @@ def _quantile(sketch: Sql, n_values: Sql, share: float) -> Sql:
 
 def approx_describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Summarise numeric columns with exact moments and quartiles within 0.1% of their rank."""
-    cells = Cells.of(df, [field.name for field in numeric_fields(df, columns)])
-    sketch = f"kll_sketch_agg_double(value, {FINE_KLL_SIZE}) AS sketch"
-    quartiles = (f"{_quantile('sketch', 'n_values', p)} AS {name}" for name, p in QUARTILES.items())
-    summary = moments(cells.numbers(), ["column_id"], sketch).selectExpr("*", *quartiles)
-    return cells.report(summary.drop("sketch")).selectExpr(
-        "column_name",
-        "coalesce(n_values, 0) AS n_values",
-        "mean",
-        "std",
-        "min_value",
-        *QUARTILES,
-        "max_value",
-    )
+
+    def summary(field: StructField) -> dict[str, Sql]:
+        exact = moments_of(number(field))
+        sketch = f"kll_sketch_agg_double({number(field)}, {FINE_KLL_SIZE})"
+        quartiles = {name: _quantile(sketch, exact["n_values"], p) for name, p in QUARTILES.items()}
+        return {"column_name": literal(field.name)} | exact | quartiles
+
+    summaries = df.selectExpr(rows_of(map(summary, numeric_fields(df, columns))))
+    return summaries.select("column_name", "n_values", *NUMERIC_STATISTICS)
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -89,7 +87,7 @@ def group_sketches(
     df: DataFrame, by: Sequence[str], distinct_of: str, median_of: str
 ) -> DataFrame:
     """Summarise every group in some kilobytes that `combine_sketches` can merge at will."""
-    keys = GroupKeys(df, by)
+    keys = GroupKeys.of(df, by)
     rows = df.selectExpr(
         *keys.renamed,
         f"{present(field_of(df, distinct_of))} AS item",

@@ -1,4 +1,4 @@
-"""Counts, moments and exact quantiles of numbers in long form.
+"""Counts, moments and exact quantiles of numeric columns.
 
 Spark's exact `percentile` gathers a group's distinct values in one buffer, and sorting shuffles
 them all. Here one scan counts values into coarse bins, which tells the bins that hold the wanted
@@ -15,56 +15,56 @@ from tallywood.frames import aggregate, union_all
 from tallywood.functions import binning
 from tallywood.functions.numeric import mean
 from tallywood.functions.sql import Sql, listed, literal
-from tallywood.operators.joins import lookup, measure
+from tallywood.operators.cells import Cells
+from tallywood.operators.groups import NO_KEYS, GroupKeys
+from tallywood.operators.joins import Measured, lookup, measure
 from tallywood.storage import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def moments(numbers: DataFrame, keys: Sequence[str], *others: Sql) -> DataFrame:
-    """Summarise `value` per group in one aggregation, which also works on a stream."""
-    return aggregate(
-        numbers,
-        keys,
-        "count(*) - count(value) AS missing_count",
-        "count(value) AS n_values",
-        f"{mean('value')} AS mean",
-        "IF(count(value) > 1 AND min(value) = max(value), 0D, stddev_samp(value)) AS std",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        *others,
-    )
+def moments_of(value: Sql) -> dict[str, Sql]:
+    """The aggregates that summarise a double, by name. A constant has exactly no deviation."""
+    is_constant = f"count({value}) > 1 AND min({value}) = max({value})"
+    return {
+        "missing_count": f"count(*) - count({value})",
+        "n_values": f"count({value})",
+        "mean": mean(value),
+        "std": f"IF({is_constant}, 0D, stddev_samp({value}))",
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
+    }
+
+
+def moments(cells: Cells) -> DataFrame:
+    """Give `moments_of` per `column_id` in one aggregation, which also works on a stream."""
+    statistics = (f"{sql} AS {name}" for name, sql in moments_of("value").items())
+    return aggregate(cells.numbers(), ["column_id"], *statistics)
 
 
 def moments_and_quantiles(
-    numbers: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
+    cells: Cells, quantiles: Mapping[str, float] = QUARTILES, by: GroupKeys = NO_KEYS
 ) -> DataFrame:
-    """Give what `moments` gives, and exact quantiles interpolated at position `(n - 1) * p`."""
+    """Give `moments` per group, and exact quantiles interpolated at position `(n - 1) * p`."""
     if not quantiles or not all(0 <= share <= 1 for share in quantiles.values()):
         raise ValueError("Ask for at least one quantile, each between 0 and 1")
     ranks = [f"{end}({_position(p)})" for p in quantiles.values() for end in ("floor", "ceil")]
-    is_unresolved = f"low < high AND ({' OR '.join(map(_holds, ranks))})"
+    is_open = f"low < high AND ({' OR '.join(map(_holds, ranks))})"
+    keys = [*by.names, "column_id"]
 
-    binned = numbers.selectExpr(*keys, "value", f"{binning.coarse_bin('value')} AS bin")
-    histograms = [checkpoint(_coarse_histogram(binned, keys))]
+    histograms = [checkpoint(_coarse_histogram(_binned(cells, by, []), keys))]
+    opened = []
     while True:
-        open_bins = histograms[-1].where(is_unresolved).drop("n_rows", "total", "variance", "mean")
-        unresolved = measure(open_bins, largest="max(n)")
-        if unresolved.n_rows == 0:
+        open_bins = histograms[-1].where(is_open).drop("n_rows", "total", "variance", "mean")
+        opened.append(measure(open_bins, largest="max(n)", column_ids="collect_set(column_id)"))
+        facts = opened[-1].facts
+        if not facts.column_ids:
             break
-        inside = lookup(binned, unresolved, [*keys, "bin"], "inner").selectExpr(
-            *keys,
-            "value",
-            "n_values",
-            "below",
-            f"{binning.finer_bin('value', 'low', 'high', 'n')} AS bin",
-        )
-        finer = _finer_histogram(inside, keys)
-        if unresolved.facts.largest <= binning.MAX_SORTED_VALUES:
+        finer = _finer_histogram(_binned(cells.only(facts.column_ids), by, opened), keys)
+        if facts.largest <= binning.MAX_SORTED_VALUES:
             histograms.append(finer)
             break
         histograms.append(checkpoint(finer))
-        binned = inside.drop("n_values", "below")
 
     squares = "sum(n * (variance + pow(total / nullif(n, 0) - mean, 2)))"
     return aggregate(
@@ -80,6 +80,17 @@ def moments_and_quantiles(
     )
 
 
+def _binned(cells: Cells, by: GroupKeys, opened: Sequence[Measured]) -> DataFrame:
+    """Put the numbers into bins, within the bins that earlier scans left open."""
+    keys = [*by.names, "column_id"]
+    binned = cells.numbers(*by.renamed).selectExpr("*", f"{binning.coarse_bin('value')} AS bin")
+    for open_bins in opened:
+        inside = lookup(binned.drop("n_values", "below"), open_bins, [*keys, "bin"], "inner")
+        finer_bin = binning.finer_bin("value", "low", "high", "n")
+        binned = inside.selectExpr(*keys, "value", "n_values", "below", f"{finer_bin} AS bin")
+    return binned
+
+
 def _coarse_histogram(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {listed(keys)}"
     return aggregate(

@@ -32,7 +32,8 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.preview(read_passengers(spark, data_dir), ID, 5)
 
 
-PREVIEW_ROWS_SQL = f"SELECT * EXCLUDE (n) FROM {_NUMBERED} WHERE row_index < 5 OR row_index >= n - 5"
+PREVIEW_ROWS_SQL = f"""
+SELECT * EXCLUDE (n) FROM {_NUMBERED} WHERE row_index < 5 OR row_index >= n - 5"""
 
 
 def sample_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

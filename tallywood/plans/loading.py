@@ -9,7 +9,7 @@ from tallywood.plans import duckdb_sql as duck
 from tallywood.sources import csv_files, csv_lines
 from tallywood.sources.csv_export import write_csv
 from tallywood.sources.tables import table_path
-from tallywood.storage import checkpoint, new_folder
+from tallywood.storage import new_folder
 
 
 def train_input(data_dir: str) -> str:
@@ -161,16 +161,16 @@ def csv_read_multiline(
 ) -> DataFrame:
     """The unlabelled files as one typed table. Bad records and files are set aside."""
     files = csv_files.read_files(spark, unlabelled_input(data_dir))
-    judged = checkpoint(csv_files.ParsedFiles.of(files, UNLABELLED_SCHEMA).judged)
-    parsed = csv_files.ParsedFiles(judged)
+    parsed = csv_files.ParsedFiles.of(files, UNLABELLED_SCHEMA).stored()
     set_aside(parsed.rejected, output_dir or new_folder(spark, "quarantine"), "rejected_records")
     return parsed.accepted
 
 
+_NAMED_POSITIONS = [f"list_position(names, '{name}')" for name in UNLABELLED_SCHEMA.names]
+
 CSV_READ_MULTILINE_SQL = f"""
 SELECT * EXCLUDE (bad_column)
-FROM (SELECT file_id, record_no,
-             {_typed_sql(UNLABELLED_SCHEMA, [f"list_position(names, '{name}')" for name in UNLABELLED_SCHEMA.names])}
+FROM (SELECT file_id, record_no, {_typed_sql(UNLABELLED_SCHEMA, _NAMED_POSITIONS)}
       FROM (SELECT *, {_texts_sql("record")} AS texts
             FROM (SELECT file_id, names, generate_subscripts(records, 1) - 1 AS record_no,
                          unnest(records) AS record

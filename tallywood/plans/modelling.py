@@ -36,7 +36,9 @@ def tree_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival_nodes(grow(points, replace(SMALL_TREE, criterion="entropy")))
 
 
-def tree_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each passenger's leaf and predicted class, from the model as saved and loaded again."""
     folder = output_dir or new_folder(spark, "survival_model")
     passengers = read_passengers(spark, data_dir)

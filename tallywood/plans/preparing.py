@@ -120,12 +120,13 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_TABLE_SQL = f"""
-SELECT passenger_id, coalesce(age, {_MEAN_AGE}) AS age, coalesce(code, -1)::INT AS sex_code, survived
+SELECT passenger_id, coalesce(age, {_MEAN_AGE}) AS age,
+       coalesce(code, -1)::INT AS sex_code, survived
 FROM {duck.PASSENGERS} LEFT JOIN {duck.dictionary("sex")} ON sex = category"""
 
 
 def encode_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each passenger's ticket code. The dictionary grows with the data and is written as a table."""
+    """Each passenger's ticket code. The dictionary, which grows with the data, is stored."""
     passengers = read_passengers(spark, data_dir).select(ID, "ticket")
     tickets = Categories.fit(passengers, "ticket")
     write_table(tickets.table, output_dir or new_folder(spark, "tickets"), "ticket_dictionary")

@@ -64,9 +64,11 @@ def survival_by_sex_class_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SURVIVAL_BY_SEX_CLASS_AGE_SQL = f"""
 WITH by_sex AS (
-    SELECT *, unnest((SELECT list_distinct(list(sex)) FROM passengers)) AS sex FROM {duck.AGE_BINS}),
+    SELECT *, unnest((SELECT list_distinct(list(sex)) FROM passengers)) AS sex
+    FROM {duck.AGE_BINS}),
 grid AS (
-    SELECT *, unnest((SELECT list_distinct(list(pclass)) FROM passengers)) AS pclass FROM by_sex)
+    SELECT *, unnest((SELECT list_distinct(list(pclass)) FROM passengers)) AS pclass
+    FROM by_sex)
 SELECT grid.sex, grid.pclass, bin_index, age_bin, {duck.SURVIVAL}
 FROM grid LEFT JOIN {duck.PASSENGERS} p
     ON p.sex = grid.sex AND p.pclass = grid.pclass AND {duck.IN_AGE_BIN}

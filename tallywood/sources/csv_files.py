@@ -3,8 +3,6 @@
 The functions here work on a table of files: `file_id`, `file_name` and `csv_text`.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +12,7 @@ from tallywood.functions import csv_text
 from tallywood.functions.sql import constant_array
 from tallywood.operators.joins import lookup, measure
 from tallywood.operators.ranking import with_position
-from tallywood.sources.csv_records import split_records, type_records
+from tallywood.sources.csv_records import ParsedRecords, split_records, type_records, value_columns
 from tallywood.sources.tables import is_table
 
 FILE_SCHEMA = "file_id bigint, file_name string, csv_text string"
@@ -34,19 +32,16 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_files(files: DataFrame) -> DataFrame:
-    """Add each file's `records`, header first, and header `names`; null if its quoting is broken."""
+    """Add each file's `records`, header first, and header `names`; null if quoting is broken."""
     text = csv_text.without_byte_order_mark("csv_text")
     records = f"IF({csv_text.is_well_quoted_file(text)}, {csv_text.file_records(text)}, NULL)"
-    names = csv_text.unquoted(csv_text.raw_fields("get(records, 0)"))
+    names = csv_text.header_names("get(records, 0)")
     return evaluated_once(evaluated_once(files, records=records), names=names)
 
 
-@dataclass(frozen=True)
-class ParsedFiles:
+class ParsedFiles(ParsedRecords):
     """Data records with their verdicts. A file with broken quoting is one rejected record."""
 
-    judged: DataFrame
-
     @classmethod
     def of(cls, files: DataFrame, schema: StructType) -> "ParsedFiles":
         """Judge records whose fields are matched to the columns of `schema` by header name.
@@ -74,29 +69,28 @@ class ParsedFiles:
             )
             .repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_CHUNK}"))
         )
-        split = split_records(records, "IF(is_sound, raw_text, NULL)", "n_names")
-        typed = type_records(split, schema, [f"positions[{i}]" for i in range(len(schema))])
-        return cls(
-            typed.selectExpr(
-                "file_id",
-                "file_name",
-                "IF(is_sound, bigint(record_no), NULL) AS record_no",
-                "IF(reason IS NULL, NULL, raw_text) AS raw_text",
-                "reason",
-                "bad_column",
-                "typed",
-            )
+        wanted = [f"positions[{i}]" for i in range(len(schema))]
+        split = split_records(records, "IF(is_sound, raw_text, NULL)", "n_names", wanted)
+        judged = type_records(split, schema).selectExpr(
+            "file_id",
+            "file_name",
+            "IF(is_sound, bigint(record_no), NULL) AS record_no",
+            "IF(reason IS NULL, NULL, raw_text) AS raw_text",
+            "reason",
+            "bad_column",
+            *value_columns(schema),
         )
+        return cls(judged, schema)
 
     @property
     def accepted(self) -> DataFrame:
         """The typed rows with their `file_id` and 0-based `record_no`."""
-        return self.judged.where("reason IS NULL").select("file_id", "record_no", "typed.*")
+        return self._typed_rows("reason IS NULL", "file_id", "record_no")
 
     @property
     def rejected(self) -> DataFrame:
         """The rejected records and files with their reasons. A whole file has no `record_no`."""
-        return self.judged.where("reason IS NOT NULL").drop("typed")
+        return self.judged.where("reason IS NOT NULL").drop(*value_columns(self.schema))
 
 
 def layouts(files: DataFrame, schema: StructType) -> DataFrame:

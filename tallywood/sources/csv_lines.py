@@ -4,17 +4,15 @@ The functions here work on a table of lines: `line_id` (rising in file order), `
 `line_no` (1 is the header) and `raw_line`.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StructField, StructType
 
-from tallywood.frames import aggregate, small_frame, sorted_report, spread, union_all
+from tallywood.frames import aggregate, gather_report, small_frame, spread, union_all
 from tallywood.functions import csv_text
-from tallywood.functions.sql import array_of, constant_array, quoted
+from tallywood.functions.sql import array_of, constant_array
 from tallywood.operators.joins import lookup, measure
 from tallywood.operators.ranking import running_totals, with_position
-from tallywood.sources.csv_records import split_records, type_records
+from tallywood.sources.csv_records import ParsedRecords, split_records, type_records, value_columns
 from tallywood.sources.tables import is_table
 from tallywood.storage import checkpoint
 
@@ -23,7 +21,7 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "raw_line")
 
 _IS_HEADER = "line_no = 1"
 _IS_DATA = f"(line_no != 1 AND NOT {csv_text.is_blank('raw_line')})"
-_HEADER_NAMES = csv_text.unquoted(csv_text.raw_fields("raw_line"))
+_HEADER_NAMES = csv_text.header_names("raw_line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,50 +41,54 @@ def locate_lines(text: DataFrame) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Number located lines from the line count of each split, so no line has to be sorted."""
-    split = ["file_name", "split_start"]
-    lines = located.selectExpr("*", "monotonically_increasing_id() AS serial")
-    splits = aggregate(lines, split, "count(*) AS n_lines", "max(serial) AS last_serial")
+    """Number located lines from the line count of each split, so no line has to be sorted.
+
+    A split is looked up by its task and a hash, which keeps the offsets of some hundred thousand
+    splits small enough to broadcast.
+    """
+    place, key = ["file_name", "split_start"], ["task", "split"]
+    lines = located.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS serial",
+        "spark_partition_id() AS task",
+        "xxhash64(file_name, split_start) AS split",
+    )
+    splits = aggregate(lines, place + key, "count(*) AS n_lines", "max(serial) AS last_serial")
     in_file = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start)"
-    offsets = running_totals(splits, [], split, {"upto": "n_lines"}).selectExpr(
-        *split, "upto - last_serial AS id_offset", f"{in_file} - last_serial AS number_offset"
+    offsets = running_totals(splits, [], place, {"upto": "n_lines"}).selectExpr(
+        *key, "upto - last_serial AS id_offset", f"{in_file} - last_serial AS number_offset"
     )
-    return lookup(lines, measure(checkpoint(offsets)), split).selectExpr(
+    return lines.join(measure(checkpoint(offsets)).for_join(), key, "left").selectExpr(
         "serial + id_offset AS line_id",
         "file_name",
-        "serial + number_offset AS line_no",
+        "coalesce(serial + number_offset, raise_error('The input was split anew')) AS line_no",
         "raw_line",
     )
 
 
-@dataclass(frozen=True)
-class ParsedLines:
+class ParsedLines(ParsedRecords):
     """Lines with their verdicts. Each is exactly one of skipped, rejected and accepted."""
 
-    judged: DataFrame
-
     @classmethod
     def of(cls, lines: DataFrame, schema: StructType) -> "ParsedLines":
         """Judge lines whose fields are the columns of `schema`, in order."""
-        split = split_records(spread(lines), "raw_line", str(len(schema)))
-        typed = type_records(split, schema, [str(position) for position in range(len(schema))])
-        return cls(
-            typed.selectExpr(
-                "line_id",
-                "file_name",
-                "line_no",
-                "IF(reason IS NULL, NULL, raw_line) AS raw_line",
-                f"{_IS_DATA} AS is_data",
-                "reason",
-                "bad_column",
-                "typed",
-            )
+        split = split_records(spread(lines), "raw_line", str(len(schema)), range(len(schema)))
+        judged = type_records(split, schema).selectExpr(
+            "line_id",
+            "file_name",
+            "line_no",
+            "IF(reason IS NULL, NULL, raw_line) AS raw_line",
+            f"{_IS_DATA} AS is_data",
+            "reason",
+            "bad_column",
+            *value_columns(schema),
         )
+        return cls(judged, schema)
 
     @property
     def accepted(self) -> DataFrame:
         """The typed rows with their `line_id`."""
-        return self.judged.where("is_data AND reason IS NULL").select("line_id", "typed.*")
+        return self._typed_rows("is_data AND reason IS NULL", "line_id")
 
     @property
     def rejected(self) -> DataFrame:
@@ -124,10 +126,12 @@ def header_names(lines: DataFrame) -> list[str]:
 def infer_types(lines: DataFrame) -> DataFrame:
     """Infer each column's type from all its values, with the count of each kind of value."""
     names = header_names(lines)
-    sound = split_records(spread(lines).where(_IS_DATA), "raw_line", str(len(names))).where(
-        "layout_fault IS NULL"
+    data = spread(lines).where(_IS_DATA)
+    split = split_records(data, "raw_line", str(len(names)), range(len(names)))
+    all_texts = f"CAST({array_of(f'text_{i}' for i in range(len(names)))} AS array<string>)"
+    texts = split.selectExpr(
+        f"posexplode(IF(layout_fault IS NULL, {all_texts}, NULL)) AS (column_index, text)"
     )
-    padded = array_of(f"get(texts, {position})" for position in range(len(names)))
     kind = f"""CASE
         WHEN text IS NULL THEN 'missing'
         WHEN {csv_text.typed("text", LongType())} IS NOT NULL THEN 'integer'
@@ -135,12 +139,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
         WHEN {csv_text.typed("text", BooleanType())} IS NOT NULL THEN 'boolean'
         ELSE 'text'
     END"""
-    texts = sound.selectExpr(f"posexplode(CAST({padded} AS array<string>)) AS (column_index, text)")
     kinds = texts.selectExpr("column_index", f"{kind} AS kind")
-    every_column = small_frame(lines.sparkSession, enumerate(names), "column_index int, name string")
+    every_column = small_frame(
+        lines.sparkSession, enumerate(names), "column_index int, name string"
+    )
     tallies = union_all([aggregate(kinds, kinds.columns, "count(*) AS n"), every_column])
     counts = aggregate(
-        tallies.repartition(1),
+        gather_report(tallies),
         ["column_index"],
         "max(name) AS column_name",
         *(
@@ -154,13 +159,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
         WHEN n_integer > 0 AND n_decimal = 0 THEN 'bigint'
         ELSE 'double'
     END"""
-    return sorted_report(counts.selectExpr("*", f"{inferred_type} AS inferred_type"), "column_index")
+    return counts.selectExpr("*", f"{inferred_type} AS inferred_type").orderBy("column_index")
 
 
 def infer_schema(lines: DataFrame) -> StructType:
     """The schema that `infer_types` arrives at. Without a header it has no columns."""
-    columns = infer_types(lines).collect()
-    return StructType([StructField(c.column_name, DataType.fromDDL(c.inferred_type)) for c in columns])
+    columns = infer_types(lines).select("column_name", "inferred_type").collect()
+    return StructType([StructField(name, DataType.fromDDL(ddl)) for name, ddl in columns])
 
 
 def index_rows(lines: DataFrame) -> DataFrame:

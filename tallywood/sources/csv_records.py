@@ -1,6 +1,13 @@
-"""Judging and typing CSV records, wherever their text came from."""
+"""Judging and typing CSV records, wherever their text came from.
 
-from collections.abc import Sequence
+Each field is a column of its own rather than an array element, which keeps all the work in
+generated code.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
@@ -8,38 +15,73 @@ from pyspark.sql.types import StringType, StructType
 from tallywood.frames import evaluated_once
 from tallywood.functions import csv_text
 from tallywood.functions.sql import Sql, literal, quoted
+from tallywood.storage import cached, checkpoint
 
 BROKEN_QUOTING = "quoting"
 TOO_MANY_FIELDS = "too_many_fields"
 BAD_NUMBER = "bad_number"
 
 
-def split_records(df: DataFrame, record: Sql, max_fields: Sql) -> DataFrame:
-    """Add each record's field `texts`, null where missing, and its `layout_fault`, if any."""
+def split_records(
+    df: DataFrame, record: Sql, max_fields: Sql, positions: Sequence[Sql | int]
+) -> DataFrame:
+    """Add each record's `layout_fault`, if any, and its fields at `positions` as `text_0`, ...
+
+    Absent fields and those that spell a missing value are null.
+    """
     fault = f"""CASE
         WHEN {csv_text.covers_record("raw_fields", record)} IS NOT TRUE THEN '{BROKEN_QUOTING}'
         WHEN size(raw_fields) > {max_fields} THEN '{TOO_MANY_FIELDS}'
     END"""
-    split = evaluated_once(df, raw_fields=csv_text.raw_fields(record))
-    return evaluated_once(split, texts=csv_text.field_values("raw_fields"), layout_fault=fault)
-
+    texts = [f"text_{i}" for i in range(len(positions))]
+    split = df.selectExpr("*", f"{csv_text.raw_fields(record)} AS raw_fields").selectExpr(
+        *df.columns,
+        f"{fault} AS layout_fault",
+        *(f"get(raw_fields, {position}) AS {text}" for text, position in zip(texts, positions)),
+    )
+    for step in (csv_text.unquoted, csv_text.unless_null_token):
+        split = split.selectExpr(*df.columns, "layout_fault", *(f"{step(t)} AS {t}" for t in texts))
+    return split
 
-def type_records(split: DataFrame, schema: StructType, positions: Sequence[Sql]) -> DataFrame:
-    """Add the `typed` values as a struct, the `reason` for rejection and the first `bad_column`.
 
-    `positions` tells where each column of `schema` is among the fields. Absent fields are null.
-    """
-    texts = {field.name: f"get(texts, {position})" for field, position in zip(schema, positions)}
-    values = (f"{csv_text.typed(texts[f.name], f.dataType)} AS {quoted(f.name)}" for f in schema)
+def type_records(split: DataFrame, schema: StructType) -> DataFrame:
+    """Add the typed `value_0`, ..., the `reason` for rejection and the first `bad_column`."""
+    values = {f"value_{i}": csv_text.typed(f"text_{i}", f.dataType) for i, f in enumerate(schema)}
     unfit = [
-        f"IF({texts[f.name]} IS NOT NULL AND typed.{quoted(f.name)} IS NULL, "
-        f"{literal(f.name)}, NULL)"
-        for f in schema
-        if not isinstance(f.dataType, StringType)
+        f"IF(text_{i} IS NOT NULL AND value_{i} IS NULL, {literal(field.name)}, NULL)"
+        for i, field in enumerate(schema)
+        if not isinstance(field.dataType, StringType)
     ]
-    first_unfit = f"coalesce({', '.join([*unfit, 'string(NULL)'])})"
-    return (
-        evaluated_once(split, typed=f"struct({', '.join(values)})")
-        .selectExpr("*", f"IF(layout_fault IS NULL, {first_unfit}, NULL) AS bad_column")
-        .selectExpr("*", f"IF(bad_column IS NULL, layout_fault, '{BAD_NUMBER}') AS reason")
+    typed = split.selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items()))
+    return evaluated_once(
+        typed.selectExpr("*", f"coalesce({', '.join([*unfit, 'string(NULL)'])}) AS first_unfit"),
+        reason=f"coalesce(layout_fault, IF(first_unfit IS NULL, NULL, '{BAD_NUMBER}'))",
+        bad_column="IF(layout_fault IS NULL, first_unfit, NULL)",
     )
+
+
+def value_columns(schema: StructType) -> list[str]:
+    """The columns in which `type_records` puts the values."""
+    return [f"value_{i}" for i in range(len(schema))]
+
+
+@dataclass(frozen=True)
+class ParsedRecords:
+    """Records with their verdicts and their values under `schema`."""
+
+    judged: DataFrame
+    schema: StructType
+
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """Parse only once for all the actions of a block."""
+        with cached(self.judged):
+            yield self
+
+    def stored(self) -> Self:
+        """Parse now and only once, for results that outlive the caller."""
+        return replace(self, judged=checkpoint(self.judged))
+
+    def _typed_rows(self, condition: Sql, *place: str) -> DataFrame:
+        names = zip(value_columns(self.schema), map(quoted, self.schema.names))
+        return self.judged.where(condition).selectExpr(*place, *map(" AS ".join, names))

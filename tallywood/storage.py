@@ -43,7 +43,28 @@ def _temporary_folder(master: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return _keeping_one_partition(df.checkpoint())
+
+
+def staged_table(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a Parquet table in the shared folder.
+
+    Use it for a result that a loop joins back to its own input. A checkpoint would keep Catalyst's
+    size estimate, which every such join squares, until planning takes longer than the work.
+    """
+    path = new_folder(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return _keeping_one_partition(df.sparkSession.read.schema(df.schema).parquet(escape_glob(path)))
+
+
+def is_one_partition(stored: DataFrame) -> bool:
+    """Tell whether a stored frame was small enough for Spark to leave it in one piece."""
+    return stored.rdd.getNumPartitions() == 1
+
+
+def _keeping_one_partition(stored: DataFrame) -> DataFrame:
+    """Spark skips shuffling what already lies in one partition, but only if the plan says so."""
+    return stored.coalesce(1) if is_one_partition(stored) else stored
 
 
 @contextmanager

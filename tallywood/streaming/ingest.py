@@ -10,7 +10,7 @@ from tallywood.frames import aggregate
 from tallywood.session import concurrently
 from tallywood.sources.csv_lines import LINE_SCHEMA, ParsedLines, locate_lines, number_lines
 from tallywood.sources.tables import is_table, stream_table
-from tallywood.storage import cached, child
+from tallywood.storage import child
 from tallywood.streaming.runner import for_each_batch
 from tallywood.streaming.versions import Versions
 
@@ -54,8 +54,7 @@ class CsvIngest:
         self._load_lines(lines.withColumn("line_id", unique_id), version)
 
     def _load_lines(self, lines: DataFrame, version: int) -> None:
-        with cached(ParsedLines.of(lines, self._schema).judged) as judged:
-            parsed = ParsedLines(judged)
+        with ParsedLines.of(lines, self._schema).cached() as parsed:
             concurrently(
                 self._spark,
                 partial(self.typed.write, parsed.accepted, version),

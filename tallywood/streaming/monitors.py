@@ -1,8 +1,7 @@
 """Reports over all records of a stream, each counted once.
 
-A repeat delivery may come arbitrarily late, so there is no watermark: the ids seen are kept in
-Spark's state store, partitioned by id. The reports are running aggregates with a row per column,
-pair or day, and are published whole after each batch. Read them with `stored_report`.
+The reports are running aggregates with a row per column, pair or day, and are published whole
+after each batch. Read them with `stored_report`.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,14 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywood.frames import aggregate, fields_of, numeric_fields
+from tallywood.frames import aggregate, fields_of, gather_report, numeric_fields
 from tallywood.functions.missing import is_missing
 from tallywood.functions.numeric import rounded_share, utc_date
-from tallywood.functions.sql import literal, quoted, rows_of
+from tallywood.functions.sql import Sql, literal, quoted, rows_of
 from tallywood.operators.cells import Cells
 from tallywood.operators.correlation import all_pairs, as_matrix, correlate_pairs
 from tallywood.operators.profile import MOMENTS
 from tallywood.operators.summary import moments
+from tallywood.streaming.deduplication import once_each
 from tallywood.streaming.runner import for_each_batch
 from tallywood.streaming.versions import stored_report
 from tallywood.trees.model import TreeModel
@@ -26,7 +26,9 @@ from tallywood.trees.model import TreeModel
 class Monitor:
     """Starts one report over `records`, whose repeat deliveries share a `record_id`."""
 
-    def __init__(self, records: DataFrame, record_id: str, folder: str, interval: str | None = None):
+    def __init__(
+        self, records: DataFrame, record_id: str, folder: str, interval: str | None = None
+    ):
         self._records = records
         self._record_id = record_id
         self._folder = folder
@@ -41,7 +43,7 @@ class Monitor:
             counts = (f"coalesce({name}, 0) AS {name}" for name in ("missing_count", "n_values"))
             return cells.report(totals).selectExpr("column_name", *counts, *MOMENTS)
 
-        return self._publish(moments(cells.numbers(), ["column_id"]), lay_out)
+        return self._publish(moments(cells), lay_out)
 
     def correlation_matrix(self, columns: Sequence[str]) -> StreamingQuery:
         """Keep the correlation matrix of a few columns."""
@@ -51,15 +53,17 @@ class Monitor:
     def daily_missing(self, time_column: str, columns: Sequence[str]) -> StreamingQuery:
         """Keep each column's gaps per UTC day. Records without a time are left out."""
         fields = fields_of(self._records, columns)
-        gaps = (f"count_if({is_missing(field)}) AS gaps_{i}" for i, field in enumerate(fields))
-        dated = self._dated(time_column, columns)
+        flags = [f"{is_missing(field)} AS gap_{i}" for i, field in enumerate(fields)]
+        dated = self._dated(time_column, flags)
+        gaps = (f"count_if(gap_{i}) AS gaps_{i}" for i in range(len(fields)))
         per_column = rows_of(
             {"column_name": literal(column), "missing_count": f"gaps_{i}"}
             for i, column in enumerate(columns)
         )
 
         def lay_out(totals: DataFrame) -> DataFrame:
-            return totals.selectExpr("record_day", "n_records", per_column).selectExpr(
+            days = totals.orderBy("record_day").selectExpr("record_day", "n_records", per_column)
+            return days.selectExpr(
                 "record_day",
                 "column_name",
                 "n_records",
@@ -72,18 +76,20 @@ class Monitor:
 
     def daily_accuracy(self, time_column: str, model: TreeModel, label: str) -> StreamingQuery:
         """Keep a model's accuracy per UTC day, over the records that have a time and a label."""
-        dated = self._dated(time_column, [*model.tree.features, label])
-        totals = model.accuracy(dated, label, ["record_day"])
-        return self._publish(totals, lambda days: days.withColumnRenamed("n_rows", "n_records"))
+        dated = self._dated(time_column, [*map(quoted, model.tree.features), quoted(label)])
+        days = model.accuracy(dated, label, ["record_day"]).withColumnRenamed("n_rows", "n_records")
+        return self._publish(days, lambda totals: totals.orderBy("record_day"))
 
     def _once(self, columns: Sequence[str]) -> DataFrame:
         needed = map(quoted, dict.fromkeys([self._record_id, *columns]))
-        return self._records.select(*needed).dropDuplicates([self._record_id])
+        return once_each(self._records.select(*needed), self._record_id)
 
-    def _dated(self, time_column: str, columns: Sequence[str]) -> DataFrame:
-        day = f"{utc_date(quoted(time_column))} AS record_day"
-        dated = self._once([time_column, *columns]).selectExpr("*", day)
-        return dated.where("record_day IS NOT NULL")
+    def _dated(self, time_column: str, needed: Sequence[Sql]) -> DataFrame:
+        time = quoted(time_column)
+        dated = self._records.where(f"{time} IS NOT NULL").selectExpr(
+            quoted(self._record_id), f"{utc_date(time)} AS record_day", *needed
+        )
+        return once_each(dated, self._record_id)
 
     def _publish(
         self, totals: DataFrame, lay_out: Callable[[DataFrame], DataFrame]
@@ -91,6 +97,6 @@ class Monitor:
         report = stored_report(totals.sparkSession, self._folder)
 
         def write(batch: DataFrame, version: int) -> None:
-            report.write(lay_out(batch).repartition(1), version)
+            report.write(lay_out(gather_report(batch)), version)
 
         return for_each_batch(totals, write, self._folder, self._interval, "complete")

@@ -102,7 +102,8 @@ class RunningRates:
 
     def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
         outcome = quoted(self._outcome)
-        return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in self._by)).selectExpr(
+        has_group = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self._by)
+        return rows.where(has_group).selectExpr(
             *map(quoted, self._by),
             f"{sign}L AS members",
             f"IF({outcome} IS NULL, 0L, {sign}L) AS total",

@@ -8,8 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywood.storage import child
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the records seen, so it is kept on disk, and a batch uploads only its changes.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _START_LOCK = threading.Lock()
 
 
@@ -18,19 +25,19 @@ def start(
 ) -> StreamingQuery:
     """Start a stream that runs every `interval`, or that stops once it has caught up.
 
-    State grows with the records seen, so it is kept on disk by RocksDB rather than on the heap,
-    unless the session has chosen a state store itself.
+    The stream takes those `STATE_STORE_SETTINGS` that the session hasn't set itself.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", child(folder, "progress")).trigger(**trigger)
     with _START_LOCK:
-        if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-            return writer.start()
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        unset = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
         try:
+            for name in unset:
+                spark.conf.set(name, STATE_STORE_SETTINGS[name])
             return writer.start()
         finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def for_each_batch(
@@ -40,7 +47,7 @@ def for_each_batch(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `apply` with each batch and its number from 1. After a stop, one call may be repeated."""
+    """Call `apply` with each batch and its number from 1. A stop may repeat the last call."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(
         lambda batch, batch_id: apply(batch, batch_id + 1)
     )

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywood.functions.sql import quoted
 from tallywood.storage import child
+from tallywood.streaming.deduplication import once_each
 from tallywood.streaming.runner import for_each_batch
 from tallywood.streaming.versions import Versions
 from tallywood.trees.model import TreeModel
@@ -36,4 +37,4 @@ def score_records(
     """Append each record's id, `kept` columns and `prediction` once, however often it arrives."""
     scored = model.predict(records).select(*map(quoted, [record_id, *kept]), "prediction")
     table = stored_predictions(records.sparkSession, folder)
-    return for_each_batch(scored.dropDuplicates([record_id]), table.write, folder, interval)
+    return for_each_batch(once_each(scored, record_id), table.write, folder, interval)

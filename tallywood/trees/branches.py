@@ -44,12 +44,10 @@ def grow_branch(
 ) -> pa.Table:
     """Grow the subtree at path `root` from the features and class counts of its points."""
     impurity = settings.impurity
-    level = _Level(
-        np.array([root], dtype=object),
-        counts.sum(axis=1, keepdims=True),
-        np.array([values.shape[1]]),
-        np.argsort(values, axis=1, kind="stable"),
-    )
+    totals = counts.sum(axis=1, keepdims=True)
+    sizes = values.shape[1] * _may_split(totals, len(root), settings)
+    orders = np.argsort(values[:, : sizes[0]], axis=1, kind="stable")
+    level = _Level(np.array([root], dtype=object), totals, sizes, orders)
     gains: dict[str, int] = {}
     tables = []
     while len(level.paths):
@@ -65,6 +63,11 @@ def grow_branch(
     return cut_back(nodes, root, settings.max_leaves, impurity) if settings.max_leaves else nodes
 
 
+def _may_split(totals: np.ndarray, depth: int, settings: TreeSettings) -> np.ndarray:
+    is_impure = settings.impurity.weighted(totals) > settings.impurity_floor
+    return is_impure & (depth != settings.depth_limit)
+
+
 def _best_cuts(
     values: np.ndarray, counts: np.ndarray, level: _Level, settings: TreeSettings
 ) -> _Cuts:
@@ -106,8 +109,7 @@ def _children(level: _Level, cuts: _Cuts, n_points: int, settings: TreeSettings)
     ends = np.cumsum(level.sizes)[cuts.node]
     starts = np.concatenate([ends - level.sizes[cuts.node], cuts.position + 1])
     sizes = np.concatenate([cuts.position + 1, ends]) - starts
-    sizes *= settings.impurity.weighted(totals) > settings.impurity_floor
-    sizes *= len(level.paths[0]) + 1 != settings.depth_limit
+    sizes *= _may_split(totals, len(level.paths[0]) + 1, settings)
 
     starts += np.tile(cuts.feature, 2) * level.orders.shape[1]
     places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())

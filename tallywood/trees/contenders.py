@@ -24,7 +24,7 @@ def keep_contenders(
     so the result can be judged again with other bins. At least one bin is kept, for its counts.
     """
     bins = _as_own_parents(bins.sort_by([("feature", "ascending"), ("low", "ascending")]), weights)
-    before, inside, after = (_matrix(bins, part, weights[:-1]) for part in ("before", "in", "after"))
+    before, inside, after = (_matrix(bins, p, weights[:-1]) for p in ("before", "in", "after"))
     impurity, left = settings.impurity, before + inside
     total = (left + after)[:, :1]
     slack = TIE_SLACK * total.sum()
@@ -44,7 +44,8 @@ def keep_contenders(
 
     is_kept = is_best | is_open
     is_kept[0] |= not is_kept.any()
-    verdicts = {"least_cost": np.full(len(bins), least_cost), "is_best": is_best, "is_open": is_open}
+    known = np.full(len(bins), least_cost)
+    verdicts = {"least_cost": known, "is_best": is_best, "is_open": is_open}
     return _with_columns(bins, verdicts).filter(is_kept)
 
 

@@ -102,7 +102,7 @@ class Trees:
         every_feature = small_frame(
             self.nodes.sparkSession, enumerate(self.features), "feature int, name string"
         )
-        splits = self.nodes.where(f"NOT {IS_LEAF}").selectExpr("feature", f"{self.counts.gain} AS gain")
+        splits = self.nodes.selectExpr("feature", f"{self.counts.gain} AS gain").dropna()
         totals = aggregate(
             union_all([splits, every_feature]),
             ["feature"],

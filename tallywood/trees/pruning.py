@@ -19,7 +19,7 @@ from tallywood.frames import aggregate, union_all
 from tallywood.functions.sql import Sql, literal
 from tallywood.operators.joins import lookup, measure
 from tallywood.operators.ranking import running_totals
-from tallywood.storage import checkpoint
+from tallywood.storage import checkpoint, staged_table
 from tallywood.trees.best_first import table_gains
 from tallywood.trees.growth import grow
 from tallywood.trees.impurity import GAIN_UNIT, criterion_named
@@ -84,7 +84,11 @@ class Prunable:
         totals = {"n_steps": "one", "impurity": "added", "n_leaves": "gained"}
         path = running_totals(steps, ["tree"], ["alpha", "block"], totals, trees.max_nodes)
         return path.selectExpr(
-            "tree", "int(n_steps - 1) AS step", "alpha", "impurity", "2 * n_leaves - 1 AS node_count"
+            "tree",
+            "int(n_steps - 1) AS step",
+            "alpha",
+            "impurity",
+            "2 * n_leaves - 1 AS node_count",
         )
 
     def at(self, alpha: float) -> Trees:
@@ -154,8 +158,9 @@ def _link_in_tasks(nodes: DataFrame, keys: list[str], trees: Trees) -> DataFrame
 
 
 def _link_large_trees(trees: Trees) -> DataFrame:
-    roots = trees.nodes.where("node_path = ''").selectExpr("tree", f"{trees.counts.n_rows} AS tree_rows")
-    sized = lookup(trees.nodes, measure(roots), ["tree"])
+    roots = trees.nodes.where("node_path = ''")
+    tree_rows = checkpoint(roots.selectExpr("tree", f"{trees.counts.n_rows} AS tree_rows"))
+    sized = lookup(trees.nodes, measure(tree_rows), ["tree"])
     branches = _link_in_tasks(sized.where("branch IS NOT NULL"), ["tree", "branch"], trees)
     crown = sized.where("branch IS NULL").selectExpr(
         "*", f"IF({IS_LEAF}, NULL, {_NEVER}) AS alpha", f"{_NEVER} AS parent_alpha"
@@ -183,11 +188,12 @@ def _link_crown_level(nodes: DataFrame, depth: int, trees: Trees) -> DataFrame:
         .drop("own")
     )
     reach = f"top_alpha * {literal(1 - ALPHA_TOLERANCE)}"
+    is_parent_absorbed = f"node_path != top AND parent_alpha >= {reach}"
     updates = {
         "alpha": f"IF(alpha >= {reach}, top_alpha, alpha)",
         "block": f"IF(alpha >= {reach}, top, block)",
-        "parent_alpha": f"IF(node_path != top AND parent_alpha >= {reach}, top_alpha, parent_alpha)",
+        "parent_alpha": f"IF({is_parent_absorbed}, top_alpha, parent_alpha)",
     }
-    linked = lookup(under, measure(checkpoint(alphas)), subtree)
+    linked = lookup(under, measure(staged_table(alphas)), subtree)
     updated = linked.withColumns({name: F.expr(sql) for name, sql in updates.items()})
     return updated.drop("top", "top_alpha")

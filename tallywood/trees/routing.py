@@ -56,7 +56,9 @@ def with_leaf_path(
     the pages are too many to broadcast, each tier of them is joined in the way its size allows.
     """
     pages = measure(checkpoint(_pages(trees)), deepest="coalesce(max(length(__path)), -1)")
-    rows = df.selectExpr("*", f"{tree} AS __tree", f"{array_of(values)} AS __values", "'' AS __path")
+    rows = df.selectExpr(
+        "*", f"{tree} AS __tree", f"{array_of(values)} AS __values", "'' AS __path"
+    )
     carried = [quoted(name) for name in rows.columns[:-1]]
     for depth in range(0, pages.facts.deepest + 1, PAGE_LEVELS):
         tier = pages if pages.is_small else measure(pages.frame.where(f"length(__path) = {depth}"))

@@ -145,11 +145,12 @@ def search_limits(
     Only the leaf size changes which splits are found, so one deep tree per leaf size is grown and
     then cut back to each depth and leaf count.
     """
-    if 2 ** (max(max_depths) + 1) > MAX_TASK_NODES:
-        raise ValueError(f"Depth {max(max_depths)} is too deep to search; prune such trees instead")
+    deepest = max(max_depths)
+    if 2 ** (deepest + 1) > MAX_TASK_NODES:
+        raise ValueError(f"Depth {deepest} is too deep to search; prune such trees instead")
 
     def scored_tree(leaf_rows: int) -> DataFrame:
-        deep = replace(settings, max_depth=max(max_depths), min_leaf_rows=leaf_rows, max_leaves=None)
+        deep = replace(settings, max_depth=deepest, min_leaf_rows=leaf_rows, max_leaves=None)
         combinations = rows_of(
             {"max_depth": str(depth), "min_leaf_rows": str(leaf_rows), "max_leaves": str(leaves)}
             for depth, leaves in product(max_depths, max_leaves)
@@ -159,7 +160,8 @@ def search_limits(
     spark = train.frame.sparkSession
     limits = ["max_depth", "min_leaf_rows", "max_leaves"]
     nodes = union_all(concurrently(spark, *(partial(scored_tree, n) for n in min_leaf_rows)))
-    shallow = collapse(nodes.where("length(node_path) <= max_depth"), "length(node_path) = max_depth")
+    within_depth = nodes.where("length(node_path) <= max_depth")
+    shallow = collapse(within_depth, "length(node_path) = max_depth")
     kept = limit_leaves(shallow, limits, "max_leaves", settings.impurity)
     every_combination = small_frame(
         spark,

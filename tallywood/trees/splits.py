@@ -7,7 +7,7 @@ in finer bins, until no bin is left open. So the shuffles carry bin counts rathe
 idea is that of CLOUDS: Alsabti, Ranka and Singh, 1998.)
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 
 from tallywood.frames import aggregate, small_frame, sorted_report, union_all
 from tallywood.functions import binning
-from tallywood.functions.sql import array_of, literal, rows_of
+from tallywood.functions.sql import array_of, constant_array, literal
 from tallywood.operators.joins import Measured, lookup, measure
-from tallywood.storage import checkpoint
+from tallywood.storage import staged_table
 from tallywood.trees.contenders import keep_contenders
 from tallywood.trees.nodes import CountColumns
 from tallywood.trees.points import Points
@@ -33,7 +33,11 @@ class SplitSearch:
     """
 
     def __init__(
-        self, points: Points, node_key: Sequence[str], settings: TreeSettings, per_feature: bool = False
+        self,
+        points: Points,
+        node_key: Sequence[str],
+        settings: TreeSettings,
+        per_feature: bool = False,
     ):
         self._points = points
         self._node_key = list(node_key)
@@ -60,7 +64,7 @@ class SplitSearch:
         opened = []
         while True:
             contenders = measure(
-                checkpoint(self._judged(bins, self._contest)),
+                staged_table(self._judged(bins, self._contest)),
                 open_features="collect_set(IF(is_open, feature, NULL))",
                 max_finer_bins=f"sum(IF(is_open, {n_finer}, 0))",
                 largest_child=f"max(IF(is_best, greatest({left_points}, {right_points}), NULL))",
@@ -75,21 +79,23 @@ class SplitSearch:
             bins = union_all([finer, contenders.frame.where("NOT is_open")]).select(*bins.columns)
 
     def _histogram(
-        self, routed: DataFrame, features: Iterable[int], opened: Sequence[Measured]
+        self, routed: DataFrame, features: Sequence[int], opened: Sequence[Measured]
     ) -> DataFrame:
         """Count the points of some features in bins, within the bins opened by earlier passes."""
         counts = self._points.count_columns
-        values = rows_of({"feature": str(i), "value": self._points.value_columns[i]} for i in features)
-        cell = [*self._node_key, *counts, "feature", "value"]
+        values = array_of(self._points.value_columns[feature] for feature in features)
+        cell = [*self._node_key, *counts, "value"]
         bin_key = [*self._node_key, "feature", "bin"]
-        cells = routed.selectExpr(*self._node_key, *counts, values).selectExpr(
+        cells = routed.selectExpr("*", f"posexplode({values}) AS (place, value)").selectExpr(
             *cell,
+            f"{constant_array(features, 'int')}[place] AS feature",
             f"{binning.coarse_bin('value')} AS bin",
             *(f"{sql} AS {name}" for name, sql in self._whole_range.items()),
         )
         for open_bins in opened:
             cells = lookup(cells.drop(*self._whole_range), open_bins, bin_key, "inner").selectExpr(
                 *cell,
+                "feature",
                 f"{binning.finer_bin('value', 'low', 'high', 'in_points')} AS bin",
                 *self._whole_range,
             )

@@ -3,16 +3,22 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallywood.frames import small_frame
 from tallywood.session import build_session
 from tests import awkward_tables
 
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, since no result may depend on the time zone."""
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", JVM_OPTIONS)
     session = build_session(
         "tallywood tests",
         {
@@ -23,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,10 +56,12 @@ def data_dir(request):
 
 @pytest.fixture
 def frame(spark):
-    """Build a frame from a schema and rows; a row of one column may be a bare value."""
+    """Build a frame of many partitions; a row of one column may be a bare value."""
 
     def build(schema, rows):
-        return small_frame(spark, [r if isinstance(r, tuple) else (r,) for r in rows], schema)
+        struct = StructType.fromDDL(schema)
+        records = [dict(zip(struct.names, r if isinstance(r, tuple) else (r,))) for r in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
     return build
 

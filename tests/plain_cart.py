@@ -35,7 +35,8 @@ def best_split(examples, features, min_leaf_rows=1, criterion="gini") -> Node:
         for n_left, ((low, label), (high, _)) in enumerate(zip(ordered, ordered[1:]), 1):
             left[label] += 1
             if low < high and min_leaf_rows <= n_left <= len(ordered) - min_leaf_rows:
-                node, *sides = (weighted_impurity(c, criterion) for c in (counts, left, counts - left))
+                right = counts - left
+                node, *sides = (weighted_impurity(c, criterion) for c in (counts, left, right))
                 gain = node - sum(sides) if criterion == "gini" else round(node - sum(sides), 9)
                 if best.feature is None or gain > best.gain:
                     best = Node(counts, feature, (low + high) / 2, gain)

@@ -160,6 +160,8 @@ def test_an_export_is_standard_csv_and_comes_back_undamaged(frame, tmp_path):
     assert written == {n: text or "" for text, n, _ in table}
 
 
-@pytest.mark.parametrize(("schema", "values"), [("x string", ["a", None, " "]), ("x int", [1, None])])
+@pytest.mark.parametrize(
+    ("schema", "values"), [("x string", ["a", None, " "]), ("x int", [1, None])]
+)
 def test_an_export_of_one_column_keeps_its_gaps(frame, tmp_path, schema, values):
     assert_rows(write_csv(frame(schema, values), str(tmp_path), "out"), [(v,) for v in values])

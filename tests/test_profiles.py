@@ -1,4 +1,4 @@
-"""Summaries, frequencies, correlations and sketches on inputs that trip up the obvious Spark call."""
+"""Summaries, frequencies, correlations and sketches on inputs that are easy to get wrong."""
 
 import datetime
 from decimal import Decimal
@@ -108,7 +108,8 @@ def test_frequency_ties_go_to_the_first_seen_or_else_to_the_smallest(frame):
     assert rows(profile.describe(table, ["x"], order_by="id").select(*top)) == [(5, 3, "b", 2)]
     assert rows(profile.describe(table, ["x"]).select(*top)) == [(5, 3, "a", 2)]
     assert rows(frequencies.column_modes(table, ["x"])) == [("x", None, "a", 2)]
-    assert rows(frequencies.value_counts(table, "x", "id")) == [(1, "b", 2), (2, "a", 2), (3, "c", 1)]
+    by_count = [(1, "b", 2), (2, "a", 2), (3, "c", 1)]
+    assert rows(frequencies.value_counts(table, "x", "id")) == by_count
     in_order = [(0, None, 0), (1, "b", 1), (2, "a", 3), (3, "c", 5)]
     assert rows(frequencies.distinct_values(table, "x", "id")) == in_order
 

@@ -45,7 +45,8 @@ def test_a_sample_depends_on_the_seed_alone(shuffled):
 
 
 def test_a_sample_favours_no_part_of_the_table(spark):
-    drawn = [key for seed in range(4) for (key,) in rows(sample(spark.range(9000), "id", 100, seed))]
+    table = spark.range(9000)
+    drawn = [key for seed in range(4) for (key,) in rows(sample(table, "id", 100, seed))]
     for part in (Counter(key // 3000 for key in drawn), Counter(key % 3 for key in drawn)):
         assert all(100 <= part[third] <= 166 for third in range(3))
 

@@ -35,7 +35,10 @@ class Arrivals:
         self.output_dir = str(folder / "output")
         for name in STREAMED:
             (self.data_dir / f"{name}.parquet").mkdir(parents=True)
-        shutil.copy(self._source / "passengers.parquet", self.data_dir)
+        self.take_passengers_from(source)
+
+    def take_passengers_from(self, source: str) -> None:
+        shutil.copyfile(Path(source) / "passengers.parquet", self.data_dir / "passengers.parquet")
 
     def deliver(self, *parts: int) -> None:
         for name in STREAMED:
@@ -103,11 +106,11 @@ def test_a_result_is_current_after_each_batch_and_survives_a_crash(spark, arriva
 def test_a_resumed_stream_keeps_its_model(spark, arrivals, awkward_dir, sample_dir, query):
     arrivals.deliver(0)
     arrivals.run(spark, query)
-    shutil.copyfile(Path(sample_dir) / "passengers.parquet", arrivals.data_dir / "passengers.parquet")
+    arrivals.take_passengers_from(sample_dir)
     assert_rows(finish_with_a_crash(spark, arrivals, query), query(spark, awkward_dir))
 
 
-def test_late_records_lose_even_to_those_folded_into_a_snapshot(spark, frame, tmp_path, monkeypatch):
+def test_late_records_lose_even_to_those_in_a_snapshot(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(latest, "BATCHES_PER_SNAPSHOT", 2)
     schema = "name string, time int, note string"
     table = LatestRecords(spark, str(tmp_path), StructType.fromDDL(schema), "name", ["time"])

@@ -173,8 +173,9 @@ def test_alpha_cross_validation(spark, data_dir, passengers):
     alphas = [alpha for alpha, _, _ in cart.pruning_path(cart.grow_small(everything))]
     correct = [0] * len(alphas)
     for fold in range(5):
-        tree = cart.grow(features.examples([r for r in passengers if r["passenger_id"] % 5 != fold]))
+        train = features.examples([r for r in passengers if r["passenger_id"] % 5 != fold])
         held_out = features.examples([r for r in passengers if r["passenger_id"] % 5 == fold])
+        tree = cart.grow(train)
         for step, alpha in enumerate(alphas):
             correct[step] += cart.n_correct(cart.prune(tree, alpha), held_out)
     best = max(range(len(alphas)), key=lambda step: (correct[step], step))

@@ -113,11 +113,13 @@ def test_the_cluster_grows_the_same_tree_as_the_definition(points_of, n_classes,
     assert_tree(trees, cart.grow(examples, *limits))
 
 
-def test_the_crown_may_be_deeper_than_its_nodes_can_be_numbered(points_of, monkeypatch):
-    monkeypatch.setattr(growth, "MAX_NUMBERED_DEPTH", 2)
+def test_a_deep_crown_outgrows_its_node_numbers_and_stays_quick_to_plan(points_of, monkeypatch):
+    monkeypatch.setattr(growth, "MAX_NUMBERED_DEPTH", 5)
     alternating = [((float(x), 0.0, 0.0), x % 2) for x in range(80)]
-    trees = grow(points_of(alternating), TreeSettings(task_points=74)).stored()
+    trees = grow(points_of(alternating), TreeSettings(task_points=70)).stored()
     assert_tree(trees, cart.grow(alternating))
+    estimate = trees.nodes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate < 10**100
 
 
 def test_large_bins_are_divided_repeatedly_and_joined_without_broadcast(points_of, monkeypatch):
@@ -227,7 +229,8 @@ def test_a_deep_model_predicts_through_joins(table_of, monkeypatch, max_broadcas
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     examples, unseen = noisy_examples(900), noisy_examples(200, seed=4)
     expected = cart.grow(examples)
-    assert len(expected) > routing.MAX_INLINE_NODES and max(map(len, expected)) > routing.PAGE_LEVELS
+    assert len(expected) > routing.MAX_INLINE_NODES
+    assert max(map(len, expected)) > routing.PAGE_LEVELS
     model = TreeModel.fit(table_of(examples), Target("y", NAMES))
     assert_rows(
         model.predict(table_of(unseen)),
