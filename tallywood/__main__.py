@@ -1,9 +1,10 @@
-"""The command line: `python -m tallywood JOB --train INPUT [--test INPUT] --output FOLDER`."""
+"""The command line. Run `python -m tallywood --help` to list the jobs."""
 
 import argparse
 from collections.abc import Sequence
 
 from tallywood.jobs import analysis, cleaning, inspection, reporting, training
+from tallywood.plans import feeds
 from tallywood.session import build_session
 
 JOBS = {
@@ -14,21 +15,31 @@ JOBS = {
     "study": (training.run_pruning_study, ("train",)),
     "score": (training.run_scoring, ("train", "test")),
     "analyse": (analysis.run, ("train", "test")),
+    "feed-ingest": (feeds.stream_csv_ingest, ("data",)),
+    "feed-upsert": (feeds.stream_passenger_upsert, ("data",)),
+    "feed-survival": (feeds.stream_survival_by_sex_class, ("data",)),
+    "feed-ages": (feeds.incremental_age_distribution, ("data",)),
+    "feed-gaps": (feeds.stream_daily_missing, ("data",)),
+    "feed-summary": (feeds.stream_numeric_summary, ("data",)),
+    "feed-correlation": (feeds.stream_correlation, ("data",)),
+    "feed-score": (feeds.stream_score_passengers, ("data",)),
+    "feed-accuracy": (feeds.stream_daily_accuracy, ("data",)),
 }
 
 INPUT_HELP = {
     "train": "labelled CSV file, folder or glob pattern, or a Parquet table of its lines",
     "test": "unlabelled CSV file, folder or glob pattern, or a Parquet table of its files",
+    "data": "folder of Parquet tables: passengers, passenger_feed and train_csv",
 }
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallywood", description="Analyse passenger CSV files.")
-    commands = parser.add_subparsers(dest="job", required=True)
+    parser = argparse.ArgumentParser(prog="tallywood", description="Analyse passenger lists.")
+    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, (run, inputs) in JOBS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for csv_input in inputs:
-            command.add_argument(f"--{csv_input}", required=True, help=INPUT_HELP[csv_input])
+        for option in inputs:
+            command.add_argument(f"--{option}", required=True, help=INPUT_HELP[option])
         command.add_argument("--output", required=True, help="folder for the job's outputs")
     return parser
 
@@ -38,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     run, inputs = JOBS[options["job"]]
     spark = build_session(f"tallywood {options['job']}")
-    run(spark, *(options[csv_input] for csv_input in inputs), options["output"]).show(30, 40)
+    run(spark, *(options[option] for option in inputs), options["output"]).show(30, 40)
 
 
 if __name__ == "__main__":

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructField, StructType
@@ -52,6 +52,12 @@ def aggregate(df: DataFrame, keys: Sequence[str], *aggregates: Sql) -> DataFrame
     return df.groupBy(*map(quoted, keys)).agg(*map(F.expr, aggregates))
 
 
+def only_row(df: DataFrame, *aggregates: Sql) -> Row:
+    """Compute aggregates over the whole frame and fetch them."""
+    (row,) = df.selectExpr(*aggregates).collect()
+    return row
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
     if len(frames) == 1:

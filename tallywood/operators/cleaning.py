@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +15,14 @@ from tallywood.frames import (
     fields_of,
     is_numeric,
     numeric_fields,
+    only_row,
     small_frame,
     union_all,
 )
 from tallywood.functions.missing import is_missing, number, present
 from tallywood.functions.numeric import mean
 from tallywood.functions.sql import Sql, literal, quoted
-from tallywood.operators.cells import Cells
+from tallywood.operators.cells import COLUMNS_PER_SCAN, Cells
 from tallywood.operators.frequencies import frequency_summary
 from tallywood.operators.gaps import table_info
 from tallywood.operators.groups import GroupKeys
@@ -33,10 +36,9 @@ FillValues = Mapping[str, Any]
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Learn the unrounded mean of each column's present values."""
-    if not columns:
-        return {}
-    (means,) = df.selectExpr(*(mean(number(f)) for f in numeric_fields(df, columns))).collect()
-    return dict(zip(columns, means))
+    means = (mean(number(field)) for field in numeric_fields(df, columns))
+    scans = (partial(only_row, df, *group) for group in batched(means, COLUMNS_PER_SCAN))
+    return dict(zip(columns, chain(*concurrently(df.sparkSession, *scans))))
 
 
 def most_frequent_values(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:

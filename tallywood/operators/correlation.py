@@ -29,7 +29,7 @@ def all_pairs(n_columns: int) -> list[tuple[int, int]]:
 
 def _correlate_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pair `a <= b` that has rows, from one scan however many columns there are."""
-    numbers = (f"{number(f)} AS x{i}" for i, f in enumerate(numeric_fields(df, columns)))
+    numbers = (f"double({quoted(column)}) AS x{i}" for i, column in enumerate(columns))
     parts = df.selectExpr(*numbers).mapInArrow(comoments.partition_moments, comoments.SCHEMA)
     pair = "OVER (PARTITION BY a, b)"
     centred = parts.selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tallywood.frames import only_row
 from tallywood.functions.sql import Sql, listed, quoted
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -43,11 +44,12 @@ class Measured:
 def measure(df: DataFrame, **facts: Sql) -> Measured:
     """Count the rows and bytes of a stored or checkpointed frame, and aggregate `facts`."""
     row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in df.schema)
-    (found,) = df.selectExpr(
+    found = only_row(
+        df,
         "count(*) AS n_rows",
         f"coalesce(sum(16L + {row_bytes}), 0) AS n_bytes",
         *(f"{sql} AS {name}" for name, sql in facts.items()),
-    ).collect()
+    )
     return Measured(df, found.n_rows, found.n_bytes, found)
 
 
@@ -101,11 +103,9 @@ def salted_join(
 
 
 def _hot_values(rows: DataFrame, value: Sql) -> list[int]:
-    (found,) = rows.selectExpr(
-        "count(*) AS n_rows", f"approx_top_k({value}, {MAX_HOT_KEYS}) AS top"
-    ).collect()
-    threshold = max(MIN_HOT_ROWS, found.n_rows / MAX_HOT_KEYS)
-    return [item for item, n_rows in found.top if n_rows >= threshold]
+    all_rows, top = only_row(rows, "count(*)", f"approx_top_k({value}, {MAX_HOT_KEYS})")
+    threshold = max(MIN_HOT_ROWS, all_rows / MAX_HOT_KEYS)
+    return [item for item, n_rows in top if n_rows >= threshold]
 
 
 def _join(

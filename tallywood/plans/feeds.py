@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywood.frames import small_frame, sorted_report
+from tallywood.frames import only_row, small_frame, sorted_report
 from tallywood.operators.rates import with_bins
 from tallywood.passengers import (
     AGE_BINS,
@@ -191,8 +191,7 @@ def incremental_age_distribution(
 
 
 def _load_ends(feed: DataFrame, n_loads: int) -> list[datetime]:
-    span = feed.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))")
-    ((first, last),) = span.collect()
+    first, last = only_row(feed, "unix_micros(min(received_at))", "unix_micros(max(received_at))")
     if first is None:
         return []
     epoch = datetime.fromtimestamp(0, UTC)

@@ -4,8 +4,10 @@ The functions here work on a table of lines: `line_id` (rising in file order), `
 `line_no` (1 is the header) and `raw_line`.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StructType
 
 from tallywood.frames import aggregate, gather_report, small_frame, spread, union_all
 from tallywood.functions import csv_text
@@ -163,15 +165,23 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame) -> StructType:
-    """The schema that `infer_types` arrives at. Without a header it has no columns."""
-    columns = infer_types(lines).select("column_name", "inferred_type").collect()
-    return StructType([StructField(name, DataType.fromDDL(ddl)) for name, ddl in columns])
+    """The schema that `infer_types` arrives at. Without a header it has no columns.
+
+    As in pandas, an empty name becomes `Unnamed: 3` and a repeated one `age.1`.
+    """
+    schema = StructType()
+    for column in infer_types(lines).collect():
+        wanted = column.column_name or f"Unnamed: {column.column_index}"
+        candidates = (f"{wanted}.{repeat}" if repeat else wanted for repeat in count())
+        name = next(name for name in candidates if name not in ("line_id", *schema.names))
+        schema.add(name, DataType.fromDDL(column.inferred_type))
+    return schema
 
 
 def index_rows(lines: DataFrame) -> DataFrame:
     """Give each data line its 0-based `file_row`, and its `row_index` over files in name order."""
     places = lines.where(_IS_DATA).select("line_id", "file_name", "line_no")
-    indexed = with_position(places, ["file_name", "line_no"], "row_index")
+    indexed = with_position(places, ["file_name", "line_no", "line_id"], "row_index")
     starts = checkpoint(aggregate(indexed, ["file_name"], "min(row_index) AS first_index"))
     return lookup(indexed, measure(starts), ["file_name"]).selectExpr(
         "line_id", "file_name", "row_index - first_index AS file_row", "row_index"

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from tallywood.frames import evaluated_once
 from tallywood.functions import csv_text
 from tallywood.functions.sql import Sql, literal, quoted
-from tallywood.storage import cached, checkpoint
+from tallywood.storage import checkpoint
 
 BROKEN_QUOTING = "quoting"
 TOO_MANY_FIELDS = "too_many_fields"
@@ -74,9 +74,12 @@ class ParsedRecords:
 
     @contextmanager
     def cached(self) -> Iterator[Self]:
-        """Parse only once for all the actions of a block."""
-        with cached(self.judged):
+        """Parse once for all the actions of a block. What an executor loses is parsed again."""
+        self.judged.persist()
+        try:
             yield self
+        finally:
+            self.judged.unpersist()
 
     def stored(self) -> Self:
         """Parse now and only once, for results that outlive the caller."""

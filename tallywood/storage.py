@@ -6,8 +6,6 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,16 +65,6 @@ def _keeping_one_partition(stored: DataFrame) -> DataFrame:
     return stored.coalesce(1) if is_one_partition(stored) else stored
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` in columnar form for the actions of one block. Lost parts are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder, for a run that was given no output folder."""
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")

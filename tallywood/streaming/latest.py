@@ -1,9 +1,8 @@
 """A stored table that holds the latest record of each key.
 
-A batch writes only the records that beat the stored ones, so merging never rewrites or shuffles
-the table unless the batch itself is too large to broadcast. Every so many batches the changes are
-folded into a new snapshot. Nothing is deleted: folders before the newest snapshot are no longer
-read, and can be left to the storage's retention rules.
+The table is a snapshot plus the batches since, so merging a batch costs only as much as the batch.
+Every so many batches they are folded into a new snapshot. Nothing is deleted: folders before the
+newest snapshot are no longer read, and can be left to the storage's retention rules.
 """
 
 from collections.abc import Sequence
@@ -15,21 +14,22 @@ from pyspark.sql.types import StructType
 
 from tallywood.frames import aggregate, union_all
 from tallywood.functions.missing import present
-from tallywood.functions.sql import listed, quoted
-from tallywood.operators.joins import measure
-from tallywood.storage import cached, child
+from tallywood.functions.sql import listed, quoted, rows_of
+from tallywood.operators.joins import Measured, measure
+from tallywood.storage import child
 from tallywood.streaming.runner import for_each_batch
 from tallywood.streaming.versions import Versions
 
 BATCHES_PER_SNAPSHOT = 32
 
-REPLACED = "__replaced"
+SIGN = "__sign"
 
 
 class LatestRecords:
     """Records of `schema`; of those with one `key`, the greatest in `recency` order is kept.
 
-    Null is the oldest value of a `recency` column.
+    Keys are never null, and null is the oldest value of a `recency` column. Records that are equal
+    in both must be copies of each other.
     """
 
     def __init__(
@@ -38,9 +38,10 @@ class LatestRecords:
         self._folder = folder
         self._schema = schema.toNullable()
         self._key = key
-        self._recency = recency
+        self._newest = f"max_by(struct({listed(schema.names)}), struct({listed(recency)}))"
+        self._is_dated = " OR ".join(f"{quoted(name)} IS NOT NULL" for name in recency)
         self._snapshots = Versions(spark, child(folder, "snapshots"))
-        self._changes = Versions(spark, child(folder, "changes"))
+        self._batches = Versions(spark, child(folder, "batches"))
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the first rows, one per key, unless that is done. Columns they lack are null."""
@@ -51,57 +52,64 @@ class LatestRecords:
         """Merge each batch of a stream."""
         return for_each_batch(records, self.merge, self._folder, interval)
 
-    def merge(self, records: DataFrame, version: int) -> DataFrame:
-        """Merge batch number `version`, counted from 1, unless that is done.
-
-        Returns the records that changed the table, with what they replaced in `REPLACED`.
-        """
-        if not self._changes.has(version):
+    def merge(self, records: DataFrame, version: int) -> None:
+        """Merge batch number `version`, counted from 1, unless that is done."""
+        if not self._batches.has(version):
             self.start_from(records.limit(0))
-            with cached(self._latest(self._conformed(records))) as incoming:
-                self._changes.write(self._winners(incoming, version - 1), version)
+            self._batches.write(self._latest(self._conformed(records)), version)
         if version % BATCHES_PER_SNAPSHOT == 0 and not self._snapshots.has(version):
             self._snapshots.write(self.read(version), version)
-        schema = StructType(list(self._schema)).add(REPLACED, self._schema)
-        return self._changes.read(version, schema=schema)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table after a batch, by default after the last one."""
+        """The table after a batch, by default after the last one.
+
+        While the batches' keys are few enough to broadcast, the snapshot isn't shuffled.
+        """
         if version is None:
-            version = max(self._changes.finished(), default=0)
-        snapshot, *changes = self._parts(version)
-        if not changes:
+            version = max(self._batches.finished(), default=0)
+        snapshot, batches = self._stored(version)
+        if batches is None:
             return snapshot
-        changed_keys = measure(changes[0].select(quoted(self._key))).for_join()
-        unchanged = snapshot.join(changed_keys, self._key, "left_anti")
-        return self._latest(changes[0]).unionByName(unchanged)
+        keys = self._keys_of(batches)
+        if not keys.is_small:
+            return self._latest(snapshot.unionByName(batches))
+        rivals = self._with_keys(snapshot.where(self._is_dated), keys)
+        untouched = snapshot.join(keys.for_join(), self._key, "left_anti")
+        return self._latest(batches.unionByName(rivals)).unionByName(untouched)
+
+    def effect_of(self, version: int) -> DataFrame:
+        """The records of a merged batch's keys: with `SIGN` -1 from before it, and 1 from after."""
+        batch = self._batches.read(version, schema=self._schema)
+        stored = union_all([part for part in self._stored(version - 1) if part is not None])
+        earlier = self._with_keys(stored, self._keys_of(batch)).selectExpr("*", "true AS __is_old")
+        states = aggregate(
+            union_all([batch, earlier]),
+            [self._key],
+            f"{self._newest} FILTER (WHERE __is_old) AS __before",
+            f"{self._newest} AS __after",
+        )
+        signed = rows_of([{"record": "__before", SIGN: "-1"}, {"record": "__after", SIGN: "1"}])
+        return states.selectExpr(signed).where("record IS NOT NULL").select("record.*", SIGN)
 
-    def _parts(self, version: int) -> list[DataFrame]:
-        """The newest snapshot up to `version`, followed by the changes since, if any."""
+    def _stored(self, version: int) -> tuple[DataFrame, DataFrame | None]:
+        """The newest snapshot up to `version`, and the batches since, if any."""
         base = max((v for v in self._snapshots.finished() if v <= version), default=None)
         if base is None:
             raise FileNotFoundError(f"No table has been stored in {self._folder} yet")
-        parts = [self._snapshots.read(base, schema=self._schema)]
-        if base < version:
-            parts.append(self._changes.read(*range(base + 1, version + 1), schema=self._schema))
-        return parts
+        since = range(base + 1, version + 1)
+        batches = self._batches.read(*since, schema=self._schema) if since else None
+        return self._snapshots.read(base, schema=self._schema), batches
 
-    def _winners(self, incoming: DataFrame, version: int) -> DataFrame:
+    def _keys_of(self, records: DataFrame) -> Measured:
         key = quoted(self._key)
-        keys = measure(incoming.select(key), lowest=f"min({key})", highest=f"max({key})")
-        in_range = F.col(key).between(keys.facts.lowest, keys.facts.highest)
-        stored = union_all(self._parts(version)).where(in_range)
-        replaced = self._latest(stored.join(keys.for_join(), self._key, "left_semi")).selectExpr(
-            key, f"struct({listed(self._schema.names)}) AS {REPLACED}"
-        )
-        stored_recency = ", ".join(f"{REPLACED}.{quoted(name)}" for name in self._recency)
-        return incoming.join(replaced, self._key, "left").where(
-            f"{REPLACED} IS NULL OR struct({listed(self._recency)}) > struct({stored_recency})"
-        )
+        return measure(records.select(key), lowest=f"min({key})", highest=f"max({key})")
+
+    def _with_keys(self, records: DataFrame, keys: Measured) -> DataFrame:
+        in_range = F.col(quoted(self._key)).between(keys.facts.lowest, keys.facts.highest)
+        return records.where(in_range).join(keys.for_join(), self._key, "left_semi")
 
     def _latest(self, records: DataFrame) -> DataFrame:
-        newest = f"max_by(struct({listed(self._schema.names)}), struct({listed(self._recency)}))"
-        return aggregate(records, [self._key], f"{newest} AS __newest").select("__newest.*")
+        return aggregate(records, [self._key], f"{self._newest} AS __record").select("__record.*")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         values = {field.name: present(field) for field in rows.schema}

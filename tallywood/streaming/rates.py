@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallywood.frames import aggregate, union_all
-from tallywood.functions.sql import literal, quoted
+from tallywood.functions.sql import Sql, literal, quoted
 from tallywood.operators.rates import RATE_COLUMNS
 from tallywood.storage import child, read_manifest, write_manifest
-from tallywood.streaming.latest import REPLACED, LatestRecords
+from tallywood.streaming.latest import SIGN, LatestRecords
 from tallywood.streaming.runner import for_each_batch
 from tallywood.streaming.versions import stored_report
 
@@ -48,7 +48,7 @@ class RunningRates:
         """Build the first report from rows with one key each, unless that is done."""
         if not self._reports.has(0):
             self._members.start_from(rows)
-            parts = [self._contributions(self._members.read(0), 1)]
+            parts = [self._contributions(self._members.read(0), "1")]
             if self._domain is not None:
                 parts.append(self._domain.selectExpr(*map(quoted, self._by), "true AS is_fixed"))
             self._reports.write(self._summed(parts), 0)
@@ -94,19 +94,18 @@ class RunningRates:
         if self._reports.has(version):
             return
         self.start_from(records.limit(0))
-        changes = self._members.merge(records, version)
-        added = self._contributions(changes, 1)
-        removed = self._contributions(changes.select(f"{REPLACED}.*"), -1)
-        previous = self._reports.read(version - 1, schema=added.schema)
-        self._reports.write(self._summed([previous, added, removed]), version)
+        self._members.merge(records, version)
+        changes = self._contributions(self._members.effect_of(version), SIGN)
+        previous = self._reports.read(version - 1, schema=changes.schema)
+        self._reports.write(self._summed([previous, changes]), version)
 
-    def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
+    def _contributions(self, rows: DataFrame, sign: Sql) -> DataFrame:
         outcome = quoted(self._outcome)
         has_group = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self._by)
         return rows.where(has_group).selectExpr(
             *map(quoted, self._by),
-            f"{sign}L AS members",
-            f"IF({outcome} IS NULL, 0L, {sign}L) AS total",
+            f"bigint({sign}) AS members",
+            f"IF({outcome} IS NULL, 0L, {sign}) AS total",
             f"{sign} * bigint({outcome}) AS positives",
             "false AS is_fixed",
         )

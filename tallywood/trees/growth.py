@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallywood.frames import aggregate, union_all
+from tallywood.frames import aggregate, only_row, union_all
 from tallywood.functions.sql import Sql, array_of, rows_of
 from tallywood.operators.joins import Measured, lookup, measure
 from tallywood.storage import checkpoint
@@ -75,7 +75,8 @@ def _branch_tasks(points: Points) -> int:
     Left to itself Spark would merge them by their bytes, which say little about the work.
     """
     cores = points.frame.sparkSession.sparkContext.defaultParallelism
-    return max(cores, 8 * points.max_points // _fair_task_points(points))
+    n_full_tasks = points.max_points // _fair_task_points(points)
+    return max(cores, n_full_tasks, 8 * min(n_full_tasks, cores))
 
 
 def _largest_tree(points: Points, task_points: int) -> int:
@@ -83,7 +84,7 @@ def _largest_tree(points: Points, task_points: int) -> int:
     if points.is_one_set or points.max_points <= task_points:
         return points.max_points
     sizes = aggregate(points.frame, ["tree"], "count(*) AS n_points")
-    return sizes.selectExpr("coalesce(max(n_points), 0)").collect()[0][0]
+    return only_row(sizes, "coalesce(max(n_points), 0)")[0]
 
 
 def _grow_crown(

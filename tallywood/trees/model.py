@@ -15,7 +15,7 @@ from tallywood.sources.tables import write_table
 from tallywood.storage import child, read_manifest, write_manifest
 from tallywood.trees import routing
 from tallywood.trees.nodes import NODE_FIELDS, Trees
-from tallywood.trees.points import SINGLE_TREE, Points, feature_value
+from tallywood.trees.points import SINGLE_TREE, Points
 from tallywood.trees.pruning import grow_pruned
 from tallywood.trees.settings import TreeSettings
 
@@ -71,7 +71,7 @@ class TreeModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Prepare rows and add their `leaf_path` and `prediction`. Nothing is learned from them."""
-        values = [feature_value(f, self.preparation.feature(f)) for f in self.tree.features]
+        values = [f"double({self.preparation.feature(name)})" for name in self.tree.features]
         return routing.predict(self.preparation.apply(df), self.tree, values)
 
     def accuracy(self, df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:

@@ -4,20 +4,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
-from tallywood.frames import aggregate, field_of
+from tallywood.frames import aggregate, field_of, only_row
 from tallywood.functions.missing import present
-from tallywood.functions.sql import Sql, literal, quoted
-from tallywood.operators.encoding import MAX_INLINE_CATEGORIES, Categories
+from tallywood.functions.sql import Sql, array_of, literal, quoted
 from tallywood.storage import checkpoint
 
 SINGLE_TREE = "0"
-
-
-def feature_value(name: str, value: Sql) -> Sql:
-    """A feature as a double. A missing value fails the job, since a tree can't route it."""
-    complaint = literal(f"Feature {name} has missing values; fill them first")
-    return f"coalesce(nanvl(double({value}), NULL) + 0D, double(raise_error({complaint})))"
+MAX_CLASSES = 1000
 
 
 @dataclass(frozen=True)
@@ -47,24 +42,25 @@ class Points:
     ) -> "Points":
         """Reduce the rows whose label is one of `classes`, by default any present value.
 
-        `features` are column names, or names with the expressions that compute them. Rows whose
-        `tree` is null are left out.
+        `features` are column names, or names with the expressions that compute them, and must
+        have no gaps. Rows whose `tree` is null are left out.
         """
         if not isinstance(features, Mapping):
             features = {name: quoted(name) for name in features}
         if not features:
             raise ValueError("A tree needs at least one feature")
         label_field = field_of(df, label)
-        classes = tuple(sorted(classes)) if classes is not None else _classes_of(df, label)
+        classes = tuple(sorted(classes)) if classes is not None else _classes_of(df, label_field)
         rows = df.selectExpr(
             f"{tree} AS tree",
-            *(f"{feature_value(*entry)} AS x{i}" for i, entry in enumerate(features.items())),
+            *(f"double({value}) AS x{i}" for i, value in enumerate(features.values())),
             f"{present(label_field)} AS label",
         ).where(f"tree IS NOT NULL AND label IN ({', '.join(map(literal, classes))})")
         counts = (f"count_if(label = {literal(value)}) AS c{i}" for i, value in enumerate(classes))
         frame = checkpoint(aggregate(rows, rows.columns[:-1], *counts))
+        n_points = _count_complete(frame, list(features))
         label_type = label_field.dataType.simpleString()
-        return cls(frame, tuple(features), classes, label_type, frame.count(), tree == SINGLE_TREE)
+        return cls(frame, tuple(features), classes, label_type, n_points, tree == SINGLE_TREE)
 
     @property
     def value_columns(self) -> list[str]:
@@ -96,8 +92,19 @@ class Points:
         return replace(self.regrouped(f"array({SINGLE_TREE})"), is_one_set=True)
 
 
-def _classes_of(df: DataFrame, label: str) -> tuple:
-    classes = Categories.fit(df, label).inline
-    if classes is None:
-        raise ValueError(f"{label} is no class label with at most {MAX_INLINE_CATEGORIES} values")
-    return classes or (None,)
+def _count_complete(frame: DataFrame, features: Sequence[str]) -> int:
+    """Count the points, and refuse missing feature values, which a tree couldn't route."""
+    gaps = array_of(f"x{i} IS NULL OR isnan(x{i})" for i in range(len(features)))
+    n_points, gap = only_row(frame, "count(*)", f"max(array_position({gaps}, true))")
+    if gap:
+        raise ValueError(f"Feature {features[gap - 1]} has missing values; fill them first")
+    return n_points
+
+
+def _classes_of(df: DataFrame, label: StructField) -> tuple:
+    """The present labels in order. A table without any has one class that no row belongs to."""
+    labels = df.selectExpr(f"{present(label)} AS label").dropna().distinct()
+    found = labels.orderBy("label").take(MAX_CLASSES + 1)
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"{label.name} has over {MAX_CLASSES} values, so it is no class label")
+    return tuple(value for (value,) in found) or (None,)

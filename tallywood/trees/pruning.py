@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate, union_all
+from tallywood.frames import aggregate, only_row, union_all
 from tallywood.functions.sql import Sql, literal
 from tallywood.operators.joins import lookup, measure
 from tallywood.operators.ranking import running_totals
@@ -110,7 +110,7 @@ def grow_pruned(points: Points, alpha: float, settings: TreeSettings = TreeSetti
     if alpha == 0:
         return grow(points, settings)
     sizes = aggregate(points.frame, ["tree"], f"sum({' + '.join(points.count_columns)}) AS n_rows")
-    fewest_rows = sizes.selectExpr("coalesce(min(n_rows), 0)").collect()[0][0]
+    (fewest_rows,) = only_row(sizes, "coalesce(min(n_rows), 0)")
     floor = max(settings.impurity_floor, alpha * fewest_rows)
     return Prunable.of(grow(points, replace(settings, impurity_floor=floor))).at(alpha)
 
@@ -165,9 +165,9 @@ def _link_large_trees(trees: Trees) -> DataFrame:
     crown = sized.where("branch IS NULL").selectExpr(
         "*", f"IF({IS_LEAF}, NULL, {_NEVER}) AS alpha", f"{_NEVER} AS parent_alpha"
     )
-    depths = crown.where(f"NOT {IS_LEAF}").selectExpr("coalesce(max(length(node_path)), -1)")
+    (deepest,) = only_row(crown.where(f"NOT {IS_LEAF}"), "coalesce(max(length(node_path)), -1)")
     nodes = checkpoint(union_all([branches, crown]))
-    for depth in range(depths.collect()[0][0], -1, -1):
+    for depth in range(deepest, -1, -1):
         nodes = checkpoint(_link_crown_level(nodes, depth, trees))
     return nodes
 

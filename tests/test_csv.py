@@ -106,6 +106,11 @@ def test_types_are_inferred_from_all_values(frame):
     assert inferred == "struct<i:bigint,d:double,b:boolean,t:string,mixed:string,empty:double>"
 
 
+def test_empty_and_repeated_names_are_made_distinct(frame):
+    schema = csv_lines.infer_schema(lines_of(frame, ["a,,a,a,line_id"]))
+    assert schema.names == ["a", "Unnamed: 1", "a.1", "a.2", "line_id.1"]
+
+
 def test_inferred_reading_keeps_every_soundly_laid_out_line(spark, data_dir):
     result = csv_read_inferred(spark, data_dir)
     readers = [{"bigint": int, "double": float, "string": str}[t] for _, t in result.dtypes[1:]]

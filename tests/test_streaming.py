@@ -9,13 +9,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from tallywood.operators import joins
 from tallywood.passengers import LABELLED_SCHEMA
 from tallywood.plans import feeds, loading
+from tallywood.sources.tables import stream_table
 from tallywood.streaming import latest
 from tallywood.streaming.ingest import CsvIngest
 from tallywood.streaming.latest import LatestRecords
 from tallywood.streaming.rates import RunningRates
+from tallywood.streaming.scoring import score_records, stored_predictions
 from tallywood.streaming.versions import Versions, stored_report
+from tallywood.trees import routing
+from tallywood.trees.model import Target, TreeModel
+from tallywood.trees.settings import TreeSettings
 from tests.support import assert_rows, duck, rows
 
 STREAMED = ("passenger_feed", "train_csv")
@@ -110,7 +116,23 @@ def test_a_resumed_stream_keeps_its_model(spark, arrivals, awkward_dir, sample_d
     assert_rows(finish_with_a_crash(spark, arrivals, query), query(spark, awkward_dir))
 
 
-def test_late_records_lose_even_to_those_in_a_snapshot(spark, frame, tmp_path, monkeypatch):
+def test_a_model_too_large_for_one_expression_scores_a_stream(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(routing, "MAX_INLINE_NODES", 3)
+    known = frame("id int, name string, y int", [(i, f"n{i:03}", i // 30 % 2) for i in range(300)])
+    model = TreeModel.fit(known, Target("y", ("name",)), TreeSettings(max_depth=12))
+    assert model.preparation.categories["name"].inline is None
+    known.union(known).write.parquet(str(tmp_path / "feed"))
+    stream = stream_table(spark, str(tmp_path / "feed"), known.schema)
+    score_records(stream, model, "id", [], str(tmp_path)).awaitTermination()
+    expected = model.predict(known).select("id", "prediction")
+    assert_rows(stored_predictions(spark, str(tmp_path)).all(), expected)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+def test_late_records_lose_even_to_those_in_a_snapshot(
+    spark, frame, tmp_path, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     monkeypatch.setattr(latest, "BATCHES_PER_SNAPSHOT", 2)
     schema = "name string, time int, note string"
     table = LatestRecords(spark, str(tmp_path), StructType.fromDDL(schema), "name", ["time"])

@@ -195,7 +195,7 @@ def test_importance_is_zero_when_nothing_is_gained(points_of, criterion):
 
 
 def test_missing_features_and_bad_settings_are_refused(points_of):
-    with pytest.raises(Exception, match="Feature b has missing values"):
+    with pytest.raises(ValueError, match="Feature b has missing values"):
         points_of([((1.0, float("nan"), 1.0), 0)])
     for bad in ({"max_depth": 0}, {"max_leaves": 1}, {"min_leaf_rows": 0}, {"criterion": "mse"}):
         with pytest.raises(ValueError):
@@ -218,7 +218,7 @@ def test_a_tree_too_large_for_one_task_is_pruned_alike(points_of, monkeypatch, m
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 0)
     examples = noisy_examples(400, seed=3)
     expected = cart.grow(examples)
-    prunable = Prunable.of(grow(points_of(examples), TreeSettings(task_points=130)))
+    prunable = Prunable.of(grow(points_of(examples), TreeSettings(task_points=190)))
     steps = enumerate(cart.pruning_path(expected))
     assert_rows(prunable.path(), [(0, i, float(a), float(r), n) for i, (a, r, n) in steps])
     assert_tree(prunable.at(0.002), cart.prune(expected, Fraction("0.002")))
