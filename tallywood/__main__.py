@@ -1,45 +1,59 @@
 """The command line. Run `python -m tallywood --help` to list the jobs."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from tallywood.jobs import analysis, cleaning, inspection, reporting, training
 from tallywood.plans import feeds
 from tallywood.session import build_session
 
-JOBS = {
-    "inspect": (inspection.run, ("train", "test")),
-    "report": (reporting.run, ("train",)),
-    "clean": (cleaning.run, ("train",)),
-    "train": (training.run_training, ("train",)),
-    "study": (training.run_pruning_study, ("train",)),
-    "score": (training.run_scoring, ("train", "test")),
-    "analyse": (analysis.run, ("train", "test")),
-    "feed-ingest": (feeds.stream_csv_ingest, ("data",)),
-    "feed-upsert": (feeds.stream_passenger_upsert, ("data",)),
-    "feed-survival": (feeds.stream_survival_by_sex_class, ("data",)),
-    "feed-ages": (feeds.incremental_age_distribution, ("data",)),
-    "feed-gaps": (feeds.stream_daily_missing, ("data",)),
-    "feed-summary": (feeds.stream_numeric_summary, ("data",)),
-    "feed-correlation": (feeds.stream_correlation, ("data",)),
-    "feed-score": (feeds.stream_score_passengers, ("data",)),
-    "feed-accuracy": (feeds.stream_daily_accuracy, ("data",)),
-}
-
-INPUT_HELP = {
+INPUTS = {
     "train": "labelled CSV file, folder or glob pattern, or a Parquet table of its lines",
     "test": "unlabelled CSV file, folder or glob pattern, or a Parquet table of its files",
     "data": "folder of Parquet tables: passengers, passenger_feed and train_csv",
 }
 
+_TRAIN, _BOTH, _DATA = ("train",), ("train", "test"), ("data",)
+
+
+class Job(NamedTuple):
+    """A function of a session, its inputs and an output folder."""
+
+    run: Callable[..., DataFrame]
+    inputs: Sequence[str]
+    summary: str
+
+
+JOBS = {
+    "inspect": Job(inspection.run, _BOTH, "take a first look at both inputs"),
+    "report": Job(reporting.run, _TRAIN, "write five CSV reports"),
+    "clean": Job(cleaning.run, _TRAIN, "fill age and embarked, and drop cabin"),
+    "train": Job(training.run_training, _TRAIN, "fit and save the survival tree"),
+    "study": Job(training.run_pruning_study, _TRAIN, "compare tree size and accuracy by alpha"),
+    "score": Job(training.run_scoring, _BOTH, "train on one input and predict for the other"),
+    "analyse": Job(analysis.run, _BOTH, "inspect, clean, train and study in one run"),
+    "feed-ingest": Job(feeds.stream_csv_ingest, _DATA, "load newly arrived CSV lines"),
+    "feed-upsert": Job(feeds.stream_passenger_upsert, _DATA, "update the passenger table"),
+    "feed-survival": Job(feeds.stream_survival_by_sex_class, _DATA, "update the survival report"),
+    "feed-ages": Job(feeds.incremental_age_distribution, _DATA, "update the age report"),
+    "feed-gaps": Job(feeds.stream_daily_missing, _DATA, "update the gaps per day"),
+    "feed-summary": Job(feeds.stream_numeric_summary, _DATA, "update the numeric summary"),
+    "feed-correlation": Job(feeds.stream_correlation, _DATA, "update the correlation matrix"),
+    "feed-score": Job(feeds.stream_score_passengers, _DATA, "predict for newly arrived records"),
+    "feed-accuracy": Job(feeds.stream_daily_accuracy, _DATA, "update the accuracy per day"),
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallywood", description="Analyse passenger lists.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, (run, inputs) in JOBS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in inputs:
-            command.add_argument(f"--{option}", required=True, help=INPUT_HELP[option])
+    for name, job in JOBS.items():
+        command = commands.add_parser(name, help=job.summary, description=job.summary)
+        for option in job.inputs:
+            command.add_argument(f"--{option}", required=True, help=INPUTS[option])
         command.add_argument("--output", required=True, help="folder for the job's outputs")
     return parser
 
@@ -47,9 +61,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(_parser().parse_args(argv))
-    run, inputs = JOBS[options["job"]]
+    job = JOBS[options["job"]]
     spark = build_session(f"tallywood {options['job']}")
-    run(spark, *(options[option] for option in inputs), options["output"]).show(30, 40)
+    result = job.run(spark, *(options[option] for option in job.inputs), options["output"])
+    result.show(n=30, truncate=40)
 
 
 if __name__ == "__main__":

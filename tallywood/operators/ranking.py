@@ -60,11 +60,11 @@ def running_totals(
             "*", "spark_partition_id() AS __slice", f"struct({listed(keys) or 0}) AS __group"
         )
     )
+    within = _with_running_sums(sliced, ["__slice", "__group"], order, totals)
     if is_one_partition(sliced):
-        return _with_running_sums(sliced.drop("__slice", "__group"), keys, order, totals)
+        return within.drop("__slice", "__group")
     # Only the first group of a slice can have begun earlier, so this is one row per partition.
     earlier = F.broadcast(_earlier_totals(sliced, list(totals.values())))
-    within = _with_running_sums(sliced, ["__slice", "__group"], order, totals)
     return within.join(earlier, ["__slice", "__group"], "left").selectExpr(
         *map(quoted, df.columns),
         *(

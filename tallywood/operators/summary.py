@@ -7,7 +7,7 @@ bin is a single value. That takes one scan for small integers, two for most colu
 four for a trillion distinct values, and only bin counts are ever shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -48,10 +48,41 @@ def moments_and_quantiles(
     """Give `moments` per group, and exact quantiles interpolated at position `(n - 1) * p`."""
     if not quantiles or not all(0 <= share <= 1 for share in quantiles.values()):
         raise ValueError("Ask for at least one quantile, each between 0 and 1")
-    ranks = [f"{end}({_position(p)})" for p in quantiles.values() for end in ("floor", "ceil")]
-    is_open = f"low < high AND ({' OR '.join(map(_holds, ranks))})"
+    ranks = {
+        f"{name}_{end}": f"{end}({_position(share)})"
+        for name, share in quantiles.items()
+        for end in ("floor", "ceil")
+    }
     keys = [*by.names, "column_id"]
+    totals = aggregate(
+        _histograms(cells, by, ranks.values()),
+        [*keys, "n_values"],
+        "sum(n_rows) AS n_rows",
+        "max(mean) AS mean",
+        "sum(n * (variance + pow(total / nullif(n, 0) - mean, 2))) AS squares",
+        "min(low) AS min_value",
+        "max(high) AS max_value",
+        *(f"{_value_at(rank)} AS {name}" for name, rank in ranks.items()),
+    )
+    return totals.selectExpr(
+        *keys,
+        "n_rows - n_values AS missing_count",
+        "n_values",
+        "greatest(least(mean, max_value), min_value) AS mean",
+        "sqrt(IF(min_value = max_value, 0D, squares) / nullif(n_values - 1, 0)) AS std",
+        "min_value",
+        *(f"{_interpolated(name, share)} AS {name}" for name, share in quantiles.items()),
+        "max_value",
+    )
+
 
+def _histograms(cells: Cells, by: GroupKeys, ranks: Iterable[Sql]) -> DataFrame:
+    """All coarse bins, and ever finer ones until each rank lies in a bin of one value.
+
+    A bin has `n` values from `low` to `high`, with `below` of its group's `n_values` before them.
+    """
+    keys = [*by.names, "column_id"]
+    is_open = f"low < high AND ({' OR '.join(map(_holds, ranks))})"
     histograms = [checkpoint(_coarse_histogram(_binned(cells, by, []), keys))]
     opened = []
     while True:
@@ -59,26 +90,12 @@ def moments_and_quantiles(
         opened.append(measure(open_bins, largest="max(n)", column_ids="collect_set(column_id)"))
         facts = opened[-1].facts
         if not facts.column_ids:
-            break
+            return union_all(histograms)
         finer = _finer_histogram(_binned(cells.only(facts.column_ids), by, opened), keys)
         if facts.largest <= binning.MAX_SORTED_VALUES:
-            histograms.append(finer)
-            break
+            return union_all([*histograms, finer])
         histograms.append(checkpoint(finer))
 
-    squares = "sum(n * (variance + pow(total / nullif(n, 0) - mean, 2)))"
-    return aggregate(
-        union_all(histograms),
-        keys,
-        "sum(n_rows) - max(n_values) AS missing_count",
-        "max(n_values) AS n_values",
-        "greatest(least(max(mean), max(high)), min(low)) AS mean",
-        f"sqrt(IF(min(low) = max(high), 0D, {squares}) / nullif(max(n_values) - 1, 0)) AS std",
-        "min(low) AS min_value",
-        *(f"{_quantile(share)} AS {name}" for name, share in quantiles.items()),
-        "max(high) AS max_value",
-    )
-
 
 def _binned(cells: Cells, by: GroupKeys, opened: Sequence[Measured]) -> DataFrame:
     """Put the numbers into bins, within the bins that earlier scans left open."""
@@ -123,18 +140,19 @@ def _finer_histogram(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _position(share: float, n_values: Sql = "n_values") -> Sql:
-    return f"({n_values} - 1) * {literal(float(share))}"
+def _position(share: float) -> Sql:
+    return f"(n_values - 1) * {literal(float(share))}"
 
 
 def _holds(rank: Sql) -> Sql:
     return f"(below <= {rank} AND {rank} < below + n)"
 
 
-def _quantile(share: float) -> Sql:
-    lower, upper = (
-        f"max(IF(low = high AND {_holds(f'{end}({_position(share)})')}, low, NULL))"
-        for end in ("floor", "ceil")
-    )
-    fraction = f"({_position(share, 'max(n_values)')} % 1)"
-    return f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {fraction})"
+def _value_at(rank: Sql) -> Sql:
+    return f"max(IF(low = high AND {_holds(rank)}, low, NULL))"
+
+
+def _interpolated(name: str, share: float) -> Sql:
+    lower, upper = f"{name}_floor", f"{name}_ceil"
+    between = f"{lower} + ({upper} - {lower}) * ({_position(share)} % 1)"
+    return f"IF({lower} = {upper}, {lower}, {between})"

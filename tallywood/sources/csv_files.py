@@ -3,15 +3,18 @@
 The functions here work on a table of files: `file_id`, `file_name` and `csv_text`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate, evaluated_once
+from tallywood.frames import aggregate, evaluated_once, only_row
 from tallywood.functions import csv_text
 from tallywood.functions.sql import constant_array
 from tallywood.operators.joins import lookup, measure
 from tallywood.operators.ranking import with_position
+from tallywood.sources.csv_inference import count_kinds, schema_of
 from tallywood.sources.csv_records import ParsedRecords, split_records, type_records, value_columns
 from tallywood.sources.tables import is_table
 
@@ -39,39 +42,34 @@ def _split_files(files: DataFrame) -> DataFrame:
     return evaluated_once(evaluated_once(files, records=records), names=names)
 
 
+def _split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split all data records, matching their fields to `columns` by their file's header.
+
+    Records are dealt out in chunks first, so one long file doesn't make one long task.
+    """
+    wanted = constant_array(columns, "string")
+    layout = {
+        "positions": f"transform({wanted}, name -> int(array_position(names, name)) - 1)",
+        "n_names": "size(names)",
+        "is_sound": "records IS NOT NULL",
+    }
+    data = "IF(is_sound, slice(records, 2, size(records)), array(csv_text))"
+    records = (
+        evaluated_once(_split_files(files), **layout)
+        .selectExpr("file_id", "file_name", *layout, f"posexplode({data}) AS (record_no, raw_text)")
+        .repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_CHUNK}"))
+    )
+    positions = [f"positions[{i}]" for i in range(len(columns))]
+    return split_records(records, "IF(is_sound, raw_text, NULL)", "n_names", positions)
+
+
 class ParsedFiles(ParsedRecords):
     """Data records with their verdicts. A file with broken quoting is one rejected record."""
 
     @classmethod
     def of(cls, files: DataFrame, schema: StructType) -> "ParsedFiles":
-        """Judge records whose fields are matched to the columns of `schema` by header name.
-
-        Records are dealt out in chunks before their fields are parsed, so one long file doesn't
-        make one long task.
-        """
-        expected = constant_array(schema.names, "string")
-        positions = f"transform({expected}, name -> int(array_position(names, name)) - 1)"
-        data = "IF(records IS NULL, array(csv_text), slice(records, 2, size(records)))"
-        records = (
-            evaluated_once(
-                _split_files(files),
-                positions=positions,
-                n_names="size(names)",
-                is_sound="records IS NOT NULL",
-            )
-            .selectExpr(
-                "file_id",
-                "file_name",
-                "positions",
-                "n_names",
-                "is_sound",
-                f"posexplode({data}) AS (record_no, raw_text)",
-            )
-            .repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_CHUNK}"))
-        )
-        wanted = [f"positions[{i}]" for i in range(len(schema))]
-        split = split_records(records, "IF(is_sound, raw_text, NULL)", "n_names", wanted)
-        judged = type_records(split, schema).selectExpr(
+        """Judge records by the columns of `schema`. Those that a header lacks are null."""
+        judged = type_records(_split_records(files, schema.names), schema).selectExpr(
             "file_id",
             "file_name",
             "IF(is_sound, bigint(record_no), NULL) AS record_no",
@@ -115,3 +113,18 @@ def layouts(files: DataFrame, schema: StructType) -> DataFrame:
         f"concat_ws(',', filter(names, name -> NOT array_contains({expected}, name)))"
         " AS extra_columns",
     )
+
+
+def infer_schema(files: DataFrame) -> StructType:
+    """Infer the types of the columns that the first readable file names."""
+    headers = _split_files(files).where("names IS NOT NULL")
+    (names,) = only_row(headers, "array_distinct(array_remove(min_by(names, file_id), ''))")
+    return schema_of(count_kinds(_split_records(files, names or []), names or []))
+
+
+def read_multiline_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> DataFrame:
+    """Read the loadable records of whole files, inferring the column types unless given."""
+    files = read_files(spark, path)
+    return ParsedFiles.of(files, schema or infer_schema(files)).accepted

@@ -4,16 +4,15 @@ The functions here work on a table of lines: `line_id` (rising in file order), `
 `line_no` (1 is the header) and `raw_line`.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate, gather_report, small_frame, spread, union_all
+from tallywood.frames import aggregate, spread
 from tallywood.functions import csv_text
-from tallywood.functions.sql import array_of, constant_array
+from tallywood.functions.sql import constant_array
 from tallywood.operators.joins import lookup, measure
 from tallywood.operators.ranking import running_totals, with_position
+from tallywood.sources.csv_inference import count_kinds, schema_of
 from tallywood.sources.csv_records import ParsedRecords, split_records, type_records, value_columns
 from tallywood.sources.tables import is_table
 from tallywood.storage import checkpoint
@@ -130,52 +129,12 @@ def infer_types(lines: DataFrame) -> DataFrame:
     names = header_names(lines)
     data = spread(lines).where(_IS_DATA)
     split = split_records(data, "raw_line", str(len(names)), range(len(names)))
-    all_texts = f"CAST({array_of(f'text_{i}' for i in range(len(names)))} AS array<string>)"
-    texts = split.selectExpr(
-        f"posexplode(IF(layout_fault IS NULL, {all_texts}, NULL)) AS (column_index, text)"
-    )
-    kind = f"""CASE
-        WHEN text IS NULL THEN 'missing'
-        WHEN {csv_text.typed("text", LongType())} IS NOT NULL THEN 'integer'
-        WHEN {csv_text.typed("text", DoubleType())} IS NOT NULL THEN 'decimal'
-        WHEN {csv_text.typed("text", BooleanType())} IS NOT NULL THEN 'boolean'
-        ELSE 'text'
-    END"""
-    kinds = texts.selectExpr("column_index", f"{kind} AS kind")
-    every_column = small_frame(
-        lines.sparkSession, enumerate(names), "column_index int, name string"
-    )
-    tallies = union_all([aggregate(kinds, kinds.columns, "count(*) AS n"), every_column])
-    counts = aggregate(
-        gather_report(tallies),
-        ["column_index"],
-        "max(name) AS column_name",
-        *(
-            f"sum(IF(kind = '{kind}', n, 0)) AS n_{kind}"
-            for kind in ("missing", "integer", "decimal", "boolean", "text")
-        ),
-    )
-    inferred_type = """CASE
-        WHEN n_text > 0 OR (n_boolean > 0 AND n_integer + n_decimal > 0) THEN 'string'
-        WHEN n_boolean > 0 THEN 'boolean'
-        WHEN n_integer > 0 AND n_decimal = 0 THEN 'bigint'
-        ELSE 'double'
-    END"""
-    return counts.selectExpr("*", f"{inferred_type} AS inferred_type").orderBy("column_index")
+    return count_kinds(split, names)
 
 
 def infer_schema(lines: DataFrame) -> StructType:
-    """The schema that `infer_types` arrives at. Without a header it has no columns.
-
-    As in pandas, an empty name becomes `Unnamed: 3` and a repeated one `age.1`.
-    """
-    schema = StructType()
-    for column in infer_types(lines).collect():
-        wanted = column.column_name or f"Unnamed: {column.column_index}"
-        candidates = (f"{wanted}.{repeat}" if repeat else wanted for repeat in count())
-        name = next(name for name in candidates if name not in ("line_id", *schema.names))
-        schema.add(name, DataType.fromDDL(column.inferred_type))
-    return schema
+    """The schema that `infer_types` arrives at. Without a header it has no columns."""
+    return schema_of(infer_types(lines), reserved=["line_id"])
 
 
 def index_rows(lines: DataFrame) -> DataFrame:

@@ -148,6 +148,14 @@ def test_a_folder_of_whole_files_is_matched_by_header(spark, tmp_path):
     assert_rows(csv_files.layouts(files, THREE_TEXTS), layouts)
 
 
+def test_types_are_inferred_across_files_with_quoted_line_breaks(spark, tmp_path):
+    for name, text in enumerate(['"broken', 'n,note\n1,"two\nlines"\n', "note,n\n7,2.5\n"]):
+        (tmp_path / f"{name}.csv").write_text(text)
+    result = csv_files.read_multiline_csv(spark, str(tmp_path))
+    assert result.columns == ["file_id", "record_no", "n", "note"]
+    assert_rows(result, [(2, 0, 1.0, "two\nlines"), (3, 0, 2.5, "7")])
+
+
 def test_an_export_is_standard_csv_and_comes_back_undamaged(frame, tmp_path):
     texts = HOSTILE_TEXTS + random_texts(list('"",\\\n\r #x\0\t'), 3000)
     doubles = [0.0002, 1 / 3, -5e-324, 1.7976931348623157e308, NAN, None]

@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallywood.plans import (
@@ -78,10 +80,26 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    """Run the selected plans a few at a time, since each spends most of its time waiting."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result, result.collect()
+
+    cases = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(case.callspec.params["query"] for case in cases)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_plan_matches_its_sql(spark, data_dir, query):
-    result, expected = query(spark, data_dir), duck(data_dir, EXPECTED[query])
+def test_plan_matches_its_sql(started, data_dir, query):
+    result, found = started[query].result()
+    expected = duck(data_dir, EXPECTED[query])
     assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+    assert_rows(found, expected.fetchall())
+    plan = physical_plan(result)
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+        assert operator not in plan
