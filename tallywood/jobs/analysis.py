@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywood.jobs.cleaning import learn_recipe, store_cleaned
 from tallywood.jobs.inspection import inspect
-from tallywood.jobs.loading import ROW_ORDER, labelled_rows, unlabelled_rows
+from tallywood.jobs.loading import ROW_ORDER, both_inputs
 from tallywood.jobs.training import store_model, store_pruning_study
 from tallywood.operators.encoding import Categories
 from tallywood.operators.preparation import Preparation
@@ -18,50 +18,45 @@ from tallywood.trees.model import TreeModel
 
 def run(spark: SparkSession, train_input: str, test_input: str, output_dir: str) -> DataFrame:
     """Write the outputs of the four jobs, and return one stored row of `findings`."""
-    with (
-        labelled_rows(spark, train_input, output_dir) as train,
-        unlabelled_rows(spark, test_input, output_dir) as test,
-    ):
+    with both_inputs(spark, train_input, test_input, output_dir) as (train, test):
         recipe, sexes = concurrently(
             spark, lambda: learn_recipe(train), lambda: Categories.fit(train, "sex")
         )
         preparation = Preparation({"age": recipe.fill_values["age"]}, {"sex": sexes})
-
-        def model_and_study() -> list[DataFrame]:
-            points = SURVIVAL.points(train, preparation)
-            return concurrently(
-                spark,
-                lambda: store_model(
-                    TreeModel(preparation, grow(points, SMALL_TREE).stored()), output_dir
-                ),
-                lambda: store_pruning_study(points, output_dir),
-            )
-
         profile, (nodes, study), _ = concurrently(
             spark,
             lambda: inspect(train, test, output_dir),
-            model_and_study,
+            lambda: _store_model_and_study(train, preparation, output_dir),
             lambda: store_cleaned(train, recipe, output_dir),
         )
-        gap = "IF(dataset = 'train' AND missing_count > 0, struct(column_index, column_name), NULL)"
-        shapes = profile.selectExpr(
-            "max(IF(dataset = 'train', n_rows, 0)) AS train_rows",
-            "max(IF(dataset = 'test', n_rows, 0)) AS test_rows",
-            f"concat_ws(',', sort_array(collect_list({gap})).column_name) AS gap_columns",
-        )
-        facts = {
-            "sex_categories": sexes.table.selectExpr("sort_array(collect_list(category))"),
-            "first_sex": train.orderBy(ROW_ORDER).limit(1).select("sex"),
-            "node_count": nodes.selectExpr("count(*)"),
-            "train_accuracy": nodes.selectExpr("max(train_accuracy)"),
-            "n_alphas": study.selectExpr("int(count(*))"),
-            "max_alpha": study.selectExpr("max(alpha)"),
+        findings = {
+            "embarked_mode": F.lit(recipe.fill_values["embarked"]).cast("string"),
+            "age_mean": F.lit(recipe.fill_values["age"]).cast("double"),
+            "sex_categories": sexes.table.selectExpr("sort_array(collect_list(category))").scalar(),
+            "first_sex": train.orderBy(ROW_ORDER).limit(1).select("sex").scalar(),
+            "node_count": nodes.selectExpr("count(*)").scalar(),
+            "train_accuracy": nodes.selectExpr("max(train_accuracy)").scalar(),
+            "n_alphas": study.selectExpr("int(count(*))").scalar(),
+            "max_alpha": study.selectExpr("max(alpha)").scalar(),
         }
-        findings = shapes.withColumns(
-            {
-                "embarked_mode": F.lit(recipe.fill_values["embarked"]).cast("string"),
-                "age_mean": F.lit(recipe.fill_values["age"]).cast("double"),
-                **{name: fact.scalar() for name, fact in facts.items()},
-            }
-        )
-        return write_table(findings, output_dir, "findings")
+        return write_table(_sizes_and_gaps(profile).withColumns(findings), output_dir, "findings")
+
+
+def _store_model_and_study(
+    train: DataFrame, preparation: Preparation, output_dir: str
+) -> list[DataFrame]:
+    points = SURVIVAL.points(train, preparation)
+    return concurrently(
+        train.sparkSession,
+        lambda: store_model(TreeModel(preparation, grow(points, SMALL_TREE).stored()), output_dir),
+        lambda: store_pruning_study(points, output_dir),
+    )
+
+
+def _sizes_and_gaps(profile: DataFrame) -> DataFrame:
+    gap = "IF(dataset = 'train' AND missing_count > 0, struct(column_index, column_name), NULL)"
+    return profile.selectExpr(
+        "max(IF(dataset = 'train', n_rows, 0)) AS train_rows",
+        "max(IF(dataset = 'test', n_rows, 0)) AS test_rows",
+        f"concat_ws(',', sort_array(collect_list({gap})).column_name) AS gap_columns",
+    )

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywood.jobs.loading import ROW_ORDER, labelled_rows, unlabelled_rows
+from tallywood.jobs.loading import ROW_ORDER, both_inputs
 from tallywood.operators.frequencies import distinct_values, value_counts
 from tallywood.operators.profile import profile_tables
 from tallywood.operators.rows import head, sample, tail
@@ -16,10 +16,7 @@ from tallywood.sources.tables import write_table
 
 def run(spark: SparkSession, train_input: str, test_input: str, output_dir: str) -> DataFrame:
     """Profile both inputs, store views of the training rows, and return the profile."""
-    with (
-        labelled_rows(spark, train_input, output_dir) as train,
-        unlabelled_rows(spark, test_input, output_dir) as test,
-    ):
+    with both_inputs(spark, train_input, test_input, output_dir) as (train, test):
         return inspect(train, test, output_dir)
 
 

@@ -1,11 +1,11 @@
 """The first step of every job: parse the input once and set aside what can't be loaded."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywood.passengers import LABELLED_SCHEMA, UNLABELLED_SCHEMA
+from tallywood.passengers import ATTRIBUTES, COLUMNS, ID, LABELLED_SCHEMA, UNLABELLED_SCHEMA
 from tallywood.session import concurrently
 from tallywood.sources.csv_files import ParsedFiles, read_files
 from tallywood.sources.csv_lines import ParsedLines, mismatched_headers, read_lines
@@ -25,10 +25,12 @@ def report_headers(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 @contextmanager
-def labelled_rows(spark: SparkSession, csv_input: str, output_dir: str) -> Iterator[DataFrame]:
+def labelled_rows(
+    spark: SparkSession, csv_input: str, output_dir: str, columns: Sequence[str] = COLUMNS
+) -> Iterator[DataFrame]:
     """Write `rejected_lines` and `mismatched_headers`, and lend out the accepted rows."""
     lines = read_lines(spark, csv_input)
-    with ParsedLines.of(lines, LABELLED_SCHEMA).cached() as parsed:
+    with ParsedLines.of(lines, LABELLED_SCHEMA).keeping(columns).cached() as parsed:
         concurrently(
             spark,
             lambda: set_aside(parsed.rejected, output_dir, "rejected_lines"),
@@ -38,8 +40,24 @@ def labelled_rows(spark: SparkSession, csv_input: str, output_dir: str) -> Itera
 
 
 @contextmanager
-def unlabelled_rows(spark: SparkSession, csv_input: str, output_dir: str) -> Iterator[DataFrame]:
+def unlabelled_rows(
+    spark: SparkSession, csv_input: str, output_dir: str, columns: Sequence[str] = (ID, *ATTRIBUTES)
+) -> Iterator[DataFrame]:
     """Write `rejected_records`, whole files among them, and lend out the accepted rows."""
-    with ParsedFiles.of(read_files(spark, csv_input), UNLABELLED_SCHEMA).cached() as parsed:
+    files = read_files(spark, csv_input)
+    with ParsedFiles.of(files, UNLABELLED_SCHEMA).keeping(columns).cached() as parsed:
         set_aside(parsed.rejected, output_dir, "rejected_records")
         yield parsed.accepted
+
+
+@contextmanager
+def both_inputs(
+    spark: SparkSession, train_input: str, test_input: str, output_dir: str
+) -> Iterator[list[DataFrame]]:
+    """Load the labelled and the unlabelled input side by side."""
+    with ExitStack() as loaded:
+        yield concurrently(
+            spark,
+            lambda: loaded.enter_context(labelled_rows(spark, train_input, output_dir)),
+            lambda: loaded.enter_context(unlabelled_rows(spark, test_input, output_dir)),
+        )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywood.functions.sql import literal
 from tallywood.jobs.loading import labelled_rows, unlabelled_rows
-from tallywood.passengers import SMALL_TREE, SURVIVAL, survival_nodes
+from tallywood.passengers import ID, SMALL_TREE, SURVIVAL, survival_nodes
 from tallywood.session import concurrently
 from tallywood.sources.csv_export import write_csv
 from tallywood.sources.tables import write_table
@@ -16,13 +16,13 @@ from tallywood.trees.selection import pruning_study
 
 def run_training(spark: SparkSession, train_input: str, output_dir: str) -> DataFrame:
     """Fit and save the size-limited tree, and return its stored node report."""
-    with labelled_rows(spark, train_input, output_dir) as rows:
+    with labelled_rows(spark, train_input, output_dir, SURVIVAL.columns) as rows:
         return store_model(TreeModel.fit(rows, SURVIVAL, SMALL_TREE), output_dir)
 
 
 def run_pruning_study(spark: SparkSession, train_input: str, output_dir: str) -> DataFrame:
     """Store and return the size and accuracy of the unlimited tree at each pruning alpha."""
-    with labelled_rows(spark, train_input, output_dir) as rows:
+    with labelled_rows(spark, train_input, output_dir, SURVIVAL.columns) as rows:
         return store_pruning_study(SURVIVAL.points(rows), output_dir)
 
 
@@ -30,11 +30,11 @@ def run_scoring(
     spark: SparkSession, train_input: str, test_input: str, output_dir: str
 ) -> DataFrame:
     """Train on one input, and write and return CSV `predictions` for the other."""
-    with labelled_rows(spark, train_input, output_dir) as rows:
+    with labelled_rows(spark, train_input, output_dir, SURVIVAL.columns) as rows:
         model = TreeModel.fit(rows, SURVIVAL, SMALL_TREE)
-    with unlabelled_rows(spark, test_input, output_dir) as rows:
+    with unlabelled_rows(spark, test_input, output_dir, (ID, *SURVIVAL.features)) as rows:
         predictions = model.predict(rows).selectExpr(
-            "file_id", "record_no", "passenger_id", "int(prediction) AS prediction"
+            "file_id", "record_no", ID, "int(prediction) AS prediction"
         )
         return write_csv(predictions, output_dir, "predictions")
 

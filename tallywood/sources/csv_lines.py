@@ -23,6 +23,7 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "raw_line")
 _IS_HEADER = "line_no = 1"
 _IS_DATA = f"(line_no != 1 AND NOT {csv_text.is_blank('raw_line')})"
 _HEADER_NAMES = csv_text.header_names("raw_line")
+_SPLITS_CHANGED = "raise_error('The split size changed after the lines were counted')"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +63,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     return lines.join(measure(checkpoint(offsets)).for_join(), key, "left").selectExpr(
         "serial + id_offset AS line_id",
         "file_name",
-        "coalesce(serial + number_offset, raise_error('The input was split anew')) AS line_no",
+        f"coalesce(serial + number_offset, {_SPLITS_CHANGED}) AS line_no",
         "raw_line",
     )
 

@@ -72,6 +72,14 @@ class ParsedRecords:
     judged: DataFrame
     schema: StructType
 
+    def keeping(self, columns: Sequence[str]) -> Self:
+        """Keep the values of some columns only. The verdicts still rest on all of them."""
+        places = dict(zip(self.schema.names, value_columns(self.schema)))
+        schema = StructType([self.schema[name] for name in columns])
+        verdicts = [name for name in self.judged.columns if name not in places.values()]
+        values = (f"{places[name]} AS {new}" for name, new in zip(columns, value_columns(schema)))
+        return replace(self, judged=self.judged.selectExpr(*verdicts, *values), schema=schema)
+
     @contextmanager
     def cached(self) -> Iterator[Self]:
         """Parse once for all the actions of a block. What an executor loses is parsed again."""

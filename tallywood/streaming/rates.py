@@ -58,10 +58,11 @@ class RunningRates:
         return for_each_batch(records, self._apply, self._folder, interval)
 
     def load_until(self, records: DataFrame, arrival: str, until: datetime) -> None:
-        """Apply the records that arrived after the last load, up to an instant, as one load.
+        """Apply the records that arrived since the last load, up to an instant, as one load.
 
         A load's bounds are noted before it starts, so one that was stopped is first finished with
-        the same records. A load that reaches no further than the last does nothing.
+        the same records. A load that reaches no further than the last does nothing. Loads share
+        their boundary instant, as a record that is applied twice changes nothing.
         """
         while True:
             version = max(self._reports.finished(), default=0) + 1
@@ -74,7 +75,7 @@ class RunningRates:
                 write_manifest(self._spark, self._load_note(version), {"until": end.isoformat()})
             load = records.where(f"{quoted(arrival)} <= {literal(end)}")
             if after is not None:
-                load = load.where(f"{quoted(arrival)} > {literal(after)}")
+                load = load.where(f"{quoted(arrival)} >= {literal(after)}")
             self._apply(load, version)
             if end >= until:
                 return

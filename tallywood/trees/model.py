@@ -36,6 +36,11 @@ class Target:
     classes: tuple | None = None
     modes: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All the columns that training reads."""
+        return (self.label, *self.features)
+
     def prepare(self, df: DataFrame) -> Preparation:
         """Learn fill values and codes from all rows of `df`, labelled or not."""
         return Preparation.for_features(df, self.features, self.modes)
