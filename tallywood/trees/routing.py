@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from tallywood.frames import aggregate
+from tallywood.frames import aggregate, evaluated_once
 from tallywood.functions.sql import Sql, array_of, literal, quoted
 from tallywood.operators.joins import lookup, measure
 from tallywood.storage import checkpoint
@@ -16,6 +16,17 @@ PAGE_LEVELS = 8
 
 _PLACE = ["__tree", "__path"]
 
+_PATH_BELOW_PAGE = f"""IF(__page IS NULL, __path, aggregate(
+    sequence(1, {PAGE_LEVELS}),
+    0,
+    (place, step) -> CASE
+        WHEN place < 0 THEN place
+        WHEN __values[__page[place].feature] <= __page[place].threshold THEN __page[place].if_left
+        ELSE __page[place].if_right
+    END,
+    place -> concat(__path, translate(substr(bin(-place), 2), '01', 'LR'))
+))"""
+
 
 def predict(df: DataFrame, tree: Trees, values: Sequence[Sql]) -> DataFrame:
     """Add each row's `leaf_path` and `prediction` under one tree; null if it has no nodes.
@@ -69,22 +80,27 @@ def with_leaf_path(
 
 
 def _pages(trees: Trees) -> DataFrame:
-    """Group splits under their page's top node. Within a page, slot `s` leads to `2s`, `2s + 1`."""
+    """Gather splits into an array under their page's top node, which comes first in it.
+
+    A node's `slot` is its path within the page in binary, after a leading 1. A split's `if_left`
+    and `if_right` are the child's place in the array, or minus its slot if it isn't there.
+    """
     levels = f"length(node_path) % {PAGE_LEVELS}"
+    slot = f"int(conv(concat('1', translate(right(node_path, {levels}), 'LR', '01')), 2, 10))"
     splits = trees.nodes.where(f"NOT {IS_LEAF}").selectExpr(
         "tree AS __tree",
         f"left(node_path, length(node_path) - {levels}) AS __path",
-        f"int(conv(concat('1', translate(right(node_path, {levels}), 'LR', '01')), 2, 10)) AS slot",
-        "struct(feature, threshold) AS rule",
+        f"struct({slot} AS slot, feature, threshold) AS split",
+    )
+    if_left, if_right = (
+        f"int(IF(array_contains(slots, {child}), array_position(slots, {child}) - 1, -({child})))"
+        for child in ("2 * split.slot", "2 * split.slot + 1")
+    )
+    rule = f"""struct(
+        split.feature AS feature, split.threshold AS threshold,
+        {if_left} AS if_left, {if_right} AS if_right
+    )"""
+    pages = aggregate(splits, _PLACE, "sort_array(collect_list(split)) AS splits")
+    return evaluated_once(pages, slots="splits.slot").selectExpr(
+        *_PLACE, f"transform(splits, split -> {rule}) AS __page"
     )
-    return aggregate(splits, _PLACE, "map_from_entries(collect_list(struct(slot, rule))) AS __page")
-
-
-_PATH_BELOW_PAGE = f"""IF(__page IS NULL, __path, aggregate(
-    sequence(1, {PAGE_LEVELS}),
-    1,
-    (slot, step) -> coalesce(
-        2 * slot + int(__values[__page[slot].feature] > __page[slot].threshold), slot
-    ),
-    slot -> concat(__path, translate(substr(bin(slot), 2), '01', 'LR'))
-))"""
