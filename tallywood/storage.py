@@ -50,9 +50,47 @@ def staged_table(df: DataFrame) -> DataFrame:
     Use it for a result that a loop joins back to its own input. A checkpoint would keep Catalyst's
     size estimate, which every such join squares, until planning takes longer than the work.
     """
-    path = new_folder(df.sparkSession, "staged")
+    return _keeping_one_partition(_written(df, new_folder(df.sparkSession, "staged")))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return _keeping_one_partition(df.sparkSession.read.schema(df.schema).parquet(escape_glob(path)))
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+
+
+class Scratch:
+    """Working tables in a new folder of their own, which goes when the `with` block ends.
+
+    A result that must outlive the block is copied out with `staged_table` or `checkpoint`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._remove(self._folder)
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Compute `df` once into a Parquet table that survives the loss of any executor."""
+        path = child(self._folder, uuid.uuid4().hex)
+        self._tables[path] = _written(df, path)
+        return self._tables[path]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that are no longer needed. Frames that `table` didn't return are ignored."""
+        for path, made in list(self._tables.items()):
+            if any(made is table for table in tables):
+                del self._tables[path]
+                self._remove(path)
+
+    def _remove(self, path: str) -> None:
+        file_system, location = _locate(self._spark, path)
+        file_system.delete(location, True)
 
 
 def is_one_partition(stored: DataFrame) -> bool:
