@@ -88,10 +88,21 @@ def list_offsets(column: pa.ListArray) -> np.ndarray:
     return offsets_of(column.value_lengths().to_numpy())
 
 
+def integers_at(data: np.ndarray, dtype: str) -> np.ndarray:
+    """View contiguous bytes as the overlapping integers that start at each of them."""
+    return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, data, strides=(1,))
+
+
+def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Mark the values that a sorted array holds."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes, which depends on its content alone."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    eight_at = integers_at(np.concatenate([data, np.zeros(8, np.uint8)]), "<u8")
 
     def lanes(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
         beyond_end = (8 * np.maximum(8 - n_left, 0)).view(np.uint64)

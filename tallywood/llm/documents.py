@@ -10,9 +10,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallywood.frames import spread
+from tallywood.frames import aggregate, spread
+from tallywood.operators.joins import salted_join
+from tallywood.storage import Scratch
 
 ROW_KEY = ["doc_id", "variant"]
+TEXT_DIGEST = "substring(unhex(sha2(text, 256)), 1, 16) AS digest"
 
 _ID = "CAST(doc_id AS bigint) AS doc_id"
 _TEXT = "coalesce(CAST(text AS string), '')"
@@ -34,6 +37,14 @@ def comparable_texts(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs.where("doc_id IS NOT NULL"))
 
 
+def with_first_id(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add `first_id`, the smallest doc_id among the stored rows with the same `TEXT_DIGEST`."""
+    groups = aggregate(rows, ["digest"], "min(doc_id) AS first_id", "max(doc_id) AS last_id")
+    copied = scratch.table(groups.where("first_id < last_id").drop("last_id"))
+    joined = salted_join(rows, copied, ["digest"])
+    return joined.selectExpr(*rows.columns, "coalesce(first_id, doc_id) AS first_id")
+
+
 def revised(docs: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let `revise` drop rows or replace their `text`, and return the columns of `docs`.
 

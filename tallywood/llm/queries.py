@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywood.llm.arrays import list_offsets
+from tallywood.llm.embedding_dedup import near_duplicate_vectors
+from tallywood.llm.line_dedup import repeated_lines
+from tallywood.llm.minhash_dedup import near_duplicate_classes
+from tallywood.llm.neighbours import nearest_neighbours
 from tallywood.llm.packing import pack
 from tallywood.llm.sentence_pieces import PieceModel, round_trip
+from tallywood.llm.suffix_dedup import repeated_passages
 from tallywood.llm.token_files import read_token_files, write_token_files
 from tallywood.llm.tokenizing import Vocabulary, vocabulary_path
+from tallywood.llm.toxicity import ToxicityModel
 from tallywood.sources.tables import read_table
 from tallywood.storage import new_folder
 
@@ -26,6 +32,57 @@ STORED_END_ID = 2
 PACKED_END_ID = 1
 SEQUENCE_TOKENS = 2048
 
+IS_HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 <=> 0"
+IS_QUERY = "vec_id % 50 = 0"
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit a model on the labelled documents, except the fifth that is held out for testing it."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, and say which were held out and which are predicted to be toxic."""
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.selectExpr(
+        "doc_id", f"{IS_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one, and their numbers."""
+    return repeated_lines(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_lines", "bigint(size(removed)) AS n_removed", "removed AS removed_lines", "text"
+    )
+
+
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def passage_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one has too, and a digest of the remaining bytes."""
+    return repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to nearly equal ones with its label, and its component."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings found for every one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(IS_QUERY))
+
 
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of ids, and digests of the ids and the text."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -11,17 +12,18 @@ from tallywood.llm.arrays import bounded_slices
 from tallywood.storage import Scratch
 
 CHUNK_BYTES = 4 << 20
+CHUNK_ROWS = 1 << 14
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], max_rows: int = CHUNK_ROWS
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `max_bytes` in its column `text`, or one row."""
+    """Cut batches so that each holds at most `CHUNK_BYTES` in its column `text`, or one row."""
     for batch in batches:
-        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
-            yield batch[rows]
+        weights = np.maximum(pc.binary_length(batch["text"]), CHUNK_BYTES // max_rows)
+        yield from (batch[rows] for rows in bounded_slices(weights, CHUNK_BYTES))
 
 
 class PerWorker:

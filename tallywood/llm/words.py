@@ -1,6 +1,6 @@
 """Cutting batches of texts into words, and doing costly work only once per distinct word."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +45,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets)
 
 
-def word_sets(texts: pa.Array) -> map:
+def word_sets(texts: pa.Array) -> Iterator[set[bytes]]:
     """The set of the words that `word_hashes` hashes, for one text after the other."""
     lowered = pc.utf8_lower(texts).cast(pa.large_binary())
-    return map(lambda text: set(text.as_py().split()), lowered)
+    return (set(text.as_py().split()) for text in lowered)
 
 
 def pre_tokens(texts: pa.Array) -> pa.ListArray:

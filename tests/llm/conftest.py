@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from tallywood.llm import shards
 from tallywood.llm.tokenizing import Vocabulary, vocabulary_path
 
 
@@ -37,3 +38,9 @@ def sample_rows(sample_dir):
     """The (doc_id, text) rows of the smallest generated corpus, in order."""
     table = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+@pytest.fixture
+def small_crowds(monkeypatch):
+    """Treat a key as crowded from a few records on, as a large corpus has keys with millions."""
+    monkeypatch.setattr(shards, "MAX_RECORDS_PER_KEY", 8)

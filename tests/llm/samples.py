@@ -84,3 +84,13 @@ def bag(rows) -> Counter:
         return tuple(map(frozen, value)) if isinstance(value, list | tuple) else value
 
     return Counter(map(frozen, rows))
+
+
+def smallest_reachable(nodes, links) -> dict:
+    """Connected components, by relabelling one side of every link."""
+    roots = {node: node for node in nodes}
+    for one, other in links:
+        low, high = sorted((roots[one], roots[other]))
+        if low != high:
+            roots = {node: low if root == high else root for node, root in roots.items()}
+    return roots
