@@ -12,7 +12,7 @@ from tallywood.operators.cleaning import FillValues, fill, learn_fill_values
 from tallywood.operators.encoding import Categories
 from tallywood.session import concurrently
 from tallywood.sources.tables import write_table
-from tallywood.storage import child, read_manifest, write_manifest
+from tallywood.storage import child, escape_glob, latest_edition, new_edition, write_manifest
 
 MANIFEST = "preparation.json"
 
@@ -77,27 +77,28 @@ class Preparation:
         return union_all(tables)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write one table per dictionary, then a manifest with the fill values."""
+        """Write one table per dictionary and the fill values. They take effect all at once."""
+        edition = new_edition(spark, folder)
         concurrently(
             spark,
             *(
-                partial(write_table, categories.table, folder, f"categories_{position}")
+                partial(write_table, categories.table, edition, f"categories_{position}")
                 for position, categories in enumerate(self.categories.values())
             ),
         )
         encoded = {column: entry.category_type for column, entry in self.categories.items()}
         content = {"fill_values": dict(self.fill_values), "encoded": encoded}
-        write_manifest(spark, child(folder, MANIFEST), content)
+        write_manifest(spark, child(edition, MANIFEST), content)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
-        """Read what `save` wrote."""
-        manifest = read_manifest(spark, child(folder, MANIFEST))
-        if manifest is None:
+        """Read what the last finished `save` wrote."""
+        if not (saved := latest_edition(spark, folder, MANIFEST)):
             raise FileNotFoundError(f"No saved preparation in {folder}")
+        edition, manifest = saved
         categories = {}
         for position, (column, category_type) in enumerate(manifest["encoded"].items()):
             reader = spark.read.schema(f"code bigint, category {category_type}")
-            table = reader.parquet(child(folder, f"categories_{position}"))
+            table = reader.parquet(child(escape_glob(edition), f"categories_{position}"))
             categories[column] = Categories.from_table(table)
         return cls(manifest["fill_values"], categories)

@@ -145,6 +145,28 @@ def write_manifest(spark: SparkSession, path: str, content: dict[str, Any]) -> N
         stream.close()
 
 
+def new_edition(spark: SparkSession, folder: str) -> str:
+    """Return an unused folder inside `folder`, which sorts after all earlier editions.
+
+    A result of several parts is saved into an edition of its own, its manifest last. Readers of
+    `latest_edition` then see the whole old result or the whole new one, wherever a writer stops.
+    """
+    earlier = (int(path.rsplit("-", 2)[1]) for path in _editions(spark, folder))
+    return child(folder, f"edition-{max(earlier, default=0) + 1:06}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_edition(spark: SparkSession, folder: str, manifest: str) -> tuple[str, dict] | None:
+    """The newest edition that has a complete file named `manifest`, and that file's content."""
+    for edition in sorted(_editions(spark, folder), reverse=True):
+        if (content := read_manifest(spark, child(edition, manifest))) is not None:
+            return edition, content
+    return None
+
+
+def _editions(spark: SparkSession, folder: str) -> list[str]:
+    return matching_paths(spark, child(escape_glob(folder), "edition-[0-9]*-*"))
+
+
 def read_manifest(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read a small JSON file; None if it is absent or its writer was stopped halfway."""
     file_system, location = _locate(spark, path)

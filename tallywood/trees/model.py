@@ -12,7 +12,7 @@ from tallywood.functions.sql import Sql
 from tallywood.operators.preparation import Preparation
 from tallywood.session import concurrently
 from tallywood.sources.tables import write_table
-from tallywood.storage import child, read_manifest, write_manifest
+from tallywood.storage import child, escape_glob, latest_edition, new_edition, write_manifest
 from tallywood.trees import routing
 from tallywood.trees.nodes import NODE_FIELDS, Trees
 from tallywood.trees.points import SINGLE_TREE, Points
@@ -95,27 +95,29 @@ class TreeModel:
         )
 
     def save(self, folder: str) -> None:
-        """Write the preparation and the nodes, and last the manifest that marks them complete."""
+        """Write the model. Until that has finished, `load` gives the one that was saved before."""
         spark = self.tree.nodes.sparkSession
+        edition = new_edition(spark, folder)
         concurrently(
             spark,
-            lambda: self.preparation.save(spark, folder),
-            lambda: write_table(self.tree.nodes, folder, "nodes"),
+            lambda: self.preparation.save(spark, child(edition, "preparation")),
+            lambda: write_table(self.tree.nodes, edition, "nodes"),
         )
         description = {name: value for name, value in vars(self.tree).items() if name != "nodes"}
-        write_manifest(spark, child(folder, MANIFEST), description)
+        write_manifest(spark, child(edition, MANIFEST), description)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Tell whether `save` has finished in `folder`."""
-        return read_manifest(spark, child(folder, MANIFEST)) is not None
+        """Tell whether any `save` has finished in `folder`."""
+        return latest_edition(spark, folder, MANIFEST) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
-        """Read what `save` wrote."""
-        description = read_manifest(spark, child(folder, MANIFEST))
-        if description is None:
+        """Read what the last finished `save` wrote."""
+        if not (saved := latest_edition(spark, folder, MANIFEST)):
             raise FileNotFoundError(f"No saved model in {folder}")
+        edition, description = saved
         description |= {name: tuple(description[name]) for name in ("features", "classes")}
-        nodes = spark.read.schema(f"tree int, {NODE_FIELDS}").parquet(child(folder, "nodes"))
-        return cls(Preparation.load(spark, folder), Trees(nodes, **description))
+        reader = spark.read.schema(f"tree int, {NODE_FIELDS}")
+        tree = Trees(reader.parquet(child(escape_glob(edition), "nodes")), **description)
+        return cls(Preparation.load(spark, child(edition, "preparation")), tree)

@@ -22,16 +22,12 @@ from tallywood.streaming.versions import Versions, stored_report
 from tallywood.trees import routing
 from tallywood.trees.model import Target, TreeModel
 from tallywood.trees.settings import TreeSettings
-from tests.support import assert_rows, duck, rows
+from tests.support import Stopped, assert_rows, duck, rows
 
 STREAMED = ("passenger_feed", "train_csv")
 N_PARTS = 3
 
 
-class Stopped(Exception):
-    """Stands for a crash."""
-
-
 class Arrivals:
     """A data folder whose streamed tables arrive in parts."""
 
