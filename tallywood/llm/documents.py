@@ -37,6 +37,11 @@ def comparable_texts(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs.where("doc_id IS NOT NULL"))
 
 
+def beside_texts(texts: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Join results to their rows. Both grow with the corpus, so neither is ever broadcast."""
+    return texts.join(results.hint("merge"), ROW_KEY, how)
+
+
 def with_first_id(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Add `first_id`, the smallest doc_id among the stored rows with the same `TEXT_DIGEST`."""
     groups = aggregate(rows, ["digest"], "min(doc_id) AS first_id", "max(doc_id) AS last_id")

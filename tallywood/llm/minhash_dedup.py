@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame
 from tallywood.frames import aggregate, union_all
 from tallywood.llm.arrays import lists
 from tallywood.llm.components import LINKS, components
-from tallywood.llm.documents import ROW_KEY, TEXT_DIGEST, comparable_texts, revised, with_first_id
+from tallywood.llm.documents import (
+    ROW_KEY,
+    TEXT_DIGEST,
+    beside_texts,
+    comparable_texts,
+    revised,
+    with_first_id,
+)
 from tallywood.llm.near_links import verified_links
 from tallywood.llm.prob_minhash import Shingles, band_buckets, signatures
 from tallywood.llm.shards import Batches
@@ -61,13 +68,13 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicate
 
 def without_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Return the rows of `docs` that are kept. Of rows with the same id and text, one stays."""
-    later = _later_members(docs, rule)
+    later = comparable_texts(docs).drop("text").join(_later_members(docs, rule), "doc_id", "semi")
 
     def first_members(rows: DataFrame) -> DataFrame:
         any_fixed_order = "to_json(struct(* EXCEPT (text))) AS tie"
-        number = "row_number() OVER (PARTITION BY doc_id, digest ORDER BY tie) AS number"
-        named = rows.where("doc_id IS NOT NULL").selectExpr("*", TEXT_DIGEST, any_fixed_order)
-        kept = named.join(later, "doc_id", "anti").selectExpr("*", number).where("number = 1")
+        number = "row_number() OVER (PARTITION BY doc_id, variant ORDER BY tie) AS number"
+        named = rows.where("doc_id IS NOT NULL").selectExpr("*", any_fixed_order)
+        kept = beside_texts(named.selectExpr("*", number).where("number = 1"), later, "anti")
         return kept.select(*rows.columns).union(rows.where("doc_id IS NULL"))
 
     return revised(docs, first_members)
@@ -84,7 +91,7 @@ def _later_members(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         classed = candidates.join(swept.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
             *candidates.columns, "coalesce(root, doc_id) AS class_id"
         )
-        tiles = _tiles(_cells(classed, scratch), scratch).join(candidates, ROW_KEY)
+        tiles = beside_texts(candidates, _tiles(_cells(classed, scratch), scratch))
         links = scratch.table(_tile_links(tiles, rule)).union(swept).union(copies)
         return staged_table(components(links, scratch).toDF("doc_id", "class_id"))
 
@@ -109,12 +116,12 @@ def _candidates(sketches: DataFrame, texts: DataFrame, scratch: Scratch) -> Data
     ends = aggregate(members, ["bucket"], "min(doc_id) AS least", "max(doc_id) AS most")
     shared = scratch.table(ends.where("least < most").drop("most"))
     met = aggregate(
-        salted_join(members, shared, ["bucket"], "inner"),
+        salted_join(members, shared.hint("merge"), ["bucket"], "inner"),
         ROW_KEY,
         "collect_set(bucket) AS buckets",
         "min(least) AS anchor",
     )
-    return scratch.table(texts.join(scratch.table(met), ROW_KEY).dropDuplicates(ROW_KEY))
+    return scratch.table(beside_texts(texts, scratch.table(met)).dropDuplicates(ROW_KEY))
 
 
 def _swept_links(candidates: DataFrame, rule: NearDuplicates, scratch: Scratch) -> DataFrame:

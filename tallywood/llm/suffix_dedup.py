@@ -31,6 +31,7 @@ from tallywood.llm.arrays import flat_bytes, starts_run
 from tallywood.llm.documents import (
     ROW_KEY,
     TEXT_DIGEST,
+    beside_texts,
     comparable_texts,
     keyed_texts,
     revised,
@@ -48,7 +49,7 @@ SPANS_PER_SHARD = 500_000
 
 def repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Return doc_id, `n_bytes`, the maximal removed `spans` of bytes and the bytes `kept`."""
-    rows = keyed_texts(docs).join(_spans(docs, min_bytes), ROW_KEY, "left")
+    rows = beside_texts(keyed_texts(docs), _spans(docs, min_bytes), "left")
     return rows.select(
         "doc_id",
         F.expr("bigint(octet_length(text)) AS n_bytes"),
@@ -68,8 +69,9 @@ def without_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame
         return "".join(piece.decode(errors="ignore") for piece in pieces)
 
     def cut(rows: DataFrame) -> DataFrame:
-        remainder = _remainder(whole_characters, pa.string()).asNondeterministic()
-        shortened = rows.join(spans, ROW_KEY, "left").withColumn("text", remainder("text", "spans"))
+        # Catalyst would otherwise compute the text again for the filter.
+        text = _remainder(whole_characters, pa.string()).asNondeterministic()("text", "spans")
+        shortened = beside_texts(rows, spans, "left").withColumn("text", text)
         return shortened.where(r"spans IS NULL OR text RLIKE '\\S'")
 
     return revised(docs, cut)
@@ -115,7 +117,7 @@ def _matched_spans(texts: DataFrame, marks: DataFrame, window: int, crowds: Crow
     n_contexts += int(crowds.n_parts.sum()) * MAX_RECORDS_PER_KEY
     n_shards = shard_count(spark, n_contexts * (longest_run(window) + 1) // 2, SUFFIXES_PER_SHARD)
     search = RepeatSearch(window, crowds, n_shards, shard_count(spark, n_contexts, SPANS_PER_SHARD))
-    contexts = texts.join(marks, ROW_KEY).mapInArrow(search.contexts, PACKETS)
+    contexts = beside_texts(texts, marks).mapInArrow(search.contexts, PACKETS)
     spans = per_shard(contexts, search.matches, PACKETS)
     return per_shard(spans, search.by_document, f"doc_id bigint, variant int, spans {SPANS_TYPE}")
 
