@@ -81,8 +81,8 @@ def tree_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_split_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven-feature tree with splits that are proven close to the best, in fewer scans."""
-    points = SURVIVAL_ALL_FEATURES.points(read_passengers(spark, data_dir))
+    """The seven-feature tree with splits proven close to the best. Only bin counts are shuffled."""
+    points = SURVIVAL_ALL_FEATURES.points(read_passengers(spark, data_dir), collapse=False)
     return survival_nodes(grow(points, replace(SMALL_TREE, tolerance=SPLIT_TOLERANCE)))
 
 

@@ -7,12 +7,14 @@ import tempfile
 import threading
 import uuid
 from typing import Any
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FOLDER_LOCK = threading.Lock()
+_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,17 +42,19 @@ def _temporary_folder(master: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it survives the loss of any executor."""
-    shared_folder(df.sparkSession)
-    return _keeping_one_partition(df.checkpoint())
+    if df not in _CHECKPOINTS:
+        shared_folder(df.sparkSession)
+        _CHECKPOINTS.add(df := keeping_one_partition(df.checkpoint()))
+    return df
 
 
 def staged_table(df: DataFrame) -> DataFrame:
     """Compute `df` once into a Parquet table in the shared folder.
 
-    Use it for a result that a loop joins back to its own input. A checkpoint would keep Catalyst's
-    size estimate, which every such join squares, until planning takes longer than the work.
+    Unlike a checkpoint it is compressed and can be read by column, but it stays until the folder is
+    cleared. Tables that only one step needs belong in a `Scratch`.
     """
-    return _keeping_one_partition(_written(df, new_folder(df.sparkSession, "staged")))
+    return keeping_one_partition(_written(df, new_folder(df.sparkSession, "staged")))
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -61,7 +65,9 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 class Scratch:
     """Working tables in a new folder of their own, which goes when the `with` block ends.
 
-    A result that must outlive the block is copied out with `staged_table` or `checkpoint`.
+    They suit loops that join a result back to its own input. A checkpoint would keep Catalyst's
+    size estimate, which every such join squares, until planning takes longer than the work. A
+    result that must outlive the block is copied out with `staged_table` or `checkpoint`.
     """
 
     def __init__(self, spark: SparkSession):
@@ -82,7 +88,7 @@ class Scratch:
         return self._tables[path]
 
     def release(self, *tables: DataFrame) -> None:
-        """Remove tables that are no longer needed. Frames that `table` didn't return are ignored."""
+        """Remove tables that are no longer needed. Frames from elsewhere are ignored."""
         for path, made in list(self._tables.items()):
             if any(made is table for table in tables):
                 del self._tables[path]
@@ -98,7 +104,7 @@ def is_one_partition(stored: DataFrame) -> bool:
     return stored.rdd.getNumPartitions() == 1
 
 
-def _keeping_one_partition(stored: DataFrame) -> DataFrame:
+def keeping_one_partition(stored: DataFrame) -> DataFrame:
     """Spark skips shuffling what already lies in one partition, but only if the plan says so."""
     return stored.coalesce(1) if is_one_partition(stored) else stored
 

@@ -7,6 +7,8 @@ points nor nodes are collected; the loop below reads only a few counts per level
 """
 
 import itertools
+import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame
 from tallywood.frames import aggregate, only_row, union_all
 from tallywood.functions.sql import Sql, array_of, rows_of
 from tallywood.operators.joins import Measured, lookup, measure
-from tallywood.storage import checkpoint
+from tallywood.session import concurrently
+from tallywood.storage import Scratch, checkpoint
 from tallywood.trees.best_first import limit_leaves
 from tallywood.trees.branches import grow_branch
 from tallywood.trees.nodes import IS_LEAF, NODE_FIELDS, NODE_KEY, SPLIT_COLUMNS, Trees
@@ -28,7 +31,13 @@ MIN_TASK_CELLS = 1_000_000
 MAX_TASK_CELLS = 8_000_000
 MAX_TASK_POINTS = 1_000_000
 
-LEVELS_PER_CHECKPOINT = 4
+# One task gets a whole training set only if aggregation has done most of the work by reducing it
+# this much. Otherwise the cluster splits at least the top levels, however small the set is.
+MIN_ROWS_PER_POINT = 4
+MIN_CROWN_LEVELS = 2
+
+# Points are stored anew when small nodes leave them, or when they are this many joins from a table.
+MAX_REPLAYED_LEVELS = 4
 
 # While the crown grows, a `node` is its path in binary after a leading 1, because Spark groups
 # and joins far faster by a number. Nodes too deep for a bigint go by the path itself.
@@ -41,19 +50,20 @@ def grow(points: Points, settings: TreeSettings = TreeSettings()) -> Trees:
     """Grow one tree for each `tree` of `points`. A tree without points has no nodes."""
     task_points = settings.task_points or _fair_task_points(points)
     largest_tree = _largest_tree(points, task_points)
-    if largest_tree <= task_points:
-        crown, branches = [], [points.frame.selectExpr("*", "'' AS node_path")]
+    is_barely_reduced = points.is_one_set and points.rows_per_point < MIN_ROWS_PER_POINT
+    if settings.tolerance:
+        crown_levels = math.inf
     else:
-        crown, branches = _grow_crown(points, settings, task_points)
+        crown_levels = MIN_CROWN_LEVELS if is_barely_reduced and not settings.task_points else 0
 
-    parts = [union_all(crown).selectExpr("*", "string(NULL) AS branch")] if crown else []
-    if branches:
-        n_tasks = 1 if points.is_one_set and not crown else _branch_tasks(points)
-        handed_over = union_all(branches).repartition(n_tasks, *NODE_KEY)
-        parts.append(_grow_branches(handed_over, points, settings))
-    nodes = union_all(parts)
-    if crown and settings.max_leaves:
-        nodes = limit_leaves(nodes, ["tree"], str(settings.max_leaves), settings.impurity)
+    if crown_levels or largest_tree > task_points:
+        with Scratch(points.frame.sparkSession) as scratch:
+            grown = _grow_from_crown(points, settings, task_points, crown_levels, scratch)
+            nodes = checkpoint(grown)
+    else:
+        roots = points.frame.selectExpr("*", "'' AS node_path")
+        n_tasks = 1 if points.is_one_set else _branch_tasks(points)
+        nodes = _grow_branches(roots, n_tasks, points, settings)
 
     leaf_limits = [settings.max_leaves, settings.max_depth and 2**settings.max_depth]
     max_nodes = 2 * min([largest_tree, *filter(None, leaf_limits)])
@@ -87,13 +97,13 @@ def _largest_tree(points: Points, task_points: int) -> int:
     return only_row(sizes, "coalesce(max(n_points), 0)")[0]
 
 
-def _grow_crown(
-    points: Points, settings: TreeSettings, task_points: int
-) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Split until every node fits a task. Return the nodes, and the points left to grow on."""
-    search = SplitSearch(points, _CROWN_KEY, settings)
-    routed = points.frame.selectExpr("*", "1L AS node")
-    crown, branches = [], []
+def _grow_from_crown(
+    points: Points, settings: TreeSettings, task_points: int, min_levels: float, scratch: Scratch
+) -> DataFrame:
+    """Split `min_levels` levels, and on until every node fits a task; then finish the branches."""
+    search = SplitSearch(points, _CROWN_KEY, settings, scratch)
+    routed = stored = points.frame.selectExpr("*", "1L AS node")
+    crown, branches, stored_depth = [], [], 0
     for depth in itertools.count():
         splits = search.run(routed)
         splits = splits.narrowed(splits.frame.selectExpr("*", f"{_path(depth)} AS node_path"))
@@ -106,15 +116,29 @@ def _grow_crown(
         if splits.facts.largest_child is None:
             break
         routed = _descend(routed, splits, depth, points)
-        with_path = [*points.frame.columns, f"{_path(depth + 1)} AS node_path"]
-        if splits.facts.largest_child <= task_points:
-            branches.append(routed.selectExpr(*with_path))
+        limit = task_points if depth + 1 >= min_levels else 0
+        small = routed.where(f"node_points <= {limit}").selectExpr(
+            *points.frame.columns, f"{_path(depth + 1)} AS node_path"
+        )
+        routed = routed.where(f"node_points > {limit}").drop("node_points")
+        if splits.facts.largest_child <= limit:
+            branches.append(small)
             break
-        if (depth + 1) % LEVELS_PER_CHECKPOINT == 0 or not splits.is_small:
-            routed = checkpoint(routed)
-            branches.append(routed.where(f"node_points <= {task_points}").selectExpr(*with_path))
-            routed = routed.where(f"node_points > {task_points}")
-    return crown, branches
+        leaving = [small] if splits.facts.smallest_child <= limit else []
+        if leaving or depth + 1 - stored_depth == MAX_REPLAYED_LEVELS or not splits.is_small:
+            writes = (partial(scratch.table, part) for part in [routed, *leaving])
+            routed, *handed_over = concurrently(routed.sparkSession, *writes)
+            branches += handed_over
+            scratch.release(stored)
+            stored, stored_depth = routed, depth + 1
+
+    nodes = union_all(crown).selectExpr("*", "string(NULL) AS branch")
+    if branches:
+        finished = _grow_branches(union_all(branches), _branch_tasks(points), points, settings)
+        nodes = union_all([nodes, finished])
+    if settings.max_leaves:
+        nodes = limit_leaves(nodes, ["tree"], str(settings.max_leaves), settings.impurity)
+    return nodes
 
 
 def _path(depth: int) -> Sql:
@@ -135,7 +159,11 @@ def _within_leaf_limit(splits: Measured, crown: DataFrame, settings: TreeSetting
     """Drop splits that best-first growth already passes over; deeper nodes can't promote them."""
     chosen = limit_leaves(crown, ["tree"], str(settings.max_leaves), settings.impurity)
     kept = splits.frame.join(chosen.where(f"NOT {IS_LEAF}"), list(NODE_KEY), "left_semi")
-    return measure(checkpoint(kept), largest_child="max(greatest(left_points, right_points))")
+    return measure(
+        checkpoint(kept),
+        smallest_child="min(least(left_points, right_points))",
+        largest_child="max(greatest(left_points, right_points))",
+    )
 
 
 def _descend(routed: DataFrame, splits: Measured, depth: int, points: Points) -> DataFrame:
@@ -153,7 +181,9 @@ def _descend(routed: DataFrame, splits: Measured, depth: int, points: Points) ->
     )
 
 
-def _grow_branches(routed: DataFrame, points: Points, settings: TreeSettings) -> DataFrame:
+def _grow_branches(
+    routed: DataFrame, n_tasks: int, points: Points, settings: TreeSettings
+) -> DataFrame:
     value_columns, count_columns = points.value_columns, points.count_columns
 
     def finish(node: pa.Table) -> pa.Table:
@@ -164,4 +194,4 @@ def _grow_branches(routed: DataFrame, points: Points, settings: TreeSettings) ->
         return grown.add_column(0, "tree", tree).append_column("branch", branch)
 
     schema = f"tree {routed.schema['tree'].dataType.simpleString()}, {NODE_FIELDS}"
-    return routed.groupBy(*NODE_KEY).applyInArrow(finish, schema)
+    return routed.repartition(n_tasks, *NODE_KEY).groupBy(*NODE_KEY).applyInArrow(finish, schema)

@@ -17,6 +17,9 @@ TIE_SLACK = 1e-13
 # equal whenever the true values are.
 GAIN_UNIT = 1 << 200
 
+# Each term of an exact entropy is cut off at a unit, so equal gains may differ by a few of them.
+_ENTROPY_ERROR = 1 << 16
+
 
 class Gini:
     """One minus the sum of the squared class shares."""
@@ -56,7 +59,7 @@ class Gini:
 
 
 class Entropy:
-    """The information in the class shares, in bits. Gains within the slack count as equal."""
+    """The information in the class shares, in bits."""
 
     name = "entropy"
 
@@ -102,12 +105,14 @@ class Entropy:
         return self._known_terms[count]
 
     def first_best(self, left: np.ndarray, right: np.ndarray) -> int:
-        """The first of a node's close splits, as they all count as equal."""
-        return 0
+        """The first of a node's close splits, one per column, whose exact gain is the greatest."""
+        gains = list(map(self.exact_gain, left.T.tolist(), right.T.tolist()))
+        least = max(gains) - _ENTROPY_ERROR
+        return [gain >= least for gain in gains].index(True)
 
     def close_means_equal(self, n_rows: np.ndarray) -> np.ndarray:
-        """True for nodes of any size."""
-        return np.ones(len(n_rows), dtype=bool)
+        """False, since sums of logarithms can come arbitrarily close."""
+        return np.zeros(len(n_rows), dtype=bool)
 
 
 Criterion = Gini | Entropy

@@ -46,12 +46,17 @@ class Target:
         return Preparation.for_features(df, self.features, self.modes)
 
     def points(
-        self, df: DataFrame, preparation: Preparation | None = None, tree: Sql = SINGLE_TREE
+        self,
+        df: DataFrame,
+        preparation: Preparation | None = None,
+        tree: Sql = SINGLE_TREE,
+        collapse: bool = True,
     ) -> Points:
         """Prepare `df`, by default with what it teaches itself, and reduce it to points."""
         preparation = preparation or self.prepare(df)
         features = {name: preparation.feature(name) for name in self.features}
-        return Points.gather(preparation.apply(df), features, self.label, self.classes, tree)
+        prepared = preparation.apply(df)
+        return Points.gather(prepared, features, self.label, self.classes, tree, collapse)
 
 
 @dataclass(frozen=True)

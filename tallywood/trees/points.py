@@ -21,7 +21,7 @@ class Points:
 
     Copies collapse before the shuffle, so repeated rows cost nothing later. `tree` tells apart
     the training sets of trees that are grown side by side, unless this `is_one_set`. `max_points`
-    bounds the frame's rows.
+    bounds the frame's rows, and `rows_per_point` says how much they were reduced.
     """
 
     frame: DataFrame
@@ -30,6 +30,7 @@ class Points:
     label_type: str
     max_points: int
     is_one_set: bool = True
+    rows_per_point: float = 1.0
 
     @classmethod
     def gather(
@@ -39,11 +40,13 @@ class Points:
         label: str,
         classes: Sequence | None = None,
         tree: Sql = SINGLE_TREE,
+        collapse: bool = True,
     ) -> "Points":
         """Reduce the rows whose label is one of `classes`, by default any present value.
 
         `features` are column names, or names with the expressions that compute them, and must
-        have no gaps. Rows whose `tree` is null are left out.
+        have no gaps. Rows whose `tree` is null are left out. Without `collapse`, each row is a
+        point and nothing is shuffled or stored, which suits a search that only counts bins.
         """
         if not isinstance(features, Mapping):
             features = {name: quoted(name) for name in features}
@@ -56,11 +59,22 @@ class Points:
             *(f"double({value}) AS x{i}" for i, value in enumerate(features.values())),
             f"{present(label_field)} AS label",
         ).where(f"tree IS NOT NULL AND label IN ({', '.join(map(literal, classes))})")
-        counts = (f"count_if(label = {literal(value)}) AS c{i}" for i, value in enumerate(classes))
-        frame = checkpoint(aggregate(rows, rows.columns[:-1], *counts))
-        n_points = _count_complete(frame, list(features))
-        label_type = label_field.dataType.simpleString()
-        return cls(frame, tuple(features), classes, label_type, n_points, tree == SINGLE_TREE)
+        count, keys = "count_if" if collapse else "bigint", rows.columns[:-1]
+        counts = [f"{count}(label = {literal(value)}) AS c{i}" for i, value in enumerate(classes)]
+        if collapse:
+            frame = checkpoint(aggregate(rows, keys, *counts))
+        else:
+            frame = rows.selectExpr(*keys, *counts)
+        n_points, n_rows = _count_complete(frame, list(features), len(classes))
+        return cls(
+            frame,
+            tuple(features),
+            classes,
+            label_field.dataType.simpleString(),
+            max_points=n_points,
+            is_one_set=tree == SINGLE_TREE,
+            rows_per_point=n_rows / max(n_points, 1),
+        )
 
     @property
     def value_columns(self) -> list[str]:
@@ -92,13 +106,14 @@ class Points:
         return replace(self.regrouped(f"array({SINGLE_TREE})"), is_one_set=True)
 
 
-def _count_complete(frame: DataFrame, features: Sequence[str]) -> int:
-    """Count the points, and refuse missing feature values, which a tree couldn't route."""
+def _count_complete(frame: DataFrame, features: Sequence[str], n_classes: int) -> tuple[int, int]:
+    """Count the points and their rows, and refuse missing values, which a tree couldn't route."""
     gaps = array_of(f"x{i} IS NULL OR isnan(x{i})" for i in range(len(features)))
-    n_points, gap = only_row(frame, "count(*)", f"max(array_position({gaps}, true))")
+    all_rows = f"coalesce(sum({' + '.join(f'c{i}' for i in range(n_classes))}), 0)"
+    *sizes, gap = only_row(frame, "count(*)", all_rows, f"max(array_position({gaps}, true))")
     if gap:
         raise ValueError(f"Feature {features[gap - 1]} has missing values; fill them first")
-    return n_points
+    return tuple(sizes)
 
 
 def _classes_of(df: DataFrame, label: StructField) -> tuple:

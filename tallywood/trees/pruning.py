@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 
 from tallywood.frames import aggregate, only_row, union_all
 from tallywood.functions.sql import Sql, literal
-from tallywood.operators.joins import lookup, measure
+from tallywood.operators.joins import Measured, lookup, measure
 from tallywood.operators.ranking import running_totals
-from tallywood.storage import checkpoint, staged_table
+from tallywood.storage import Scratch, checkpoint, keeping_one_partition
 from tallywood.trees.best_first import table_gains
 from tallywood.trees.growth import grow
 from tallywood.trees.impurity import GAIN_UNIT, criterion_named
@@ -32,7 +32,9 @@ MAX_TASK_NODES = 250_000
 # Alphas this close, relatively, are the same number spelled with different rounding.
 ALPHA_TOLERANCE = 1e-12
 
+_NEARLY = 1 - ALPHA_TOLERANCE
 _NEVER = literal(float("inf"))
+_SUBTREE = ["tree", "top"]
 
 
 def outlasts(node_alpha: Sql, alpha: Sql) -> Sql:
@@ -58,7 +60,8 @@ class Prunable:
             root_rows = f"max({trees.counts.n_rows}) OVER (PARTITION BY tree) AS tree_rows"
             nodes = _link_in_tasks(trees.nodes.selectExpr("*", root_rows), ["tree"], trees)
         else:
-            nodes = _link_large_trees(trees.stored())
+            with Scratch(trees.nodes.sparkSession) as scratch:
+                nodes = checkpoint(_link_large_trees(trees.stored(), scratch))
         return cls(replace(trees, nodes=nodes))
 
     def path(self) -> DataFrame:
@@ -124,7 +127,7 @@ def _blocks(gains: dict[str, int]) -> dict[str, tuple[str, float]]:
         for block in smaller:
             heapq.heappush(heap, block)
         total, size = gains[path], 1
-        while heap and -heap[0][0] >= total / (size * GAIN_UNIT):
+        while heap and -heap[0][0] >= _NEARLY * (total / (size * GAIN_UNIT)):
             _, _, absorbed_total, absorbed_size = heapq.heappop(heap)
             total, size = total + absorbed_total, size + absorbed_size
         heapq.heappush(heap, (-total / (size * GAIN_UNIT), path, total, size))
@@ -157,43 +160,91 @@ def _link_in_tasks(nodes: DataFrame, keys: list[str], trees: Trees) -> DataFrame
     return nodes.groupBy(*keys).applyInArrow(link, schema)
 
 
-def _link_large_trees(trees: Trees) -> DataFrame:
+def _link_large_trees(trees: Trees, scratch: Scratch) -> DataFrame:
+    """Link each branch, work out the crown from sums of their blocks, and update all nodes once."""
+
+    def stored(df: DataFrame, **facts: Sql) -> Measured:
+        return measure(keeping_one_partition(scratch.table(df)), **facts)
+
     roots = trees.nodes.where("node_path = ''")
-    tree_rows = checkpoint(roots.selectExpr("tree", f"{trees.counts.n_rows} AS tree_rows"))
-    sized = lookup(trees.nodes, measure(tree_rows), ["tree"])
-    branches = _link_in_tasks(sized.where("branch IS NOT NULL"), ["tree", "branch"], trees)
+    tree_rows = stored(roots.selectExpr("tree", f"{trees.counts.n_rows} AS tree_rows"))
+    sized = lookup(trees.nodes, tree_rows, ["tree"])
+    linked = _link_in_tasks(sized.where("branch IS NOT NULL"), ["tree", "branch"], trees)
     crown = sized.where("branch IS NULL").selectExpr(
         "*", f"IF({IS_LEAF}, NULL, {_NEVER}) AS alpha", f"{_NEVER} AS parent_alpha"
     )
-    (deepest,) = only_row(crown.where(f"NOT {IS_LEAF}"), "coalesce(max(length(node_path)), -1)")
-    nodes = checkpoint(union_all([branches, crown]))
-    for depth in range(deepest, -1, -1):
-        nodes = checkpoint(_link_crown_level(nodes, depth, trees))
-    return nodes
-
-
-def _link_crown_level(nodes: DataFrame, depth: int, trees: Trees) -> DataFrame:
-    """Let the crown's splits at one depth absorb blocks: their alpha is the best running mean."""
-    top = f"IF(length(node_path) >= {depth}, left(node_path, {depth}), NULL) AS top"
-    under = nodes.selectExpr("*", top)
-    splits = under.where(f"top IS NOT NULL AND NOT {IS_LEAF}").selectExpr(
-        "tree", "top", "-alpha AS weakness", f"{trees.counts.gain} / tree_rows AS gain"
+    nodes = scratch.table(
+        union_all([linked, crown]).selectExpr("*", "coalesce(branch, node_path) AS top")
     )
-    subtree = ["tree", "top"]
-    blocks = aggregate(splits, [*subtree, "weakness"], "sum(gain) AS gain", "count(*) AS size")
-    absorbed = running_totals(blocks, subtree, ["weakness"], {"gains": "gain", "sizes": "size"})
-    alphas = (
-        aggregate(absorbed, subtree, "max(gains / sizes) AS top_alpha", "min(weakness) AS own")
-        .where(f"own = -{_NEVER}")
-        .drop("own")
+    blocks = aggregate(
+        nodes.where(f"NOT {IS_LEAF}"),
+        [*_SUBTREE, "alpha"],
+        f"sum({trees.counts.gain} / tree_rows) AS gain",
+        "count(*) AS size",
     )
-    reach = f"top_alpha * {literal(1 - ALPHA_TOLERANCE)}"
-    is_parent_absorbed = f"node_path != top AND parent_alpha >= {reach}"
+    deepest = f"coalesce(max(IF(alpha = {_NEVER}, length(top), NULL)), 0)"
+    own_alphas = stored(_crown_alphas(stored(blocks, deepest=deepest), scratch))
+    ceilings = stored(_ceilings(nodes.where("top = node_path"), own_alphas))
+
+    def lowered(alpha: Sql, ceiling: Sql) -> Sql:
+        return f"IF({alpha} >= {ceiling}.alpha * {literal(_NEARLY)}, {ceiling}.alpha, {alpha})"
+
     updates = {
-        "alpha": f"IF(alpha >= {reach}, top_alpha, alpha)",
-        "block": f"IF(alpha >= {reach}, top, block)",
-        "parent_alpha": f"IF({is_parent_absorbed}, top_alpha, parent_alpha)",
+        "alpha": lowered("alpha", "inside"),
+        "block": f"IF(alpha >= inside.alpha * {literal(_NEARLY)}, inside.block, block)",
+        "parent_alpha": f"IF(top = node_path, above.alpha, {lowered('parent_alpha', 'inside')})",
     }
-    linked = lookup(under, measure(staged_table(alphas)), subtree)
-    updated = linked.withColumns({name: F.expr(sql) for name, sql in updates.items()})
-    return updated.drop("top", "top_alpha")
+    updated = lookup(nodes, ceilings, _SUBTREE).withColumns(
+        {name: F.expr(sql) for name, sql in updates.items()}
+    )
+    return updated.drop("top", "inside", "above")
+
+
+def _crown_alphas(blocks: Measured, scratch: Scratch) -> DataFrame:
+    """The `alpha` of each split in the crown, named `block`, as if nothing lay above it.
+
+    That is the best running mean over the split and the blocks below it, strongest first. A level
+    reads only the sums of those blocks, and passes them on with the absorbed ones merged.
+    """
+    levels: list[DataFrame] = []
+    below: list[DataFrame] = []
+    for depth in range(blocks.facts.deepest, -1, -1):
+        joining = blocks.frame.where(f"length(top) = IF(alpha = {_NEVER}, {depth}, {depth + 1})")
+        under = union_all([joining, *below]).selectExpr(
+            "tree", f"left(top, {depth}) AS top", "-alpha AS weakness", "gain", "size"
+        )
+        sums = aggregate(under, [*_SUBTREE, "weakness"], "sum(gain) AS gain", "sum(size) AS size")
+        totals = {"gains": "gain", "sizes": "size"}
+        running = scratch.table(running_totals(sums, _SUBTREE, ["weakness"], totals, blocks.n_rows))
+        running = keeping_one_partition(running)
+        levels.append(aggregate(running, _SUBTREE, "max(gains / sizes) AS best"))
+        alpha = f"IF(-weakness >= best * {literal(_NEARLY)}, best, -weakness) AS alpha"
+        best = blocks.narrowed(levels[-1]) if blocks.is_small else measure(levels[-1])
+        below = [lookup(running, best, _SUBTREE).selectExpr(*_SUBTREE, alpha, "gain", "size")]
+    return union_all(levels).toDF("tree", "block", "alpha")
+
+
+def _ceilings(tops: DataFrame, own_alphas: Measured) -> DataFrame:
+    """The crown's block that collapses first `above` each top node, and `inside`, counting it too.
+
+    Nothing outlasts a split above it. Of two with the same alpha, the higher absorbs the lower.
+    """
+    on_the_way = "transform(sequence(0, length(top)), depth -> left(top, depth))"
+    ancestors = tops.selectExpr(*_SUBTREE, f"explode({on_the_way}) AS block")
+    paths = aggregate(
+        lookup(ancestors, own_alphas, ["tree", "block"]),
+        _SUBTREE,
+        "sort_array(collect_list(struct(block, alpha)), false) AS upwards",
+    )
+
+    def weakest(splits: Sql) -> Sql:
+        return f"""aggregate(
+            {splits},
+            CAST(struct(NULL, {_NEVER}) AS struct<block: string, alpha: double>),
+            (lower, upper) -> IF(lower.alpha >= upper.alpha * {literal(_NEARLY)}, upper, lower))"""
+
+    return paths.selectExpr(
+        *_SUBTREE,
+        f"{weakest('upwards')} AS inside",
+        f"{weakest('slice(upwards, 2, size(upwards))')} AS above",
+    )

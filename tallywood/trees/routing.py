@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from tallywood.frames import aggregate, evaluated_once
+from tallywood.frames import aggregate, evaluated_once, union_all
 from tallywood.functions.sql import Sql, array_of, literal, quoted
 from tallywood.operators.joins import lookup, measure
 from tallywood.storage import checkpoint
@@ -64,19 +64,24 @@ def with_leaf_path(
     """Add each row's `leaf_path` in the tree that `tree` names, for node tables of any size.
 
     Splits are packed into pages of `PAGE_LEVELS` levels, so a row descends that far per join. If
-    the pages are too many to broadcast, each tier of them is joined in the way its size allows.
+    the pages are too many to broadcast, each tier of them is joined in the way its size allows,
+    and rows that have reached their leaf are set aside before every tier that needs a shuffle.
     """
     pages = measure(checkpoint(_pages(trees)), deepest="coalesce(max(length(__path)), -1)")
     rows = df.selectExpr(
         "*", f"{tree} AS __tree", f"{array_of(values)} AS __values", "'' AS __path"
     )
-    carried = [quoted(name) for name in rows.columns[:-1]]
+    carried, arrived = [quoted(name) for name in rows.columns[:-1]], []
     for depth in range(0, pages.facts.deepest + 1, PAGE_LEVELS):
-        tier = pages if pages.is_small else measure(pages.frame.where(f"length(__path) = {depth}"))
-        if not tier.is_small:
+        is_on_tier = f"(length(__path) = {depth})"
+        tier = pages if pages.is_small else measure(pages.frame.where(is_on_tier))
+        if not tier.is_small and not rows.isStreaming:
             rows = checkpoint(rows)
+            arrived.append(rows.where(f"NOT {is_on_tier}"))
+            rows = rows.where(is_on_tier)
         rows = lookup(rows, tier, _PLACE).selectExpr(*carried, f"{_PATH_BELOW_PAGE} AS __path")
-    return rows.drop("__tree", "__values").withColumnRenamed("__path", "leaf_path")
+    everything = union_all([*arrived, rows]).drop("__tree", "__values")
+    return everything.withColumnRenamed("__path", "leaf_path")
 
 
 def _pages(trees: Trees) -> DataFrame:

@@ -32,10 +32,11 @@ _ACCURACIES = (
 )
 
 
-def score_nodes(trees: Trees, held_out: Points | None = None) -> DataFrame:
+def score_nodes(trees: Trees, held_out: Points | None = None, inner: bool = True) -> DataFrame:
     """Add the training and held-out rows at each node, and how many it would get right as a leaf.
 
-    Without held-out points, the training rows stand in for them.
+    Without held-out points, the training rows stand in for them. Without `inner`, held-out rows
+    are counted at the leaves only.
     """
     train = [f"{trees.counts.n_rows} AS train_rows", "array_max(class_counts) AS train_correct"]
     if held_out is None:
@@ -45,11 +46,12 @@ def score_nodes(trees: Trees, held_out: Points | None = None) -> DataFrame:
     counts = held_out.count_columns
     sums = [f"sum({count}) AS {count}" for count in counts]
     routed = with_leaf_path(held_out.frame, trees, held_out.value_columns, "tree")
-    on_the_way = "transform(sequence(0, length(leaf_path)), depth -> left(leaf_path, depth))"
-    visits = aggregate(routed, ["tree", "leaf_path"], *sums).selectExpr(
-        "tree", f"explode({on_the_way}) AS node_path", *counts
-    )
-    return trees.nodes.join(aggregate(visits, NODE_KEY, *sums), list(NODE_KEY), "left").selectExpr(
+    visits = aggregate(routed.withColumnRenamed("leaf_path", "node_path"), NODE_KEY, *sums)
+    if inner:
+        on_the_way = "transform(sequence(0, length(node_path)), depth -> left(node_path, depth))"
+        passed = visits.selectExpr("tree", f"explode({on_the_way}) AS node_path", *counts)
+        visits = aggregate(passed, NODE_KEY, *sums)
+    return trees.nodes.join(visits, list(NODE_KEY), "left").selectExpr(
         *trees.nodes.columns,
         *train,
         f"coalesce({' + '.join(counts)}, 0) AS test_rows",
@@ -66,7 +68,7 @@ def _tally(nodes: DataFrame, keys: Sequence[str], is_leaf: Sql) -> DataFrame:
 
 def score(trees: Trees, held_out: Points | None = None) -> DataFrame:
     """One row: node count, rows, correct predictions and accuracy, on both sets of rows."""
-    return _tally(score_nodes(trees, held_out), [], IS_LEAF)
+    return _tally(score_nodes(trees, held_out, inner=False), [], IS_LEAF)
 
 
 def alpha_sweep(trees: Trees, alphas: Sequence[float], held_out: Points | None = None) -> DataFrame:

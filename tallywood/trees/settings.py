@@ -18,11 +18,12 @@ class TreeSettings:
         max_leaves: The most leaves. The leaf with the greatest gain is split first, the leftmost
             on ties.
         criterion: "gini" or "entropy".
-        tolerance: By what share a split's impurity may exceed the best split's. Above 0, large
-            nodes are usually settled in one scan per level.
+        tolerance: By what share a split's impurity may exceed the best split's. Above 0, all
+            nodes are split from binned counts, whatever their size, in few scans per level.
         impurity_floor: A node whose rows times impurity is at most this stays a leaf.
         task_points: Nodes with at most this many distinct feature vectors are finished inside one
-            task. It is chosen from the data and the cluster if None, and never changes the tree.
+            task, unless there is a tolerance. It is chosen from the data and the cluster if None,
+            and never changes the tree.
     """
 
     max_depth: int | None = None

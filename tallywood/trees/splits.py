@@ -17,7 +17,7 @@ from tallywood.frames import aggregate, small_frame, sorted_report, union_all
 from tallywood.functions import binning
 from tallywood.functions.sql import array_of, constant_array, literal
 from tallywood.operators.joins import Measured, lookup, measure
-from tallywood.storage import staged_table
+from tallywood.storage import Scratch, checkpoint, keeping_one_partition
 from tallywood.trees.contenders import keep_contenders
 from tallywood.trees.nodes import CountColumns
 from tallywood.trees.points import Points
@@ -37,13 +37,17 @@ class SplitSearch:
         points: Points,
         node_key: Sequence[str],
         settings: TreeSettings,
+        scratch: Scratch,
         per_feature: bool = False,
     ):
+        self._scratch = scratch
         self._points = points
         self._node_key = list(node_key)
         self._settings = settings
         self._contest = [*node_key, "feature"] if per_feature else list(node_key)
         self._impurity_floor = -1.0 if per_feature else settings.impurity_floor
+        # Where a search stops early, its bins decide the split, so their size mustn't choose them.
+        self._bin_size = literal(float("inf")) if settings.tolerance else "in_points"
         self._weights = [*points.count_columns, "points"]
         self._whole_range = {
             "parent": "0D",
@@ -55,19 +59,20 @@ class SplitSearch:
         """Search the nodes that `routed`, a frame of points with their node keys, falls into.
 
         The result has each node's key, `class_counts`, `feature`, `threshold`, `left_counts`,
-        `left_points` and `right_points`; the feature is null if it can't be split. Its fact
-        `largest_child` is the most points in any child, and None if nothing was split.
+        `left_points` and `right_points`; the feature is null if it can't be split. Its facts
+        `smallest_child` and `largest_child` count points, and are None if nothing was split.
         """
-        n_finer = binning.max_finer_bins("in_points")
-        left_points, right_points = "before_points + in_points", "after_points"
+        n_finer = f"least(in_points, {binning.max_finer_bins(self._bin_size)})"
+        children = "before_points + in_points, after_points"
         bins = self._histogram(routed, range(len(self._points.features)), [])
         opened = []
         while True:
             contenders = measure(
-                staged_table(self._judged(bins, self._contest)),
+                keeping_one_partition(self._scratch.table(self._judged(bins, self._contest))),
                 open_features="collect_set(IF(is_open, feature, NULL))",
                 max_finer_bins=f"sum(IF(is_open, {n_finer}, 0))",
-                largest_child=f"max(IF(is_best, greatest({left_points}, {right_points}), NULL))",
+                smallest_child=f"min(IF(is_best, least({children}), NULL))",
+                largest_child=f"max(IF(is_best, greatest({children}), NULL))",
             )
             if not contenders.facts.open_features:
                 return contenders.narrowed(self._as_splits(contenders.frame))
@@ -96,7 +101,7 @@ class SplitSearch:
             cells = lookup(cells.drop(*self._whole_range), open_bins, bin_key, "inner").selectExpr(
                 *cell,
                 "feature",
-                f"{binning.finer_bin('value', 'low', 'high', 'in_points')} AS bin",
+                f"{binning.finer_bin('value', 'low', 'high', self._bin_size)} AS bin",
                 *self._whole_range,
             )
         return aggregate(
@@ -136,7 +141,9 @@ def best_split_per_feature(points: Points, settings: TreeSettings) -> DataFrame:
 
     `gain` is the fall in impurity per row. A feature that can't split has nothing but its name.
     """
-    found = SplitSearch(points, ["tree"], settings, per_feature=True).run(points.frame)
+    with Scratch(points.frame.sparkSession) as scratch:
+        found = SplitSearch(points, ["tree"], settings, scratch, per_feature=True).run(points.frame)
+        found = found.narrowed(checkpoint(found.frame))
     counts = CountColumns(len(points.classes), settings.impurity)
     splits = found.frame.where("feature IS NOT NULL").selectExpr(
         "feature AS position",

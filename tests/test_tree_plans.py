@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 
 from tallywood.plans import feeds, forms, loading, modelling, runs, tuning
+from tallywood.trees.splits import SplitSearch
 from tests import plain_cart as cart
 from tests.support import assert_rows, duck_records, records
 
@@ -25,6 +26,15 @@ def csv_rows(data_dir):
     return duck_records(data_dir, loading.CSV_READ_TYPED_SQL)
 
 
+@pytest.fixture
+def by_the_cluster(monkeypatch):
+    """Fail unless the test's tree has its top two levels split by Spark jobs."""
+    levels, search = [], SplitSearch.run
+    monkeypatch.setattr(SplitSearch, "run", lambda *given: levels.append(1) or search(*given))
+    yield
+    assert len(levels) >= 2
+
+
 def examples_of(table, names=TWO):
     return cart.Features(table, names).examples(table)
 
@@ -90,12 +100,12 @@ def test_best_split_per_feature(spark, data_dir, passengers):
     assert_rows(modelling.best_split_per_feature(spark, data_dir), expected)
 
 
-def test_tree_all_features(spark, data_dir, passengers):
+def test_tree_all_features(spark, data_dir, passengers, by_the_cluster):
     tree = cart.grow_small(examples_of(passengers, SEVEN))
     assert_rows(modelling.tree_all_features(spark, data_dir), cart.survival_rows(tree, SEVEN))
 
 
-def test_approx_split_tree_is_nearly_as_pure_as_the_exact_one(spark, data_dir, passengers):
+def test_approx_split_tree(spark, data_dir, passengers, by_the_cluster):
     def leaf_impurity(nodes):
         return sum(node[4] * node[6] for node in nodes if node[2] is None)
 
@@ -104,9 +114,16 @@ def test_approx_split_tree_is_nearly_as_pure_as_the_exact_one(spark, data_dir, p
     assert leaf_impurity(approximate) <= 1.02 * leaf_impurity(exact)
     assert len(approximate) <= 15
     assert all(node.depth <= 4 and node.n_rows >= 5 for node in approximate)
+    reaching = {"": examples_of(passengers, SEVEN)}
+    for node in sorted(approximate):
+        here = reaching[node.node_path]
+        assert (node.n_rows, node.n_survived) == (len(here), sum(label for _, label in here))
+        for values, label in here if node.feature else []:
+            step = "LR"[values[SEVEN.index(node.feature)] > node.threshold]
+            reaching.setdefault(node.node_path + step, []).append((values, label))
 
 
-def test_tree_multiclass(spark, data_dir, passengers):
+def test_tree_multiclass(spark, data_dir, passengers, by_the_cluster):
     names = ("fare", "age", "sibsp", "parch")
     classes = sorted({row["pclass"] for row in passengers} - {None})
     tree = cart.grow_small(cart.Features(passengers, names).examples(passengers, "pclass", classes))
@@ -127,12 +144,12 @@ def test_tree_per_route(spark, data_dir, passengers):
     assert_rows(modelling.tree_per_route(spark, data_dir), expected)
 
 
-def test_unlimited_tree(spark, data_dir, passengers):
+def test_unlimited_tree(spark, data_dir, passengers, by_the_cluster):
     tree = cart.grow(examples_of(passengers, SEVEN))
     assert_rows(modelling.unlimited_tree(spark, data_dir), cart.survival_rows(tree, SEVEN))
 
 
-def test_tree_wide_importance(spark, data_dir, passengers):
+def test_tree_wide_importance(spark, data_dir, passengers, by_the_cluster):
     labels = {row["passenger_id"]: row["survived"] for row in passengers}
     table = [
         form | {"survived": labels.get(form["passenger_id"])}
@@ -186,7 +203,7 @@ def test_alpha_cross_validation(spark, data_dir, passengers):
     assert_rows(tuning.alpha_cross_validation(spark, data_dir), expected, ordered=True)
 
 
-def test_tree_limit_search(spark, data_dir, passengers):
+def test_tree_limit_search(spark, data_dir, passengers, by_the_cluster):
     train, test = divided(passengers, SEVEN)
     expected = []
     for limits in product((2, 4, 8), (5, 50), (8, 32)):
@@ -195,7 +212,7 @@ def test_tree_limit_search(spark, data_dir, passengers):
     assert_rows(tuning.tree_limit_search(spark, data_dir), expected, ordered=True)
 
 
-def test_unlimited_tree_holdout(spark, data_dir, passengers):
+def test_unlimited_tree_holdout(spark, data_dir, passengers, by_the_cluster):
     train, test = divided(passengers, SEVEN)
     tree = cart.grow(train)
     scores = cart.accuracy(tree, train), cart.accuracy(tree, test)

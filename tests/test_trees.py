@@ -30,7 +30,7 @@ STEPS = [
 ]
 XOR = [((float(a), float(b), 0.0), a ^ b) for a in (0, 1) for b in (0, 1)]
 
-both_ways = pytest.mark.parametrize("task_points", [None, 1], ids=["in_a_task", "by_the_cluster"])
+both_ways = pytest.mark.parametrize("task_points", [10**6, 1], ids=["in_a_task", "by_the_cluster"])
 
 
 def noisy_examples(n, n_classes=2, seed=0):
@@ -134,14 +134,14 @@ def test_large_bins_are_divided_repeatedly_and_joined_without_broadcast(points_o
 
 
 @both_ways
-def test_ties_are_exact_in_nodes_of_a_trillion_rows(frame, task_points):
+@pytest.mark.parametrize(("criterion", "big"), [("gini", 10**11 + 7), ("entropy", 10**13 + 7)])
+def test_ties_are_exact_in_nodes_of_trillions_of_rows(frame, task_points, criterion, big):
     def best_threshold(nudge):
-        big = 10**11 + 7
         counts = [(0, 1.0, 3 * big, big), (0, 2.0, big, big), (0, 3.0, big, 3 * big + nudge)]
         points = Points(
             frame("tree int, x0 double, c0 bigint, c1 bigint", counts), ("a",), (0, 1), "int", 3
         )
-        trees = grow(points, TreeSettings(max_depth=1, task_points=task_points))
+        trees = grow(points, TreeSettings(1, criterion=criterion, task_points=task_points))
         return trees.nodes.where("node_path = ''").first().threshold
 
     assert best_threshold(nudge=0) == 1.5
@@ -168,6 +168,32 @@ def test_an_approximate_split_is_within_its_tolerance_and_counted_exactly(points
     assert root.left_counts == [sides.count(((False,), label)) for label in (0, 1)]
 
 
+def test_an_approximate_tree_is_the_same_on_any_cluster(table_of):
+    examples = [((x / 7, 0.0, 0.0), int(x > 1234) ^ (x % 5 == 0)) for x in range(3000)] * 2
+
+    def grown(task_points, n_partitions, collapse):
+        table = table_of(examples).repartition(n_partitions)
+        approximate = TreeSettings(max_depth=2, tolerance=0.3, task_points=task_points)
+        nodes = grow(Points.gather(table, NAMES, "y", collapse=collapse), approximate).nodes
+        return {node.node_path: node for node in nodes.collect()}
+
+    nodes, exact = grown(10**6, 1, True), cart.grow(examples, max_depth=2)
+    assert nodes == grown(1, 7, False)
+    assert any(node.threshold != exact[path].threshold for path, node in nodes.items())
+    reached = [(cart.leaf_path(nodes, values), label) for values, label in examples]
+    for path, node in nodes.items():
+        labels = [label for leaf, label in reached if leaf.startswith(path)]
+        assert node.class_counts == [labels.count(0), labels.count(1)]
+
+
+def test_only_a_much_reduced_training_set_goes_to_one_task(points_of):
+    for n_copies, n_crown_nodes in (1, 3), (growth.MIN_ROWS_PER_POINT, 0):
+        examples = noisy_examples(100) * n_copies
+        trees = grow(points_of(examples)).stored()
+        assert trees.nodes.where("branch IS NULL").count() == n_crown_nodes
+        assert_tree(trees, cart.grow(examples))
+
+
 def test_trees_of_very_different_sizes_grow_side_by_side(frame):
     groups = {"large": noisy_examples(300), "small": STEPS, "pure": XOR[:1]}
     table = frame(
@@ -224,6 +250,16 @@ def test_a_tree_too_large_for_one_task_is_pruned_alike(points_of, monkeypatch, m
     assert_tree(prunable.at(0.002), cart.prune(expected, Fraction("0.002")))
 
 
+@pytest.mark.parametrize("task_points", [10**6, 3])
+def test_tied_alphas_make_the_same_steps_in_large_trees(points_of, monkeypatch, task_points):
+    monkeypatch.setattr(pruning, "MAX_TASK_NODES", 0)
+    mirrored = [((a + 10, b, c), 1 - label) for (a, b, c), label in STEPS]
+    examples = STEPS + mirrored + [((20 + a, b, c), label) for (a, b, c), label in XOR]
+    prunable = Prunable.of(grow(points_of(examples), TreeSettings(task_points=task_points)))
+    steps = enumerate(cart.pruning_path(cart.grow(examples)))
+    assert_rows(prunable.path(), [(0, i, float(a), float(r), n) for i, (a, r, n) in steps])
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
 def test_a_deep_model_predicts_through_joins(table_of, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
