@@ -97,9 +97,19 @@ def evaluated_once(df: DataFrame, **expressions: Sql) -> DataFrame:
     return df.selectExpr("*", f"inline(array(struct({members})))")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's estimate of a frame's size, which for a plain scan is that of its files."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def no_rows(df: DataFrame) -> DataFrame:
+    """An empty batch with the columns of a batch or a stream."""
+    return small_frame(df.sparkSession, [], df.schema.toDDL())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share out an input too small to give every core a split. Larger ones stay in place."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_bytes = estimated_bytes(df)
     n_shares = min(cores, n_bytes // MIN_SHARE_BYTES)
     return df.repartition(n_shares) if n_shares > 1 and n_bytes < cores * MIN_SPLIT_BYTES else df

@@ -4,11 +4,9 @@ Each query works through what has arrived and returns its stored result. Calling
 same `output_dir` resumes it and reads only what is new.
 """
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywood.frames import only_row, small_frame, sorted_report
+from tallywood.frames import small_frame, sorted_report
 from tallywood.operators.rates import with_bins
 from tallywood.passengers import (
     AGE_BINS,
@@ -27,7 +25,7 @@ from tallywood.passengers import (
 )
 from tallywood.plans import duckdb_sql as duck
 from tallywood.plans.loading import JUDGED_LINES_SQL, train_input
-from tallywood.sources.tables import read_table, stream_table, table_path
+from tallywood.sources.tables import stream_table, table_path
 from tallywood.storage import new_folder
 from tallywood.streaming.ingest import CsvIngest
 from tallywood.streaming.latest import LatestRecords
@@ -179,26 +177,20 @@ FROM {_LATEST_RECORDS} WHERE sex IS NOT NULL AND pclass IS NOT NULL GROUP BY 1,
 def incremental_age_distribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_loads: int = 3
 ) -> DataFrame:
-    """The age report on the passenger table, refreshed from the feed in loads of equal duration."""
-    folder = output_dir or new_folder(spark, "age_report")
-    feed = with_bins(read_table(spark, data_dir, FEED, FEED_SCHEMA), "age", AGE_BINS)
+    """The age report on the passenger table, refreshed from the feed's new files in a few loads."""
+
+    def binned_records(paths: list[str]) -> DataFrame:
+        return with_bins(spark.read.schema(FEED_SCHEMA).parquet(*paths), "age", AGE_BINS)
+
+    folder, feed = output_dir or new_folder(spark, "age_report"), table_path(data_dir, FEED)
+    schema = binned_records([feed]).schema
     bins = small_frame(spark, enumerate(AGE_BINS.labels), "bin_index int, bin string")
-    rates = RunningRates(spark, folder, feed.schema, ID, FEED_RECENCY, bins.columns, LABEL, bins)
+    rates = RunningRates(spark, folder, schema, ID, FEED_RECENCY, bins.columns, LABEL, bins)
     rates.start_from(with_bins(read_passengers(spark, data_dir), "age", AGE_BINS))
-    for until in _load_ends(feed, n_loads):
-        rates.load_until(feed, "received_at", until)
+    rates.refresh(feed, binned_records, "received_at", n_loads)
     return as_survival(sorted_report(rates.report(), "bin_index"))
 
 
-def _load_ends(feed: DataFrame, n_loads: int) -> list[datetime]:
-    first, last = only_row(feed, "unix_micros(min(received_at))", "unix_micros(max(received_at))")
-    if first is None:
-        return []
-    epoch = datetime.fromtimestamp(0, UTC)
-    ends = (first + (last - first) * load // n_loads for load in range(1, n_loads + 1))
-    return [epoch + timedelta(microseconds=end) for end in ends]
-
-
 CURRENT_AGE_DISTRIBUTION_SQL = f"""
 SELECT bin_index, age_bin, {duck.SURVIVAL}
 FROM {duck.AGE_BINS} LEFT JOIN ({CURRENT_PASSENGERS_SQL}) ON {duck.IN_AGE_BIN} GROUP BY 1, 2"""

@@ -26,6 +26,13 @@ def read_table(
     return reader.parquet(table_path(folder, name))
 
 
+def table_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The path, length and time of last change of each of a table's files."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = listing.selectExpr("path", "length", "unix_micros(modificationTime)").collect()
+    return [tuple(file) for file in files]
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -42,3 +49,8 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = child(folder, name)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+
+
+def set_aside(faults: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write faulty input. It is usually scarce, so it is gathered into files of a useful size."""
+    return write_table(faults.hint("rebalance"), folder, name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate
+from tallywood.frames import aggregate, small_frame
 from tallywood.session import concurrently
 from tallywood.sources.csv_lines import LINE_SCHEMA, ParsedLines, locate_lines, number_lines
 from tallywood.sources.tables import is_table, stream_table
@@ -33,6 +33,8 @@ class CsvIngest:
         self, source: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> StreamingQuery:
         """Follow a Parquet table of lines or a folder of CSV files."""
+        if not self.ledger.finished():
+            self._load_lines(small_frame(self._spark, [], LINE_SCHEMA), 0)
         if is_table(source):
             lines = stream_table(self._spark, source, LINE_SCHEMA, files_per_batch)
             return for_each_batch(lines, self._load_lines, self._folder, interval)

@@ -1,26 +1,30 @@
 """A stored table that holds the latest record of each key.
 
-The table is a snapshot plus the batches since, so merging a batch costs only as much as the batch.
-Every so many batches they are folded into a new snapshot. Nothing is deleted: folders before the
-newest snapshot are no longer read, and can be left to the storage's retention rules.
+The table is a snapshot plus the batches since, all in the same buckets by key. Only a new batch is
+ever shuffled; reading and compacting work bucket by bucket. Every so many batches are folded into
+one, and only when they have grown to a fair share of the snapshot is that written anew, with more
+buckets if it needs them. Nothing is deleted: folders before the newest snapshot are no longer
+read, and can be left to the storage's retention rules.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate, union_all
+from tallywood.frames import aggregate, estimated_bytes
 from tallywood.functions.missing import present
-from tallywood.functions.sql import listed, quoted, rows_of
-from tallywood.operators.joins import Measured, measure
-from tallywood.storage import child
+from tallywood.functions.sql import Sql, listed, quoted, rows_of
+from tallywood.storage import child, escape_glob, read_manifest, write_manifest
+from tallywood.streaming.buckets import Buckets
 from tallywood.streaming.runner import for_each_batch
 from tallywood.streaming.versions import Versions
 
-BATCHES_PER_SNAPSHOT = 32
+BATCHES_PER_FOLD = 32
+MAX_SHARE_OF_BATCHES = 0.25
+BUCKET_BYTES = 128 * 1024 * 1024
+MAX_BUCKETS = 1 << 16
 
 SIGN = "__sign"
 
@@ -35,18 +39,20 @@ class LatestRecords:
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, key: str, recency: Sequence[str]
     ):
+        self._spark = spark
         self._folder = folder
         self._schema = schema.toNullable()
         self._key = key
-        self._newest = f"max_by(struct({listed(schema.names)}), struct({listed(recency)}))"
-        self._is_dated = " OR ".join(f"{quoted(name)} IS NOT NULL" for name in recency)
-        self._snapshots = Versions(spark, child(folder, "snapshots"))
-        self._batches = Versions(spark, child(folder, "batches"))
+        self._recency = recency
+        self._snapshots, self._folds, self._batches = (
+            Versions(spark, child(folder, name)) for name in ("snapshots", "folds", "batches")
+        )
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the first rows, one per key, unless that is done. Columns they lack are null."""
         if not self._snapshots.has(0):
-            self._snapshots.write(self._conformed(rows), 0)
+            buckets = self._note_buckets(0, estimated_bytes(rows) if rows.inputFiles() else 0)
+            self._snapshots.write(buckets.dealt(self._conformed(rows)), 0, buckets)
 
     def follow(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge each batch of a stream."""
@@ -56,60 +62,83 @@ class LatestRecords:
         """Merge batch number `version`, counted from 1, unless that is done."""
         if not self._batches.has(version):
             self.start_from(records.limit(0))
-            self._batches.write(self._latest(self._conformed(records)), version)
-        if version % BATCHES_PER_SNAPSHOT == 0 and not self._snapshots.has(version):
-            self._snapshots.write(self.read(version), version)
+            buckets = self._buckets(self._base(version))
+            newest = self._latest(self._conformed(records))
+            self._batches.write(buckets.dealt(newest), version, buckets)
+        if version % BATCHES_PER_FOLD == 0 and self._folders(version)[-1].startswith("batches"):
+            self._compact(version)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table after a batch, by default after the last one.
-
-        While the batches' keys are few enough to broadcast, the snapshot isn't shuffled.
-        """
+        """The table after a batch, by default after the last one."""
         if version is None:
             version = max(self._batches.finished(), default=0)
-        snapshot, batches = self._stored(version)
-        if batches is None:
-            return snapshot
-        keys = self._keys_of(batches)
-        if not keys.is_small:
-            return self._latest(snapshot.unionByName(batches))
-        rivals = self._with_keys(snapshot.where(self._is_dated), keys)
-        untouched = snapshot.join(keys.for_join(), self._key, "left_anti")
-        return self._latest(batches.unionByName(rivals)).unionByName(untouched)
+        return self._latest(self._scan(version, self._folders(version)))
 
     def effect_of(self, version: int) -> DataFrame:
-        """The records of a merged batch's keys: with `SIGN` -1 from before it, and 1 from after."""
-        batch = self._batches.read(version, schema=self._schema)
-        stored = union_all([part for part in self._stored(version - 1) if part is not None])
-        earlier = self._with_keys(stored, self._keys_of(batch)).selectExpr("*", "true AS __is_old")
-        states = aggregate(
-            union_all([batch, earlier]),
-            [self._key],
-            f"{self._newest} FILTER (WHERE __is_old) AS __before",
-            f"{self._newest} AS __after",
+        """The records that a merged batch replaced, with `SIGN` -1, and the new ones, with 1."""
+        batch = self._scan(version - 1, [f"batches/v{version}"])
+        stored = self._scan(version - 1, self._folders(version - 1))
+        earlier = self._latest(stored.join(batch.hint("shuffle_hash"), self._key, "left_semi"))
+        before, after = (
+            rows.selectExpr(quoted(self._key), f"struct({listed(self._schema.names)}) AS {name}")
+            for rows, name in ((earlier, "__before"), (batch, "__after"))
         )
+        is_news = f"__before IS NULL OR {self._age('__after.')} > {self._age('__before.')}"
         signed = rows_of([{"record": "__before", SIGN: "-1"}, {"record": "__after", SIGN: "1"}])
-        return states.selectExpr(signed).where("record IS NOT NULL").select("record.*", SIGN)
-
-    def _stored(self, version: int) -> tuple[DataFrame, DataFrame | None]:
-        """The newest snapshot up to `version`, and the batches since, if any."""
-        base = max((v for v in self._snapshots.finished() if v <= version), default=None)
-        if base is None:
+        changes = after.join(before, self._key, "left").where(is_news).selectExpr(signed)
+        return changes.where("record IS NOT NULL").select("record.*", SIGN)
+
+    def _compact(self, version: int) -> None:
+        snapshot, *since = self._folders(version)
+        recent, everything = self._scan(version, since), self._scan(version, [snapshot, *since])
+        buckets = self._buckets(self._base(version))
+        if estimated_bytes(recent) < MAX_SHARE_OF_BATCHES * estimated_bytes(everything):
+            self._folds.write(self._latest(recent), version, buckets)
+        else:
+            grown = self._note_buckets(version, estimated_bytes(everything))
+            rows = self._latest(everything)
+            self._snapshots.write(rows if grown == buckets else grown.dealt(rows), version, grown)
+
+    def _base(self, version: int) -> int:
+        """The newest snapshot up to `version`."""
+        if not (earlier := [v for v in self._snapshots.finished() if v <= version]):
             raise FileNotFoundError(f"No table has been stored in {self._folder} yet")
-        since = range(base + 1, version + 1)
-        batches = self._batches.read(*since, schema=self._schema) if since else None
-        return self._snapshots.read(base, schema=self._schema), batches
+        return earlier[-1]
+
+    def _folders(self, version: int) -> list[str]:
+        """What makes up the table after a batch: a snapshot, perhaps a fold, and batches."""
+        base = self._base(version)
+        folds = [v for v in self._folds.finished() if base < v <= version][-1:]
+        batches = range(max([base, *folds]) + 1, version + 1)
+        parts = {"snapshots": [base], "folds": folds, "batches": batches}
+        return [f"{name}/v{v}" for name, versions in parts.items() for v in versions]
+
+    def _scan(self, version: int, folders: Sequence[str]) -> DataFrame:
+        pattern = child(escape_glob(self._folder), "{" + ",".join(folders) + "}")
+        return self._buckets(self._base(version)).read(self._spark, pattern, self._schema)
+
+    def _note_buckets(self, snapshot: int, n_bytes: int) -> Buckets:
+        """Choose a power of two of buckets for a snapshot and the batches after it."""
+        needed = max(self._spark.sparkContext.defaultParallelism, n_bytes // BUCKET_BYTES)
+        count = min(1 << (needed - 1).bit_length(), MAX_BUCKETS)
+        write_manifest(self._spark, self._bucket_note(snapshot), {"count": count})
+        return Buckets(self._key, count)
+
+    def _buckets(self, snapshot: int) -> Buckets:
+        return Buckets(self._key, read_manifest(self._spark, self._bucket_note(snapshot))["count"])
 
-    def _keys_of(self, records: DataFrame) -> Measured:
-        key = quoted(self._key)
-        return measure(records.select(key), lowest=f"min({key})", highest=f"max({key})")
+    def _bucket_note(self, snapshot: int) -> str:
+        return child(self._folder, "buckets", f"{snapshot}.json")
 
-    def _with_keys(self, records: DataFrame, keys: Measured) -> DataFrame:
-        in_range = F.col(quoted(self._key)).between(keys.facts.lowest, keys.facts.highest)
-        return records.where(in_range).join(keys.for_join(), self._key, "left_semi")
+    def _age(self, prefix: str = "") -> Sql:
+        return f"struct({', '.join(prefix + quoted(name) for name in self._recency)})"
 
     def _latest(self, records: DataFrame) -> DataFrame:
-        return aggregate(records, [self._key], f"{self._newest} AS __record").select("__record.*")
+        newest = f"max_by(struct({listed(self._schema.names)}), {self._age()}) AS __record"
+        columns = {name: f"__record.{quoted(name)}" for name in self._schema.names}
+        # Spark sees that the rows are still in their buckets only through the key column itself.
+        columns[self._key] = quoted(self._key)
+        return aggregate(records, [self._key], newest).select(*columns.values())
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         values = {field.name: present(field) for field in rows.schema}

@@ -1,7 +1,7 @@
 """Reports over all records of a stream, each counted once.
 
 The reports are running aggregates with a row per column, pair or day, and are published whole
-after each batch. Read them with `stored_report`.
+after each batch, and empty before the first. Read them with `stored_report`.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywood.frames import aggregate, fields_of, gather_report, numeric_fields
+from tallywood.frames import aggregate, fields_of, gather_report, no_rows, numeric_fields
 from tallywood.functions.missing import is_missing
 from tallywood.functions.numeric import rounded_share, utc_date
 from tallywood.functions.sql import Sql, literal, quoted, rows_of
@@ -22,6 +22,8 @@ from tallywood.streaming.runner import for_each_batch
 from tallywood.streaming.versions import stored_report
 from tallywood.trees.model import TreeModel
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Monitor:
     """Starts one report over `records`, whose repeat deliveries share a `record_id`."""
@@ -37,25 +39,28 @@ class Monitor:
     def numeric_summary(self, columns: Sequence[str]) -> StreamingQuery:
         """Keep each column's gaps, count, mean, deviation and extremes."""
         names = [field.name for field in numeric_fields(self._records, columns)]
-        cells = Cells.of(self._once(names), names)
+        records = self._narrowed(names)
 
         def lay_out(totals: DataFrame) -> DataFrame:
             counts = (f"coalesce({name}, 0) AS {name}" for name in ("missing_count", "n_values"))
-            return cells.report(totals).selectExpr("column_name", *counts, *MOMENTS)
+            report = Cells.of(records, names).report(totals)
+            return report.selectExpr("column_name", *counts, *MOMENTS)
 
-        return self._publish(moments(cells), lay_out)
+        return self._publish(records, lambda once: moments(Cells.of(once, names)), lay_out)
 
     def correlation_matrix(self, columns: Sequence[str]) -> StreamingQuery:
         """Keep the correlation matrix of a few columns."""
-        pairs = correlate_pairs(self._once(columns), columns, all_pairs(len(columns)))
-        return self._publish(pairs, lambda totals: as_matrix(totals, columns))
+        return self._publish(
+            self._narrowed(columns),
+            lambda once: correlate_pairs(once, columns, all_pairs(len(columns))),
+            lambda totals: as_matrix(totals, columns),
+        )
 
     def daily_missing(self, time_column: str, columns: Sequence[str]) -> StreamingQuery:
         """Keep each column's gaps per UTC day. Records without a time are left out."""
         fields = fields_of(self._records, columns)
         flags = [f"{is_missing(field)} AS gap_{i}" for i, field in enumerate(fields)]
-        dated = self._dated(time_column, flags)
-        gaps = (f"count_if(gap_{i}) AS gaps_{i}" for i in range(len(fields)))
+        gaps = [f"count_if(gap_{i}) AS gaps_{i}" for i in range(len(fields))]
         per_column = rows_of(
             {"column_name": literal(column), "missing_count": f"gaps_{i}"}
             for i, column in enumerate(columns)
@@ -71,32 +76,36 @@ class Monitor:
                 f"{rounded_share('missing_count', 'n_records')} AS missing_rate",
             )
 
-        totals = aggregate(dated, ["record_day"], "count(*) AS n_records", *gaps)
-        return self._publish(totals, lay_out)
+        return self._publish(
+            self._dated(time_column, flags),
+            lambda once: aggregate(once, ["record_day"], "count(*) AS n_records", *gaps),
+            lay_out,
+        )
 
     def daily_accuracy(self, time_column: str, model: TreeModel, label: str) -> StreamingQuery:
         """Keep a model's accuracy per UTC day, over the records that have a time and a label."""
-        dated = self._dated(time_column, [*map(quoted, model.tree.features), quoted(label)])
-        days = model.accuracy(dated, label, ["record_day"]).withColumnRenamed("n_rows", "n_records")
-        return self._publish(days, lambda totals: totals.orderBy("record_day"))
+        return self._publish(
+            self._dated(time_column, [*map(quoted, model.tree.features), quoted(label)]),
+            lambda once: model.accuracy(once, label, ["record_day"]),
+            lambda totals: totals.withColumnRenamed("n_rows", "n_records").orderBy("record_day"),
+        )
 
-    def _once(self, columns: Sequence[str]) -> DataFrame:
-        needed = map(quoted, dict.fromkeys([self._record_id, *columns]))
-        return once_each(self._records.select(*needed), self._record_id)
+    def _narrowed(self, columns: Sequence[str]) -> DataFrame:
+        return self._records.select(*map(quoted, dict.fromkeys([self._record_id, *columns])))
 
     def _dated(self, time_column: str, needed: Sequence[Sql]) -> DataFrame:
         time = quoted(time_column)
-        dated = self._records.where(f"{time} IS NOT NULL").selectExpr(
+        return self._records.where(f"{time} IS NOT NULL").selectExpr(
             quoted(self._record_id), f"{utc_date(time)} AS record_day", *needed
         )
-        return once_each(dated, self._record_id)
 
-    def _publish(
-        self, totals: DataFrame, lay_out: Callable[[DataFrame], DataFrame]
-    ) -> StreamingQuery:
-        report = stored_report(totals.sparkSession, self._folder)
+    def _publish(self, records: DataFrame, add_up: Step, lay_out: Step) -> StreamingQuery:
+        report = stored_report(records.sparkSession, self._folder)
 
-        def write(batch: DataFrame, version: int) -> None:
-            report.write(lay_out(gather_report(batch)), version)
+        def write(totals: DataFrame, version: int) -> None:
+            report.write(lay_out(gather_report(totals)), version)
 
-        return for_each_batch(totals, write, self._folder, self._interval, "complete")
+        if not report.finished():
+            write(add_up(no_rows(records)), 0)
+        running = add_up(once_each(records, self._record_id))
+        return for_each_batch(running, write, self._folder, self._interval, "complete")

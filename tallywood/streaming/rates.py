@@ -1,16 +1,17 @@
 """Outcome rates over the latest record of each key, kept current through corrections."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate, union_all
-from tallywood.functions.sql import Sql, literal, quoted
+from tallywood.frames import aggregate, no_rows, only_row, union_all
+from tallywood.functions.sql import Sql, quoted
 from tallywood.operators.rates import RATE_COLUMNS
-from tallywood.storage import child, read_manifest, write_manifest
+from tallywood.sources.tables import table_files
+from tallywood.storage import child, escape_glob, read_manifest, write_manifest
 from tallywood.streaming.latest import SIGN, LatestRecords
 from tallywood.streaming.runner import for_each_batch
 from tallywood.streaming.versions import stored_report
@@ -54,42 +55,49 @@ class RunningRates:
             self._reports.write(self._summed(parts), 0)
 
     def follow(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Apply each batch of a stream. A folder is fed either this way or by `load_until`."""
+        """Apply each batch of a stream. A folder is fed either this way or by `refresh`."""
+        self.start_from(no_rows(records))
         return for_each_batch(records, self._apply, self._folder, interval)
 
-    def load_until(self, records: DataFrame, arrival: str, until: datetime) -> None:
-        """Apply the records that arrived since the last load, up to an instant, as one load.
+    def refresh(
+        self, table: str, read: Callable[[list[str]], DataFrame], arrival: str, n_loads: int = 1
+    ) -> None:
+        """Apply the files of a table that are new or changed since the last refresh, whole.
 
-        A load's bounds are noted before it starts, so one that was stopped is first finished with
-        the same records. A load that reaches no further than the last does nothing. Loads share
-        their boundary instant, as a record that is applied twice changes nothing.
+        `read` gives the records of some files. They are divided into loads of equal duration by the
+        timestamp `arrival`, however far back that lies. The files and the bounds are noted first,
+        so a refresh that was stopped is finished with the same loads before the next one begins.
         """
-        while True:
-            version = max(self._reports.finished(), default=0) + 1
-            after = self._load_end(version - 1)
-            end = self._load_end(version)
-            if end is None:
-                if after is not None and until <= after:
-                    return
-                end = until
-                write_manifest(self._spark, self._load_note(version), {"until": end.isoformat()})
-            load = records.where(f"{quoted(arrival)} <= {literal(end)}")
-            if after is not None:
-                load = load.where(f"{quoted(arrival)} >= {literal(after)}")
-            self._apply(load, version)
-            if end >= until:
-                return
+        seen, version = set(), 1
+        while note := read_manifest(self._spark, self._refresh_note(version)):
+            seen.update(map(tuple, note["files"]))
+            version = self._finish_loads(note, version, read, arrival)
+        if files := sorted(set(table_files(self._spark, table)) - seen):
+            time = f"unix_micros({quoted(arrival)})"
+            times = f"coalesce(min({time}), 0)", f"coalesce(max({time}), 0)"
+            first, last = only_row(read(_patterns(files)), *times)
+            cuts = [first + (last - first) * load // n_loads for load in range(1, n_loads)]
+            note = {"files": files, "cuts": cuts}
+            write_manifest(self._spark, self._refresh_note(version), note)
+            self._finish_loads(note, version, read, arrival)
 
     def report(self) -> DataFrame:
         """The report after the last finished batch or load."""
         return self._reports.latest().select(*map(quoted, self._by), "total", "positives", "rate")
 
-    def _load_note(self, version: int) -> str:
-        return child(self._folder, "loads", f"{version}.json")
+    def _refresh_note(self, first_version: int) -> str:
+        return child(self._folder, "refreshes", f"{first_version}.json")
 
-    def _load_end(self, version: int) -> datetime | None:
-        note = read_manifest(self._spark, self._load_note(version))
-        return note and datetime.fromisoformat(note["until"])
+    def _finish_loads(self, note: dict, version: int, read: Callable, arrival: str) -> int:
+        """Apply a refresh's outstanding loads, and return the version after them."""
+        time = quoted(arrival)
+        is_past = [f"(({time} > timestamp_micros({cut})) IS TRUE)" for cut in note["cuts"]]
+        for has_begun, has_ended in pairwise(["true", *is_past, "false"]):
+            if not self._reports.has(version):
+                records = read(_patterns(note["files"]))
+                self._apply(records.where(f"{has_begun} AND NOT {has_ended}"), version)
+            version += 1
+        return version
 
     def _apply(self, records: DataFrame, version: int) -> None:
         if self._reports.has(version):
@@ -118,3 +126,7 @@ class RunningRates:
             .where("members > 0 OR is_fixed")
             .selectExpr(*map(quoted, self._by), *RATE_COLUMNS, "members", "is_fixed")
         )
+
+
+def _patterns(files: Sequence[Sequence]) -> list[str]:
+    return [escape_glob(path) for path, *_ in files]

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywood.frames import no_rows
 from tallywood.functions.sql import quoted
 from tallywood.storage import child
 from tallywood.streaming.deduplication import once_each
@@ -37,4 +38,6 @@ def score_records(
     """Append each record's id, `kept` columns and `prediction` once, however often it arrives."""
     scored = model.predict(records).select(*map(quoted, [record_id, *kept]), "prediction")
     table = stored_predictions(records.sparkSession, folder)
+    if not table.finished():
+        table.write(no_rows(scored), 0)
     return for_each_batch(once_each(scored, record_id), table.write, folder, interval)

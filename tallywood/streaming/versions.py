@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallywood.storage import child, escape_glob, is_file, matching_paths
+from tallywood.streaming.buckets import Buckets
 
 _FINISHED_MARKER = "_SUCCESS"
 
@@ -21,10 +22,13 @@ class Versions:
     def _path(self, version: int) -> str:
         return child(self.folder, f"v{version}")
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, buckets: Buckets | None = None) -> None:
         """Write a version, in place of any earlier attempt at it."""
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(version), mode="overwrite")
+        if buckets:
+            buckets.save(self.spark, writer.mode("overwrite"), self._path(version))
+        else:
+            writer.parquet(self._path(version), mode="overwrite")
 
     def has(self, version: int) -> bool:
         """Tell whether a version is finished."""

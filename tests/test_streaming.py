@@ -1,7 +1,6 @@
 """Streams give one result however they are batched, stopped and resumed."""
 
 import shutil
-from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,20 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from tallywood.operators import joins
 from tallywood.passengers import LABELLED_SCHEMA
 from tallywood.plans import feeds, loading
 from tallywood.sources.tables import stream_table
 from tallywood.streaming import latest
 from tallywood.streaming.ingest import CsvIngest
 from tallywood.streaming.latest import LatestRecords
-from tallywood.streaming.rates import RunningRates
 from tallywood.streaming.scoring import score_records, stored_predictions
 from tallywood.streaming.versions import Versions, stored_report
 from tallywood.trees import routing
 from tallywood.trees.model import Target, TreeModel
 from tallywood.trees.settings import TreeSettings
-from tests.support import Stopped, assert_rows, duck, rows
+from tests.support import Stopped, assert_rows, duck, physical_plan, rows
 
 STREAMED = ("passenger_feed", "train_csv")
 N_PARTS = 3
@@ -63,8 +60,8 @@ def stop_after_first_write_of(patch, stopped_version):
     """Crash when part of a batch's output is written but the batch isn't yet committed."""
     write = Versions.write
 
-    def write_then_stop(self, df, version):
-        write(self, df, version)
+    def write_then_stop(self, df, version, *layout):
+        write(self, df, version, *layout)
         if version == stopped_version:
             raise Stopped
 
@@ -124,41 +121,69 @@ def test_a_model_too_large_for_one_expression_scores_a_stream(spark, frame, tmp_
     assert_rows(stored_predictions(spark, str(tmp_path)).all(), expected)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
-def test_late_records_lose_even_to_those_in_a_snapshot(
-    spark, frame, tmp_path, monkeypatch, max_broadcast_bytes
+@pytest.mark.parametrize(
+    ("max_share", "snapshots", "folds"), [(0, [0, 2, 4], []), (1, [0], [2, 4])]
+)
+def test_late_records_lose_even_to_those_that_were_compacted(
+    spark, frame, tmp_path, monkeypatch, max_share, snapshots, folds
 ):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
-    monkeypatch.setattr(latest, "BATCHES_PER_SNAPSHOT", 2)
-    schema = "name string, time int, note string"
-    table = LatestRecords(spark, str(tmp_path), StructType.fromDDL(schema), "name", ["time"])
+    monkeypatch.setattr(latest, "BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr(latest, "MAX_SHARE_OF_BATCHES", max_share)
+    monkeypatch.setattr(latest, "BUCKET_BYTES", 300)
+    schema, folder = "name string, time int, note string", tmp_path / "a table"
+    table = LatestRecords(spark, str(folder), StructType.fromDDL(schema), "name", ["time"])
     table.start_from(frame("name string, note string", [("a", "first"), ("z", "untouched")]))
-    batches = [[("a", 5, None), ("b", 1, "new")], [], [("a", 4, "late"), ("b", 2, "newer")]]
+    batches = [[("a", 5, None)], [("b", 1, "new")], [], [("a", 4, "late"), ("b", 2, "newer")]]
     for version, batch in enumerate(batches, 1):
-        table.merge(frame(schema, batch), version)
-    assert Versions(spark, str(tmp_path / "snapshots")).finished() == [0, 2]
+        for _ in range(2):
+            table.merge(frame(schema, batch), version)
+    assert Versions(spark, str(folder / "snapshots")).finished() == snapshots
+    assert Versions(spark, str(folder / "folds")).finished() == folds
     assert_rows(table.read(), [("a", 5, None), ("b", 2, "newer"), ("z", None, "untouched")])
-    assert_rows(table.read(1), [("a", 5, None), ("b", 1, "new"), ("z", None, "untouched")])
-
-
-def test_loads_can_be_repeated_stopped_and_redivided(spark, frame, tmp_path):
-    def day(number):
-        return datetime(2024, 2, number, tzinfo=UTC)
-
-    feed = frame(
-        "id int, arrived timestamp, grp string, hit int",
-        [(1, day(1), "a", 1), (2, day(1), "b", None), (1, day(2), "c", 0), (3, day(3), "c", 1)],
-    )
-    rates = RunningRates(spark, str(tmp_path), feed.schema, "id", ["arrived"], ["grp"], "hit")
-    for _ in range(2):
-        rates.load_until(feed, "arrived", day(1))
-    assert stored_report(spark, str(tmp_path)).finished() == [0, 1]
+    assert_rows(table.read(3), [("a", 5, None), ("b", 1, "new"), ("z", None, "untouched")])
+    assert_rows(table.effect_of(4), [("b", 1, "new", -1), ("b", 2, "newer", 1)])
+
+
+def test_stored_records_are_never_shuffled(spark, frame, tmp_path):
+    records = frame("id long, time int", [(n, n % 3) for n in range(100)])
+    table = LatestRecords(spark, str(tmp_path), records.schema, "id", ["time"])
+    table.start_from(records.select("id"))
+    table.merge(records, 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange" not in physical_plan(table.read()) + physical_plan(table.effect_of(1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert spark.catalog.listTables() == []
+
+
+def test_files_that_land_late_reach_the_age_report_across_stops(spark, arrivals, awkward_dir):
+    feed = pq.read_table(f"{awkward_dir}/passenger_feed.parquet").sort_by("received_at")
+    folder, query = arrivals.data_dir / "passenger_feed.parquet", feeds.incremental_age_distribution
+    pq.write_table(feed[len(feed) // 2 :], folder / "later.parquet")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_after_first_write_of(patch, 2)
-        rates.load_until(feed, "arrived", day(2))
-    assert_rows(rates.report(), [("a", 1, 1, 1.0), ("b", 0, 0, None)])
-    rates.load_until(feed, "arrived", day(9))
-    assert_rows(rates.report(), [("b", 0, 0, None), ("c", 2, 1, 0.5)])
+        arrivals.run(spark, query)
+    pq.write_table(feed[: len(feed) // 2], folder / "earlier [1].parquet")
+    for _ in range(2):
+        expected = duck(awkward_dir, feeds.CURRENT_AGE_DISTRIBUTION_SQL).fetchall()
+        assert_rows(arrivals.run(spark, query), expected)
+        assert stored_report(spark, arrivals.output_dir).finished() == list(range(7))
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows"),
+    [
+        (feeds.stream_csv_ingest, 0),
+        (feeds.stream_numeric_summary, 6),
+        (feeds.stream_daily_missing, 0),
+        (feeds.stream_score_passengers, 0),
+        (feeds.stream_survival_by_sex_class, 0),
+        (feeds.incremental_age_distribution, 8),
+    ],
+)
+def test_a_source_without_files_gives_the_report_of_no_records(spark, arrivals, query, n_rows):
+    assert arrivals.run(spark, query).count() == n_rows
 
 
 def test_csv_files_are_ingested_as_they_land_in_a_folder(spark, tmp_path):
