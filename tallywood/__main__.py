@@ -2,13 +2,17 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tallywood.jobs import analysis, cleaning, inspection, reporting, training
+from tallywood.jobs.options import Options
+from tallywood.passengers import SMALL_TREE, SURVIVAL
 from tallywood.plans import feeds
 from tallywood.session import build_session
+from tallywood.trees.model import Target
 
 INPUTS = {
     "train": "labelled CSV file, folder or glob pattern, or a Parquet table of its lines",
@@ -16,6 +20,14 @@ INPUTS = {
     "data": "folder of Parquet tables: passengers, passenger_feed and train_csv",
 }
 
+LIMITS = {
+    "max_depth": "the greatest depth of a leaf",
+    "min_leaf_rows": "the fewest training rows in a leaf",
+    "max_leaves": "the most leaves",
+}
+
+TREE_JOBS = ("train", "study", "score", "analyse")
+
 _TRAIN, _BOTH, _DATA = ("train",), ("train", "test"), ("data",)
 
 
@@ -55,16 +67,60 @@ def _parser() -> argparse.ArgumentParser:
         for option in job.inputs:
             command.add_argument(f"--{option}", required=True, help=INPUTS[option])
         command.add_argument("--output", required=True, help="folder for the job's outputs")
+        if "train" in job.inputs:
+            _add_header_option(command)
+        if name in TREE_JOBS:
+            _add_tree_options(command)
+        if name == "study":
+            command.add_argument("--evaluate", help="labelled input on which to measure accuracy")
     return parser
 
 
+def _add_header_option(command: argparse.ArgumentParser) -> None:
+    def column_and_header(text: str) -> tuple[str, str]:
+        column, header = text.split("=", 1)
+        return column, header
+
+    command.add_argument(
+        "--headers",
+        nargs="+",
+        default=[],
+        type=column_and_header,
+        metavar="COLUMN=HEADER",
+        help="what the files call a column, where that isn't its standard name",
+    )
+
+
+def _add_tree_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--label", default=SURVIVAL.label, help="the column to predict")
+    command.add_argument("--features", nargs="+", default=SURVIVAL.features, metavar="COLUMN")
+    command.add_argument("--criterion", choices=("gini", "entropy"), default=SMALL_TREE.criterion)
+    for limit, meaning in LIMITS.items():
+        flag, default = "--" + limit.replace("_", "-"), getattr(SMALL_TREE, limit)
+        command.add_argument(flag, type=int, default=default, help=f"{meaning} (default {default})")
+
+
+def _options(given: argparse.Namespace) -> Options:
+    if given.job not in TREE_JOBS:
+        return Options(dict(given.headers))
+    classes = SURVIVAL.classes if given.label == SURVIVAL.label else None
+    limits = {name: getattr(given, name) for name in (*LIMITS, "criterion")}
+    target = Target(given.label, tuple(given.features), classes)
+    return Options(dict(given.headers), target, replace(SMALL_TREE, **limits))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
-    options = vars(_parser().parse_args(argv))
-    job = JOBS[options["job"]]
-    spark = build_session(f"tallywood {options['job']}")
-    result = job.run(spark, *(options[option] for option in job.inputs), options["output"])
-    result.show(n=30, truncate=40)
+    parser = _parser()
+    given = parser.parse_args(argv)
+    job = JOBS[given.job]
+    arguments = [getattr(given, name) for name in (*job.inputs, "output")]
+    try:
+        arguments += [_options(given)] if "train" in job.inputs else []
+    except ValueError as mistake:
+        parser.error(str(mistake))
+    arguments += [given.evaluate] if "evaluate" in given else []
+    job.run(build_session(f"tallywood {given.job}"), *arguments).show(n=30, truncate=40)
 
 
 if __name__ == "__main__":

@@ -6,27 +6,31 @@ from pyspark.sql import functions as F
 from tallywood.jobs.cleaning import learn_recipe, store_cleaned
 from tallywood.jobs.inspection import inspect
 from tallywood.jobs.loading import ROW_ORDER, both_inputs
+from tallywood.jobs.options import Options
 from tallywood.jobs.training import store_model, store_pruning_study
 from tallywood.operators.encoding import Categories
-from tallywood.operators.preparation import Preparation
-from tallywood.passengers import SMALL_TREE, SURVIVAL
 from tallywood.session import concurrently
 from tallywood.sources.tables import write_table
 from tallywood.trees.growth import grow
 from tallywood.trees.model import TreeModel
 
 
-def run(spark: SparkSession, train_input: str, test_input: str, output_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession,
+    train_input: str,
+    test_input: str,
+    output_dir: str,
+    options: Options = Options(),
+) -> DataFrame:
     """Write the outputs of the four jobs, and return one stored row of `findings`."""
-    with both_inputs(spark, train_input, test_input, output_dir) as (train, test):
+    with both_inputs(spark, train_input, test_input, output_dir, options) as (train, test):
         recipe, sexes = concurrently(
             spark, lambda: learn_recipe(train), lambda: Categories.fit(train, "sex")
         )
-        preparation = Preparation({"age": recipe.fill_values["age"]}, {"sex": sexes})
         profile, (nodes, study), _ = concurrently(
             spark,
             lambda: inspect(train, test, output_dir),
-            lambda: _store_model_and_study(train, preparation, output_dir),
+            lambda: _store_model_and_study(train, output_dir, options),
             lambda: store_cleaned(train, recipe, output_dir),
         )
         findings = {
@@ -42,14 +46,16 @@ def run(spark: SparkSession, train_input: str, test_input: str, output_dir: str)
         return write_table(_sizes_and_gaps(profile).withColumns(findings), output_dir, "findings")
 
 
-def _store_model_and_study(
-    train: DataFrame, preparation: Preparation, output_dir: str
-) -> list[DataFrame]:
-    points = SURVIVAL.points(train, preparation)
+def _store_model_and_study(train: DataFrame, output_dir: str, options: Options) -> list[DataFrame]:
+    preparation = options.target.prepare(train)
+    points = options.target.points(train, preparation)
+
+    def fit_and_store() -> DataFrame:
+        model = TreeModel(preparation, grow(points, options.settings).stored())
+        return store_model(model, output_dir, options)
+
     return concurrently(
-        train.sparkSession,
-        lambda: store_model(TreeModel(preparation, grow(points, SMALL_TREE).stored()), output_dir),
-        lambda: store_pruning_study(points, output_dir),
+        train.sparkSession, fit_and_store, lambda: store_pruning_study(points, output_dir, options)
     )
 
 

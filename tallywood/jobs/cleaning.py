@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywood.jobs.loading import labelled_rows
+from tallywood.jobs.options import Options
 from tallywood.operators.cleaning import Recipe, learn_fill_values
 from tallywood.session import concurrently
 from tallywood.sources.tables import write_table
 
 
-def run(spark: SparkSession, train_input: str, output_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, train_input: str, output_dir: str, options: Options = Options()
+) -> DataFrame:
     """Fill age and embarked, drop cabin, and return the stored table."""
-    with labelled_rows(spark, train_input, output_dir) as rows:
+    with labelled_rows(spark, train_input, output_dir, options) as rows:
         return store_cleaned(rows, learn_recipe(rows), output_dir)
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywood.jobs.loading import ROW_ORDER, both_inputs
+from tallywood.jobs.options import Options
 from tallywood.operators.frequencies import distinct_values, value_counts
 from tallywood.operators.profile import profile_tables
 from tallywood.operators.rows import head, sample, tail
@@ -14,9 +15,15 @@ from tallywood.session import concurrently
 from tallywood.sources.tables import write_table
 
 
-def run(spark: SparkSession, train_input: str, test_input: str, output_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession,
+    train_input: str,
+    test_input: str,
+    output_dir: str,
+    options: Options = Options(),
+) -> DataFrame:
     """Profile both inputs, store views of the training rows, and return the profile."""
-    with both_inputs(spark, train_input, test_input, output_dir) as (train, test):
+    with both_inputs(spark, train_input, test_input, output_dir, options) as (train, test):
         return inspect(train, test, output_dir)
 
 

@@ -5,59 +5,74 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywood.jobs.options import Options
 from tallywood.passengers import ATTRIBUTES, COLUMNS, ID, LABELLED_SCHEMA, UNLABELLED_SCHEMA
 from tallywood.session import concurrently
-from tallywood.sources.csv_files import ParsedFiles, read_files
+from tallywood.sources.csv_files import ParsedFiles, layouts, read_files
 from tallywood.sources.csv_lines import ParsedLines, mismatched_headers, read_lines
-from tallywood.sources.tables import write_table
+from tallywood.sources.tables import set_aside, write_table
 
 ROW_ORDER = "line_id"
 
 
-def set_aside(faults: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write faulty input. It is usually scarce, so it is gathered into files of a useful size."""
-    return write_table(faults.hint("rebalance"), output_dir, name)
-
-
-def report_headers(lines: DataFrame, output_dir: str) -> DataFrame:
+def report_headers(lines: DataFrame, output_dir: str, names: Sequence[str] = COLUMNS) -> DataFrame:
     """Write `mismatched_headers`, the labelled files whose header isn't the declared one."""
-    return set_aside(mismatched_headers(lines, LABELLED_SCHEMA), output_dir, "mismatched_headers")
+    return set_aside(mismatched_headers(lines, names), output_dir, "mismatched_headers")
 
 
 @contextmanager
 def labelled_rows(
-    spark: SparkSession, csv_input: str, output_dir: str, columns: Sequence[str] = COLUMNS
+    spark: SparkSession,
+    csv_input: str,
+    output_dir: str,
+    options: Options,
+    columns: Sequence[str] = COLUMNS,
 ) -> Iterator[DataFrame]:
     """Write `rejected_lines` and `mismatched_headers`, and lend out the accepted rows."""
-    lines = read_lines(spark, csv_input)
-    with ParsedLines.of(lines, LABELLED_SCHEMA).keeping(columns).cached() as parsed:
+    lines, names = read_lines(spark, csv_input), options.header_names(COLUMNS)
+    if options.headers:
+        judged = ParsedLines.by_header(lines, LABELLED_SCHEMA, names)
+    else:
+        judged = ParsedLines.of(lines, LABELLED_SCHEMA)
+    with judged.keeping(columns).cached() as parsed:
         concurrently(
             spark,
             lambda: set_aside(parsed.rejected, output_dir, "rejected_lines"),
-            lambda: report_headers(lines, output_dir),
+            lambda: report_headers(lines, output_dir, names),
         )
         yield parsed.accepted
 
 
 @contextmanager
 def unlabelled_rows(
-    spark: SparkSession, csv_input: str, output_dir: str, columns: Sequence[str] = (ID, *ATTRIBUTES)
+    spark: SparkSession,
+    csv_input: str,
+    output_dir: str,
+    options: Options,
+    columns: Sequence[str] = (ID, *ATTRIBUTES),
 ) -> Iterator[DataFrame]:
-    """Write `rejected_records`, whole files among them, and lend out the accepted rows."""
-    files = read_files(spark, csv_input)
-    with ParsedFiles.of(files, UNLABELLED_SCHEMA).keeping(columns).cached() as parsed:
-        set_aside(parsed.rejected, output_dir, "rejected_records")
+    """Write `rejected_records`, whole files among them, and lend out the accepted rows.
+
+    `layouts` lists the headers that occur and the columns that each lacks, which are read as null.
+    """
+    files, names = read_files(spark, csv_input), options.header_names(UNLABELLED_SCHEMA.names)
+    with ParsedFiles.of(files, UNLABELLED_SCHEMA, names).keeping(columns).cached() as parsed:
+        concurrently(
+            spark,
+            lambda: set_aside(parsed.rejected, output_dir, "rejected_records"),
+            lambda: write_table(layouts(files, names), output_dir, "layouts"),
+        )
         yield parsed.accepted
 
 
 @contextmanager
 def both_inputs(
-    spark: SparkSession, train_input: str, test_input: str, output_dir: str
+    spark: SparkSession, train_input: str, test_input: str, output_dir: str, options: Options
 ) -> Iterator[list[DataFrame]]:
     """Load the labelled and the unlabelled input side by side."""
     with ExitStack() as loaded:
         yield concurrently(
             spark,
-            lambda: loaded.enter_context(labelled_rows(spark, train_input, output_dir)),
-            lambda: loaded.enter_context(unlabelled_rows(spark, test_input, output_dir)),
+            lambda: loaded.enter_context(labelled_rows(spark, train_input, output_dir, options)),
+            lambda: loaded.enter_context(unlabelled_rows(spark, test_input, output_dir, options)),
         )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywood.frames import is_numeric, union_all
 from tallywood.functions.sql import listed, literal, quoted, rows_of
 from tallywood.jobs.loading import ROW_ORDER, labelled_rows
+from tallywood.jobs.options import Options
 from tallywood.operators.correlation import correlation_matrix
 from tallywood.operators.gaps import missing_report
 from tallywood.operators.profile import describe
@@ -53,13 +54,15 @@ REPORTS = {
 }
 
 
-def run(spark: SparkSession, train_input: str, output_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, train_input: str, output_dir: str, options: Options = Options()
+) -> DataFrame:
     """Write the five reports, and return every cell of them as read back from the files."""
 
     def write(rows: DataFrame, name: str) -> DataFrame:
         return write_csv(REPORTS[name].compute(rows).withColumnsRenamed(HEADERS), output_dir, name)
 
-    with labelled_rows(spark, train_input, output_dir) as rows:
+    with labelled_rows(spark, train_input, output_dir, options) as rows:
         written = concurrently(spark, *(partial(write, rows, name) for name in REPORTS))
     return _cells(dict(zip(REPORTS, written)))
 

@@ -1,10 +1,13 @@
-"""Fitting the survival tree, studying its pruning, and scoring unlabelled passengers."""
+"""Fitting a tree, studying its pruning, and scoring unlabelled passengers."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywood.functions.sql import literal
 from tallywood.jobs.loading import labelled_rows, unlabelled_rows
-from tallywood.passengers import ID, SMALL_TREE, SURVIVAL, survival_nodes
+from tallywood.jobs.options import Options
+from tallywood.passengers import ID, LABEL, survival_nodes
 from tallywood.session import concurrently
 from tallywood.sources.csv_export import write_csv
 from tallywood.sources.tables import write_table
@@ -14,39 +17,68 @@ from tallywood.trees.points import Points
 from tallywood.trees.selection import pruning_study
 
 
-def run_training(spark: SparkSession, train_input: str, output_dir: str) -> DataFrame:
+def run_training(
+    spark: SparkSession, train_input: str, output_dir: str, options: Options = Options()
+) -> DataFrame:
     """Fit and save the size-limited tree, and return its stored node report."""
-    with labelled_rows(spark, train_input, output_dir, SURVIVAL.columns) as rows:
-        return store_model(TreeModel.fit(rows, SURVIVAL, SMALL_TREE), output_dir)
+    return store_model(_fitted(spark, train_input, output_dir, options), output_dir, options)
 
 
-def run_pruning_study(spark: SparkSession, train_input: str, output_dir: str) -> DataFrame:
-    """Store and return the size and accuracy of the unlimited tree at each pruning alpha."""
-    with labelled_rows(spark, train_input, output_dir, SURVIVAL.columns) as rows:
-        return store_pruning_study(SURVIVAL.points(rows), output_dir)
+def run_pruning_study(
+    spark: SparkSession,
+    train_input: str,
+    output_dir: str,
+    options: Options = Options(),
+    evaluation_input: str | None = None,
+) -> DataFrame:
+    """Store and return the size and accuracy of the unlimited tree at each pruning alpha.
+
+    `test_accuracy` is measured on the labelled `evaluation_input`, or else on the training rows.
+    What can't be loaded of that input is set aside in the folder `evaluation`.
+    """
+    target, held_out = options.target, None
+    with labelled_rows(spark, train_input, output_dir, options, target.columns) as rows:
+        preparation = target.prepare(rows)
+        train = target.points(rows, preparation)
+    if evaluation_input:
+        folder = child(output_dir, "evaluation")
+        with labelled_rows(spark, evaluation_input, folder, options, target.columns) as rows:
+            held_out = replace(target, classes=train.classes).points(rows, preparation)
+    return store_pruning_study(train, output_dir, options, held_out)
 
 
 def run_scoring(
-    spark: SparkSession, train_input: str, test_input: str, output_dir: str
+    spark: SparkSession,
+    train_input: str,
+    test_input: str,
+    output_dir: str,
+    options: Options = Options(),
 ) -> DataFrame:
     """Train on one input, and write and return CSV `predictions` for the other."""
-    with labelled_rows(spark, train_input, output_dir, SURVIVAL.columns) as rows:
-        model = TreeModel.fit(rows, SURVIVAL, SMALL_TREE)
-    with unlabelled_rows(spark, test_input, output_dir, (ID, *SURVIVAL.features)) as rows:
-        predictions = model.predict(rows).selectExpr(
-            "file_id", "record_no", ID, "int(prediction) AS prediction"
-        )
+    model = _fitted(spark, train_input, output_dir, options)
+    columns = list(dict.fromkeys([ID, *options.target.features]))
+    prediction = "int(prediction) AS prediction" if options.target.label == LABEL else "prediction"
+    with unlabelled_rows(spark, test_input, output_dir, options, columns) as rows:
+        predictions = model.predict(rows).selectExpr("file_id", "record_no", ID, prediction)
         return write_csv(predictions, output_dir, "predictions")
 
 
-def store_model(model: TreeModel, output_dir: str) -> DataFrame:
+def _fitted(spark: SparkSession, train_input: str, output_dir: str, options: Options) -> TreeModel:
+    with labelled_rows(spark, train_input, output_dir, options, options.target.columns) as rows:
+        return TreeModel.fit(rows, options.target, options.settings)
+
+
+def store_model(model: TreeModel, output_dir: str, options: Options) -> DataFrame:
     """Write `model`, its `category_codes` and its `node_report`, and return the report."""
     spark = model.tree.nodes.sparkSession
 
     def write_node_report() -> DataFrame:
+        if options.target.label == LABEL and model.tree.classes == (0, 1):
+            nodes = survival_nodes(model.tree, "class_name")
+        else:
+            nodes = model.tree.report().drop("tree")
         (score,) = model.tree.training_score().collect()
-        accuracy = f"double({literal(score.train_accuracy)}) AS train_accuracy"
-        report = survival_nodes(model.tree, "class_name", accuracy)
+        report = nodes.selectExpr("*", f"double({literal(score.train_accuracy)}) AS train_accuracy")
         return write_table(report.sortWithinPartitions("node_path"), output_dir, "node_report")
 
     return concurrently(
@@ -57,9 +89,11 @@ def store_model(model: TreeModel, output_dir: str) -> DataFrame:
     )[0]
 
 
-def store_pruning_study(points: Points, output_dir: str) -> DataFrame:
+def store_pruning_study(
+    points: Points, output_dir: str, options: Options, held_out: Points | None = None
+) -> DataFrame:
     """Write `pruning_study`: impurity, accuracy and size by alpha, ready to be charted."""
-    study = pruning_study(points, SMALL_TREE).select(
+    study = pruning_study(points, options.settings, held_out).select(
         "step", "alpha", "path_impurity", "node_count", "train_accuracy", "test_accuracy"
     )
     return write_table(study, output_dir, "pruning_study")

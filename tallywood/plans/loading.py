@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywood.jobs.loading import report_headers, set_aside
+from tallywood.jobs.loading import report_headers
 from tallywood.passengers import LABELLED_SCHEMA, TEXT_COLUMNS, UNLABELLED_SCHEMA, read_passengers
 from tallywood.plans import duckdb_sql as duck
 from tallywood.sources import csv_files, csv_lines
 from tallywood.sources.csv_export import write_csv
-from tallywood.sources.tables import table_path
+from tallywood.sources.tables import set_aside, table_path
 from tallywood.storage import new_folder
 
 
@@ -139,9 +139,12 @@ FROM (SELECT generate_subscripts(names, 1) AS i, unnest(names) AS column_name FR
 LEFT JOIN kinds USING (i) GROUP BY i, column_name"""
 
 
-def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled lines as rows whose types are inferred, for input without a declared schema."""
-    return csv_lines.read_csv(spark, train_input(data_dir))
+def csv_read_inferred(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The labelled lines, read without a declared schema. Malformed ones are set aside."""
+    quarantine = output_dir or new_folder(spark, "quarantine")
+    return csv_lines.read_csv(spark, train_input(data_dir), quarantine=quarantine)
 
 
 def csv_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +163,8 @@ def csv_read_multiline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The unlabelled files as one typed table. Bad records and files are set aside."""
-    files = csv_files.read_files(spark, unlabelled_input(data_dir))
-    parsed = csv_files.ParsedFiles.of(files, UNLABELLED_SCHEMA).stored()
-    set_aside(parsed.rejected, output_dir or new_folder(spark, "quarantine"), "rejected_records")
-    return parsed.accepted
+    source, quarantine = unlabelled_input(data_dir), output_dir or new_folder(spark, "quarantine")
+    return csv_files.read_multiline_csv(spark, source, UNLABELLED_SCHEMA, quarantine)
 
 
 _NAMED_POSITIONS = [f"list_position(names, '{name}')" for name in UNLABELLED_SCHEMA.names]
@@ -182,7 +183,7 @@ WHERE bad_column IS NULL"""
 def csv_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that occur among the unlabelled files, and what each lacks or adds."""
     files = csv_files.read_files(spark, unlabelled_input(data_dir))
-    return csv_files.layouts(files, UNLABELLED_SCHEMA)
+    return csv_files.layouts(files, UNLABELLED_SCHEMA.names)
 
 
 CSV_LAYOUTS_SQL = f"""

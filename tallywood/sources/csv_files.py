@@ -9,17 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate, evaluated_once, only_row
+from tallywood.frames import aggregate, evaluated_once
 from tallywood.functions import csv_text
 from tallywood.functions.sql import constant_array
 from tallywood.operators.joins import lookup, measure
 from tallywood.operators.ranking import with_position
-from tallywood.sources.csv_inference import count_kinds, schema_of
+from tallywood.sources.csv_inference import (
+    all_names,
+    column_keys,
+    count_kinds,
+    positions_of,
+    schema_of,
+)
 from tallywood.sources.csv_records import ParsedRecords, split_records, type_records, value_columns
-from tallywood.sources.tables import is_table
+from tallywood.sources.tables import is_table, set_aside
 
 FILE_SCHEMA = "file_id bigint, file_name string, csv_text string"
 
+MAX_SHORT_FILE_BYTES = 128 * 1024
 RECORDS_PER_CHUNK = 1000
 
 
@@ -35,41 +42,61 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_files(files: DataFrame) -> DataFrame:
-    """Add each file's `records`, header first, and header `names`; null if quoting is broken."""
+    """Add each file's `records`, header first, and header `names` and `keys`.
+
+    All are null if the file's quoting is broken.
+    """
     text = csv_text.without_byte_order_mark("csv_text")
     records = f"IF({csv_text.is_well_quoted_file(text)}, {csv_text.file_records(text)}, NULL)"
     names = csv_text.header_names("get(records, 0)")
-    return evaluated_once(evaluated_once(files, records=records), names=names)
+    named = evaluated_once(evaluated_once(files, records=records), names=names)
+    return evaluated_once(named, keys=column_keys("names"))
 
 
 def _split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Split all data records, matching their fields to `columns` by their file's header.
 
-    Records are dealt out in chunks first, so one long file doesn't make one long task.
+    A short file is parsed where it is read. Only the records of long ones are dealt out in chunks
+    first, so that none makes one long task.
     """
-    wanted = constant_array(columns, "string")
     layout = {
-        "positions": f"transform({wanted}, name -> int(array_position(names, name)) - 1)",
+        "positions": positions_of(columns, "keys"),
         "n_names": "size(names)",
         "is_sound": "records IS NOT NULL",
     }
-    data = "IF(is_sound, slice(records, 2, size(records)), array(csv_text))"
-    records = (
-        evaluated_once(_split_files(files), **layout)
-        .selectExpr("file_id", "file_name", *layout, f"posexplode({data}) AS (record_no, raw_text)")
-        .repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_CHUNK}"))
+    data = "posexplode(IF(is_sound, slice(records, 2, size(records)), array(csv_text)))"
+    is_long = f"(octet_length(csv_text) > {MAX_SHORT_FILE_BYTES})"
+    short, long = (
+        evaluated_once(_split_files(files.where(condition)), **layout).selectExpr(
+            "file_id", "file_name", *layout, f"{data} AS (record_no, raw_text)"
+        )
+        for condition in (f"{is_long} IS NOT TRUE", is_long)
     )
+    records = short.union(long.repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_CHUNK}")))
+    # Catalyst would otherwise compile all the parsing once for each side of the union.
+    records = evaluated_once(records, record="IF(is_sound, raw_text, NULL)")
     positions = [f"positions[{i}]" for i in range(len(columns))]
-    return split_records(records, "IF(is_sound, raw_text, NULL)", "n_names", positions)
+    return split_records(records, "record", "n_names", positions)
 
 
 class ParsedFiles(ParsedRecords):
     """Data records with their verdicts. A file with broken quoting is one rejected record."""
 
     @classmethod
-    def of(cls, files: DataFrame, schema: StructType) -> "ParsedFiles":
-        """Judge records by the columns of `schema`. Those that a header lacks are null."""
-        judged = type_records(_split_records(files, schema.names), schema).selectExpr(
+    def of(
+        cls, files: DataFrame, schema: StructType | None = None, names: Sequence[str] | None = None
+    ) -> "ParsedFiles":
+        """Judge records by the columns of `schema`. Those that a header lacks are null.
+
+        Without a schema, the columns are all that any header names, with inferred types. `names`
+        are what the headers call the schema's columns.
+        """
+        if not names:
+            names = all_names(_split_files(files), "file_id") if schema is None else schema.names
+        split = _split_records(files, names)
+        if schema is None:
+            schema = schema_of(count_kinds(split, names), reserved=["file_id", "record_no"])
+        judged = type_records(split, schema).selectExpr(
             "file_id",
             "file_name",
             "IF(is_sound, bigint(record_no), NULL) AS record_no",
@@ -91,9 +118,9 @@ class ParsedFiles(ParsedRecords):
         return self.judged.where("reason IS NOT NULL").drop(*value_columns(self.schema))
 
 
-def layouts(files: DataFrame, schema: StructType) -> DataFrame:
-    """Count files and records per distinct header, and say how it differs from `schema`."""
-    expected = constant_array(schema.names, "string")
+def layouts(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Count files and records per distinct header, and say how it differs from `names`."""
+    expected = constant_array(names, "string")
     headers = (
         _split_files(files)
         .where("names IS NOT NULL")
@@ -115,16 +142,17 @@ def layouts(files: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def infer_schema(files: DataFrame) -> StructType:
-    """Infer the types of the columns that the first readable file names."""
-    headers = _split_files(files).where("names IS NOT NULL")
-    (names,) = only_row(headers, "array_distinct(array_remove(min_by(names, file_id), ''))")
-    return schema_of(count_kinds(_split_records(files, names or []), names or []))
-
-
 def read_multiline_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None
+    spark: SparkSession, path: str, schema: StructType | None = None, quarantine: str | None = None
 ) -> DataFrame:
-    """Read the loadable records of whole files, inferring the column types unless given."""
-    files = read_files(spark, path)
-    return ParsedFiles.of(files, schema or infer_schema(files)).accepted
+    """Read whole files by their headers, inferring the columns unless they are given.
+
+    Records and files that can't be loaded are written to `rejected_records` in the folder
+    `quarantine`. Without such a folder they are an error.
+    """
+    parsed = ParsedFiles.of(read_files(spark, path), schema)
+    if quarantine is None:
+        return parsed.strict().accepted
+    parsed = parsed.stored()
+    set_aside(parsed.rejected, quarantine, "rejected_records")
+    return parsed.accepted

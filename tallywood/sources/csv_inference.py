@@ -8,7 +8,9 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, Struc
 
 from tallywood.frames import aggregate, gather_report, small_frame, union_all
 from tallywood.functions.csv_text import typed
-from tallywood.functions.sql import array_of
+from tallywood.functions.sql import Sql, array_of, constant_array
+
+MAX_COLUMNS = 10_000
 
 KINDS = ("missing", "integer", "decimal", "boolean", "text")
 
@@ -28,6 +30,33 @@ _TYPE_OF_COLUMN = """CASE
 END"""
 
 
+def column_keys(names: Sql) -> Sql:
+    """Tell a header's columns apart: each name follows its number of earlier uses and a colon."""
+    earlier_uses = f"size(filter(slice({names}, 1, place), other -> other = name))"
+    return f"transform({names}, (name, place) -> concat({earlier_uses}, ':', name))"
+
+
+def keys_of(names: Sequence[str]) -> list[str]:
+    """The `column_keys` of a list of names."""
+    return [f"{names[:place].count(name)}:{name}" for place, name in enumerate(names)]
+
+
+def positions_of(names: Sequence[str], header_keys: Sql) -> Sql:
+    """Where a header has each of the named columns, from 0; -1 where it lacks one."""
+    wanted = constant_array(keys_of(names), "string")
+    return f"transform({wanted}, key -> int(array_position({header_keys}, key)) - 1)"
+
+
+def all_names(headers: DataFrame, order: str) -> list[str]:
+    """The columns that any of the headers' `keys` name, in the order of their first appearance."""
+    named = headers.selectExpr(order, "posexplode(keys) AS (place, key)")
+    firsts = aggregate(named, ["key"], f"min(struct({order}, place)) AS first")
+    found = firsts.orderBy("first").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers name over {MAX_COLUMNS} columns; do the files have any?")
+    return [row.key.partition(":")[2] for row in found]
+
+
 def count_kinds(split: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count each kind of value per column of `split_records`, and give the `inferred_type`.
 

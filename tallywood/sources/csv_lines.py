@@ -4,17 +4,25 @@ The functions here work on a table of lines: `line_id` (rising in file order), `
 `line_no` (1 is the header) and `raw_line`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate, spread
+from tallywood.frames import aggregate, evaluated_once, spread
 from tallywood.functions import csv_text
 from tallywood.functions.sql import constant_array
 from tallywood.operators.joins import lookup, measure
 from tallywood.operators.ranking import running_totals, with_position
-from tallywood.sources.csv_inference import count_kinds, schema_of
+from tallywood.sources.csv_inference import (
+    all_names,
+    column_keys,
+    count_kinds,
+    positions_of,
+    schema_of,
+)
 from tallywood.sources.csv_records import ParsedRecords, split_records, type_records, value_columns
-from tallywood.sources.tables import is_table
+from tallywood.sources.tables import is_table, set_aside
 from tallywood.storage import checkpoint
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, raw_line string"
@@ -74,7 +82,28 @@ class ParsedLines(ParsedRecords):
     @classmethod
     def of(cls, lines: DataFrame, schema: StructType) -> "ParsedLines":
         """Judge lines whose fields are the columns of `schema`, in order."""
-        split = split_records(spread(lines), "raw_line", str(len(schema)), range(len(schema)))
+        return cls._judging(_split_in_order(lines, len(schema)), schema)
+
+    @classmethod
+    def by_header(
+        cls, lines: DataFrame, schema: StructType | None = None, names: Sequence[str] | None = None
+    ) -> "ParsedLines":
+        """Judge lines whose fields are named by their own file's header.
+
+        A column that a file lacks is null there. Without a schema, the columns are all that any
+        header names, with inferred types. `names` are what the headers call the schema's columns.
+        """
+        headers = evaluated_once(lines.where(_IS_HEADER), names=_HEADER_NAMES).selectExpr(
+            "line_id", "file_name", f"{column_keys('names')} AS keys"
+        )
+        names = names or (all_names(headers, "line_id") if schema is None else schema.names)
+        split = _split_by_header(lines, headers, names)
+        if schema is None:
+            schema = schema_of(count_kinds(split.where(_IS_DATA), names), reserved=["line_id"])
+        return cls._judging(split, schema)
+
+    @classmethod
+    def _judging(cls, split: DataFrame, schema: StructType) -> "ParsedLines":
         judged = type_records(split, schema).selectExpr(
             "line_id",
             "file_name",
@@ -111,10 +140,29 @@ class ParsedLines(ParsedRecords):
         )
 
 
-def mismatched_headers(lines: DataFrame, schema: StructType) -> DataFrame:
-    """List the files whose header doesn't name exactly the columns of `schema`, in order."""
+def _split_in_order(lines: DataFrame, n_columns: int) -> DataFrame:
+    return split_records(spread(lines), "raw_line", str(n_columns), range(n_columns))
+
+
+def _split_by_header(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Only files with a header other than `names` are looked up, and usually there are none."""
+    in_order = constant_array(range(len(names)), "int")
+    layouts = aggregate(headers, ["file_name"], "min_by(keys, line_id) AS keys").selectExpr(
+        "file_name", f"{positions_of(names, 'keys')} AS positions", "size(keys) AS n_names"
+    )
+    differs = f"positions != {in_order} OR n_names != {len(names)}"
+    unusual = measure(checkpoint(layouts.where(differs)))
+    if not unusual.n_rows:
+        return _split_in_order(lines, len(names))
+    positions = [f"coalesce(positions[{i}], {i})" for i in range(len(names))]
+    placed = lookup(spread(lines), unusual, ["file_name"])
+    return split_records(placed, "raw_line", f"coalesce(n_names, {len(names)})", positions)
+
+
+def mismatched_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """List the files whose header doesn't have exactly these names, in order."""
     is_sound = csv_text.covers_record(csv_text.raw_fields("raw_line"), "raw_line")
-    matches = f"{is_sound} AND {_HEADER_NAMES} = {constant_array(schema.names, 'string')}"
+    matches = f"{is_sound} AND {_HEADER_NAMES} = {constant_array(names, 'string')}"
     mismatched = lines.where(f"{_IS_HEADER} AND NOT ({matches})")
     return mismatched.selectExpr("file_name", "raw_line AS header")
 
@@ -126,16 +174,14 @@ def header_names(lines: DataFrame) -> list[str]:
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """Infer each column's type from all its values, with the count of each kind of value."""
+    """Infer each column's type and count its kinds of value, for files that share one header."""
     names = header_names(lines)
-    data = spread(lines).where(_IS_DATA)
-    split = split_records(data, "raw_line", str(len(names)), range(len(names)))
-    return count_kinds(split, names)
+    return count_kinds(_split_in_order(lines, len(names)).where(_IS_DATA), names)
 
 
 def infer_schema(lines: DataFrame) -> StructType:
-    """The schema that `infer_types` arrives at. Without a header it has no columns."""
-    return schema_of(infer_types(lines), reserved=["line_id"])
+    """Every column that a header names, with the type that fits its values in all files."""
+    return ParsedLines.by_header(lines).schema
 
 
 def index_rows(lines: DataFrame) -> DataFrame:
@@ -148,7 +194,16 @@ def index_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read the loadable lines of a CSV input, inferring the column types unless they are given."""
-    lines = read_lines(spark, path)
-    return ParsedLines.of(lines, schema or infer_schema(lines)).accepted
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Read a CSV input by its files' headers, inferring the columns unless they are given.
+
+    Lines that can't be loaded are written to `rejected_lines` in the folder `quarantine`. Without
+    such a folder they are an error.
+    """
+    parsed = ParsedLines.by_header(read_lines(spark, path), schema)
+    if quarantine is None:
+        return parsed.strict("is_data").accepted
+    set_aside(parsed.rejected, quarantine, "rejected_lines")
+    return parsed.accepted

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from tallywood.frames import evaluated_once
 from tallywood.functions import csv_text
 from tallywood.functions.sql import Sql, literal, quoted
-from tallywood.storage import checkpoint
+from tallywood.storage import staged_table
 
 BROKEN_QUOTING = "quoting"
 TOO_MANY_FIELDS = "too_many_fields"
@@ -91,7 +91,14 @@ class ParsedRecords:
 
     def stored(self) -> Self:
         """Parse now and only once, for results that outlive the caller."""
-        return replace(self, judged=checkpoint(self.judged))
+        return replace(self, judged=staged_table(self.judged))
+
+    def strict(self, is_data: Sql = "true") -> Self:
+        """Make it an error to come upon a record that can't be loaded."""
+        message = "concat('Unreadable CSV (', reason, ') in ', file_name, '; name a quarantine')"
+        reason = f"IF({is_data} AND reason IS NOT NULL, raise_error({message}), reason) AS reason"
+        others = [name for name in self.judged.columns if name != "reason"]
+        return replace(self, judged=self.judged.selectExpr(*others, reason))
 
     def _typed_rows(self, condition: Sql, *place: str) -> DataFrame:
         names = zip(value_columns(self.schema), map(quoted, self.schema.names))

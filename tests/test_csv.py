@@ -6,6 +6,7 @@ import random
 from contextlib import contextmanager
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallywood.functions.csv_text import NULL_TOKENS
@@ -13,7 +14,7 @@ from tallywood.plans.loading import csv_read_inferred
 from tallywood.sources import csv_files, csv_lines
 from tallywood.sources.csv_export import write_csv
 from tests.awkward_tables import HOSTILE_TEXTS, NAN
-from tests.support import assert_rows, records, rows
+from tests.support import assert_rows, physical_plan, records, rows
 
 THREE_TEXTS = StructType([StructField(name, StringType()) for name in "abc"])
 
@@ -111,17 +112,44 @@ def test_empty_and_repeated_names_are_made_distinct(frame):
     assert schema.names == ["a", "Unnamed: 1", "a.1", "a.2", "line_id.1"]
 
 
-def test_inferred_reading_keeps_every_soundly_laid_out_line(spark, data_dir):
-    result = csv_read_inferred(spark, data_dir)
-    readers = [{"bigint": int, "double": float, "string": str}[t] for _, t in result.dtypes[1:]]
-    expected = []
-    for line in records(data_dir, "train_csv"):
+def test_inferred_reading_returns_or_quarantines_every_line(spark, data_dir, tmp_path):
+    result = csv_read_inferred(spark, data_dir, str(tmp_path))
+    readers = {name: {"bigint": int, "double": float}.get(t, str) for name, t in result.dtypes}
+    lines = records(data_dir, "train_csv")
+    headers = {line["file_name"]: line["raw_line"] for line in lines if line["line_no"] == 1}
+    expected, rejected = [], []
+    for line in (line for line in lines if line["line_no"] > 1):
+        (names,) = strict_records(headers[line["file_name"]])
         found = strict_records(line["raw_line"])
-        if line["line_no"] > 1 and found and len(found[0]) <= len(readers):
-            texts = zip(readers, found[0] + [""] * len(readers))
-            values = [None if text in NULL_TOKENS else read(text) for read, text in texts]
-            expected.append((line["line_id"], *values))
+        if found and len(found[0]) <= len(names):
+            texts = zip(names, found[0])
+            values = {name: readers[name](text) for name, text in texts if text not in NULL_TOKENS}
+            expected.append((line["line_id"], *map(values.get, result.columns[1:])))
+        elif found != []:
+            rejected.append((line["line_id"], line["raw_line"]))
     assert_rows(result, expected)
+    quarantine = spark.read.parquet(str(tmp_path / "rejected_lines"))
+    assert_rows(quarantine.select("line_id", "raw_line"), rejected)
+
+
+@pytest.mark.parametrize("read", [csv_lines.read_csv, csv_files.read_multiline_csv])
+def test_reordered_extra_and_repeated_columns_load_by_name(spark, tmp_path, read):
+    for name, text in enumerate(["age,fare\n1,2\n", "fare,age\n3.5,4\n", "age,note,age\n5,x,6\n"]):
+        (tmp_path / f"{name}.csv").write_text(text)
+    result = read(spark, str(tmp_path)).drop("line_id", "file_id", "record_no")
+    assert result.columns == ["age", "fare", "note", "age.1"]
+    assert_rows(result, [(1, 2.0, None, None), (4, 3.5, None, None), (5, None, "x", 6)])
+
+    (tmp_path / "3.csv").write_text("age\n7,8\n")
+    with pytest.raises(SparkRuntimeException, match="too_many_fields"):
+        read(spark, str(tmp_path)).collect()
+
+
+def test_only_long_files_are_shuffled(spark, sample_dir):
+    files = csv_files.read_files(spark, f"{sample_dir}/test_csv.parquet")
+    plan = physical_plan(csv_files.ParsedFiles.of(files, THREE_TEXTS).accepted)
+    in_place, shuffled = plan.split("Exchange")
+    assert in_place.count("FileScan") == shuffled.count("FileScan") == 1
 
 
 def test_a_folder_is_numbered_in_file_order_across_splits(spark, tmp_path, many_partitions):
@@ -129,10 +157,11 @@ def test_a_folder_is_numbered_in_file_order_across_splits(spark, tmp_path, many_
     (tmp_path / "b.csv").write_text("other\n\n" + "\n".join(map(str, range(5000, 9000))))
     with small_splits(spark):
         lines = csv_lines.read_lines(spark, str(tmp_path))
-        schema = csv_lines.infer_schema(lines)
+        assert csv_lines.infer_schema(lines).simpleString() == "struct<n:bigint,other:bigint>"
+        schema = StructType.fromDDL("n bigint")
         numbers = rows(lines.orderBy("line_id").select("line_id", "line_no"))
         values = rows(csv_lines.ParsedLines.of(lines, schema).accepted.orderBy("line_id"))
-        ((file_name, header),) = rows(csv_lines.mismatched_headers(lines, schema))
+        ((file_name, header),) = rows(csv_lines.mismatched_headers(lines, schema.names))
     assert numbers == list(enumerate([*range(1, 5002), *range(1, 4003)], 1))
     assert [n for _, n in values] == list(range(9000))
     assert file_name.endswith("/b.csv") and header == "other"
@@ -145,7 +174,7 @@ def test_a_folder_of_whole_files_is_matched_by_header(spark, tmp_path):
     accepted = csv_files.ParsedFiles.of(files, THREE_TEXTS).accepted
     assert_rows(accepted, [(1, 0, "é", None, "x\r\ny"), (2, 0, None, "z", None)])
     layouts = [("c,a", 1, 1, "b", ""), ("b,extra", 1, 1, "a,c", "extra")]
-    assert_rows(csv_files.layouts(files, THREE_TEXTS), layouts)
+    assert_rows(csv_files.layouts(files, THREE_TEXTS.names), layouts)
 
 
 def test_types_are_inferred_across_files_with_quoted_line_breaks(spark, tmp_path):

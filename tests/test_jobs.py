@@ -4,12 +4,16 @@ import csv
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallywood import __main__ as command_line
 from tallywood import storage
 from tallywood.jobs import cleaning, inspection, reporting
+from tallywood.operators.preparation import Preparation
 from tallywood.passengers import COLUMNS
+from tallywood.plans import loading, preparing
 from tallywood.trees.model import TreeModel
+from tests.support import Stopped, assert_rows, records, rows
 
 TRAIN = f"""{",".join(COLUMNS)}
 1,0,3,"Ash, Mr. A",male,20,1,0,t1,8.5,,S,1
@@ -109,6 +113,79 @@ def test_the_command_line_trains_and_scores(spark, folder, monkeypatch, capsys):
     assert [line[:3] for line in predictions] == [["1", "0", "21"], ["1", "2", "23"]]
 
 
+def test_other_headers_are_mapped_and_absent_columns_reported(spark, folder, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    people = [f"{age},{fate}" for age in range(9) for fate in ("male,0", "female,1")]
+    (folder / "train.csv").write_text("\n".join(["Age,Sex,Survived", *people]))
+    (folder / "test.csv").write_text("PassengerId,Sex\n1,male\n2,female\n")
+    inputs = [f"--train={folder}/train.csv", f"--test={folder}/test.csv", f"--output={folder}"]
+    headers = ["passenger_id=PassengerId", "survived=Survived", "sex=Sex", "age=Age"]
+    command_line.main(["score", *inputs, "--headers", *headers])
+    assert [line[2:] for line in csv_lines(folder / "predictions")[1:]] == [["1", "0"], ["2", "1"]]
+    ((absent,),) = stored(folder / "layouts", "absent_columns")
+    assert "Age" in absent.split(",") and "Sex" not in absent.split(",")
+
+
+def test_the_label_features_limits_and_evaluation_input_can_be_chosen(spark, folder, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    common = [f"--train={folder}/train.csv", f"--output={folder}", "--label=pclass"]
+    common += ["--max-depth=2", "--min-leaf-rows=1", "--features", "fare"]
+    command_line.main(["train", *common])
+    nodes = stored(folder / "node_report", "node_path", "threshold", "prediction")
+    leaves = {("L", None, 3), ("RL", None, 2), ("RR", None, 1)}
+    assert set(nodes) == {("", 12.5, 3), ("R", 25.0, 1), *leaves}
+
+    (folder / "other.csv").write_text(f"{','.join(COLUMNS)}\n1,,3,,,,,,,5\n2,,3,,,,,,,99\n")
+    command_line.main(["study", *common, f"--evaluate={folder}/other.csv"])
+    study = stored(folder / "pruning_study", "train_accuracy", "test_accuracy")
+    assert study == [(1.0, 0.5), (0.8, 0.5), (0.5, 1.0)]
+    with pytest.raises(SystemExit):
+        command_line.main(["train", *common, "height"])
+
+
+@pytest.mark.parametrize("name", ["inspect", "report", "clean", *command_line.TREE_JOBS])
+def test_a_job_that_was_stopped_can_be_run_again(spark, folder, name):
+    job = command_line.JOBS[name]
+    inputs = [str(folder / f"{kind}.csv") for kind in job.inputs]
+
+    def run(output):
+        result = rows(job.run(spark, *inputs, str(folder / output)))
+        return result, sorted(path.name for path in (folder / output).iterdir())
+
+    def stopping(write):
+        def write_half(writer, path, **options):
+            write(writer, path, **options)
+            if not path.endswith(("rejected_lines", "rejected_records", "headers", "layouts")):
+                (folder / path / "part-99999").write_text("left over from a task")
+                raise Stopped
+
+        return write_half
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        for kind in "parquet", "csv":
+            patch.setattr(DataFrameWriter, kind, stopping(getattr(DataFrameWriter, kind)))
+        run("resumed")
+    (resumed, outputs), (fresh, fresh_outputs) = run("resumed"), run("fresh")
+    assert_rows(resumed, fresh)
+    assert outputs == fresh_outputs
+
+
+def test_stored_dictionaries_read_back(spark, awkward_dir, tmp_path):
+    listed = preparing.category_dictionary(spark, awkward_dir, str(tmp_path))
+    assert_rows(Preparation.load(spark, str(tmp_path)).dictionary(spark), listed)
+    preparing.encode_tickets(spark, awkward_dir, str(tmp_path))
+    tickets = sorted({row["ticket"] for row in records(awkward_dir, "passengers")} - {None})
+    assert_rows(stored(tmp_path / "ticket_dictionary", "code", "category"), enumerate(tickets))
+
+
+def test_typed_reading_stores_the_headers_that_differ(spark, frame, tmp_path):
+    lines = [(1, "usual", 1, ",".join(COLUMNS)), (2, "other", 1, "id,name")]
+    schema = "line_id long, file_name string, line_no long, raw_line string"
+    frame(schema, lines).write.parquet(str(tmp_path / "train_csv.parquet"))
+    loading.csv_read_typed(spark, str(tmp_path), str(tmp_path))
+    assert stored(tmp_path / "mismatched_headers", "file_name", "header") == [("other", "id,name")]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.new_folder(spark, "purpose")
 
