@@ -107,7 +107,7 @@ class CompressionJudge:
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self._toxic, self._ordinary = _compressor(toxic), _compressor(ordinary)
-        self._gains = Memo(lambda words: [*map(self.best_gain, words)], pa.int16())
+        self._gains = Memo.word_by_word(self.best_gain, pa.int16())
 
     def best_gain(self, text: str) -> int:
         """The most bytes that the toxic dictionary saves on any window of a text."""

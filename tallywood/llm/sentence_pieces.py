@@ -36,7 +36,7 @@ class PieceCodec:
 
     def __init__(self, pieces: dict, surfaces: list[bytes], byte_ids: list[int], end_id: int):
         encoder = PrefixTableEncoder(pieces, byte_ids)
-        self._ids_of_words = Memo(lambda words: [*map(encoder.encode, words)], pa.list_(pa.int32()))
+        self._ids_of_words = Memo.word_by_word(encoder.encode, pa.list_(pa.int32()))
         self._surfaces = pa.array(surfaces)
         self._is_silent = np.array([not surface for surface in surfaces])
         self._opens_word = np.array([surface.startswith(b" ") for surface in surfaces])

@@ -3,10 +3,12 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +17,11 @@ from tallywood.llm.arrays import flat_bytes, list_offsets, lists
 from tallywood.llm.tasks import PerWorker
 from tallywood.llm.words import Memo, pre_tokens, regrouped
 
+# A plain word starts with a blank and ends without one, so it can stand between two dividers.
+_DIVIDER = " ^"
+_PLAIN_WORD = r"^[ \n][^^]*[^^\pZ\pC]$"
+_WORDS_PER_STRING = 64
+
 _PROBE = "It's  12 o'clock, isn't it?\n\n  Ça\xa0 va \t très bien. \n"
 
 
@@ -32,7 +39,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids_of_words = Memo(self.library_ids, pa.list_(pa.int32()))
+        (self._divider_ids,) = self.library_ids([_DIVIDER])
+        self.ids_of_words = Memo(self._ids_of_new_words)
 
     def library_ids(self, texts: list[str]) -> list[list[int]]:
         """The library's own ids, without special tokens added."""
@@ -44,6 +52,24 @@ class Encoder:
         words = pre_tokens(texts)
         return regrouped(self.ids_of_words(words.flatten()), words)
 
+    def _ids_of_new_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
+        ids = [self._in_strings(words.filter(is_plain)), self._singly(words.filter(~is_plain))]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _singly(self, words: pa.Array) -> pa.ListArray:
+        return pa.array(self.library_ids(words.to_pylist()), pa.list_(pa.int32()))
+
+    def _in_strings(self, words: pa.Array) -> pa.ListArray:
+        """Strung together, with a divider after each, words cost the library much less."""
+        strings = batched(words.to_numpy(False), _WORDS_PER_STRING)
+        encoded = self.library_ids([_DIVIDER.join([*string, ""]) for string in strings])
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(dividers) != len(words):
+            return self._singly(words)
+        return lists(np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words))))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -57,7 +83,9 @@ class Vocabulary:
         """Read a tokenizer's JSON file. One whose tokens span words is refused."""
         definition = Path(path).read_text(encoding="utf-8")
         encoder = Encoder(definition)
-        if encoder.encode(pa.array([_PROBE])).to_pylist() != encoder.library_ids([_PROBE]):
+        words = pre_tokens(pa.array([_PROBE])).flatten().view(pa.string()).to_pylist()
+        whole, *parts = encoder.library_ids([_PROBE, *words])
+        if whole != [*chain.from_iterable(parts)]:
             raise ValueError(f"The tokenizer in {path} doesn't encode words independently")
         return cls(definition, encoder.tokenizer.get_vocab_size())
 

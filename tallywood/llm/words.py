@@ -1,6 +1,6 @@
 """Cutting batches of texts into words, and doing costly work only once per distinct word."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -80,13 +80,18 @@ class Memo:
     older half, since frequent words are the first to be met.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], result_type: pa.DataType):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
         self._words = pa.array([b""])
-        self._results = pa.array(compute([""]), result_type)
+        self._results = compute(pa.array([""]))
         self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
         self._rows = np.zeros(1, np.int32)
 
+    @classmethod
+    def word_by_word(cls, compute: Callable[[str], object], result_type: pa.DataType) -> "Memo":
+        """A memo of a function that takes one word rather than an array."""
+        return cls(lambda words: pa.array([*map(compute, words.to_numpy(False))], result_type))
+
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each of `words`, which are non-empty UTF-8 bytes."""
         self._make_room()
@@ -104,13 +109,12 @@ class Memo:
         new = np.flatnonzero(pc.not_equal(self._words.take(rows), words).to_numpy(False))
         rows[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        results = [self._results]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new_words[start : start + _WORDS_PER_CALL].to_pylist()
-            computed = self._compute([word.decode(errors="replace") for word in some])
-            results.append(pa.array(computed, self._results.type))
+        results = [
+            self._compute(new_words.slice(start, _WORDS_PER_CALL).view(pa.string()))
+            for start in range(0, len(new), _WORDS_PER_CALL)
+        ]
         self._words = pa.concat_arrays([self._words, new_words])
-        self._results = pa.concat_arrays(results)
+        self._results = pa.concat_arrays([self._results, *results])
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._rows = np.insert(self._rows, slots[new], rows[new])
         return rows

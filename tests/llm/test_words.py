@@ -10,7 +10,7 @@ from tallywood.llm.arrays import bounded_slices
 from tallywood.llm.tokenizing import Encoder, Vocabulary
 from tests.llm.samples import ODD_TEXTS
 
-TEXTS = st.lists(st.text("ab B'sé1.\n\t\r\xa0\x00\N{IDEOGRAPHIC SPACE}", max_size=30), max_size=5)
+TEXTS = st.lists(st.text("ab B'sé1.^\n\t\r\xa0\x00\N{IDEOGRAPHIC SPACE}", max_size=30), max_size=5)
 
 
 @given(TEXTS)
@@ -31,6 +31,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(request, name):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == encoder.library_ids(texts)
 
     agrees(ODD_TEXTS[1:])
+    agrees([" ".join(f"w{n} ^ a^b ^^" for n in range(300))])
     settings(deadline=None, max_examples=300)(given(TEXTS)(agrees))()
 
 
@@ -45,7 +46,7 @@ def test_a_tokenizer_that_looks_across_words_is_refused(tmp_path, byte_vocabular
 def test_a_full_memo_forgets_words_but_stays_right(monkeypatch):
     monkeypatch.setattr(words, "MEMO_WORDS", 20)
     asked = []
-    memo = words.Memo(lambda some: [asked.append(word) or len(word) for word in some], pa.int64())
+    memo = words.Memo.word_by_word(lambda word: asked.append(word) or len(word), pa.int64())
     for lengths in ([1, 2, 1], [2, 1], range(1, 40), range(50, 0, -1), []):
         assert memo(pa.array([b"x" * n for n in lengths], pa.binary())).to_pylist() == [*lengths]
     assert asked.count("x") == 1
