@@ -100,8 +100,9 @@ def stored_token_digests(spark: SparkSession, data_dir: str, folder: str | None
     folder = folder or new_folder(spark, "tokens")
     vocabulary = Vocabulary.load(vocabulary_path(WORD_VOCABULARY))
     write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary, STORED_END_ID)
-    stored = read_token_files(spark, folder).withColumn("digest", _digest("ids"))
-    return stored.select("doc_id", "start", "digest.n_tokens", "digest.ids_crc32")
+    return read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
@@ -116,22 +117,21 @@ def packed_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "start",
         "length",
-        _digest("ids").ids_crc32.alias("ids_crc32"),
+        _crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",
     )
 
 
-def _digest(column: str) -> Column:
-    """The number of ids, and the CRC-32 of them as little-endian unsigned 32-bit integers."""
+def _crc32(column: str) -> Column:
+    """The CRC-32 of an array of ids, as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("n_tokens bigint, ids_crc32 bigint")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("bigint")
+    def crc32(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists in batches:
             ids, offsets = id_lists.flatten().to_numpy().view("<u4"), list_offsets(id_lists)
             sums = [zlib.crc32(ids[start:end]) for start, end in zip(offsets, offsets[1:])]
-            columns = [offsets[1:] - offsets[:-1], pa.array(sums, pa.int64())]
-            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_crc32"])
+            yield pa.array(sums, pa.int64())
 
-    return digest(column)
+    return crc32(column)

@@ -104,25 +104,32 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(escape_glob(child(folder, "manifest")))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return each document's doc_id, `start` (the ids of all documents before it) and `ids`."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Return each document's doc_id, `start` (the ids of all documents before it) and `ids`.
+
+    The ids are an array, or with `as_bytes` a string of little-endian unsigned 32-bit integers.
+    """
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, start in zip(batch["content"], batch["start"].to_pylist()):
+                yield from _documents(TokenFile(content.as_buffer()), start, as_bytes)
+
     starts = measure(read_manifest(spark, folder).select("file", "start"))
-    files = lookup(_files(spark, folder), starts, ["file"], "inner")
-    return files.mapInArrow(_documents, "doc_id bigint, start bigint, ids array<int>")
+    return lookup(_files(spark, folder), starts, ["file"], "inner").mapInArrow(
+        documents, f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}"
+    )
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content, file_start in zip(batch["content"], batch["start"].to_pylist()):
-            file = TokenFile(content.as_buffer())
-            boundaries = file.boundaries.select(np.arange(len(file) + 1)).view(np.int64)
-            for rows in bounded_slices(np.diff(boundaries), CHUNK_BYTES // 4):
-                offsets = boundaries[rows.start : rows.stop + 1]
-                ids = file.ids[offsets[0] : offsets[-1]].astype(np.int32)
-                yield pa.record_batch(
-                    {
-                        "doc_id": pa.array(file.doc_ids(np.arange(rows.start, rows.stop))),
-                        "start": file_start + offsets[:-1],
-                        "ids": lists(ids, offsets - offsets[0]),
-                    }
-                )
+def _documents(file: TokenFile, file_start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
+    boundaries = file.boundaries.select(np.arange(len(file) + 1)).view(np.int64)
+    for rows in bounded_slices(np.diff(boundaries), CHUNK_BYTES // 4):
+        offsets = boundaries[rows.start : rows.stop + 1]
+        ids = file.ids[offsets[0] : offsets[-1]].astype("<i4")
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(file.doc_ids(np.arange(rows.start, rows.stop))),
+                "start": file_start + offsets[:-1],
+                "ids": (binaries if as_bytes else lists)(ids, offsets - offsets[0]),
+            }
+        )
