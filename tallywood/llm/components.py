@@ -30,22 +30,23 @@ def smallest_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nda
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Return `node` and `root`, the smallest id that it can reach, where that isn't its own.
 
-    Each pass gathers the links of a node to smaller ones, contracts what a task then holds into
-    stars, and points every node at its parent's parent. No step gathers the links that lead to a
-    node, so the root of a huge component is no hot key. Chains shrink geometrically.
+    Each pass contracts the links that a task holds into stars, points every node at its parent's
+    parent, and gathers the links from each node to smaller ones for the next pass. No step gathers
+    the links that lead to a node, so the root of a huge component is no hot key. Chains shrink
+    geometrically. The first pass takes the stored `links` as they lie, a task's fill at a time.
     """
-    links = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
+    links = links.toDF("node", "parent").coalesce(1 + links.count() // MAX_LINKS_IN_MEMORY)
     spent: list[DataFrame] = []
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
-        stars = scratch.table(by_node.mapInArrow(_contracted, LINKS))
+        stars = scratch.table(links.mapInArrow(_contracted, LINKS))
         parents = scratch.table(_parents(stars))
         scratch.release(*spent)
         if parents.where("NOT is_settled").isEmpty():
             scratch.release(stars)
             return parents.select("node", "root")
         above = salted_join(stars, parents.selectExpr("node AS parent", "root"), ["parent"])
-        links, spent = above.selectExpr("node", "coalesce(root, parent) AS parent"), [stars, parents]
+        links = above.selectExpr("node", "coalesce(root, parent) AS parent")
+        links, spent = links.repartition("node").sortWithinPartitions("node"), [stars, parents]
 
 
 def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

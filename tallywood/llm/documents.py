@@ -9,6 +9,7 @@ that share both are one document, whose result each of them gets.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywood.frames import aggregate, spread
 from tallywood.operators.joins import salted_join
@@ -43,11 +44,14 @@ def beside_texts(texts: DataFrame, results: DataFrame, how: str = "inner") -> Da
 
 
 def with_first_id(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add `first_id`, the smallest doc_id among the stored rows with the same `TEXT_DIGEST`."""
+    """Store rows with their `first_id`, the smallest doc_id that has the same `TEXT_DIGEST`."""
+    rows = scratch.table(rows)
     groups = aggregate(rows, ["digest"], "min(doc_id) AS first_id", "max(doc_id) AS last_id")
     copied = scratch.table(groups.where("first_id < last_id").drop("last_id"))
-    joined = salted_join(rows, copied, ["digest"])
-    return joined.selectExpr(*rows.columns, "coalesce(first_id, doc_id) AS first_id")
+    joined = salted_join(rows, copied.hint("merge"), ["digest"]).drop("digest")
+    stored = scratch.table(joined.withColumn("first_id", F.coalesce("first_id", "doc_id")))
+    scratch.release(rows, copied)
+    return stored
 
 
 def revised(docs: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:

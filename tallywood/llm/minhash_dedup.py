@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallywood.frames import aggregate, union_all
-from tallywood.llm.arrays import lists
+from tallywood.llm.arrays import bounded_slices, list_offsets, lists, owners, runs
 from tallywood.llm.components import LINKS, components
 from tallywood.llm.documents import (
     ROW_KEY,
@@ -37,7 +38,6 @@ from tallywood.llm.prob_minhash import Shingles, band_buckets, signatures
 from tallywood.llm.shards import Batches
 from tallywood.llm.tasks import text_chunks, workspace
 from tallywood.operators.joins import salted_join
-from tallywood.operators.ranking import running_totals
 from tallywood.storage import Scratch, staged_table
 
 BLOCK_BYTES = 4 << 20
@@ -84,12 +84,12 @@ def _later_members(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The stored doc_id and class_id of each document that isn't the first of its class."""
     texts = comparable_texts(docs)
     with workspace(docs.sparkSession) as scratch:
-        sketches = with_first_id(scratch.table(_sketches(texts, rule)), scratch)
+        sketches = with_first_id(_sketches(texts, rule), scratch)
         copies = sketches.where("doc_id > first_id").select("doc_id", "first_id")
         candidates = _candidates(sketches.where("doc_id = first_id"), texts, scratch)
         swept = components(_swept_links(candidates, rule, scratch), scratch)
         classed = candidates.join(swept.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
-            *candidates.columns, "coalesce(root, doc_id) AS class_id"
+            *ROW_KEY, "anchor", "buckets", "weight", "coalesce(root, doc_id) AS class_id"
         )
         tiles = beside_texts(candidates, _tiles(_cells(classed, scratch), scratch))
         links = scratch.table(_tile_links(tiles, rule)).union(swept).union(copies)
@@ -121,7 +121,8 @@ def _candidates(sketches: DataFrame, texts: DataFrame, scratch: Scratch) -> Data
         "collect_set(bucket) AS buckets",
         "min(least) AS anchor",
     )
-    return scratch.table(beside_texts(texts, scratch.table(met)).dropDuplicates(ROW_KEY))
+    weight = f"greatest(octet_length(text), {BLOCK_BYTES // BLOCK_ROWS}) AS weight"
+    return scratch.table(beside_texts(texts.dropDuplicates(ROW_KEY), met).selectExpr("*", weight))
 
 
 def _swept_links(candidates: DataFrame, rule: NearDuplicates, scratch: Scratch) -> DataFrame:
@@ -137,19 +138,35 @@ def _swept_links(candidates: DataFrame, rule: NearDuplicates, scratch: Scratch)
         left = left.join(sweeps[-1].selectExpr("node AS class_id"), "class_id", "anti")
 
 
+def _members_by_class(batches: Batches) -> Batches:
+    """Cut sorted documents into blocks, and list each block's members by bucket and class."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for rows in bounded_slices(batch["weight"].to_numpy(), BLOCK_BYTES):
+            buckets, members = batch["buckets"][rows], batch[rows].select([*ROW_KEY, "class_id"])
+            keys, row = buckets.flatten().to_numpy(), owners(np.diff(list_offsets(buckets)))
+            order = np.lexsort((members["class_id"].to_numpy()[row], keys))
+            keys, members = keys[order], members.take(row[order])
+            starts, _ = runs(keys, members["class_id"].to_numpy())
+            block += 1
+            yield pa.record_batch(
+                {
+                    "bucket": keys[starts],
+                    "block": np.full(len(starts), block),
+                    "class_id": members["class_id"].take(starts),
+                    "members": lists(members.to_struct_array(), np.append(starts, len(keys))),
+                }
+            )
+
+
 def _cells(classed: DataFrame, scratch: Scratch) -> DataFrame:
     """The `members` of each unsettled bucket by `block`, its minorities apart from the rest."""
-    weight = f"greatest(octet_length(text), {BLOCK_BYTES // BLOCK_ROWS}) AS weight"
-    weighed = classed.selectExpr(*ROW_KEY, "class_id", "anchor", "buckets", weight)
-    placed = running_totals(weighed, [], ["anchor", "class_id", *ROW_KEY], {"end": "weight"})
-    members = placed.selectExpr(
-        "explode(buckets) AS bucket",
-        f"(end - weight) DIV {BLOCK_BYTES} AS block",
-        "class_id",
-        "struct(doc_id, variant, class_id) AS member",
-    )
     by_class = scratch.table(
-        aggregate(members, ["bucket", "block", "class_id"], "collect_list(member) AS members")
+        classed.orderBy("anchor", "class_id", *ROW_KEY).mapInArrow(
+            _members_by_class,
+            "bucket bigint, block bigint, class_id bigint, "
+            "members array<struct<doc_id: bigint, variant: int, class_id: bigint>>",
+        )
     )
     buckets = aggregate(
         by_class,

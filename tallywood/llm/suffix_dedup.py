@@ -85,7 +85,7 @@ def _spans(docs: DataFrame, window: int) -> DataFrame:
     texts = texts.selectExpr("*", "xxhash64(text) AS content")
     with workspace(docs.sparkSession) as scratch:
         described = texts.selectExpr(*ROW_KEY, "content", "octet_length(text) AS n", TEXT_DIGEST)
-        rows = with_first_id(scratch.table(described.distinct()), scratch)
+        rows = with_first_id(described.distinct(), scratch)
         crowds = Crowds.find(texts, lambda chunk: _anchors_per_text(chunk, window))
         (n_bytes,) = only_row(rows, "coalesce(sum(n), 0)")
         shared = scratch.table(_shared_anchors(texts, n_bytes, window, crowds))
