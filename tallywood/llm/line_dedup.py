@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywood.frames import aggregate, evaluated_once
-from tallywood.llm.documents import ROW_KEY, comparable_texts, keyed_texts, revised
+from tallywood.llm.documents import ROW_KEY, beside_texts, comparable_texts, keyed_texts, revised
 from tallywood.llm.line_candidates import FINDINGS, CandidateSearch
-from tallywood.llm.line_prefixes import Jaccard, frequency_levels, prefix_entries, word_counts
+from tallywood.llm.line_prefixes import Jaccard, frequency_levels, prefix_entries
 from tallywood.llm.shards import PACKETS, Batches, Crowds, per_shard, shard_count
 from tallywood.llm.tasks import text_chunks, workspace
 from tallywood.llm.words import word_sets
@@ -53,7 +53,7 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
 
 def _shortened(rows: DataFrame, removals: DataFrame) -> DataFrame:
-    split = evaluated_once(rows.join(removals, ROW_KEY, "left"), lines=_LINES)
+    split = evaluated_once(beside_texts(rows, removals, "left"), lines=_LINES)
     return split.withColumn("text", F.expr(f"IF(removed IS NULL, text, {_KEPT_TEXT})"))
 
 
@@ -61,14 +61,14 @@ def _removals(docs: DataFrame, threshold: float) -> DataFrame:
     """The stored doc_id, variant and removed line numbers of each document that loses any."""
     spark, jaccard, texts = docs.sparkSession, Jaccard.at_least(threshold), comparable_texts(docs)
     with workspace(spark) as scratch:
-        counts = word_counts(texts)
-        levels = spark.sparkContext.broadcast(frequency_levels(counts))
+        table, n_words = frequency_levels(texts)
+        levels = spark.sparkContext.broadcast(table)
 
         def entries_of(chunk: pa.RecordBatch):
             return prefix_entries(chunk, levels.value, jaccard)
 
         crowds = Crowds.find(texts, lambda chunk: (some["word"] for some in entries_of(chunk)))
-        n_entries = int(counts.sum(dtype=float) * (1.05 - threshold))
+        n_entries = int(n_words * (1.05 - threshold))
         n_shards = shard_count(spark, n_entries, ENTRIES_PER_SHARD)
         quick = CandidateSearch(jaccard, crowds, n_shards, QUICK_HITS)
 
@@ -87,7 +87,7 @@ def _removals(docs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _findings(entries: DataFrame, search: CandidateSearch) -> DataFrame:
-    return per_shard(entries, search.findings, from_arrow_schema(FINDINGS).toDDL())
+    return per_shard(entries, search.n_shards, search.findings, from_arrow_schema(FINDINGS).toDDL())
 
 
 def _full_findings(findings: DataFrame, doubtful: DataFrame, search: CandidateSearch) -> DataFrame:
@@ -134,7 +134,7 @@ def _lines_in(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = aggregate(named, ROW_KEY, "collect_set(line_no) AS numbers")
     picked = "transform(numbers, n -> named_struct('line_no', n, 'words', lines[n]))"
     return (
-        evaluated_once(texts.join(wanted, ROW_KEY), lines=_LINES)
+        evaluated_once(beside_texts(texts, wanted), lines=_LINES)
         .selectExpr(*ROW_KEY, f"inline({picked})")
         .selectExpr("struct(doc_id, variant, line_no) AS line", "words")
     )

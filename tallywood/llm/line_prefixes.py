@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallywood.llm.arrays import list_offsets, mix, owners, ranges, runs, starts_run
-from tallywood.llm.shards import PACKETS, Batches, packets, per_shard, records_of, unpacked
+from tallywood.llm.shards import PACKETS, Batches, packets, records_of, unpacked
 from tallywood.llm.tasks import text_chunks
 from tallywood.llm.words import word_hashes
 
@@ -87,9 +87,10 @@ def prefix_length(size, overlap):
     return size - overlap + hits_needed(overlap)
 
 
-def word_counts(texts: DataFrame) -> np.ndarray:
+def frequency_levels(texts: DataFrame) -> tuple[np.ndarray, int]:
     """Count all words of the corpus in four million counters, by their hashes.
 
+    Returns a byte per counter, which rises by six whenever its count doubles, and the sum of all.
     Words that share a counter seem more frequent than they are. That can cost time but never a
     match, since any one order of the words will do, and it keeps the table's size fixed.
     """
@@ -102,23 +103,20 @@ def word_counts(texts: DataFrame) -> np.ndarray:
         stripe, counter = np.divmod(used, 1 << _STRIPE_BITS)
         yield packets(records_of(_COUNT, counter=counter, n=counts[used]), stripe)
 
-    def summed(stripe: int, batches: Batches) -> Batches:
+    def summed(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _STRIPE_BITS, np.int64)
         for batch in batches:
             partial = unpacked([batch], _COUNT)
             np.add.at(counts, partial["counter"], partial["n"].copy())
-        yield pa.record_batch({"stripe": [stripe], "counts": [counts.astype("<f4").tobytes()]})
-
-    partial = texts.select("text").mapInArrow(counted, PACKETS)
-    table = np.zeros(1 << _COUNTER_BITS, np.float32).reshape(-1, 1 << _STRIPE_BITS)
-    for stripe, counts in per_shard(partial, summed, "stripe bigint, counts binary").collect():
-        table[stripe] = np.frombuffer(counts, "<f4")
-    return table.ravel()
-
-
-def frequency_levels(counts: np.ndarray) -> np.ndarray:
-    """One byte per counter, which rises by six whenever the count doubles."""
-    return np.minimum(6 * np.log2(1 + counts), 255).astype(np.uint8)
+        levels = np.minimum(6 * np.log2(1 + counts), 255).astype(np.uint8).tobytes()
+        yield pa.record_batch({"stripe": [key[0].as_py()], "levels": [levels], "n": [counts.sum()]})
+
+    by_stripe = texts.select("text").mapInArrow(counted, PACKETS).groupBy("shard")
+    stripes = by_stripe.applyInArrow(summed, "stripe bigint, levels binary, n bigint").collect()
+    table = np.zeros(1 << _COUNTER_BITS, np.uint8).reshape(-1, 1 << _STRIPE_BITS)
+    for stripe, levels, _ in stripes:
+        table[stripe] = np.frombuffer(levels, np.uint8)
+    return table.ravel(), sum(stripe.n for stripe in stripes)
 
 
 def _counters(hashes: np.ndarray) -> np.ndarray:

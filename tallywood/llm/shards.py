@@ -5,6 +5,7 @@ shard, and another task unpacks them. The number of shards grows with the data,
 memory. Keys that would crowd their shard are found beforehand, for the operators to split.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -17,13 +18,14 @@ from tallywood.frames import aggregate
 from tallywood.llm.arrays import flat_bytes, is_among, runs
 from tallywood.llm.tasks import text_chunks
 
-PACKETS = "shard bigint, records binary"
+PACKETS = "shard int, records binary"
 
 MAX_RECORDS_PER_KEY = 2000
 MAX_CROWDED_KEYS = 250_000
 
 _SIGHTINGS_OF_A_CROWD = 40
-_SMALLEST_SHARE = 32
+_SMALLEST_SHARE = 16
+_SHARDS_PER_TASK = 4
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,8 +33,11 @@ Batches = Iterator[pa.RecordBatch]
 def shard_count(spark: SparkSession, n_records: int, per_shard: int) -> int:
     """Enough shards for `per_shard` records each, and smaller ones if partitions would be idle."""
     needed = n_records / per_shard
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return 1 + int(max(needed, min(4 * n_partitions, _SMALLEST_SHARE * needed)))
+    return math.ceil(max(1, needed, min(_n_partitions(spark), _SMALLEST_SHARE * needed)))
+
+
+def _n_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def records_of(record_type: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -50,7 +55,7 @@ def packets(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     grid = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
     cells = [grid[start : start + n].T.tobytes() for start, n in zip(starts, lengths)]
     return pa.record_batch(
-        {"shard": shards[order[starts]].astype(np.int64), "records": pa.array(cells, pa.binary())}
+        {"shard": shards[order[starts]].astype(np.int32), "records": pa.array(cells, pa.binary())}
     )
 
 
@@ -65,13 +70,19 @@ def unpacked(batches: Iterable[pa.RecordBatch], record_type: np.dtype) -> np.nda
     return records
 
 
-def per_shard(packed: DataFrame, work: Callable[[int, Batches], Batches], schema: str) -> DataFrame:
-    """Call `work` with each shard's number and its rows of `PACKETS`."""
+def per_shard(
+    packed: DataFrame, n_shards: int, work: Callable[[int, Batches], Batches], schema: str
+) -> DataFrame:
+    """Call `work` with each shard's number and its rows of `PACKETS`.
+
+    Shards are dealt to the tasks in turn. By their hashes, some tasks would get twice their share.
+    """
 
     def call(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return work(key[0].as_py(), batches)
 
-    return packed.groupBy("shard").applyInArrow(call, schema)
+    n_tasks = max(min(n_shards, _n_partitions(packed.sparkSession)), n_shards // _SHARDS_PER_TASK)
+    return packed.repartitionById(n_tasks, "shard").groupBy("shard").applyInArrow(call, schema)
 
 
 class Crowds(NamedTuple):

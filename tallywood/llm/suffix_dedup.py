@@ -107,8 +107,8 @@ def _shared_anchors(texts: DataFrame, n_bytes: int, window: int, crowds: Crowds)
     n_shards = shard_count(texts.sparkSession, n_anchors, ANCHORS_PER_SHARD)
     census = AnchorCensus(window, crowds, n_shards)
     seen = texts.select("content", "text").mapInArrow(census.sightings, PACKETS)
-    shared = per_shard(seen, census.shared, PACKETS)
-    return per_shard(shared, census.by_text, "content bigint, shared binary")
+    shared = per_shard(seen, n_shards, census.shared, PACKETS)
+    return per_shard(shared, n_shards, census.by_text, "content bigint, shared binary")
 
 
 def _matched_spans(texts: DataFrame, marks: DataFrame, window: int, crowds: Crowds) -> DataFrame:
@@ -118,8 +118,9 @@ def _matched_spans(texts: DataFrame, marks: DataFrame, window: int, crowds: Crow
     n_shards = shard_count(spark, n_contexts * (longest_run(window) + 1) // 2, SUFFIXES_PER_SHARD)
     search = RepeatSearch(window, crowds, n_shards, shard_count(spark, n_contexts, SPANS_PER_SHARD))
     contexts = beside_texts(texts, marks).mapInArrow(search.contexts, PACKETS)
-    spans = per_shard(contexts, search.matches, PACKETS)
-    return per_shard(spans, search.by_document, f"doc_id bigint, variant int, spans {SPANS_TYPE}")
+    spans = per_shard(contexts, n_shards, search.matches, PACKETS)
+    schema = f"doc_id bigint, variant int, spans {SPANS_TYPE}"
+    return per_shard(spans, search.n_span_shards, search.by_document, schema)
 
 
 def _remainder(join: Callable[[list[bytes]], bytes | str], result_type: pa.DataType) -> Callable:
