@@ -84,7 +84,9 @@ def _stems(word: str) -> Iterable[str]:
     return (word[:length] for length in STEM_LENGTHS if length <= len(word))
 
 
-def _toxic_stems(words: Sequence[str], counts: np.ndarray, is_suspect, toxic_rate: float) -> set[str]:
+def _toxic_stems(
+    words: Sequence[str], counts: np.ndarray, is_suspect: np.ndarray, toxic_rate: float
+) -> set[str]:
     wanted = {stem for at in np.flatnonzero(is_suspect) for stem in _stems(words[at])}
     members = defaultdict(list)
     for at, word in enumerate(words):
@@ -116,7 +118,7 @@ class CompressionJudge:
         return max((len(ordinary) - len(toxic) for ordinary, toxic in lengths), default=0)
 
     def tallies(self, texts: pa.Array, min_gains: Sequence[int]) -> np.ndarray:
-        """For each threshold and text: the words that reach it, the most in a passage, all words."""
+        """By threshold and text: the words that reach it, the most in a passage, all words."""
         words = pre_tokens(texts)
         gains, offsets = self._gains(words.flatten()).to_numpy(), list_offsets(words)
         row = owners(np.diff(offsets))

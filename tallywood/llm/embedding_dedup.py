@@ -143,7 +143,8 @@ def _block_pairs(blocks: DataFrame, grid: Grid) -> DataFrame:
         spans.append(spans[-1] * FAN_OUT)
     pairs = blocks.sparkSession.range(1).selectExpr("id AS one", "id AS other")
     for span in reversed(spans):
-        intervals = aggregate(boxes.frame.selectExpr("*", f"position DIV {span} AS id"), ["id"], box)
+        numbered = boxes.frame.selectExpr("*", f"position DIV {span} AS id")
+        intervals = aggregate(numbered, ["id"], box)
         pairs = (
             pairs.selectExpr(_children("one"), "other")
             .selectExpr("one", _children("other"))
@@ -166,12 +167,12 @@ def _joined(pairs: DataFrame, blocks: DataFrame, grid: Grid) -> DataFrame:
 
     def linked(batches: Batches) -> Batches:
         for batch in batches:
-            for one, other in zip(batch["points"], batch["other_points"]):
+            for one, other in zip(batch["points"], batch["others"]):
                 yield _links(grid, one.values, other.values)
 
     with_one = pairs.join(blocks.selectExpr("serial AS one", "points"), "one")
     with_both = with_one.join(blocks.selectExpr("serial AS other", "points AS others"), "other")
-    return with_both.selectExpr("points", "IF(one = other, NULL, others) AS other_points").mapInArrow(
+    return with_both.selectExpr("points", "IF(one = other, NULL, others) AS others").mapInArrow(
         linked, "point bigint, n_links bigint, node bigint, parent bigint"
     )
 

@@ -41,7 +41,7 @@ class Grid:
         return Sequence(rows, lengths, rows @ self.axes / lengths[:, None])
 
     def cells(self, embeddings: pa.ListArray) -> np.ndarray:
-        """Each vector's cell on every axis. The grid order compares these from the first axis on."""
+        """Each vector's cell on every axis. The grid order compares them in turn."""
         return np.floor(self.sequence(embeddings).places / self.epsilon).astype(np.int32)
 
     def close_pairs(self, left: "Sequence", right: "Sequence") -> Iterator[tuple]:

@@ -84,7 +84,7 @@ class CandidateSearch:
         is_open = self.crowds.parts_of(entries["word"]) > 1
         for later, earlier, slack, overlap in self._hits(entries, keys):
             starts, n_hits = runs(later)
-            is_cut_short = n_hits > (self.max_hits or np.inf)
+            is_cut_short = self._are_too_many(n_hits)
             guesses, listed = starts[is_cut_short], np.repeat(~is_cut_short, n_hits)
             is_open[later[guesses]] = True
             for kind, which in ("hit", listed), ("guess", guesses):
@@ -101,6 +101,9 @@ class CandidateSearch:
                 kept = entries.compress(which)
                 yield _rows(kind, kept, entry=kept.view(f"V{ENTRY.itemsize}").tolist())
 
+    def _are_too_many(self, n_hits: np.ndarray) -> np.ndarray:
+        return n_hits > (np.inf if self.max_hits is None else self.max_hits)
+
     def _hits(self, entries: np.ndarray, keys: np.ndarray) -> Iterator[np.ndarray]:
         """Scan the entries of each probe's word and fitting sizes, in strides that double.
 
@@ -124,7 +127,7 @@ class CandidateSearch:
                 found.append(self._passing(entries, later[near], earlier[near], flips[near]))
                 np.add.at(n_hits, found[-1][0], 1)
                 begin[active] += widths
-                goes_on = (begin[active] < end[active]) & (n_hits[active] <= (self.max_hits or np.inf))
+                goes_on = (begin[active] < end[active]) & ~self._are_too_many(n_hits[active])
                 active, stride = active[goes_on], 2 * stride
             hits = np.hstack(found)
             yield hits[:, np.lexsort((-hits[2], hits[0]))]

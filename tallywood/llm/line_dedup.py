@@ -96,7 +96,9 @@ def _full_findings(findings: DataFrame, doubtful: DataFrame, search: CandidateSe
     return _findings(entries.mapInArrow(search.sent_again, PACKETS), search)
 
 
-def _matched(findings: DataFrame, texts: DataFrame, jaccard: Jaccard, scratch: Scratch) -> DataFrame:
+def _matched(
+    findings: DataFrame, texts: DataFrame, jaccard: Jaccard, scratch: Scratch
+) -> DataFrame:
     """The lines that are copies, or that prove similar to one of their candidates."""
 
     def verified(batches: Batches) -> Batches:

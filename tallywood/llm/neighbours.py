@@ -36,7 +36,7 @@ _PRODUCTS_AT_ONCE = 1 << 21
 
 @dataclass(frozen=True)
 class Search:
-    """What to find. `recall` is measured on up to `n_trial_queries`, chosen by their ids' hashes."""
+    """What to find. `recall` is measured on up to `n_trial_queries`, chosen by hash."""
 
     k: int = 5
     recall: float = 0.96
@@ -44,7 +44,9 @@ class Search:
     n_trial_queries: int = 256
 
 
-def nearest_neighbours(table: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    table: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """For each of `queries`, find the k nearest vectors of `table` that have another id.
 
     Returns query_id, `rank` from 1, vec_id and `score`, the cosine. A query gets fewer than k rows
@@ -55,8 +57,8 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, search: Search = Se
         asked = scratch.table(_one_per_id(queries))
         distinct = scratch.table(aggregate(asked, ["embedding"], "min(vec_id) AS query"))
         found = _nearest_points(points, distinct, search, scratch)
-        askers = salted_join(asked, distinct, ["embedding"], "inner")
-        pairs = salted_join(askers.selectExpr("vec_id AS query_id", "query"), found, ["query"], "inner")
+        askers = salted_join(asked.toDF("query_id", "embedding"), distinct, ["embedding"], "inner")
+        pairs = salted_join(askers.drop("embedding"), found, ["query"], "inner")
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
         return staged_table(
             pairs.selectExpr("query_id", "explode(ids) AS vec_id", "score")
@@ -227,7 +229,8 @@ def _best_in_buckets(points: pa.RecordBatch, queries: pa.RecordBatch, width: int
     for some in bounded_slices(np.add.reduceat(sizes, bounds[:-1]), _PRODUCTS_AT_ONCE // width):
         own = slice(bounds[some.start], bounds[some.stop])
         asker, point = np.repeat(prober[own], sizes[own]), ranges(begin[own], sizes[own])
-        scores = (asked[asker] * stored[point]).sum(axis=1) / (asked_norms[asker] * stored_norms[point])
+        products = (asked[asker] * stored[point]).sum(axis=1)
+        scores = products / (asked_norms[asker] * stored_norms[point])
         best = _leading(asker, scores, ids[point], n_points)
         found.append((asker[best], point[best], scores[best]))
     return map(np.concatenate, zip(*found))

@@ -83,8 +83,8 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int)
 def _places(ranked: DataFrame, plan: Plan) -> DataFrame:
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            window, offset = plan.place(batch["rank"].to_numpy(), batch["length"].to_numpy())
-            yield pa.record_batch({"piece": batch["piece"], "sequence_id": window, "offset": offset})
+            place = plan.place(batch["rank"].to_numpy(), batch["length"].to_numpy())
+            yield pa.record_batch([batch["piece"], *place], ["piece", "sequence_id", "offset"])
 
     narrow = ranked.select("piece", "rank", "length")
     return narrow.mapInArrow(placed, "piece long, sequence_id long, offset long")

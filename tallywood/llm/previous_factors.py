@@ -21,7 +21,7 @@ def fixed_strings(grid: np.ndarray) -> pa.Array:
 def longest_previous_factors(suffixes: np.ndarray, ranks: np.ndarray, least: int = 1) -> np.ndarray:
     """For each suffix, the longest prefix that it shares with any suffix of a smaller rank.
 
-    The suffixes are rows of bytes, cut or padded to one width. Factors under `least` are given as 0.
+    The suffixes are rows of bytes, cut or padded to one width. Factors under `least` count as 0.
     """
     suffix_array = pc.array_sort_indices(fixed_strings(suffixes)).to_numpy().view(np.int64)
     ordered, ranks = suffixes.take(suffix_array, axis=0), ranks[suffix_array]
@@ -36,7 +36,7 @@ def longest_previous_factors(suffixes: np.ndarray, ranks: np.ndarray, least: int
 
 
 def _shared_with_previous_smaller(ranks: np.ndarray, lcp: np.ndarray, least: int) -> np.ndarray:
-    """All suffixes jump leftwards at once along each other's links, keeping the least LCP passed."""
+    """All suffixes jump leftwards at once along each other's links, keeping the least LCP."""
     link, shared = np.arange(len(ranks)) - 1, lcp.copy()
     moving = np.flatnonzero(shared >= least)
     while len(moving := moving[ranks[link[moving]] >= ranks[moving]]):

@@ -53,7 +53,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one, and their numbers."""
     return repeated_lines(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "n_lines", "bigint(size(removed)) AS n_removed", "removed AS removed_lines", "text"
+        "doc_id",
+        "n_lines",
+        "bigint(size(removed)) AS n_removed",
+        "removed AS removed_lines",
+        "text",
     )
 
 
@@ -95,9 +99,11 @@ def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_token_digests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stored_token_digests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
-    folder = folder or new_folder(spark, "tokens")
+    folder = output_dir or new_folder(spark, "tokens")
     vocabulary = Vocabulary.load(vocabulary_path(WORD_VOCABULARY))
     write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary, STORED_END_ID)
     return read_token_files(spark, folder, as_bytes=True).selectExpr(

@@ -163,8 +163,8 @@ class RepeatSearch:
             arrived = np.concatenate([contexts, unpacked([batch], self._context)])
             contexts, settled = self._without_later_copies(arrived)
             yield settled
-        _, anchors, n_sharing = np.unique(contexts["anchor"], return_inverse=True, return_counts=True)
-        contexts = contexts.compress(n_sharing[anchors] > 1)
+        _, anchors, n_alike = np.unique(contexts["anchor"], return_inverse=True, return_counts=True)
+        contexts = contexts.compress(n_alike[anchors] > 1)
         _, distinct, kinds = np.unique(_kinds(contexts), return_index=True, return_inverse=True)
         is_repeat = self._repeated_windows(contexts.take(distinct))[kinds]
         which, at = np.nonzero(np.diff(is_repeat, axis=1, prepend=False, append=False))

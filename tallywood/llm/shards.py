@@ -64,7 +64,8 @@ def unpacked(batches: Iterable[pa.RecordBatch], record_type: np.dtype) -> np.nda
     grids = [np.empty((0, record_type.itemsize), np.uint8)]
     for batch in batches:
         data, offsets = flat_bytes(batch["records"])
-        grids += [cell.reshape(record_type.itemsize, -1).T for cell in np.split(data, offsets[1:-1])]
+        cells = np.split(data, offsets[1:-1])
+        grids += [cell.reshape(record_type.itemsize, -1).T for cell in cells]
     records = np.empty(sum(map(len, grids)), record_type)
     np.concatenate(grids, out=records.view(np.uint8).reshape(-1, record_type.itemsize))
     return records
@@ -86,7 +87,7 @@ def per_shard(
 
 
 class Crowds(NamedTuple):
-    """The keys with over `MAX_RECORDS_PER_KEY` records, ascending, and the parts that each needs."""
+    """Keys with over `MAX_RECORDS_PER_KEY` records, ascending, and their numbers of parts."""
 
     keys: np.ndarray
     n_parts: np.ndarray

@@ -30,7 +30,7 @@ class PerWorker:
     """An object that each Python worker builds once and keeps for its later tasks.
 
     The arguments are broadcast, so they must be plain data of a bounded size, such as a vocabulary.
-    The object may only serve as a cache: a new worker builds it anew and must give the same results.
+    The object is only a cache: a new worker builds it anew and must give the same results.
     """
 
     def __init__(self, spark: SparkSession, build: Callable, *arguments):

@@ -131,7 +131,7 @@ def _leaves(running: np.ndarray, n_leaves: int | None = None) -> np.ndarray:
 
 
 def _updated(tree: CountTree, regions: Sequence[Region], totals: Sequence[np.ndarray]) -> CountTree:
-    """Refill each region's leaves. Only a region that has outgrown them changes the tree's shape."""
+    """Refill each region's leaves. Only one that has outgrown them changes the tree's shape."""
     parts, copied = [], 0
     for (leaves, _), running in zip(regions, totals):
         if len(running) - 1 <= MAX_LEAF_WORDS * len(leaves):

@@ -49,8 +49,8 @@ def write_token_files(
         for part, documents in enumerate(_filled(encoded(batches), max_bytes)):
             data, offsets = flat_bytes(documents["ids"])
             doc_ids = documents["doc_id"].drop_null().to_numpy()
-            content = file_bytes(task, part, data.view(id_type), offsets // id_type.itemsize, doc_ids)
-            yield pa.record_batch({"content": [content]})
+            ids, boundaries = data.view(id_type), offsets // id_type.itemsize
+            yield pa.record_batch({"content": [file_bytes(task, part, ids, boundaries, doc_ids)]})
 
     texts = keyed_texts(docs)
     ordered = texts.orderBy(texts.doc_id.asc_nulls_last(), "variant")

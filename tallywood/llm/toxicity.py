@@ -45,7 +45,11 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 100_000
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = 20_000,
+        max_words: int = 100_000,
     ) -> "ToxicityModel":
         """Learn from the column `toxic` of `labels`, which is 1 or 0 for some doc_ids.
 
@@ -109,8 +113,8 @@ def _word_counts(examples: DataFrame, limit: int, scratch: Scratch) -> tuple:
                 counters[cell].update(set(windows(text)))
             for cell, counter in enumerate(counters):
                 if counter:
-                    cells = [cell] * len(counter)
-                    yield pa.record_batch({"word": [*counter], "cell": cells, "n": [*counter.values()]})
+                    columns = [[*counter], [cell] * len(counter), [*counter.values()]]
+                    yield pa.record_batch(columns, ["word", "cell", "n"])
 
     celled = examples.selectExpr("text", "2 * fold + toxic AS cell")
     by_cell = ", ".join(f"sum(IF(cell = {cell}, n, 0))" for cell in range(2 * N_FOLDS))
@@ -171,8 +175,9 @@ def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, tupl
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = _sigmoid(features @ weights)
-        curvature = features.T * (chances * (1 - chances)) @ features + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, features.T @ (labels - chances) - _RIDGE * weights)
+        slope = features.T @ (labels - chances) - _RIDGE * weights
+        curvature = features.T * (chances * (1 - chances)) @ features
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
         weights += step / max(1, np.abs(step).max() / 2)
     margins = features @ weights
     return float((labels * margins - np.logaddexp(0, margins)).sum()), tuple(weights.tolist())

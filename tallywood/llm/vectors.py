@@ -7,7 +7,6 @@ that is shorter than others counts as padded with zeros. Cosines are computed in
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import FloatType
 
 from tallywood.llm.arrays import list_offsets
 
@@ -20,7 +19,7 @@ IS_USABLE = """coalesce(
 
 def vectors_of(table: DataFrame, *others: str) -> DataFrame:
     """The columns vec_id, embedding and `others`. Single precision stays so, at half the size."""
-    is_single = getattr(table.select("embedding").schema[0].dataType, "elementType", 0) == FloatType()
+    is_single = table.select("embedding").dtypes[0][1] == "array<float>"
     embedding = f"CAST(embedding AS array<{'float' if is_single else 'double'}>) AS embedding"
     return table.selectExpr("CAST(vec_id AS bigint) AS vec_id", embedding, *others)
 

@@ -34,7 +34,7 @@ def _is_blank(data: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash the lower-cased words between ASCII white space; also return each text's offset in them."""
+    """Hash the lower-cased words between ASCII white space; return each text's offset too."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     # Both have one entry per gap between bytes: is there a word on its left, and on its right?
     on_left, on_right = np.zeros((2, len(data) + 1), bool)

@@ -8,7 +8,7 @@ import pyarrow as pa
 SYLLABLES = "ka lo mi nu pe ra si to vu ze é ß ñ".split()
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = "variant shard score kept class_id ids start length rank removed other_2 a.b".split()
+CLASHING_COLUMNS = "variant spans lines number class_id ids start removed other_2 a.b".split()
 
 ODD_TEXTS = [
     None,

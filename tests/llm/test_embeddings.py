@@ -21,9 +21,9 @@ def table(frame, rows):
 def usable(rows):
     """The rows that take part, and the cosines of all their pairs."""
     rows = [
-        row
-        for row in rows
-        if row[0] is not None and row[1] and any(row[1]) and np.isfinite(np.array(row[1], float)).all()
+        (id, vector, label)
+        for id, vector, label in rows
+        if id is not None and vector and any(vector) and np.isfinite(np.array(vector, float)).all()
     ]
     width = max(len(row[1]) for row in rows)
     units = np.array([[*np.divide(v, math.hypot(*v)), *[0] * (width - len(v))] for _, v, _ in rows])
@@ -71,7 +71,8 @@ def clustered_rows(n_rows, width):
     odd = [
         *((-1 - n, rows[0][1], 0) for n in range(30)),
         *((10_000 + n, vector, 0) for n, vector in enumerate(UNUSABLE)),
-        *((10_010 + n, (vectors[1] * 2.0**power).tolist(), 1) for n, power in enumerate([-700, 700])),
+        (10_010, (vectors[1] * 2.0**-700).tolist(), 1),
+        (10_011, (vectors[1] * 2.0**700).tolist(), 1),
         (10_020, rows[2][1][:-1], 2),
         (10_021, rows[0][1], None),
         (None, rows[0][1], 0),
@@ -81,7 +82,8 @@ def clustered_rows(n_rows, width):
 
 
 def sample_vectors(sample_dir):
-    return [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()]
+    stored = pq.read_table(f"{sample_dir}/embeddings.parquet")
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 @pytest.mark.parametrize("block_rows", [2048, 12])
@@ -114,7 +116,8 @@ def test_probes_start_at_the_own_bucket_and_grow_to_all(width):
     family = CrossPolytope(width, n_tables=3, n_bits=9)
     units = np.random.default_rng(18).normal(size=(20, width))
     assert (family.probes(units, 1) == family.keys(units)).all()
-    assert all(set(few) < set(more) for few, more in zip(*(family.probes(units, n) for n in (1, 30))))
+    for few, more in zip(family.probes(units, 4), family.probes(units, 30)):
+        assert set(few) < set(more)
     assert (family.probes(units, 512) == np.arange(3 * 512)).all()
 
 
@@ -123,7 +126,8 @@ def test_neighbours_reach_the_recall_with_exact_scores(frame, monkeypatch, tile_
     monkeypatch.setattr(neighbours, "TILE_ROWS", tile_rows)
     rows = clustered_rows(2000, 24)
     vectors = table(frame, rows)
-    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 10 IN (0, 1, 3)")).collect()
+    asked = vectors.where("vec_id % 10 IN (0, 1, 3)")
+    found = neighbours.nearest_neighbours(vectors, asked).collect()
     query_ids = {id for id, _, _ in rows if id is not None and math.fmod(id, 10) in (0, 1, 3)}
     assert recall(found, neighbours_by_definition(rows, query_ids)) >= 0.9
     assert sorted(row.vec_id for row in found if row.query_id == -30) == [-29, -28, -27, -26, -25]

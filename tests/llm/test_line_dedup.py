@@ -73,7 +73,8 @@ def test_emptied_documents_go_and_other_columns_stay(spark):
     docs = documents(spark, rows)
     cut = line_dedup.without_repeated_lines(docs)
     assert cut.dtypes == docs.dtypes
-    assert bag(cut.collect()) == bag(documents(spark, [rows[0], (2, "d\n\ne"), *rows[3:]]).collect())
+    expected = documents(spark, [rows[0], (2, "d\n\ne"), *rows[3:]])
+    assert bag(cut.collect()) == bag(expected.collect())
 
 
 def test_an_empty_table_and_a_senseless_threshold(spark):

@@ -45,11 +45,11 @@ def repetitive_rows():
     return odd_rows() + list(zip(rng.sample(range(100, 10_000), len(texts)), texts))
 
 
-@given(st.binary(max_size=60).map(lambda data: bytes(1 + byte % 3 for byte in data)), st.integers(1, 7))
+@given(st.text("abc", max_size=60).map(str.encode), st.integers(1, 7))
 @settings(deadline=None)
 def test_previous_factors_equal_the_longest_matches_with_smaller_ranks(text, rank_width):
     suffixes = [text[at:] for at in range(len(text))]
-    grid = np.array([list(suffix.ljust(61, b"\0")) for suffix in suffixes], np.uint8).reshape(-1, 61)
+    grid = np.array(suffixes, "S61").view(np.uint8).reshape(-1, 61)
     expected = [
         max((len(os.path.commonprefix([own, other])) for other in suffixes[:n_before]), default=0)
         for own, n_before in zip(suffixes, np.arange(len(text)) // rank_width * rank_width)

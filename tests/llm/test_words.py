@@ -28,7 +28,8 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(request, name):
     encoder = Encoder(request.getfixturevalue(name).definition)
 
     def agrees(texts):
-        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == encoder.library_ids(texts)
+        found = encoder.encode(pa.array(texts, pa.string()))
+        assert found.to_pylist() == encoder.library_ids(texts)
 
     agrees(ODD_TEXTS[1:])
     agrees([" ".join(f"w{n} ^ a^b ^^" for n in range(300))])
