@@ -46,7 +46,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def _recounted(docs: DataFrame) -> DataFrame:
     kind = dict(docs.dtypes).get("n_chars")
-    return docs.withColumn("n_chars", F.length("text").cast(kind)) if kind in ("int", "bigint") else docs
+    if kind not in ("int", "bigint"):
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(kind))
 
 
 STAGES = [
