@@ -155,7 +155,7 @@ def test_a_job_that_was_stopped_can_be_run_again(spark, folder, name):
     def stopping(write):
         def write_half(writer, path, **options):
             write(writer, path, **options)
-            if not path.endswith(("rejected_lines", "rejected_records", "headers", "layouts")):
+            if "resumed" in path and not path.endswith(("lines", "records", "headers", "layouts")):
                 (folder / path / "part-99999").write_text("left over from a task")
                 raise Stopped
 
