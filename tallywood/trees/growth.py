@@ -12,10 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallywood.frames import aggregate, only_row, union_all
-from tallywood.functions.sql import Sql, array_of, rows_of
+from tallywood.functions.sql import Sql, array_of, literal, rows_of
 from tallywood.operators.joins import Measured, lookup, measure
 from tallywood.session import concurrently
 from tallywood.storage import Scratch, checkpoint
@@ -38,6 +38,7 @@ MIN_CROWN_LEVELS = 2
 
 # Points are stored anew when small nodes leave them, or when they are this many joins from a table.
 MAX_REPLAYED_LEVELS = 4
+MAX_INLINE_SPLITS = 16
 
 # While the crown grows, a `node` is its path in binary after a leading 1, because Spark groups
 # and joins far faster by a number. Nodes too deep for a bigint go by the path itself.
@@ -174,13 +175,27 @@ def _descend(routed: DataFrame, splits: Measured, depth: int, points: Points) ->
         child = f"2 * node + int({goes_right})"
     else:
         child = f"concat({_path(depth)}, IF({goes_right}, 'R', 'L'))"
-    return lookup(routed, splits.narrowed(rules), _CROWN_KEY, "inner").selectExpr(
+    if points.is_one_set and splits.n_rows <= MAX_INLINE_SPLITS:
+        ruled = routed.selectExpr("*", _rule_of_node(rules.drop("tree")))
+    else:
+        ruled = lookup(routed, splits.narrowed(rules), _CROWN_KEY, "inner")
+    return ruled.selectExpr(
         *points.frame.columns,
         f"{child} AS node",
         f"IF({goes_right}, right_points, left_points) AS node_points",
     )
 
 
+def _rule_of_node(rules: DataFrame) -> Sql:
+    """Look a few rules up in an expression. A join would cost a job whenever it is replayed."""
+    cases = []
+    for rule in map(Row.asDict, rules.collect()):
+        node = literal(rule.pop("node"))
+        fields = ", ".join(f"{literal(value)} AS {name}" for name, value in rule.items())
+        cases.append(f"WHEN {node} THEN array(struct({fields}))")
+    return f"inline(CASE node {' '.join(cases)} END)"
+
+
 def _grow_branches(
     routed: DataFrame, n_tasks: int, points: Points, settings: TreeSettings
 ) -> DataFrame:
