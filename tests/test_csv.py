@@ -180,7 +180,9 @@ def test_a_folder_of_whole_files_is_matched_by_header(spark, tmp_path):
 def test_types_are_inferred_across_files_with_quoted_line_breaks(spark, tmp_path):
     for name, text in enumerate(['"broken', 'n,note\n1,"two\nlines"\n', "note,n\n7,2.5\n"]):
         (tmp_path / f"{name}.csv").write_text(text)
-    result = csv_files.read_multiline_csv(spark, str(tmp_path))
+    result = csv_files.read_multiline_csv(spark, f"{tmp_path}/*.csv", quarantine=str(tmp_path))
+    rejected = spark.read.parquet(str(tmp_path / "rejected_records"))
+    assert_rows(rejected.select("file_id", "raw_text"), [(1, '"broken')])
     assert result.columns == ["file_id", "record_no", "n", "note"]
     assert_rows(result, [(2, 0, 1.0, "two\nlines"), (3, 0, 2.5, "7")])
 
