@@ -18,7 +18,7 @@ def corpus():
     given = {
         1000: f"{line}\n{body}\n{passage}",
         1001: "you grobnik, you snarg",
-        1002: f"{own}\n{line.upper()} ka",
+        1002: f"{own}\n{line} ka",
         1003: " ".join(body.split()[:150]) + "\n" + rewrapped.split("\n")[-1],
         1004: f"{intro} <{passage}> {outro}",
         1005: None,
