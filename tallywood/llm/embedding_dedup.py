@@ -22,7 +22,7 @@ from tallywood.llm.components import components, smallest_linked
 from tallywood.llm.grid_order import Grid
 from tallywood.llm.shards import Batches
 from tallywood.llm.tasks import workspace
-from tallywood.llm.vectors import IS_USABLE, unit_matrix, vectors_of
+from tallywood.llm.vectors import FINGERPRINT, IS_USABLE, unit_matrix, vectors_of
 from tallywood.operators.joins import lookup, measure, salted_join
 from tallywood.operators.ranking import with_position
 from tallywood.storage import Scratch, staged_table
@@ -49,10 +49,11 @@ def near_duplicate_vectors(table: DataFrame, min_cosine: float = 0.98) -> DataFr
 
 
 def _linked(rows: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
-    distinct = aggregate(rows, ["label", "embedding"], "min(vec_id) AS first", "count(*) AS weight")
+    key = ["label", *FINGERPRINT]
+    distinct = aggregate(rows, [*key, "embedding"], "min(vec_id) AS first", "count(*) AS weight")
     points = scratch.table(distinct.selectExpr("*", "monotonically_increasing_id() AS point"))
     members = scratch.table(
-        salted_join(rows, points, ["label", "embedding"], "inner").drop("label", "embedding")
+        salted_join(rows.drop("embedding"), points.drop("embedding"), key, "inner").drop(*key)
     )
     grid = Grid(_principal_axes(points), min_cosine)
     blocks = scratch.table(_blocks(points, grid))

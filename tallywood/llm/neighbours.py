@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywood.frames import aggregate, only_row, union_all
+from tallywood.functions.sql import listed
 from tallywood.llm.arrays import bounded_slices, list_offsets, lists, owners, ranges, runs
 from tallywood.llm.cross_polytope import CrossPolytope
 from tallywood.llm.shards import Batches
 from tallywood.llm.tasks import workspace
-from tallywood.llm.vectors import IS_USABLE, matrix, norms, unit_matrix, vectors_of
+from tallywood.llm.vectors import FINGERPRINT, IS_USABLE, matrix, norms, unit_matrix, vectors_of
 from tallywood.operators.joins import lookup, measure, salted_join
 from tallywood.storage import Scratch, staged_table
 
@@ -32,6 +33,7 @@ BUCKET_ROWS = 8
 TILE_ROWS = 32_768
 
 _PRODUCTS_AT_ONCE = 1 << 21
+_VECTOR = "first(embedding) AS embedding"
 
 
 @dataclass(frozen=True)
@@ -55,10 +57,11 @@ def nearest_neighbours(
     with workspace(table.sparkSession) as scratch:
         points = scratch.table(_points(_one_per_id(table), search.k + 1))
         asked = scratch.table(_one_per_id(queries))
-        distinct = scratch.table(aggregate(asked, ["embedding"], "min(vec_id) AS query"))
-        found = _nearest_points(points, distinct, search, scratch)
-        askers = salted_join(asked.toDF("query_id", "embedding"), distinct, ["embedding"], "inner")
-        pairs = salted_join(askers.drop("embedding"), found, ["query"], "inner")
+        distinct = scratch.table(aggregate(asked, FINGERPRINT, _VECTOR, "min(vec_id) AS query"))
+        found = _nearest_points(points, distinct.drop(*FINGERPRINT), search, scratch)
+        askers = asked.selectExpr("vec_id AS query_id", *FINGERPRINT)
+        askers = salted_join(askers, distinct.drop("embedding"), FINGERPRINT, "inner")
+        pairs = salted_join(askers, found, ["query"], "inner")
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
         return staged_table(
             pairs.selectExpr("query_id", "explode(ids) AS vec_id", "score")
@@ -69,14 +72,15 @@ def nearest_neighbours(
 
 
 def _one_per_id(table: DataFrame) -> DataFrame:
-    return aggregate(vectors_of(table).where(IS_USABLE), ["vec_id"], "min(embedding) AS embedding")
+    usable = vectors_of(table).where(IS_USABLE)
+    return vectors_of(aggregate(usable, ["vec_id"], "min(embedding) AS embedding"))
 
 
 def _points(vectors: DataFrame, n_ids: int) -> DataFrame:
     """Each distinct embedding with its smallest `ids`. Its other copies lose every tie to those."""
-    number = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS number"
+    number = f"row_number() OVER (PARTITION BY {listed(FINGERPRINT)} ORDER BY vec_id) AS number"
     first = vectors.selectExpr("*", number).where(f"number <= {n_ids}")
-    return aggregate(first, ["embedding"], "array_sort(collect_list(vec_id)) AS ids")
+    return aggregate(first, FINGERPRINT, _VECTOR, "array_sort(collect_list(vec_id)) AS ids")
 
 
 def _nearest_points(points: DataFrame, queries: DataFrame, search: Search, scratch: Scratch):

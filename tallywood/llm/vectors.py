@@ -17,11 +17,16 @@ IS_USABLE = """coalesce(
     false)"""
 
 
+# Spark sorts by arrays very slowly, so equal vectors find each other by these 128 bits of hash.
+FINGERPRINT = ["hash_0", "hash_1"]
+
+
 def vectors_of(table: DataFrame, *others: str) -> DataFrame:
-    """The columns vec_id, embedding and `others`. Single precision stays so, at half the size."""
+    """The columns vec_id, embedding, `FINGERPRINT` and `others`. Single precision stays so."""
     is_single = table.select("embedding").dtypes[0][1] == "array<float>"
     embedding = f"CAST(embedding AS array<{'float' if is_single else 'double'}>) AS embedding"
-    return table.selectExpr("CAST(vec_id AS bigint) AS vec_id", embedding, *others)
+    hashes = (f"xxhash64({seed}, embedding) AS {name}" for seed, name in enumerate(FINGERPRINT))
+    return table.selectExpr("CAST(vec_id AS bigint) AS vec_id", embedding, *hashes, *others)
 
 
 def matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
