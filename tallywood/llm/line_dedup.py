@@ -91,9 +91,11 @@ def _findings(entries: DataFrame, search: CandidateSearch) -> DataFrame:
 
 
 def _full_findings(findings: DataFrame, doubtful: DataFrame, search: CandidateSearch) -> DataFrame:
+    """All hits of the doubtful lines. Long ones may need those of both searches to have enough."""
     others = findings.where("kind IN ('open', 'rest')").selectExpr("entry", "false AS is_probe")
     entries = others.union(doubtful.selectExpr("entry", "true AS is_probe"))
-    return _findings(entries.mapInArrow(search.sent_again, PACKETS), search)
+    known = findings.where("kind = 'hit'").join(doubtful, "line", "semi")
+    return _findings(entries.mapInArrow(search.sent_again, PACKETS), search).unionByName(known)
 
 
 def _matched(

@@ -1,9 +1,11 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tallywood.llm import line_dedup, queries
+from tallywood.llm.shards import Crowds
 from tests.llm.samples import altered, bag, documents, odd_rows, prose
 
 
@@ -56,7 +58,12 @@ def test_crowded_words_and_many_shards_change_nothing(spark, small_crowds, monke
     assert bag(found) == bag(by_definition(rows, threshold))
 
 
-def test_subsets_exactly_at_the_threshold_match_and_one_word_less_does_not(spark):
+@pytest.mark.parametrize("n_parts", [1, 9])
+def test_subsets_at_the_threshold_match_even_if_half_their_words_are_crowded(
+    spark, monkeypatch, n_parts
+):
+    monkeypatch.setattr(line_dedup, "ENTRIES_PER_SHARD", 200)
+    monkeypatch.setattr(Crowds, "parts_of", lambda _, words: np.where(words % 2, n_parts, 1))
     rows = []
     for size in (5, 10, 80, 85, 160, 800):
         for n_shared in (size * 4 // 5, size * 4 // 5 - 1):
