@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tallywood.frames import aggregate, union_all
+from tallywood.frames import aggregate, only_row, union_all
 from tallywood.llm.arrays import bounded_slices, list_offsets, lists, owners, runs
 from tallywood.llm.components import LINKS, components
 from tallywood.llm.documents import (
@@ -42,6 +42,7 @@ from tallywood.storage import Scratch, staged_table
 
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 2048
+BLOCKS_PER_TASK = 8
 LINKS_WORTH_A_SWEEP = 200
 
 
@@ -91,7 +92,8 @@ def _later_members(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         classed = candidates.join(swept.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
             *ROW_KEY, "anchor", "buckets", "weight", "coalesce(root, doc_id) AS class_id"
         )
-        tiles = beside_texts(candidates, _tiles(_cells(classed, scratch), scratch))
+        (n_blocks,) = only_row(candidates, f"coalesce(sum(weight), 0) DIV {BLOCK_BYTES}")
+        tiles = beside_texts(candidates, _tiles(_cells(classed, n_blocks, scratch), scratch))
         links = scratch.table(_tile_links(tiles, rule)).union(swept).union(copies)
         return staged_table(components(links, scratch).toDF("doc_id", "class_id"))
 
@@ -159,10 +161,14 @@ def _members_by_class(batches: Batches) -> Batches:
             )
 
 
-def _cells(classed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `members` of each unsettled bucket by `block`, its minorities apart from the rest."""
+def _cells(classed: DataFrame, n_blocks: int, scratch: Scratch) -> DataFrame:
+    """The `members` of each unsettled bucket by `block`, its minorities apart from the rest.
+
+    Tiles grow with the square of the number of blocks, so each task gets enough to fill several.
+    """
+    ordered = classed.orderBy("anchor", "class_id", *ROW_KEY)
     by_class = scratch.table(
-        classed.orderBy("anchor", "class_id", *ROW_KEY).mapInArrow(
+        ordered.coalesce(1 + n_blocks // BLOCKS_PER_TASK).mapInArrow(
             _members_by_class,
             "bucket bigint, block bigint, class_id bigint, "
             "members array<struct<doc_id: bigint, variant: int, class_id: bigint>>",
