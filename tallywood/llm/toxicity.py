@@ -12,8 +12,9 @@ ignored or passed through, and an empty table gives an empty result.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywood.frames import aggregate
+from tallywood.llm.arrays import runs
 from tallywood.llm.compression_judge import PASSAGE_WINDOWS, CompressionJudge, Dictionaries, windows
 from tallywood.llm.documents import revised, texts_of
 from tallywood.llm.shards import Batches
@@ -142,20 +144,21 @@ def _word_counts(examples: DataFrame, limit: int, scratch: Scratch) -> tuple:
 def _judged_by_fold(examples: DataFrame, dictionaries: Sequence[Dictionaries]) -> tuple:
     """The examples' tallies at each of `MIN_GAINS`, by their own fold's judge, and their labels."""
 
-    def all_judges(*pairs: tuple) -> list[CompressionJudge]:
-        return [CompressionJudge(*pair) for pair in pairs]
+    # The examples come sorted by fold, so that a worker needs one judge in memory at a time.
+    def judge_by_fold(*pairs: tuple) -> Callable[[int], CompressionJudge]:
+        return lru_cache(maxsize=1)(lambda fold: CompressionJudge(*pairs[fold]))
 
-    judges = PerWorker(examples.sparkSession, all_judges, *map(tuple, dictionaries))
+    judges = PerWorker(examples.sparkSession, judge_by_fold, *map(tuple, dictionaries))
 
     def judged(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
-            for fold, judge in enumerate(judges.get()):
-                own = chunk.filter(chunk["fold"].to_numpy() == fold)
-                tallies = np.hstack(judge.tallies(own["text"], MIN_GAINS)).tolist()
-                column = pa.array(tallies, pa.list_(pa.int64()))
-                yield pa.record_batch({"toxic": own["toxic"], "tallies": column})
+            for start, length in zip(*runs(chunk["fold"].to_numpy())):
+                own = chunk.slice(start, length)
+                tallies = judges.get()(own["fold"][0].as_py()).tallies(own["text"], MIN_GAINS)
+                yield pa.record_batch({"toxic": own["toxic"], "tallies": [*np.hstack(tallies)]})
 
-    rows = sorted(examples.mapInArrow(judged, "toxic int, tallies array<bigint>").collect())
+    by_fold = examples.orderBy("fold", F.hash("text"))
+    rows = sorted(by_fold.mapInArrow(judged, "toxic int, tallies array<bigint>").collect())
     tallies = np.array([row.tallies for row in rows]).reshape(-1, len(MIN_GAINS), 3)
     return tallies.swapaxes(0, 1), np.array([row.toxic for row in rows])
 
