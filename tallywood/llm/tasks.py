@@ -23,7 +23,14 @@ def text_chunks(
     """Cut batches so that each holds at most `CHUNK_BYTES` in its column `text`, or one row."""
     for batch in batches:
         weights = np.maximum(pc.binary_length(batch["text"]), CHUNK_BYTES // max_rows)
-        yield from (batch[rows] for rows in bounded_slices(weights, CHUNK_BYTES))
+        for rows in bounded_slices(weights, CHUNK_BYTES):
+            yield batch[rows]
+            return_memory()
+
+
+def return_memory() -> None:
+    """Hand freed buffers back to the system. Arrow would keep several times what is in use."""
+    pa.default_memory_pool().release_unused()
 
 
 class PerWorker:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywood.llm.arrays import binaries, bounded_slices, flat_bytes, lists
 from tallywood.llm.documents import keyed_texts
-from tallywood.llm.tasks import CHUNK_BYTES, text_chunks, workspace
+from tallywood.llm.tasks import CHUNK_BYTES, return_memory, text_chunks, workspace
 from tallywood.llm.token_file import HEADER_BYTES, Header, TokenFile, file_bytes
 from tallywood.llm.tokenizing import Vocabulary, with_end_id
 from tallywood.operators.joins import lookup, measure
@@ -114,6 +114,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
         for batch in batches:
             for content, start in zip(batch["content"], batch["start"].to_pylist()):
                 yield from _documents(TokenFile(content.as_buffer()), start, as_bytes)
+                return_memory()
 
     starts = measure(read_manifest(spark, folder).select("file", "start"))
     return lookup(_files(spark, folder), starts, ["file"], "inner").mapInArrow(

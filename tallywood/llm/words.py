@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallywood.llm.arrays import binaries, flat_bytes, hash_spans, list_offsets, lists
+from tallywood.llm.tasks import return_memory
 
 MEMO_WORDS = 2_000_000
 MEMO_BYTES = 64 << 20
@@ -101,6 +102,7 @@ class Memo:
         order = np.argsort(hashes)
         rows = np.empty(len(order), np.int32)
         rows[order] = self._find_or_add(coded.dictionary.take(order), hashes[order])
+        return_memory()
         return self._results.take(rows).take(coded.indices)
 
     def _find_or_add(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
