@@ -3,7 +3,7 @@
 import datetime
 import decimal
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 Sql = str
@@ -53,6 +53,12 @@ def constant_array(values: Iterable[Any], element_type: str) -> Sql:
     return f"CAST({array_of(map(literal, values))} AS array<{element_type}>)"
 
 
+def translated(text: Sql, mapping: Mapping[str, str]) -> Sql:
+    """What `mapping` has for exactly this text, or else the text itself."""
+    cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in mapping.items())
+    return f"CASE {text} {cases} ELSE {text} END" if mapping else text
+
+
 def rows_of(rows: Iterable[dict[str, Sql]]) -> Sql:
     """Generate one output row per mapping of column name to expression."""
     structs = (", ".join(f"{sql} AS {quoted(name)}" for name, sql in row.items()) for row in rows)

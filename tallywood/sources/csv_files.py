@@ -3,7 +3,7 @@
 The functions here work on a table of files: `file_id`, `file_name` and `csv_text`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallywood.frames import aggregate, evaluated_once
 from tallywood.functions import csv_text
-from tallywood.functions.sql import constant_array
+from tallywood.functions.sql import Sql, constant_array, translated
 from tallywood.operators.joins import lookup, measure
 from tallywood.operators.ranking import with_position
 from tallywood.sources.csv_inference import (
@@ -41,19 +41,35 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _split_files(files: DataFrame) -> DataFrame:
-    """Add each file's `records`, header first, and header `names` and `keys`.
+def _split_files(files: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Add each file's `records`, header first, its `header`, and the mapped `names` and `keys`.
 
     All are null if the file's quoting is broken.
     """
     text = csv_text.without_byte_order_mark("csv_text")
     records = f"IF({csv_text.is_well_quoted_file(text)}, {csv_text.file_records(text)}, NULL)"
-    names = csv_text.header_names("get(records, 0)")
-    named = evaluated_once(evaluated_once(files, records=records), names=names)
-    return evaluated_once(named, keys=column_keys("names"))
+    header = csv_text.header_names("get(records, 0)")
+    names = f"transform(header, name -> {translated('name', mapping)})" if mapping else "header"
+    headed = evaluated_once(evaluated_once(files, records=records), header=header)
+    return evaluated_once(headed.selectExpr("*", f"{names} AS names"), keys=column_keys("names"))
 
 
-def _split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _absent(expected: Sequence[str]) -> Sql:
+    """The `expected` names that a file's header lacks, joined by commas."""
+    return f"concat_ws(',', array_except({constant_array(expected, 'string')}, names))"
+
+
+def column_names(files: DataFrame) -> list[str]:
+    """The columns that any soundly quoted file names, in the order of their first appearance."""
+    return all_names(_split_files(files), "file_id")
+
+
+def _split_records(
+    files: DataFrame,
+    columns: Sequence[str],
+    mapping: Mapping[str, str] | None,
+    needed: Sequence[str],
+) -> DataFrame:
     """Split all data records, matching their fields to `columns` by their file's header.
 
     A short file is parsed where it is read. Only the records of long ones are dealt out in chunks
@@ -63,11 +79,12 @@ def _split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         "positions": positions_of(columns, "keys"),
         "n_names": "size(names)",
         "is_sound": "records IS NOT NULL",
+        "absent_columns": _absent(needed),
     }
     data = "posexplode(IF(is_sound, slice(records, 2, size(records)), array(csv_text)))"
     is_long = f"(octet_length(csv_text) > {MAX_SHORT_FILE_BYTES})"
     short, long = (
-        evaluated_once(_split_files(files.where(condition)), **layout).selectExpr(
+        evaluated_once(_split_files(files.where(condition), mapping), **layout).selectExpr(
             "file_id", "file_name", *layout, f"{data} AS (record_no, raw_text)"
         )
         for condition in (f"{is_long} IS NOT TRUE", is_long)
@@ -84,16 +101,22 @@ class ParsedFiles(ParsedRecords):
 
     @classmethod
     def of(
-        cls, files: DataFrame, schema: StructType | None = None, names: Sequence[str] | None = None
+        cls,
+        files: DataFrame,
+        schema: StructType | None = None,
+        names: Sequence[str] | None = None,
+        mapping: Mapping[str, str] | None = None,
+        needed: Sequence[str] = (),
     ) -> "ParsedFiles":
         """Judge records by the columns of `schema`. Those that a header lacks are null.
 
         Without a schema, the columns are all that any header names, with inferred types. `names`
-        are what the headers call the schema's columns.
+        are what the headers call the schema's columns, once `mapping` has replaced the header names
+        that it knows. `flagged` tells which of the `needed` names a record's file lacks.
         """
         if not names:
-            names = all_names(_split_files(files), "file_id") if schema is None else schema.names
-        split = _split_records(files, names)
+            names = column_names(files) if schema is None else schema.names
+        split = _split_records(files, names, mapping, needed)
         if schema is None:
             schema = schema_of(count_kinds(split, names), reserved=["file_id", "record_no"])
         judged = type_records(split, schema).selectExpr(
@@ -103,6 +126,7 @@ class ParsedFiles(ParsedRecords):
             "IF(reason IS NULL, NULL, raw_text) AS raw_text",
             "reason",
             "bad_column",
+            "absent_columns",
             *value_columns(schema),
         )
         return cls(judged, schema)
@@ -112,19 +136,27 @@ class ParsedFiles(ParsedRecords):
         """The typed rows with their `file_id` and 0-based `record_no`."""
         return self._typed_rows("reason IS NULL", "file_id", "record_no")
 
+    @property
+    def flagged(self) -> DataFrame:
+        """The accepted rows with `absent_columns`, which tells an absent column from a gap."""
+        return self._typed_rows("reason IS NULL", "file_id", "record_no", "absent_columns")
+
     @property
     def rejected(self) -> DataFrame:
         """The rejected records and files with their reasons. A whole file has no `record_no`."""
-        return self.judged.where("reason IS NOT NULL").drop(*value_columns(self.schema))
+        faulty = self.judged.where("reason IS NOT NULL")
+        return faulty.drop("absent_columns", *value_columns(self.schema))
 
 
-def layouts(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count files and records per distinct header, and say how it differs from `names`."""
+def layouts(
+    files: DataFrame, names: Sequence[str], mapping: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Count files and records per header, and say how it differs from `names` after `mapping`."""
     expected = constant_array(names, "string")
     headers = (
-        _split_files(files)
+        _split_files(files, mapping)
         .where("names IS NOT NULL")
-        .selectExpr("concat_ws(',', names) AS layout", "names", "size(records) - 1 AS n_records")
+        .selectExpr("concat_ws(',', header) AS layout", "names", "size(records) - 1 AS n_records")
     )
     return aggregate(
         headers,
@@ -136,7 +168,7 @@ def layouts(files: DataFrame, names: Sequence[str]) -> DataFrame:
         "layout",
         "n_files",
         "n_records",
-        f"concat_ws(',', array_except({expected}, names)) AS absent_columns",
+        f"{_absent(names)} AS absent_columns",
         f"concat_ws(',', filter(names, name -> NOT array_contains({expected}, name)))"
         " AS extra_columns",
     )

@@ -83,11 +83,13 @@ def schema_of(kinds: DataFrame, reserved: Sequence[str] = ()) -> StructType:
     """The schema that `count_kinds` arrives at, with names that differ from each other.
 
     As in pandas, an empty name becomes `Unnamed: 3`, and a repeated or `reserved` one `age.1`.
+    So does a name that differs from an earlier one only in case, which Spark can't tell from it.
     """
-    schema = StructType()
+    schema, taken = StructType(), {name.casefold() for name in reserved}
     for column in kinds.collect():
         wanted = column.column_name or f"Unnamed: {column.column_index}"
         candidates = (f"{wanted}.{repeat}" if repeat else wanted for repeat in count())
-        name = next(name for name in candidates if name not in (*reserved, *schema.names))
+        name = next(name for name in candidates if name.casefold() not in taken)
+        taken.add(name.casefold())
         schema.add(name, DataType.fromDDL(column.inferred_type))
     return schema

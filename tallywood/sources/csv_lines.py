@@ -167,6 +167,14 @@ def mismatched_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return mismatched.selectExpr("file_name", "raw_line AS header")
 
 
+def require_columns(lines: DataFrame, names: Sequence[str]) -> None:
+    """Fail unless every file's header has all these names."""
+    absent = f"array_except({constant_array(names, 'string')}, {_HEADER_NAMES}) AS absent"
+    headers = lines.where(_IS_HEADER).selectExpr("file_name", absent)
+    if lacking := headers.where("size(absent) > 0").orderBy("file_name").head():
+        raise KeyError(f"The header of {lacking.file_name} lacks the columns {lacking.absent}")
+
+
 def header_names(lines: DataFrame) -> list[str]:
     """The column names in the first file's header."""
     first = lines.where(_IS_HEADER).orderBy("line_id").limit(1).selectExpr(_HEADER_NAMES).collect()
