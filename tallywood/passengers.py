@@ -1,5 +1,7 @@
 """The passenger data that the jobs and plans work on: its schemas and the choices made for it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DoubleType,
@@ -70,6 +72,13 @@ SURVIVAL_ALL_FEATURES = Target(
 SMALL_TREE = TreeSettings(max_depth=4, min_leaf_rows=5, max_leaves=8)
 
 
+def target_of(label: str = LABEL, features: Sequence[str] = SURVIVAL.features) -> Target:
+    """Predict any column from any others, preparing them as the survival trees do."""
+    classes = SURVIVAL.classes if label == LABEL else None
+    modes = tuple(name for name in SURVIVAL_ALL_FEATURES.modes if name in features)
+    return Target(label, tuple(features), classes, modes)
+
+
 def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled table."""
     return read_table(spark, data_dir, "passengers", LABELLED_SCHEMA)

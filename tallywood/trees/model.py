@@ -1,7 +1,7 @@
 """A fitted classifier: a tree together with the preparation of its input."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,14 @@ from tallywood.functions.sql import Sql
 from tallywood.operators.preparation import Preparation
 from tallywood.session import concurrently
 from tallywood.sources.tables import write_table
-from tallywood.storage import child, escape_glob, latest_edition, new_edition, write_manifest
+from tallywood.storage import (
+    child,
+    escape_glob,
+    latest_edition,
+    new_edition,
+    read_manifest,
+    write_manifest,
+)
 from tallywood.trees import routing
 from tallywood.trees.nodes import NODE_FIELDS, Trees
 from tallywood.trees.points import SINGLE_TREE, Points
@@ -61,10 +68,15 @@ class Target:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Predicts from raw rows, and can be saved and loaded."""
+    """Predicts from raw rows, and can be saved and loaded.
+
+    `settings`, if known, and `alpha` record how the tree was grown and pruned.
+    """
 
     preparation: Preparation
     tree: Trees
+    settings: TreeSettings | None = None
+    alpha: float = 0.0
 
     @classmethod
     def fit(
@@ -77,7 +89,7 @@ class TreeModel:
         """Fit a tree, and prune it at the complexity cost `alpha` if that is above 0."""
         preparation = target.prepare(df)
         tree = grow_pruned(target.points(df, preparation), alpha, settings)
-        return cls(preparation, tree.stored())
+        return cls(preparation, tree.stored(), settings, alpha)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Prepare rows and add their `leaf_path` and `prediction`. Nothing is learned from them."""
@@ -99,8 +111,11 @@ class TreeModel:
             f"{share(f'count_if({is_correct})', 'count(*)')} AS accuracy",
         )
 
-    def save(self, folder: str) -> None:
-        """Write the model. Until that has finished, `load` gives the one that was saved before."""
+    def save(self, folder: str) -> str:
+        """Write the model as a new edition in `folder`, and return the edition's name.
+
+        Until that has finished, `load` gives the one that was saved before.
+        """
         spark = self.tree.nodes.sparkSession
         edition = new_edition(spark, folder)
         concurrently(
@@ -109,7 +124,9 @@ class TreeModel:
             lambda: write_table(self.tree.nodes, edition, "nodes"),
         )
         description = {name: value for name, value in vars(self.tree).items() if name != "nodes"}
+        description |= {"settings": self.settings and asdict(self.settings), "alpha": self.alpha}
         write_manifest(spark, child(edition, MANIFEST), description)
+        return edition.rpartition("/")[2]
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -117,12 +134,18 @@ class TreeModel:
         return latest_edition(spark, folder, MANIFEST) is not None
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
-        """Read what the last finished `save` wrote."""
-        if not (saved := latest_edition(spark, folder, MANIFEST)):
-            raise FileNotFoundError(f"No saved model in {folder}")
-        edition, description = saved
+    def load(cls, spark: SparkSession, folder: str, edition: str | None = None) -> "TreeModel":
+        """Read the named edition, or else what the last finished `save` wrote."""
+        if edition is None:
+            path, description = latest_edition(spark, folder, MANIFEST) or (folder, None)
+        else:
+            path = child(folder, edition)
+            description = read_manifest(spark, child(path, MANIFEST))
+        if description is None:
+            raise FileNotFoundError(f"No saved model in {path}")
+        limits, alpha = description.pop("settings", None), description.pop("alpha", 0.0)
         description |= {name: tuple(description[name]) for name in ("features", "classes")}
         reader = spark.read.schema(f"tree int, {NODE_FIELDS}")
-        tree = Trees(reader.parquet(child(escape_glob(edition), "nodes")), **description)
-        return cls(Preparation.load(spark, child(edition, "preparation")), tree)
+        tree = Trees(reader.parquet(child(escape_glob(path), "nodes")), **description)
+        preparation = Preparation.load(spark, child(path, "preparation"))
+        return cls(preparation, tree, limits and TreeSettings(**limits), alpha)

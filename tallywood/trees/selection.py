@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -84,8 +85,11 @@ def alpha_sweep(trees: Trees, alphas: Sequence[float], held_out: Points | None =
 
 def _sweep_path(
     path_points: Points, settings: TreeSettings, train: Points, held_out: Points | None
-) -> DataFrame:
-    """Sweep unlimited trees on `train` over the pruning path of a limited one on `path_points`."""
+) -> tuple[DataFrame, Trees]:
+    """Sweep unlimited trees on `train` over the pruning path of a limited one on `path_points`.
+
+    Return the sweep and the unlimited trees.
+    """
 
     def limited_path() -> list:
         limited = grow(path_points, settings)
@@ -93,13 +97,12 @@ def _sweep_path(
             raise ValueError(f"Limit the tree that gives the alphas to {MAX_STUDY_NODES} nodes")
         return sorted(Prunable.of(limited).path().select("step", "alpha", "impurity").collect())
 
-    unlimited = replace(settings, max_depth=None, min_leaf_rows=1, max_leaves=None)
     path, trees = concurrently(
-        train.frame.sparkSession, limited_path, lambda: grow(train, unlimited).stored()
+        train.frame.sparkSession, limited_path, lambda: grow(train, settings.unlimited).stored()
     )
     impurities = constant_array([step.impurity for step in path], "double")
     swept = alpha_sweep(trees, [step.alpha for step in path], held_out)
-    return swept.selectExpr("*", f"{impurities}[step] AS path_impurity")
+    return swept.selectExpr("*", f"{impurities}[step] AS path_impurity"), trees
 
 
 def pruning_study(
@@ -109,7 +112,30 @@ def pruning_study(
 
     `path_impurity` is the limited tree's impurity after each step.
     """
-    return _sweep_path(train, settings, train, held_out)
+    return _sweep_path(train, settings, train, held_out)[0]
+
+
+class Choice(NamedTuple):
+    """A pruning study whose chosen step `is_best`, with that step's alpha and pruned tree."""
+
+    study: DataFrame
+    alpha: float
+    tree: Trees
+
+
+def choose_pruning(train: Points, settings: TreeSettings, held_out: Points) -> Choice:
+    """Run `pruning_study` and choose the smallest tree that gets the most held-out rows right.
+
+    That tree is cut from the study's own, so nothing is grown twice. Without training rows, the
+    study has no steps and the tree no nodes.
+    """
+    swept, unlimited = _sweep_path(train, settings, train, held_out)
+    # There are fewer steps than MAX_STUDY_NODES.
+    steps = swept.collect()
+    _, best, alpha = max(((s.test_correct, s.step, s.alpha) for s in steps), default=(0, 0, 0.0))
+    study = small_frame(swept.sparkSession, steps, swept.schema.toDDL())
+    marked = study.selectExpr("*", f"step = {best} AS is_best")
+    return Choice(marked, alpha, Prunable.of(unlimited).at(alpha))
 
 
 def cross_validate_alphas(folds: Points, n_folds: int, settings: TreeSettings) -> DataFrame:
@@ -122,7 +148,8 @@ def cross_validate_alphas(folds: Points, n_folds: int, settings: TreeSettings) -
     everything, complements = concurrently(
         folds.frame.sparkSession, folds.pooled, partial(folds.regrouped, others)
     )
-    steps = _sweep_path(everything, settings, complements, folds).selectExpr(
+    swept, _ = _sweep_path(everything, settings, complements, folds)
+    steps = swept.selectExpr(
         "struct(step, alpha, test_rows AS n_rows, test_correct AS n_correct,"
         " test_accuracy AS cv_accuracy) AS entry"
     )

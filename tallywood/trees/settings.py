@@ -1,6 +1,6 @@
 """How a tree is grown."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tallywood.trees.impurity import Criterion, criterion_named
 
@@ -49,6 +49,11 @@ class TreeSettings:
         """The criterion's formulas."""
         return criterion_named(self.criterion)
 
+    @property
+    def unlimited(self) -> "TreeSettings":
+        """The same split rules without the three size limits."""
+        return replace(self, max_depth=None, min_leaf_rows=1, max_leaves=None)
+
     @property
     def depth_limit(self) -> int | None:
         """The depth that no leaf can exceed under either limit."""
