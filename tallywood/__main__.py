@@ -7,16 +7,30 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallywood.jobs import analysis, cleaning, inspection, reporting, training
+from tallywood.jobs import (
+    analysis,
+    cleaning,
+    inspection,
+    intake,
+    mapped_scoring,
+    reporting,
+    retraining,
+    selection,
+    training,
+)
 from tallywood.jobs.options import Options
-from tallywood.passengers import SMALL_TREE, SURVIVAL
+from tallywood.passengers import SMALL_TREE, SURVIVAL, target_of
 from tallywood.plans import feeds
 from tallywood.session import build_session
-from tallywood.trees.model import Target
 
 INPUTS = {
     "train": "labelled CSV file, folder or glob pattern, or a Parquet table of its lines",
     "test": "unlabelled CSV file, folder or glob pattern, or a Parquet table of its files",
+    "evaluation": "labelled input like --train, or a Parquet table of passengers",
+    "files": "CSV file, folder or glob pattern with any columns, or a Parquet table of its files",
+    "table": "Parquet table of labelled passengers",
+    "feed": "Parquet table of new and corrected passenger records",
+    "model": "folder of a saved model",
     "data": "folder of Parquet tables: passengers, passenger_feed and train_csv",
 }
 
@@ -26,7 +40,7 @@ LIMITS = {
     "max_leaves": "the most leaves",
 }
 
-TREE_JOBS = ("train", "study", "score", "analyse")
+TREE_JOBS = ("train", "study", "select", "score", "score-mapped", "analyse", "retrain")
 
 _TRAIN, _BOTH, _DATA = ("train",), ("train", "test"), ("data",)
 
@@ -41,12 +55,17 @@ class Job(NamedTuple):
 
 JOBS = {
     "inspect": Job(inspection.run, _BOTH, "take a first look at both inputs"),
+    "intake": Job(intake.run, ("files",), "unite and profile CSV files of unknown schemas"),
     "report": Job(reporting.run, _TRAIN, "write five CSV reports"),
     "clean": Job(cleaning.run, _TRAIN, "fill age and embarked, and drop cabin"),
     "train": Job(training.run_training, _TRAIN, "fit and save the survival tree"),
     "study": Job(training.run_pruning_study, _TRAIN, "compare tree size and accuracy by alpha"),
+    "select": Job(selection.run, ("train", "evaluation"), "save the pruning that scores best"),
     "score": Job(training.run_scoring, _BOTH, "train on one input and predict for the other"),
+    "score-mapped": Job(mapped_scoring.run, _BOTH, "score files whose column names differ"),
     "analyse": Job(analysis.run, _BOTH, "inspect, clean, train and study in one run"),
+    "retrain": Job(retraining.run, ("table", "feed"), "publish a new tree beside the old one"),
+    "rules": Job(training.run_rules, ("model",), "spell out a saved tree as rules"),
     "feed-ingest": Job(feeds.stream_csv_ingest, _DATA, "load newly arrived CSV lines"),
     "feed-upsert": Job(feeds.stream_passenger_upsert, _DATA, "update the passenger table"),
     "feed-survival": Job(feeds.stream_survival_by_sex_class, _DATA, "update the survival report"),
@@ -68,26 +87,23 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, help=INPUTS[option])
         command.add_argument("--output", required=True, help="folder for the job's outputs")
         if "train" in job.inputs:
-            _add_header_option(command)
+            _add_names(command, "--headers", "what the files call a column, if not by its name")
         if name in TREE_JOBS:
             _add_tree_options(command)
         if name == "study":
             command.add_argument("--evaluate", help="labelled input on which to measure accuracy")
+        if name == "score-mapped":
+            _add_names(command, "--aliases", "what some of the --test files call a column")
     return parser
 
 
-def _add_header_option(command: argparse.ArgumentParser) -> None:
+def _add_names(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
     def column_and_header(text: str) -> tuple[str, str]:
         column, header = text.split("=", 1)
         return column, header
 
     command.add_argument(
-        "--headers",
-        nargs="+",
-        default=[],
-        type=column_and_header,
-        metavar="COLUMN=HEADER",
-        help="what the files call a column, where that isn't its standard name",
+        flag, nargs="+", default=[], type=column_and_header, metavar="COLUMN=HEADER", help=meaning
     )
 
 
@@ -101,12 +117,11 @@ def _add_tree_options(command: argparse.ArgumentParser) -> None:
 
 
 def _options(given: argparse.Namespace) -> Options:
+    headers = dict(getattr(given, "headers", []))
     if given.job not in TREE_JOBS:
-        return Options(dict(given.headers))
-    classes = SURVIVAL.classes if given.label == SURVIVAL.label else None
+        return Options(headers)
     limits = {name: getattr(given, name) for name in (*LIMITS, "criterion")}
-    target = Target(given.label, tuple(given.features), classes)
-    return Options(dict(given.headers), target, replace(SMALL_TREE, **limits))
+    return Options(headers, target_of(given.label, given.features), replace(SMALL_TREE, **limits))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -116,10 +131,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[given.job]
     arguments = [getattr(given, name) for name in (*job.inputs, "output")]
     try:
-        arguments += [_options(given)] if "train" in job.inputs else []
+        arguments += [_options(given)] if "train" in job.inputs or given.job in TREE_JOBS else []
     except ValueError as mistake:
         parser.error(str(mistake))
     arguments += [given.evaluate] if "evaluate" in given else []
+    if "aliases" in given:
+        arguments.append({header: column for column, header in given.aliases})
     job.run(build_session(f"tallywood {given.job}"), *arguments).show(n=30, truncate=40)
 
 

@@ -1,16 +1,24 @@
 """The first step of every job: parse the input once and set aside what can't be loaded."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallywood.frames import fields_of, small_frame
 from tallywood.jobs.options import Options
 from tallywood.passengers import ATTRIBUTES, COLUMNS, ID, LABELLED_SCHEMA, UNLABELLED_SCHEMA
 from tallywood.session import concurrently
 from tallywood.sources.csv_files import ParsedFiles, layouts, read_files
-from tallywood.sources.csv_lines import ParsedLines, mismatched_headers, read_lines
-from tallywood.sources.tables import set_aside, write_table
+from tallywood.sources.csv_lines import (
+    LINE_SCHEMA,
+    ParsedLines,
+    mismatched_headers,
+    read_lines,
+    require_columns,
+)
+from tallywood.sources.tables import is_table, set_aside, write_table
 
 ROW_ORDER = "line_id"
 
@@ -27,10 +35,11 @@ def labelled_rows(
     output_dir: str,
     options: Options,
     columns: Sequence[str] = COLUMNS,
+    by_header: bool = False,
 ) -> Iterator[DataFrame]:
     """Write `rejected_lines` and `mismatched_headers`, and lend out the accepted rows."""
     lines, names = read_lines(spark, csv_input), options.header_names(COLUMNS)
-    if options.headers:
+    if by_header or options.headers:
         judged = ParsedLines.by_header(lines, LABELLED_SCHEMA, names)
     else:
         judged = ParsedLines.of(lines, LABELLED_SCHEMA)
@@ -43,6 +52,47 @@ def labelled_rows(
         yield parsed.accepted
 
 
+@contextmanager
+def evaluation_rows(
+    spark: SparkSession, source: str, output_dir: str, options: Options
+) -> Iterator[DataFrame]:
+    """Lend out the label and features of a typed table, or of CSV files read by their headers.
+
+    It is an error if the table or any file lacks one of them, since a score would then be a guess.
+    """
+    columns = options.target.columns
+    if is_table(source) and "raw_line" not in (table := spark.read.parquet(source)).columns:
+        yield table.select(*(field.name for field in fields_of(table, columns)))
+        # A table has no faulty lines, and those of an earlier run's CSV input must not linger.
+        no_lines = small_frame(spark, [], LINE_SCHEMA)
+        set_aside(ParsedLines.of(no_lines, StructType()).rejected, output_dir, "rejected_lines")
+        report_headers(no_lines, output_dir)
+    else:
+        require_columns(read_lines(spark, source), options.header_names(columns))
+        with labelled_rows(spark, source, output_dir, options, columns, by_header=True) as rows:
+            yield rows
+
+
+@contextmanager
+def parsed_files(
+    files: DataFrame,
+    output_dir: str,
+    options: Options,
+    columns: Sequence[str],
+    mapping: Mapping[str, str] | None = None,
+) -> Iterator[ParsedFiles]:
+    """Write `rejected_records` and `layouts` for unlabelled files, and lend out their parse."""
+    names, features = map(options.header_names, (UNLABELLED_SCHEMA.names, options.target.features))
+    judged = ParsedFiles.of(files, UNLABELLED_SCHEMA, names, mapping, features)
+    with judged.keeping(columns).cached() as parsed:
+        concurrently(
+            files.sparkSession,
+            lambda: set_aside(parsed.rejected, output_dir, "rejected_records"),
+            lambda: write_table(layouts(files, names, mapping), output_dir, "layouts"),
+        )
+        yield parsed
+
+
 @contextmanager
 def unlabelled_rows(
     spark: SparkSession,
@@ -55,13 +105,7 @@ def unlabelled_rows(
 
     `layouts` lists the headers that occur and the columns that each lacks, which are read as null.
     """
-    files, names = read_files(spark, csv_input), options.header_names(UNLABELLED_SCHEMA.names)
-    with ParsedFiles.of(files, UNLABELLED_SCHEMA, names).keeping(columns).cached() as parsed:
-        concurrently(
-            spark,
-            lambda: set_aside(parsed.rejected, output_dir, "rejected_records"),
-            lambda: write_table(layouts(files, names), output_dir, "layouts"),
-        )
+    with parsed_files(read_files(spark, csv_input), output_dir, options, columns) as parsed:
         yield parsed.accepted
 
 

@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from tallywood.passengers import COLUMNS, SMALL_TREE, SURVIVAL
+from tallywood.functions.sql import Sql
+from tallywood.passengers import COLUMNS, LABEL, SMALL_TREE, SURVIVAL
 from tallywood.trees.model import Target
 from tallywood.trees.settings import TreeSettings
 
@@ -32,3 +33,8 @@ class Options:
     def header_names(self, columns: Sequence[str]) -> list[str]:
         """What the files call these columns."""
         return [self.headers.get(column, column) for column in columns]
+
+    @property
+    def prediction(self) -> Sql:
+        """A model's `prediction` as the jobs report it: survival is an int."""
+        return "int(prediction)" if self.target.label == LABEL else "prediction"

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywood.functions.sql import literal
-from tallywood.jobs.loading import labelled_rows, unlabelled_rows
+from tallywood.jobs.loading import evaluation_rows, labelled_rows, unlabelled_rows
 from tallywood.jobs.options import Options
 from tallywood.passengers import ID, LABEL, survival_nodes
 from tallywood.session import concurrently
@@ -14,6 +14,7 @@ from tallywood.sources.tables import write_table
 from tallywood.storage import child
 from tallywood.trees.model import TreeModel
 from tallywood.trees.points import Points
+from tallywood.trees.rules import leaf_rules
 from tallywood.trees.selection import pruning_study
 
 
@@ -21,7 +22,7 @@ def run_training(
     spark: SparkSession, train_input: str, output_dir: str, options: Options = Options()
 ) -> DataFrame:
     """Fit and save the size-limited tree, and return its stored node report."""
-    return store_model(_fitted(spark, train_input, output_dir, options), output_dir, options)
+    return store_model(fitted(spark, train_input, output_dir, options), output_dir, options)
 
 
 def run_pruning_study(
@@ -42,7 +43,7 @@ def run_pruning_study(
         train = target.points(rows, preparation)
     if evaluation_input:
         folder = child(output_dir, "evaluation")
-        with labelled_rows(spark, evaluation_input, folder, options, target.columns) as rows:
+        with evaluation_rows(spark, evaluation_input, folder, options) as rows:
             held_out = replace(target, classes=train.classes).points(rows, preparation)
     return store_pruning_study(train, output_dir, options, held_out)
 
@@ -55,15 +56,21 @@ def run_scoring(
     options: Options = Options(),
 ) -> DataFrame:
     """Train on one input, and write and return CSV `predictions` for the other."""
-    model = _fitted(spark, train_input, output_dir, options)
+    model = fitted(spark, train_input, output_dir, options)
     columns = list(dict.fromkeys([ID, *options.target.features]))
-    prediction = "int(prediction) AS prediction" if options.target.label == LABEL else "prediction"
+    prediction = f"{options.prediction} AS prediction"
     with unlabelled_rows(spark, test_input, output_dir, options, columns) as rows:
         predictions = model.predict(rows).selectExpr("file_id", "record_no", ID, prediction)
         return write_csv(predictions, output_dir, "predictions")
 
 
-def _fitted(spark: SparkSession, train_input: str, output_dir: str, options: Options) -> TreeModel:
+def run_rules(spark: SparkSession, model_dir: str, output_dir: str) -> DataFrame:
+    """Store and return the `rules` of a saved model's leaves."""
+    return write_table(leaf_rules(TreeModel.load(spark, model_dir)), output_dir, "rules")
+
+
+def fitted(spark: SparkSession, train_input: str, output_dir: str, options: Options) -> TreeModel:
+    """Fit the tree on labelled CSV input, setting aside the lines that can't be loaded."""
     with labelled_rows(spark, train_input, output_dir, options, options.target.columns) as rows:
         return TreeModel.fit(rows, options.target, options.settings)
 

@@ -5,7 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywood.functions.numeric import share
+from tallywood.functions.sql import constant_array
 from tallywood.passengers import (
+    CLASS_NAMES,
     ID,
     SMALL_TREE,
     SURVIVAL,
@@ -17,6 +19,7 @@ from tallywood.storage import new_folder
 from tallywood.trees import splits
 from tallywood.trees.growth import grow
 from tallywood.trees.model import Target, TreeModel
+from tallywood.trees.rules import leaf_rules
 
 TRAVEL_CLASS = Target("pclass", ("fare", "age", "sibsp", "parch"))
 
@@ -80,6 +83,14 @@ def tree_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival_nodes(grow(points, SMALL_TREE))
 
 
+def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-feature tree as readable rules: what each leaf asks of each feature."""
+    model = TreeModel.fit(read_passengers(spark, data_dir), SURVIVAL_ALL_FEATURES, SMALL_TREE)
+    class_name = f"{constant_array(CLASS_NAMES, 'string')}[int(prediction)] AS class_name"
+    rules = leaf_rules(model).selectExpr("*", "class_counts[1] AS n_survived", class_name)
+    return rules.drop("class_counts", "prediction")
+
+
 def approx_split_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-feature tree with splits proven close to the best. Only bin counts are shuffled."""
     points = SURVIVAL_ALL_FEATURES.points(read_passengers(spark, data_dir), collapse=False)

@@ -2,16 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywood.jobs import analysis, cleaning, inspection, reporting, training
+from tallywood.jobs import (
+    analysis,
+    cleaning,
+    inspection,
+    intake,
+    reporting,
+    retraining,
+    selection,
+    training,
+)
+from tallywood.jobs.options import Options
 from tallywood.passengers import (
     COLUMNS,
     MEASURES,
     NUMERIC_COLUMNS,
     TEXT_COLUMNS,
     UNLABELLED_SCHEMA,
+    target_of,
 )
 from tallywood.plans import duckdb_sql as duck
 from tallywood.plans import profiling, survival
+from tallywood.plans.feeds import FEED
 from tallywood.plans.loading import (
     CSV_READ_MULTILINE_SQL,
     CSV_READ_TYPED_SQL,
@@ -19,7 +31,14 @@ from tallywood.plans.loading import (
     unlabelled_input,
 )
 from tallywood.plans.preparing import CLEAN_PASSENGERS_SQL
+from tallywood.sources.tables import table_path
 from tallywood.storage import new_folder
+from tallywood.trees.settings import TreeSettings
+
+PORT_TREE = Options(
+    target=target_of("embarked", ("route_id", "fare", "pclass", "age", "sex")),
+    settings=TreeSettings(max_depth=6, min_leaf_rows=20, max_leaves=24),
+)
 
 _WITH_ACCEPTED_AS_PASSENGERS = f"WITH passengers AS MATERIALIZED ({CSV_READ_TYPED_SQL})"
 
@@ -134,3 +153,33 @@ def analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Inspect, clean, train and study the pruning in one run, and sum up the findings."""
     folder = output_dir or new_folder(spark, "analysis")
     return analysis.run(spark, train_input(data_dir), unlabelled_input(data_dir), folder)
+
+
+def custom_tree_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = PORT_TREE
+) -> DataFrame:
+    """Fit and save a tree with any label, features and limits; by default it predicts the port."""
+    folder = output_dir or new_folder(spark, "training")
+    return training.run_training(spark, train_input(data_dir), folder, options).drop("class_name")
+
+
+def select_model_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train on the labelled files, and save the pruning that does best on the passenger table."""
+    folder = output_dir or new_folder(spark, "selection")
+    return selection.run(spark, train_input(data_dir), table_path(data_dir, "passengers"), folder)
+
+
+def schemaless_profile_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Unite the unlabelled files without being told their columns, and profile the table."""
+    folder = output_dir or new_folder(spark, "intake")
+    return intake.run(spark, unlabelled_input(data_dir), folder).drop("stored_as")
+
+
+def retrain_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each current passenger's leaf and prediction under the trees before and after the feed."""
+    table, feed = (table_path(data_dir, name) for name in ("passengers", FEED))
+    return retraining.run(spark, table, feed, output_dir or new_folder(spark, "retraining"))

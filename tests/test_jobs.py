@@ -2,13 +2,14 @@
 
 import csv
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallywood import __main__ as command_line
 from tallywood import storage
-from tallywood.jobs import cleaning, inspection, reporting
+from tallywood.jobs import cleaning, inspection, intake, mapped_scoring, reporting, selection
 from tallywood.operators.preparation import Preparation
 from tallywood.passengers import COLUMNS
 from tallywood.plans import loading, preparing
@@ -34,7 +35,13 @@ TEST = 'sex,passenger_id,age,full_name\nfemale,21,,"Two\nlines"\nmale,x\nM,23,7\
 @pytest.fixture
 def folder(tmp_path):
     (tmp_path / "train.csv").write_text(TRAIN)
-    (tmp_path / "test.csv").write_text(TEST)
+    (tmp_path / "evaluation.csv").write_text("sex,survived,age\nmale,0,30\nfemale,1,\nmale,x\n")
+    for name in "test.csv", "files.csv":
+        (tmp_path / name).write_text(TEST)
+    people = {"passenger_id": [1, 2], "survived": [0, 1], "sex": ["male", None], "age": [9.0, 5.0]}
+    pq.write_table(pa.table(people), tmp_path / "table.parquet")
+    corrections = people | {"passenger_id": [2, 3], "record_id": [1, 2]}
+    pq.write_table(pa.table(corrections), tmp_path / "feed.parquet")
     return tmp_path
 
 
@@ -143,10 +150,74 @@ def test_the_label_features_limits_and_evaluation_input_can_be_chosen(spark, fol
         command_line.main(["train", *common, "height"])
 
 
-@pytest.mark.parametrize("name", ["inspect", "report", "clean", *command_line.TREE_JOBS])
+def test_many_names_map_to_one_column_and_absent_features_are_flagged(spark, folder, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    people = [f",{fate},{age}" for age in range(9) for fate in ("0,,,male", "1,,,female")]
+    (folder / "train.csv").write_text("\n".join([",".join(COLUMNS), *people]))
+    (folder / "senders").mkdir()
+    texts = ["Sex,age,sex\nfemale,,male", "age,Gender\nold,male\n3,male", "SEX,Years\nfemale,3"]
+    for sender, text in enumerate(texts):
+        (folder / "senders" / f"{sender}.csv").write_text(text)
+    inputs = [f"--train={folder}/train.csv", f"--test={folder}/senders", f"--output={folder}"]
+    command_line.main(["score-mapped", *inputs, "--aliases", "sex=Sex", "sex=Gender"])
+    predictions = sorted(map("|".join, csv_lines(folder / "predictions")[1:]))
+    assert predictions == ["1|0|||1", "2|1|||0", "3|0||age,sex|"]
+    unknown = dict(stored(folder / "layouts", "layout", "extra_columns"))
+    assert unknown == {"Sex,age,sex": "", "age,Gender": "", "SEX,Years": "SEX,Years"}
+    assert stored(folder / "rejected_records", "file_id", "bad_column") == [(2, "age")]
+    with pytest.raises(ValueError, match="height"):
+        mapped_scoring.run(spark, *(i.split("=")[1] for i in inputs), mapping={"cm": "height"})
+
+
+def test_an_evaluation_input_is_read_by_name_and_must_be_complete(spark, folder):
+    def select(evaluation):
+        return selection.run(spark, f"{folder}/train.csv", f"{folder}/{evaluation}", str(folder))
+
+    study = select("evaluation.csv").select("test_rows", "test_correct", "is_best")
+    assert rows(study) == [(2, 2, False), (2, 2, True)]
+    assert stored(folder / "evaluation" / "rejected_lines", "bad_column") == [("survived",)]
+    select("table.parquet")
+    assert stored(folder / "evaluation" / "rejected_lines", "bad_column") == []
+
+    (folder / "ageless.csv").write_text("survived,sex\n1,male\n")
+    pq.write_table(pa.table({"survived": [1], "sex": ["male"]}), folder / "ageless.parquet")
+    for incomplete in "ageless.csv", "ageless.parquet":
+        with pytest.raises(KeyError, match=r"\['age'\]"):
+            select(incomplete)
+
+
+def test_files_without_a_schema_are_united_by_exact_name(spark, tmp_path):
+    texts = [
+        "n,code,ok,n\n1,x,TRUE,ignored\n2,007,false\n1,2,3,4,5\n",
+        "ok,N,code,n,file_id\nFalse,1.5,007,NA,8\ntrue,2,x,6\n",
+        "NA,\n",
+        'broken\n"cut off',
+    ]
+    for sender, text in enumerate(texts):
+        (tmp_path / f"{sender}.csv").write_text(text)
+    output, no_top, no_numbers = tmp_path / "output", [None] * 3, [None] * 7
+    expected = [
+        ("n", "bigint", 1, 0.25, 3, *no_top, 3.0, 7**0.5, 1.0, 1.5, 2.0, 4.0, 6.0, "n"),
+        ("code", "string", 0, 0.0, 4, 2, "x", 2, *no_numbers, "code"),
+        ("ok", "boolean", 0, 0.0, 4, 2, "true", 2, *no_numbers, "ok"),
+        ("N", "double", 2, 0.5, 2, *no_top, 1.75, 0.125**0.5, 1.5, 1.625, 1.75, 1.875, 2.0, "N.1"),
+        ("file_id", "bigint", 3, 0.75, 1, *no_top, 8.0, None, *[8.0] * 5, "file_id.1"),
+        ("NA", "double", 4, 1.0, 0, *no_top, *no_numbers, "NA"),
+        ("", "double", 4, 1.0, 0, *no_top, *no_numbers, "Unnamed: 6"),
+    ]
+    assert_rows(intake.run(spark, f"{tmp_path}/*.csv", str(output)), expected, ordered=True)
+    united = stored(output / "united_table", "file_id", "n", "code")
+    assert_rows(united, [(1, 1, "x"), (1, 2, "007"), (2, None, "007"), (2, 6, "x")])
+    rejected = stored(output / "rejected_records", "file_id", "record_no", "reason")
+    assert_rows(rejected, [(1, 2, "too_many_fields"), (4, None, "quoting")])
+    assert csv_lines(output / "basic_statistics")[2][:5] == ["code", "4", "2", "x", "2"]
+    assert csv_lines(output / "missing_values")[1] == ["n", "1", "0.25"]
+
+
+@pytest.mark.parametrize("name", ["inspect", "intake", "report", "clean", *command_line.TREE_JOBS])
 def test_a_job_that_was_stopped_can_be_run_again(spark, folder, name):
     job = command_line.JOBS[name]
-    inputs = [str(folder / f"{kind}.csv") for kind in job.inputs]
+    inputs = [str(next(folder.glob(f"{kind}.*"))) for kind in job.inputs]
 
     def run(output):
         result = rows(job.run(spark, *inputs, str(folder / output)))

@@ -4,9 +4,11 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallywood.plans import feeds, forms, loading, modelling, runs, tuning
+from tallywood.trees.model import TreeModel
 from tallywood.trees.splits import SplitSearch
 from tests import plain_cart as cart
 from tests.support import assert_rows, duck_records, records
@@ -244,6 +246,74 @@ def test_score_test_job(spark, data_dir, csv_rows):
     assert_rows(runs.score_test_job(spark, data_dir), expected)
 
 
+def test_custom_tree_job(spark, data_dir, csv_rows, tmp_path):
+    names = ("route_id", "fare", "pclass", "age", "sex")
+    ports = tuple(sorted({row["embarked"] for row in csv_rows} - {None}))
+    examples = cart.Features(csv_rows, names).examples(csv_rows, "embarked", ports)
+    tree = cart.grow(examples, max_depth=6, min_leaf_rows=20, max_leaves=24)
+    accuracy = cart.accuracy(tree, examples)
+    expected = [(*node, accuracy) for node in cart.node_rows(tree, names, ports)]
+    assert_rows(runs.custom_tree_job(spark, data_dir, str(tmp_path)), expected)
+    saved = TreeModel.load(spark, str(tmp_path / "model"))
+    assert (saved.settings, saved.tree.classes) == (runs.PORT_TREE.settings, ports)
+
+
+def test_select_model_job(spark, data_dir, csv_rows, passengers, tmp_path):
+    features = cart.Features(csv_rows, TWO)
+    train, test = features.examples(csv_rows), features.examples(passengers)
+    steps = list(sweep(train, test))
+    best = max(steps, key=lambda step: (step[-1], step[0]))
+    expected = [(*s[:-1], len(test), round(s[-1] * len(test)), s[-1], s is best) for s in steps]
+    assert_rows(runs.select_model_job(spark, data_dir, str(tmp_path)), expected)
+
+    saved = TreeModel.load(spark, str(tmp_path / "model"))
+    alpha, _, _ = cart.pruning_path(cart.grow_small(train))[best[0]]
+    nodes = cart.node_rows(cart.prune(cart.grow(train), alpha), TWO, (0, 1))
+    assert_rows(saved.tree.report().drop("tree", "class_name"), nodes)
+    assert saved.alpha == pytest.approx(float(alpha))
+
+
+def test_retrain_job(spark, data_dir, passengers, tmp_path):
+    current = duck_records(data_dir, feeds.CURRENT_PASSENGERS_SQL)
+    found = runs.retrain_job(spark, data_dir, str(tmp_path))
+    (report,) = pq.read_table(tmp_path / "comparison").to_pylist()
+    paths, predictions = {}, {}
+    for age, table in {"old": passengers, "new": current}.items():
+        features, tree = cart.Features(table, TWO), cart.grow_small(examples_of(table))
+        paths[age] = [cart.leaf_path(tree, features.values(row)) for row in current]
+        predictions[age] = [tree[path].prediction for path in paths[age]]
+        assert report[f"{age}_accuracy"] == cart.accuracy(tree, features.examples(current))
+        saved = TreeModel.load(spark, str(tmp_path / "model"), report[f"{age}_edition"])
+        assert saved.preparation.fill_values["age"] == pytest.approx(features.fills["age"])
+    ids, labels = ([row[name] for row in current] for name in ("passenger_id", "survived"))
+    assert_rows(found, zip(ids, labels, *paths.values(), *predictions.values()))
+    assert report["n_changed"] == sum(old != new for old, new in zip(*predictions.values()))
+    latest = TreeModel.load(spark, str(tmp_path / "model"))
+    assert latest.preparation.fill_values == saved.preparation.fill_values
+
+
+def test_tree_rules(spark, data_dir, passengers):
+    features = cart.Features(passengers, SEVEN)
+    tree = cart.grow_small(features.examples(passengers))
+    by_leaf = defaultdict(list)
+    for rule in modelling.tree_rules(spark, data_dir).collect():
+        by_leaf[rule.leaf_path].append(rule)
+        leaf = tree[rule.leaf_path]
+        assert rule[-3:] == (leaf.counts.total(), leaf.counts[1], CLASS_NAMES[leaf.prediction])
+
+    def meets(value, rule):
+        if value is None:
+            return rule.takes_missing
+        if rule.categories is not None:
+            return value in rule.categories
+        low, high = rule.value_above, rule.value_at_most
+        return (low is None or value > low) and (high is None or value <= high)
+
+    for row in passengers:
+        met = [path for path, own in by_leaf.items() if all(meets(row[r.feature], r) for r in own)]
+        assert met == [cart.leaf_path(tree, features.values(row))]
+
+
 def test_analysis_job(spark, data_dir, csv_rows, tmp_path):
     features, examples = cart.Features(csv_rows, SEVEN), examples_of(csv_rows)
     tree = cart.grow_small(examples)
