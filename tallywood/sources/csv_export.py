@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructType
 from tallywood.functions.csv_text import unless_null_token
 from tallywood.functions.sql import quoted
 from tallywood.operators.gaps import nan_to_null
-from tallywood.storage import child, escape_glob
+from tallywood.storage import child, escape_glob, require_replaceable
 
 # A file with quoted line breaks can't be split when it is read, so none may grow too long.
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -31,6 +31,7 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     Every file has a header, and missing values are empty fields.
     """
     path = child(folder, name)
+    require_replaceable(df.sparkSession, path)
     writer = nan_to_null(df).write.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
     # With one column, a gap would be a blank line, which readers skip.
     writer.csv(path, mode="overwrite", quoteAll=len(df.columns) == 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywood.storage import child, escape_glob, is_file
+from tallywood.storage import child, escape_glob, is_file, require_replaceable
 
 PARQUET_SUFFIX = ".parquet"
 
@@ -47,6 +47,7 @@ def stream_table(
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a job's output as `folder/name`, in place of an earlier run's, and read it back."""
     path = child(folder, name)
+    require_replaceable(df.sparkSession, path)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 

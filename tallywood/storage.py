@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
+
 _FOLDER_LOCK = threading.Lock()
 _CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
 
@@ -136,6 +138,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but the part files and markers of an earlier write."""
+    file_system, location = _locate(spark, path)
+
+    def n_matching(pattern: str) -> int:
+        _, entries = _locate(spark, child(escape_glob(path), pattern))
+        return len(file_system.globStatus(entries) or [])
+
+    if file_system.exists(location) and (
+        file_system.isFile(location) or n_matching("*") > n_matching(_WRITTEN_BY_SPARK)
+    ):
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it isn't replaced")
+
+
 def escape_glob(path: str) -> str:
     """Return a glob pattern that matches exactly `path`."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in str(path))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywood.storage import child, escape_glob, is_file, matching_paths
+from tallywood.storage import child, escape_glob, is_file, matching_paths, require_replaceable
 from tallywood.streaming.buckets import Buckets
 
 _FINISHED_MARKER = "_SUCCESS"
@@ -24,6 +24,7 @@ class Versions:
 
     def write(self, df: DataFrame, version: int, buckets: Buckets | None = None) -> None:
         """Write a version, in place of any earlier attempt at it."""
+        require_replaceable(self.spark, self._path(version))
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if buckets:
             buckets.save(self.spark, writer.mode("overwrite"), self._path(version))
