@@ -4,20 +4,23 @@ Vectors are linked if they have the same label and a cosine of at least `min_cos
 are joined once, as one point with a weight. The points are sorted by label and in `grid_order`, and
 cut into bounded blocks. Spark descends a tree of intervals of that sequence and drops the pairs of
 intervals that are provably apart; tasks continue the same recursion within each remaining pair of
-blocks. They report counts of links and a spanning forest, never the pairs themselves.
+blocks. Neighbouring pairs form a bounded tile, to which each of their blocks is sent once. A tile
+reports counts of links and a spanning forest, never the pairs themselves.
 
 A vector that isn't usable (see `vectors`) or has a null label links with nothing. Repeated rows
 link with each other. Usable vectors that share an id are in one component. Other columns are
 ignored, and an empty table gives an empty result.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallywood.frames import aggregate, only_row
-from tallywood.llm.arrays import lists, runs
+from tallywood.llm.arrays import list_offsets, lists, runs
 from tallywood.llm.components import components, smallest_linked
 from tallywood.llm.grid_order import Grid
 from tallywood.llm.shards import Batches
@@ -31,6 +34,8 @@ N_AXES = 12
 MAX_ANALYSED_WIDTH = 1024
 BLOCK_ROWS = 2048
 FAN_OUT = 32
+TILE_BYTES = 32 << 20
+TILES_PER_CORE = 4
 
 
 def near_duplicate_vectors(table: DataFrame, min_cosine: float = 0.98) -> DataFrame:
@@ -163,31 +168,71 @@ def _children(interval: str) -> str:
     return f"explode(sequence({first}, {first} + {FAN_OUT - 1})) AS {interval}"
 
 
+def _tile_side(pairs: DataFrame, width: int) -> int:
+    """The blocks along a tile's side: as many as fit in a task, unless cores would be idle."""
+    point_bytes = 8 * (width + 4)
+    n_tiles = TILES_PER_CORE * pairs.sparkSession.sparkContext.defaultParallelism
+    fitting = TILE_BYTES // (2 * BLOCK_ROWS * point_bytes)
+    return max(1, min(fitting, math.isqrt(pairs.count() // n_tiles)))
+
+
 def _joined(pairs: DataFrame, blocks: DataFrame, grid: Grid) -> DataFrame:
-    """For each linked point of each pair: the rows it links with, and a link to its first."""
+    """For each linked point of each tile: the rows it links with, and a link to its first."""
 
-    def linked(batches: Batches) -> Batches:
-        for batch in batches:
-            for one, other in zip(batch["points"], batch["others"]):
-                yield _links(grid, one.values, other.values)
+    def linked(tile: pa.Table) -> pa.Table:
+        return _links(grid, tile.sort_by("serial"))
 
-    with_one = pairs.join(blocks.selectExpr("serial AS one", "points"), "one")
-    with_both = with_one.join(blocks.selectExpr("serial AS other", "points AS others"), "other")
-    return with_both.selectExpr("points", "IF(one = other, NULL, others) AS others").mapInArrow(
+    side = _tile_side(pairs, len(grid.axes))
+    ends = pairs.selectExpr(
+        f"one DIV {side} AS down",
+        f"other DIV {side} AS across",
+        "stack(2, one, other, other, NULL) AS (serial, partner)",
+    )
+    needed = aggregate(ends, ["down", "across", "serial"], "collect_list(partner) AS partners")
+    tiles = needed.join(blocks.select("serial", "points").hint("merge"), "serial")
+    return tiles.groupBy("down", "across").applyInArrow(
         linked, "point bigint, n_links bigint, node bigint, parent bigint"
     )
 
 
-def _links(grid: Grid, one: pa.StructArray, other: pa.StructArray | None) -> pa.RecordBatch:
-    left = grid.sequence(one.field("embedding"))
-    right = left if other is None else grid.sequence(other.field("embedding"))
-    points = one if other is None else pa.concat_arrays([one, other])
+def _links(grid: Grid, tile: pa.Table) -> pa.Table:
+    blocks = tile["points"].combine_chunks()
+    points, offsets = blocks.flatten(), list_offsets(blocks)
+    intervals = dict(zip(tile["serial"].to_pylist(), map(range, offsets, offsets[1:])))
+    sequence = grid.sequence(points.field("embedding"))
     ids, firsts, weights = (points.field(name).to_numpy() for name in ("point", "first", "weight"))
-    n_links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
-    for at, other_at in grid.close_pairs(left, right):
-        other_at += len(points) - len(right.rows)
-        np.add.at(n_links, at, weights[other_at])
-        np.add.at(n_links, other_at, weights[at])
-        roots = smallest_linked(len(points), roots[at], roots[other_at])[roots]
-    found = {"point": ids, "n_links": n_links, "node": firsts, "parent": firsts[roots]}
-    return pa.record_batch(found).filter(n_links > 0)
+    n_links, forest = np.zeros(len(points), np.int64), _Forest(len(points))
+    for interval, partners in zip(intervals.values(), tile["partners"].to_pylist()):
+        for partner in partners:
+            for at, other_at in grid.close_pairs(sequence, interval, intervals[partner]):
+                if len(at):
+                    np.add.at(n_links, at, weights[other_at])
+                    np.add.at(n_links, other_at, weights[at])
+                    forest.link(at, other_at)
+    found = {"point": ids, "n_links": n_links, "node": firsts, "parent": firsts[forest.roots()]}
+    return pa.table(found).filter(n_links > 0)
+
+
+class _Forest:
+    """Components under links that arrive a few at a time, in memory that the nodes bound."""
+
+    def __init__(self, n_nodes: int):
+        self._roots = np.arange(n_nodes)
+        self._waiting: list[np.ndarray] = []
+        self._n_waiting = 0
+
+    def link(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Note the links that join components, and apply them once they outnumber the nodes."""
+        ends = self._roots[np.stack([left, right])]
+        if n_new := np.count_nonzero(is_new := ends[0] != ends[1]):
+            self._waiting.append(ends[:, is_new])
+            self._n_waiting += n_new
+        if self._n_waiting > len(self._roots):
+            self.roots()
+
+    def roots(self) -> np.ndarray:
+        """The smallest node that each can reach."""
+        if self._waiting:
+            self._roots = smallest_linked(len(self._roots), *np.hstack(self._waiting))[self._roots]
+            self._waiting, self._n_waiting = [], 0
+        return self._roots

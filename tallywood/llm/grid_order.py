@@ -1,4 +1,4 @@
-"""The epsilon grid order, and the recursive join of two sequences that are sorted in it.
+"""The epsilon grid order, and the recursive join of two intervals of a sequence in that order.
 
 Unit vectors with a large cosine lie within a small distance epsilon of each other, and so do their
 projections on any orthonormal axes. Sorting by cells of width epsilon on the axes of most variance
@@ -44,33 +44,29 @@ class Grid:
         """Each vector's cell on every axis. The grid order compares them in turn."""
         return np.floor(self.sequence(embeddings).places / self.epsilon).astype(np.int32)
 
-    def close_pairs(self, left: "Sequence", right: "Sequence") -> Iterator[tuple]:
-        """The positions of all close pairs, a few at a time. A self-join gives each pair once."""
-
-        def join(one: range, other: range) -> Iterator[tuple]:
-            if left is right and one.start >= other.stop - 1:
-                return
-            (low, high), (other_low, other_high) = left.box(one), right.box(other)
-            gaps = np.maximum(0, np.maximum(low - other_high, other_low - high))
-            if gaps @ gaps > self.epsilon**2:
-                return
-            if max(len(one), len(other)) <= LEAF_ROWS:
-                yield self._compared(left, one, right, other)
-            elif len(one) >= len(other):
-                yield from join(one[: len(one) // 2], other)
-                yield from join(one[len(one) // 2 :], other)
-            else:
-                yield from join(one, other[: len(other) // 2])
-                yield from join(one, other[len(other) // 2 :])
-
-        return join(range(len(left.rows)), range(len(right.rows)))
-
-    def _compared(self, left: "Sequence", one: range, right: "Sequence", other: range) -> tuple:
-        a, b = slice(one.start, one.stop), slice(other.start, other.stop)
-        cosines = left.rows[a] @ right.rows[b].T / np.outer(left.lengths[a], right.lengths[b])
-        at, other_at = np.nonzero(cosines >= self.min_cosine)
-        at, other_at = at + one.start, other_at + other.start
-        return (at[at < other_at], other_at[at < other_at]) if left is right else (at, other_at)
+    def close_pairs(self, sequence: "Sequence", one: range, other: range) -> Iterator[tuple]:
+        """The close pairs of a position in `one` and a later one in `other`, a few at a time."""
+        if one.start >= other.stop - 1:
+            return
+        (low, high), (other_low, other_high) = sequence.box(one), sequence.box(other)
+        gaps = np.maximum(0, np.maximum(low - other_high, other_low - high))
+        if gaps @ gaps > self.epsilon**2:
+            return
+        if max(len(one), len(other)) <= LEAF_ROWS:
+            yield self._compared(sequence, one, other)
+        elif len(one) >= len(other):
+            yield from self.close_pairs(sequence, one[: len(one) // 2], other)
+            yield from self.close_pairs(sequence, one[len(one) // 2 :], other)
+        else:
+            yield from self.close_pairs(sequence, one, other[: len(other) // 2])
+            yield from self.close_pairs(sequence, one, other[len(other) // 2 :])
+
+    def _compared(self, sequence: "Sequence", one: range, other: range) -> tuple:
+        a, b = np.arange(one.start, one.stop), np.arange(other.start, other.stop)
+        rows, lengths = sequence.rows, sequence.lengths
+        cosines = rows[a] @ rows[b].T / np.outer(lengths[a], lengths[b])
+        at, other_at = np.nonzero((cosines >= self.min_cosine) & (a[:, None] < b))
+        return a[at], b[other_at]
 
 
 @dataclass(frozen=True)

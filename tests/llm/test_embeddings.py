@@ -96,12 +96,23 @@ def test_links_and_components_equal_those_of_all_pairs(frame, monkeypatch, block
     assert bag(found) == bag(components_by_definition(rows))
 
 
+def test_a_group_of_a_third_of_the_rows_is_joined_in_tiles(frame, many_partitions, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(embedding_dedup, "_tile_side", lambda pairs, width: 5)
+    rng = np.random.default_rng(21)
+    vectors = np.vstack([rng.normal(1, 0.12, (150, 16)), rng.normal(size=(300, 16))])
+    rows = [(n, vector.tolist(), n // 400) for n, vector in enumerate(vectors)]
+    found = embedding_dedup.near_duplicate_vectors(table(frame, rows)).collect()
+    assert bag(found) == bag(components_by_definition(rows))
+    assert sum(row.component_id == 0 for row in found) == 150
+
+
 def test_distant_intervals_are_skipped(monkeypatch):
     monkeypatch.setattr(grid_order, "LEAF_ROWS", 32)
     grid = grid_order.Grid(np.eye(3), 0.98)
     vectors = pa.array(np.random.default_rng(17).normal(size=(4096, 3)).tolist())
     ordered = grid.sequence(vectors.take(np.lexsort(grid.cells(vectors).T[::-1])))
-    assert len(list(grid.close_pairs(ordered, ordered))) < 0.2 * 128 * 129 / 2
+    assert len(list(grid.close_pairs(ordered, range(4096), range(4096)))) < 0.2 * 128 * 129 / 2
 
 
 def test_the_transform_is_a_rotation():
