@@ -10,7 +10,7 @@ See Böhm, Braunmüller, Krebs and Kriegel, "Epsilon Grid Order" (2001).
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from tallywood.llm.vectors import matrix, norms
 LEAF_ROWS = 256
 
 _ROUNDING = 1e-6
+_SINGLE_ROUNDING = 2.0**-23
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Grid:
         """Prepare vectors for sorting or joining."""
         rows = matrix(embeddings, len(self.axes))
         lengths = norms(rows)
-        return Sequence(rows, lengths, rows @ self.axes / lengths[:, None])
+        units = rows / lengths[:, None]
+        return Sequence(rows, lengths, units.astype(np.float32), units @ self.axes)
 
     def cells(self, embeddings: pa.ListArray) -> np.ndarray:
         """Each vector's cell on every axis. The grid order compares them in turn."""
@@ -62,7 +64,14 @@ class Grid:
             yield from self.close_pairs(sequence, one, other[len(other) // 2 :])
 
     def _compared(self, sequence: "Sequence", one: range, other: range) -> tuple:
-        a, b = np.arange(one.start, one.stop), np.arange(other.start, other.stop)
+        """Single precision, less its worst rounding, rules most pairs out; double decides."""
+        units = sequence.units
+        least = self.min_cosine - (units.shape[1] + 4) * _SINGLE_ROUNDING
+        is_near = units[one.start : one.stop] @ units[other.start : other.stop].T >= least
+        a = one.start + np.flatnonzero(is_near.any(axis=1))
+        if not len(a):
+            return a, a
+        b = other.start + np.flatnonzero(is_near.any(axis=0))
         rows, lengths = sequence.rows, sequence.lengths
         cosines = rows[a] @ rows[b].T / np.outer(lengths[a], lengths[b])
         at, other_at = np.nonzero((cosines >= self.min_cosine) & (a[:, None] < b))
@@ -71,13 +80,17 @@ class Grid:
 
 @dataclass(frozen=True)
 class Sequence:
-    """Vectors, their lengths, and the places of their directions on a grid's axes."""
+    """Vectors, their lengths, their directions in single precision, and the places of those."""
 
     rows: np.ndarray
     lengths: np.ndarray
+    units: np.ndarray
     places: np.ndarray
+    _boxes: dict[range, tuple] = field(default_factory=dict)
 
     def box(self, interval: range) -> tuple[np.ndarray, np.ndarray]:
-        """The least and greatest place in an interval, on each axis."""
-        places = self.places[interval.start : interval.stop]
-        return places.min(axis=0), places.max(axis=0)
+        """The least and greatest place in an interval, on each of a grid's axes."""
+        if interval not in self._boxes:
+            places = self.places[interval.start : interval.stop]
+            self._boxes[interval] = places.min(axis=0), places.max(axis=0)
+        return self._boxes[interval]

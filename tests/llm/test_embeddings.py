@@ -107,6 +107,16 @@ def test_a_group_of_a_third_of_the_rows_is_joined_in_tiles(frame, many_partition
     assert sum(row.component_id == 0 for row in found) == 150
 
 
+@pytest.mark.parametrize("width", [2, 64, 1536])
+def test_double_precision_decides_at_the_threshold(width):
+    rng, grid = np.random.default_rng(22), grid_order.Grid(np.eye(width)[:, :2], 0.98)
+    for cosine in [0.98 - 1e-12, 0.98 + 1e-12] * 50:
+        one, aside = np.linalg.qr(rng.normal(size=(width, 2)))[0].T
+        pair = grid.sequence(pa.array([one, cosine * one + math.sqrt(1 - cosine**2) * aside]))
+        n_links = sum(len(at) for at, _ in grid.close_pairs(pair, range(1), range(1, 2)))
+        assert n_links == (cosine > 0.98)
+
+
 def test_distant_intervals_are_skipped(monkeypatch):
     monkeypatch.setattr(grid_order, "LEAF_ROWS", 32)
     grid = grid_order.Grid(np.eye(3), 0.98)
