@@ -12,6 +12,7 @@ link with each other. Usable vectors that share an id are in one component. Othe
 ignored, and an empty table gives an empty result.
 """
 
+import itertools
 import math
 
 import numpy as np
@@ -27,7 +28,6 @@ from tallywood.llm.shards import Batches
 from tallywood.llm.tasks import workspace
 from tallywood.llm.vectors import FINGERPRINT, IS_USABLE, unit_matrix, vectors_of
 from tallywood.operators.joins import lookup, measure, salted_join
-from tallywood.operators.ranking import with_position
 from tallywood.storage import Scratch, staged_table
 
 N_AXES = 12
@@ -61,7 +61,7 @@ def _linked(rows: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
         salted_join(rows.drop("embedding"), points.drop("embedding"), key, "inner").drop(*key)
     )
     grid = Grid(_principal_axes(points), min_cosine)
-    blocks = scratch.table(_blocks(points, grid))
+    blocks = _in_series(scratch.table(_blocks(points, grid)))
     found = scratch.table(_joined(scratch.table(_block_pairs(blocks, grid)), blocks, grid))
     copies = members.where("vec_id > first").select("vec_id", "first")
     roots = components(found.select("node", "parent").union(copies), scratch)
@@ -95,7 +95,7 @@ def _principal_axes(points: DataFrame) -> np.ndarray:
 
 
 def _blocks(points: DataFrame, grid: Grid) -> DataFrame:
-    """One row per block: its `serial` in the order, its label, its box and its `points`."""
+    """One row per block: the `task` that cut it, its `number` there, its label, box and points."""
     narrow = points.selectExpr("label", "struct(point, first, weight, embedding) AS point")
     label_type, point_type = (field.dataType.simpleString() for field in narrow.schema)
 
@@ -106,17 +106,17 @@ def _blocks(points: DataFrame, grid: Grid) -> DataFrame:
             yield batch.append_column("cells", lists(cells.ravel(), offsets))
 
     def cut(batches: Batches) -> Batches:
-        serial = TaskContext.get().partitionId() << 32
+        task, numbers = TaskContext.get().partitionId(), itertools.count()
         for batch in batches:
             for start, length in zip(*runs(batch["label"].dictionary_encode().indices.to_numpy())):
                 for skipped in range(0, length, BLOCK_ROWS):
                     block = batch.slice(start + skipped, min(BLOCK_ROWS, length - skipped))
                     sequence = grid.sequence(block["point"].field("embedding"))
                     low, high = sequence.box(range(len(block)))
-                    serial += 1
                     yield pa.record_batch(
                         {
-                            "serial": [serial],
+                            "task": [task],
+                            "number": [next(numbers)],
                             "label": block["label"][:1],
                             "low": [low],
                             "high": [high],
@@ -127,40 +127,55 @@ def _blocks(points: DataFrame, grid: Grid) -> DataFrame:
     celled = narrow.mapInArrow(placed, f"label {label_type}, point {point_type}, cells array<int>")
     return celled.orderBy("label", "cells", "point.point").mapInArrow(
         cut,
-        f"serial bigint, label {label_type}, low array<double>, high array<double>, "
+        f"task bigint, number bigint, label {label_type}, low array<double>, high array<double>, "
         f"points array<{point_type}>",
     )
 
 
+def _in_series(blocks: DataFrame) -> DataFrame:
+    """Give each block a `serial` that rises with the order. Gaps between tasks do no harm."""
+    (stride,) = only_row(blocks, "coalesce(max(number), 0) + 1")
+    return blocks.selectExpr(f"task * {stride} + number AS serial", "* EXCEPT (task, number)")
+
+
 def _block_pairs(blocks: DataFrame, grid: Grid) -> DataFrame:
     """The serials, `one` and `other`, of the pairs of blocks that could hold a link."""
-    boxes = measure(with_position(blocks.drop("points"), ["serial"], "position"))
-    axes = range(grid.axes.shape[1])
+    spark, axes = blocks.sparkSession, range(grid.axes.shape[1])
+    boxes = measure(blocks.drop("points"), last_serial="coalesce(max(serial), 0)")
     squared_gap = " + ".join(
         f"pow(greatest(0, a.low[{i}] - b.high[{i}], b.low[{i}] - a.high[{i}]), 2)" for i in axes
     )
     may_link = f"a.last_label >= b.first_label AND {squared_gap} <= {grid.epsilon**2}D"
-    box = f"""struct(
-        min(serial) AS serial, min(label) AS first_label, max(label) AS last_label,
-        array({", ".join(f"min(low[{i}])" for i in axes)}) AS low,
-        array({", ".join(f"max(high[{i}])" for i in axes)}) AS high)"""
     spans = [1]
-    while spans[-1] * FAN_OUT < boxes.n_rows:
+    while spans[-1] * FAN_OUT <= boxes.facts.last_serial:
         spans.append(spans[-1] * FAN_OUT)
-    pairs = blocks.sparkSession.range(1).selectExpr("id AS one", "id AS other")
+    pairs = spark.range(1).selectExpr("id AS one", "id AS other")
     for span in reversed(spans):
-        numbered = boxes.frame.selectExpr("*", f"position DIV {span} AS id")
-        intervals = aggregate(numbered, ["id"], box)
         pairs = (
             pairs.selectExpr(_children("one"), "other")
             .selectExpr("one", _children("other"))
             .where("one <= other")
         )
+        intervals = _intervals(boxes.frame, span, axes)
         for key, name in ("one", "a"), ("other", "b"):
             pairs = lookup(pairs, boxes.narrowed(intervals.toDF(key, name)), [key], "inner")
-        pairs = pairs.where(may_link).selectExpr("one", "other", "a.serial AS a", "b.serial AS b")
-        pairs = pairs.hint("rebalance", "one", "other")
-    return pairs.selectExpr("a AS one", "b AS other")
+        pairs = pairs.where(may_link).select("one", "other")
+        if span > 1:
+            # Each of these small rows is about to become many, so their bytes mustn't size tasks.
+            pairs = pairs.repartition(spark.sparkContext.defaultParallelism, "one", "other")
+    return pairs
+
+
+def _intervals(boxes: DataFrame, span: int, axes: range) -> DataFrame:
+    """The number of each interval of `span` serials, and its range of labels and its box."""
+    if span == 1:
+        box = "struct(label AS first_label, label AS last_label, low, high)"
+        return boxes.selectExpr("serial", box)
+    box = f"""struct(
+        min(label) AS first_label, max(label) AS last_label,
+        array({", ".join(f"min(low[{i}])" for i in axes)}) AS low,
+        array({", ".join(f"max(high[{i}])" for i in axes)}) AS high)"""
+    return aggregate(boxes.selectExpr("*", f"serial DIV {span} AS id"), ["id"], box)
 
 
 def _children(interval: str) -> str:
