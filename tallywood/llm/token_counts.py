@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallywood.frames import aggregate
+from tallywood.frames import aggregate, union_all
 from tallywood.llm.arrays import list_offsets, offsets_of
 from tallywood.llm.count_tree import CountTree, Edit, Region, spliced
 from tallywood.llm.documents import texts_of
@@ -49,8 +49,17 @@ def with_edits(indexed: DataFrame, log: DataFrame) -> DataFrame:
     """Gather a table of doc_id, start, end and text into the column `edits` of `indexed`.
 
     Every row with that id gets the edit. Edits of null or unknown ids go nowhere.
+
+    One document may have most of a log. So deletions from one position are first merged into the
+    longest. Every other edit adds to the text, so a list is no longer than the distinct positions
+    plus the characters of the result.
     """
-    edits = aggregate(log, ["doc_id"], "collect_list(struct(start, end, text)) AS edits")
+    placed = log.where("doc_id IS NOT NULL AND start IS NOT NULL")
+    only_deletes = "coalesce(text, '') = ''"
+    deletions = aggregate(placed.where(only_deletes), ["doc_id", "start"], "max(end) AS end")
+    additions = placed.where(f"NOT {only_deletes}").select("doc_id", "start", "end", "text")
+    gathered = "collect_list(struct(start, end, text)) AS edits"
+    edits = aggregate(union_all([additions, deletions]), ["doc_id"], gathered)
     return indexed.drop("edits").join(edits, "doc_id", "left")
 
 

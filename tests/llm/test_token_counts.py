@@ -74,6 +74,23 @@ def test_odd_edits_have_defined_results(spark, frame, byte_vocabulary, byte_ids)
     assert bag(found) == bag(expected * 2)
 
 
+def test_a_document_with_most_of_a_log_gets_few_edits_and_the_same_text(
+    spark, frame, byte_vocabulary
+):
+    rng, text = random.Random(23), "abc def ghi jkl mno pqr"
+    starts, insertions = [None, -2, 1, 9, 17], [*[None, ""] * 100, "x", "xa", "y"]
+    edits = [
+        (start, rng.choice([None, (start or 0) + rng.randint(-1, 3)]), rng.choice(insertions))
+        for start in rng.choices(starts, k=3000)
+    ]
+    indexed = index_tokens(documents(spark, [(1, text)]), byte_vocabulary)
+    merged = with_edits(indexed, frame(LOG, [(1, *edit) for edit in edits]))
+    unmerged = indexed.join(frame(f"doc_id long, edits {EDITS_TYPE}", [(1, edits)]), "doc_id")
+    assert len(merged.first().edits) < 100
+    one, other = (apply_edits(rows, byte_vocabulary).first() for rows in (merged, unmerged))
+    assert (one.text, one.n_tokens) == (other.text, other.n_tokens)
+
+
 def test_an_empty_table_and_a_stale_tree(spark, frame, byte_vocabulary):
     nothing = with_edits(index_tokens(documents(spark, []), byte_vocabulary), frame(LOG, []))
     assert apply_edits(nothing, byte_vocabulary).collect() == []
