@@ -6,17 +6,23 @@ the Parquet tables `documents` and `labels`.
 
 Nulls, empty texts and rows without an id pass through the first four stages and are packed like any
 other row. Of repeated rows, one leaves the third stage. Each operator's module tells the details.
+
+    python corpus_pipeline.py --data tables/ --output corpus/
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywood.llm.line_dedup import without_repeated_lines
 from tallywood.llm.minhash_dedup import without_near_duplicates
-from tallywood.llm.queries import packed_pieces, toxicity_model
+from tallywood.llm.packing import sequences
+from tallywood.llm.queries import SEQUENCE_TOKENS, packed_pieces, toxicity_model
 from tallywood.llm.suffix_dedup import without_repeated_passages
 from tallywood.llm.tasks import workspace
-from tallywood.sources.tables import read_table
+from tallywood.session import build_session
+from tallywood.sources.tables import read_table, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +76,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.release(spent)
         # Packing stores its pieces itself, so its result outlives the working tables.
         return last_stage(spark, docs, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str, pad_id: int) -> DataFrame:
+    """Run the stages, and store the padded training sequences as the table `sequences`."""
+    padded = sequences(run(spark, sf_dir), pad_id, SEQUENCE_TOKENS)
+    return write_table(padded, output_dir, "sequences")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the table of sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="id that fills up a sequence")
+    options = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        write_sequences(spark, options.data, options.output, options.pad_id)
+
+
+if __name__ == "__main__":
+    main()
