@@ -1,11 +1,16 @@
-"""Vocabularies, and the libraries' own tokenizers to compare with."""
+"""Vocabularies, the libraries' own tokenizers to compare with, and a large cluster's conditions."""
+
+import threading
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from tokenizers import Tokenizer
 
 from tallywood.llm import shards
 from tallywood.llm.tokenizing import Vocabulary, vocabulary_path
+from tallywood.operators import joins
 
 
 def _library_encoder(name):
@@ -44,3 +49,40 @@ def sample_rows(sample_dir):
 def small_crowds(monkeypatch):
     """Treat a key as crowded from a few records on, as a large corpus has keys with millions."""
     monkeypatch.setattr(shards, "MAX_RECORDS_PER_KEY", 8)
+
+
+@pytest.fixture
+def salted_joins(monkeypatch):
+    """Treat every lookup table as too large to broadcast, and every repeated key as hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
+
+
+@pytest.fixture
+def lost_outputs(spark):
+    """Make Spark forget one task's output of each new shuffle, as it does when an executor dies.
+
+    Yields the shuffles that were hit. The other outputs survive, so the retry must agree with them.
+    """
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+
+    def shuffles():
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    earlier, lost, is_over = shuffles(), set(), threading.Event()
+
+    def lose_outputs():
+        while not is_over.wait(0.01):
+            for shuffle in shuffles() - earlier - lost:
+                # A shuffle may be cleaned up between these calls.
+                with suppress(Py4JJavaError):
+                    if tracker.findMissingPartitions(shuffle).get().isEmpty():
+                        tracker.unregisterMapOutput(shuffle, 0, executor)
+                        lost.add(shuffle)
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    yield lost
+    is_over.set()
+    thread.join()

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import batched, pairwise
 
 import pytest
 
@@ -49,6 +50,24 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, corp
     assert packed == {doc_id: [*word_ids(text), 1] for doc_id, text in expected.items()}
 
 
+def test_the_stored_sequences_survive_lost_shuffle_output(
+    spark, tmp_path, corpus, word_ids, salted_joins, lost_outputs
+):
+    rows, labels, expected = corpus
+    data_dir = write_tables(spark, tmp_path, rows, labels)
+    stored = corpus_pipeline.write_sequences(spark, data_dir, str(tmp_path / "out"), 0).collect()
+    assert len(lost_outputs) > 10
+    assert bag(
+        (doc_id, row.ids[start:end])
+        for row in stored
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, row.n_tokens]))
+    ) == bag(
+        (doc_id, piece)
+        for doc_id, text in expected.items()
+        for piece in batched([*word_ids(text), 1], 2048)
+    )
+
+
 def test_a_shortened_text_gets_its_new_length(spark, frame):
     docs = frame("doc_id long, text string, n_chars long", [(1, "a b\né\na b", 9), (2, None, None)])
     shortened = corpus_pipeline.drop_repeated_lines(spark, docs, "")
