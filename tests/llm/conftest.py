@@ -1,6 +1,7 @@
 """Vocabularies, the libraries' own tokenizers to compare with, and a large cluster's conditions."""
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 import pyarrow.parquet as pq
@@ -77,12 +78,13 @@ def lost_outputs(spark):
             for shuffle in shuffles() - earlier - lost:
                 # A shuffle may be cleaned up between these calls.
                 with suppress(Py4JJavaError):
-                    if tracker.findMissingPartitions(shuffle).get().isEmpty():
+                    is_finished = tracker.findMissingPartitions(shuffle).get().isEmpty()
+                    if is_finished and tracker.getNumAvailableOutputs(shuffle):
                         tracker.unregisterMapOutput(shuffle, 0, executor)
                         lost.add(shuffle)
 
-    thread = threading.Thread(target=lose_outputs)
-    thread.start()
-    yield lost
-    is_over.set()
-    thread.join()
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose_outputs)
+        yield lost
+        is_over.set()
+        losing.result()
