@@ -1,4 +1,4 @@
-"""A Spark session and the data folders that the tests share."""
+"""The one Spark session and the data folders that all tests share."""
 
 import os
 from pathlib import Path
