@@ -1,8 +1,9 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-Filtering: `toxicity`.
+Scoring and filtering: `toxicity` and `lm_scoring`.
 Removing repeats: `line_dedup`, `minhash_dedup`, `suffix_dedup` and `embedding_dedup`.
-Searching: `neighbours`.
+Searching: `neighbours` and `spelling_variants`.
+Rearranging: `fill_in_middle`.
 Tokens: `sentence_pieces`, `token_counts`, `token_files` and `packing`.
 
 `queries` applies each of them to a folder of tables. Nothing else in the library imports this

@@ -12,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywood.llm import fill_in_middle
 from tallywood.llm.arrays import list_offsets
 from tallywood.llm.embedding_dedup import near_duplicate_vectors
 from tallywood.llm.line_dedup import repeated_lines
+from tallywood.llm.lm_scoring import LanguageModel
 from tallywood.llm.minhash_dedup import near_duplicate_classes
 from tallywood.llm.neighbours import nearest_neighbours
 from tallywood.llm.packing import pack
@@ -33,6 +35,7 @@ PACKED_END_ID = 1
 SEQUENCE_TOKENS = 2048
 
 IS_HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 <=> 0"
+IS_UNSEEN = "crc32(CAST(doc_id AS string)) % 10 <=> 0"
 IS_QUERY = "vec_id % 50 = 0"
 
 
@@ -50,6 +53,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a model of nine tenths of them, and say which were held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = LanguageModel.fit(docs.where(f"NOT ({IS_UNSEEN})")).score(docs)
+    return scored.selectExpr("doc_id", f"{IS_UNSEEN} AS held_out", "* EXCEPT (doc_id)")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document and restore it: its cuts, and digests of both texts."""
+    return fill_in_middle.round_trip(read_table(spark, data_dir, "documents")).selectExpr(
+        "* EXCEPT (output, restored)",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
+
+
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one, and their numbers."""
     return repeated_lines(read_table(spark, data_dir, "documents")).selectExpr(
