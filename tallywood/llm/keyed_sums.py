@@ -7,21 +7,22 @@ shard of the table, and gets lists of values back. However frequent a key is, it
 block.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from itertools import chain
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallywood.frames import aggregate, only_row, union_all
-from tallywood.llm.arrays import flat_bytes, hash_spans, list_offsets, lists, mix, runs
+from tallywood.llm.arrays import list_offsets, lists, runs
 from tallywood.llm.documents import texts_of
+from tallywood.llm.key_arrays import counted, distinct, hashed, value_finder
 from tallywood.llm.shards import Batches, shard_count
-from tallywood.llm.tasks import return_memory, text_chunks, workspace
+from tallywood.llm.tasks import text_chunks, workspace
 from tallywood.storage import Scratch, staged_table
 
 BLOCK_BYTES = 16 << 20
@@ -58,24 +59,24 @@ def key_counts(
     """Each `key` of the texts and its count `n`. Tasks count first, in bounded memory."""
 
     def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        by_key = pa.Table.from_batches(held).group_by("values", use_threads=False)
-        sums = by_key.aggregate([("counts", "sum")])
-        return pa.table({"key": sums["values"], "n": sums["counts_sum"]}).to_batches(1 << 16)
+        by_key = pa.Table.from_batches(held).group_by("key", use_threads=False)
+        return by_key.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches(1 << 16)
 
-    def counted(batches: Batches) -> Batches:
+    def partial_counts(batches: Batches) -> Batches:
         held = []
         for chunk in text_chunks(batches):
-            counts = keys_of(chunk["text"]).flatten().value_counts()
-            held.append(pa.RecordBatch.from_struct_array(counts))
+            held.append(pa.record_batch([*counted(keys_of(chunk["text"]).flatten())], ["key", "n"]))
             if sum(map(len, held)) >= MAX_HELD_COUNTS:
-                yield from merged(held)
-                held = []
+                held = merged(held)
+                if 2 * sum(map(len, held)) >= MAX_HELD_COUNTS:
+                    yield from held
+                    held = []
         if held:
             yield from merged(held)
 
     schema = f"key {_sql_type(key_type)}, n bigint"
-    partial_counts = texts_of(docs).select("text").mapInArrow(counted, schema)
-    return aggregate(partial_counts, ["key"], "sum(n) AS n")
+    counts = texts_of(docs).select("text").mapInArrow(partial_counts, schema)
+    return aggregate(counts, ["key"], "sum(n) AS n")
 
 
 def scores(docs: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -85,89 +86,90 @@ def scores(docs: DataFrame, models: Sequence[Model]) -> DataFrame:
     n_blocks = shard_count(docs.sparkSession, n_bytes, BLOCK_BYTES)
     texts = texts.selectExpr(f"int(pmod(xxhash64(doc_id, text), {n_blocks})) AS block", "*")
 
-    def summed(rows: pa.Table) -> pa.Table:
-        block = rows.select(["doc_id", "text"]).filter(rows["model"].is_null())
-        answers = rows.select(["model", "shard", "values"]).drop_null().sort_by("shard")
-        columns = {"doc_id": block["doc_id"]}
-        for number, tally in enumerate(tallies):
-            values = pc.list_flatten(answers.filter(pc.field("model") == number)["values"])
-            columns |= _totals(block, tally, values.to_numpy(), n_blocks)
-        return pa.table(columns)
+    def summed(answers: pa.RecordBatch, block: Batches) -> Batches:
+        finders = [
+            value_finder(answers[f"keys_{n}"].flatten(), answers[f"values_{n}"].flatten())
+            for n in range(len(tallies))
+        ]
+        for chunk in text_chunks(block):
+            columns = {"doc_id": chunk["doc_id"]}
+            for tally, values_of in zip(tallies, finders):
+                keys = tally.keys_of(chunk["text"])
+                columns |= tally.totals_of(values_of(keys.flatten()), list_offsets(keys))
+            yield pa.record_batch(columns)
 
     with workspace(docs.sparkSession) as scratch:
         answers = [
-            _answers(texts, n_blocks, model, scratch).selectExpr("*", f"{number} AS model")
-            for number, model in enumerate(models)
+            _answers(texts, n_blocks, model, scratch).toDF("block", f"keys_{n}", f"values_{n}")
+            for n, model in enumerate(models)
         ]
         schema = ", ".join(["doc_id bigint", *(tally.schema for tally in tallies)])
-        met = union_all([texts, *answers])
-        return staged_table(_for_each("block", n_blocks, met, summed, schema))
+        return staged_table(_meeting("block", n_blocks, union_all(answers), texts, summed, schema))
 
 
-def _sql_type(key_type: pa.DataType) -> str:
-    return from_arrow_type(key_type).simpleString()
+def _answers(texts: DataFrame, n_shards: int, model: Model, scratch: Scratch) -> DataFrame:
+    """The stored `keys` that each `block` has in each shard, and their `values`."""
+    keys_of, key_type = model.tally.keys_of, _sql_type(model.tally.key_type)
+
+    def asked(block: pa.Scalar, batches: Batches) -> pa.RecordBatch:
+        keys = distinct(keys_of(chunk["text"]).flatten() for chunk in text_chunks(batches))
+        shards = (hashed(keys) % n_shards).astype(np.int32)
+        order = np.argsort(shards, kind="stable")
+        starts, _ = runs(shards[order])
+        cells = lists(keys.take(order), np.append(starts, len(keys)))
+        blocks = pa.repeat(block, len(starts))
+        return pa.record_batch({"block": blocks, "shard": shards[order[starts]], "keys": cells})
+
+    def wanted(shard: pa.Scalar, cells: Batches) -> pa.RecordBatch:
+        keys = distinct(batch["keys"].flatten() for batch in cells)
+        return pa.record_batch({"shard": pa.repeat(shard, len(keys)), "key": keys})
+
+    def answered(known: pa.RecordBatch, cells: Batches) -> Batches:
+        values_of = value_finder(known["key"], known["value"])
+        for batch in cells:
+            values = lists(values_of(batch["keys"].flatten()), list_offsets(batch["keys"]))
+            yield batch.select(["block", "keys"]).append_column("values", values)
+
+    keys = f"keys array<{key_type}>"
+    requests = scratch.table(_each("block", n_shards, texts, asked, f"shard int, {keys}"))
+    needed = scratch.table(_each("shard", n_shards, requests, wanted, f"key {key_type}"))
+    known, schema = model.with_values(needed, scratch), f"block int, {keys}, values array<double>"
+    stored = scratch.table(_meeting("shard", n_shards, known, requests, answered, schema))
+    scratch.release(requests, needed)
+    return stored
 
 
-def _for_each(group: str, n_groups: int, rows: DataFrame, work: Callable, schema: str) -> DataFrame:
-    return rows.repartitionById(n_groups, group).groupBy(group).applyInArrow(work, schema)
+def _each(group: str, n_groups: int, rows: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Give each numbered group a task, which calls `work` with its number and its rows."""
 
+    def call(batches: Batches) -> Batches:
+        for first in batches:
+            yield work(first[group][0], chain([first], batches))
 
-def _answers(texts: DataFrame, n_shards: int, model: Model, scratch: Scratch) -> DataFrame:
-    """The stored `values` of the keys that each `block` has in each `shard`."""
-    tally = model.tally
-
-    def asked(block: pa.Table) -> pa.Table:
-        keys, shards = _distinct_keys(block, tally, n_shards)
-        starts, _ = runs(shards)
-        cells = {"shard": shards[starts], "keys": lists(keys, np.append(starts, len(keys)))}
-        return pa.table({"block": pa.repeat(block["block"][0], len(starts)), **cells})
-
-    def wanted(cells: pa.Table) -> pa.Table:
-        keys = pc.list_flatten(cells["keys"]).unique()
-        return pa.table({"shard": pa.repeat(cells["shard"][0], len(keys)), "key": keys})
-
-    def answered(rows: pa.Table) -> pa.Table:
-        known = rows.select(["key", "value"]).drop_null()
-        cells = rows.select(["block", "shard", "keys"]).drop_null()
-        keys = cells["keys"].combine_chunks()
-        values = known["value"].take(pc.index_in(keys.flatten(), known["key"])).combine_chunks()
-        return cells.drop_columns("keys").append_column("values", lists(values, list_offsets(keys)))
-
-    per_block, per_shard = (partial(_for_each, group, n_shards) for group in ("block", "shard"))
-    key_type, cell = _sql_type(tally.key_type), "block int, shard int"
-    requests = scratch.table(per_block(texts, asked, f"{cell}, keys array<{key_type}>"))
-    distinct = scratch.table(per_shard(requests, wanted, f"shard int, key {key_type}"))
-    met = union_all([requests, model.with_values(distinct, scratch)])
-    stored = scratch.table(per_shard(met, answered, f"{cell}, values array<double>"))
-    scratch.release(requests, distinct)
-    return stored
+    return rows.repartitionById(n_groups, group).mapInArrow(call, f"{group} int, {schema}")
 
 
-def _key_lists(block: pa.Table, tally: Tally) -> Iterator[pa.ListArray]:
-    batches = block.select(["text"]).to_batches()
-    return (tally.keys_of(chunk["text"]) for chunk in text_chunks(batches))
-
-
-def _distinct_keys(block: pa.Table, tally: Tally, n_shards: int) -> tuple[pa.Array, np.ndarray]:
-    """A block's keys and their shards, in an order that doesn't depend on that of its rows."""
-    found = [keys.flatten().unique() for keys in _key_lists(block, tally)]
-    keys = pa.chunked_array(found, tally.key_type).unique()
-    if pa.types.is_integer(tally.key_type):
-        keys = pa.array(np.sort(keys))
-        hashes = mix(keys.to_numpy().view(np.uint64))
-    else:
-        data, offsets = flat_bytes(keys := keys.sort())
-        hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
-    shards = (hashes % n_shards).astype(np.int32)
-    order = np.argsort(shards, kind="stable")
-    return_memory()
-    return keys.take(order), shards[order]
-
-
-def _totals(block: pa.Table, tally: Tally, values: np.ndarray, n_shards: int) -> dict:
-    place_of = partial(pc.index_in, value_set=_distinct_keys(block, tally, n_shards)[0])
-    parts = [
-        tally.totals_of(values[place_of(keys.flatten()).to_numpy()], list_offsets(keys))
-        for keys in _key_lists(block, tally)
-    ]
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+def _meeting(
+    group: str, n_groups: int, held: DataFrame, passing: DataFrame, work: Callable, schema: str
+) -> DataFrame:
+    """Call `work` with each group's `held` rows, and a stream of any number of `passing` ones."""
+    held_columns = held.columns
+
+    def call(batches: Batches) -> Batches:
+        kept = []
+        for batch in batches:
+            n_held = batch["is_held"].true_count
+            kept.append(batch[:n_held].select(held_columns))
+            if n_held < len(batch):
+                yield from work(pa.concat_batches(kept), chain([batch[n_held:]], batches))
+
+    rows = union_all([held.selectExpr("*", "true AS is_held"), passing])
+    arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    # Spark takes quadratic time to hand a run of null arrays to Python.
+    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
+    ordered = rows.repartitionById(n_groups, group).sortWithinPartitions(F.desc("is_held"))
+    return ordered.mapInArrow(call, schema)
+
+
+def _sql_type(key_type: pa.DataType) -> str:
+    return from_arrow_type(key_type).simpleString()
