@@ -28,7 +28,7 @@ FINDINGS = pa.schema(
 )
 """What a shard reports about a `line`, by `kind`:
 
-copy    an earlier line has the same set of words
+copy    an earlier line has the same set of words, by 128 bits of digest
 hit     it meets the `earlier` line on one word, with `slack` parity bits to spare
 guess   the best of more hits than were worth listing
 open    its `entry` hasn't been compared with all that it could meet
@@ -78,7 +78,7 @@ class CandidateSearch:
         entries = unpacked(batches, ENTRY)
         is_copy = _later_copies(entries)
         yield _rows("copy", entries.compress(is_copy & (entries["position"] == 0)))
-        keys = _keys(entries, entries["size"]) | entries["digest"] >> (64 - _TIE_BITS)
+        keys = _keys(entries, entries["size"]) | entries["digest_0"] >> (64 - _TIE_BITS)
         order = np.flatnonzero(~is_copy)[np.argsort(keys[~is_copy])]
         entries, keys = entries.take(order), keys[order]
         is_open = self.crowds.parts_of(entries["word"]) > 1
@@ -162,14 +162,16 @@ def _comes_before(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 def _later_copies(entries: np.ndarray) -> np.ndarray:
     """Mark the entries whose word and set an earlier line's entry has too."""
-    sets = entries["digest"] + mix(entries["word"].astype(np.uint64))
+    sets = entries["digest_0"] + mix(entries["word"].astype(np.uint64))
     order = np.argsort(sets)
     _, lengths = runs(sets[order])
     alike = order[np.repeat(lengths > 1, lengths)]
     alike = alike[np.lexsort([*(entries[name][alike] for name in LINE_FIELDS[::-1]), sets[alike]])]
     firsts = np.maximum.accumulate(starts_run(sets[alike]) * np.arange(len(alike)))
+    first, own = entries.take(alike[firsts]), entries.take(alike)
+    is_same = (first["digest_0"] == own["digest_0"]) & (first["digest_1"] == own["digest_1"])
     is_copy = np.zeros(len(entries), bool)
-    is_copy[alike] = _comes_before(entries.take(alike[firsts]), entries.take(alike))
+    is_copy[alike] = is_same & _comes_before(first, own)
     return is_copy
 
 

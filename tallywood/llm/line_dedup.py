@@ -9,8 +9,9 @@ their text. A first search tries a few of each line's candidates, which settles
 groups in linear time. A second tries all the others for the lines that are still in doubt.
 
 A null text is empty. A row without an id is left alone and removes nothing. Different texts with
-one id are ordered by their hashes, and repeated rows each get the same result. Other columns are
-ignored or passed through, and an empty table gives an empty result.
+one id are ordered by their hashes, and repeated rows each get the same result. Very long texts and
+lines are compared whole, in memory that is linear in their length. Other columns are ignored or
+passed through, and an empty table gives an empty result.
 """
 
 from dataclasses import replace

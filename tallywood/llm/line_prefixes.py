@@ -15,18 +15,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from xxhash import xxh3_128_digest
 
 from tallywood.llm.arrays import list_offsets, mix, owners, ranges, runs, starts_run
+from tallywood.llm.key_arrays import hashed
 from tallywood.llm.shards import PACKETS, Batches, packets, records_of, unpacked
 from tallywood.llm.tasks import text_chunks
-from tallywood.llm.words import word_hashes
+from tallywood.llm.words import coded_words, word_hashes
 
 LINE_FIELDS = ["doc_id", "variant", "line_no"]
 
 ENTRY = np.dtype(
     [
         ("doc_id", "<i8"),
-        ("digest", "<u8"),
+        ("digest_0", "<u8"),
+        ("digest_1", "<u8"),
         ("parity_0", "<u8"),
         ("parity_1", "<u8"),
         ("variant", "<i4"),
@@ -37,14 +40,13 @@ ENTRY = np.dtype(
         ("is_probe", "<i4"),
     ]
 )
-"""One word of a line's prefix. `digest` hashes the line's whole set, and each word of the set
-flips one of the 128 parity bits."""
+"""One word of a line's prefix. The 128 bits of digest stand for the line's whole set, and each word
+of the set flips one of the 128 parity bits. Words that share a `word` hash only add candidates."""
 
 # Long lines must meet on one more word for each so many that they need to share.
 OVERLAP_PER_HIT = 64
 
-# A word's sort key holds its line in a batch, then its frequency level, then part of its hash.
-_LINE_BITS, _LEVEL_BITS, _HASH_BITS = 14, 8, 42
+_LINES_AT_ONCE = 1 << 16
 _COUNTER_BITS, _STRIPE_BITS = 22, 15
 _COUNT = np.dtype([("counter", "<u2"), ("n", "<i8")])
 
@@ -130,10 +132,13 @@ def prefix_entries(
     split = pc.split_pattern(chunk["text"], "\n")
     lines, n_lines = split.flatten(), np.diff(list_offsets(split))
     rows, line_numbers = owners(n_lines), ranges(0, n_lines)
-    for first in range(0, len(lines), 1 << _LINE_BITS):
-        line_of_word, words = _ordered_sets(lines[first : first + (1 << _LINE_BITS)], levels)
+    for first in range(0, len(lines), _LINES_AT_ONCE):
+        words, offsets = coded_words(lines[first : first + _LINES_AT_ONCE])
+        rarity = _rarity(words.dictionary, levels)
+        line_of_word, codes = _ordered_sets(words.indices.to_numpy(), offsets, rarity)
         starts, sizes = runs(line_of_word)
-        flips, half = np.uint64(1) << (words >> 58), words >> 57 & 1
+        low, high = _fingerprints(words.dictionary).take(codes, axis=0).T
+        flips, half = np.uint64(1) << (low >> 58), low >> 57 & 1
         lengths = prefix_length(sizes, jaccard.smallest_partner(sizes))
         which, positions = owners(lengths), ranges(0, lengths)
         line = (first + line_of_word[starts])[which]
@@ -142,23 +147,33 @@ def prefix_entries(
             doc_id=chunk["doc_id"].to_numpy()[rows[line]],
             variant=chunk["variant"].to_numpy()[rows[line]],
             line_no=line_numbers[line],
-            digest=np.add.reduceat(words, starts)[which],
+            digest_0=np.add.reduceat(low, starts)[which],
+            digest_1=np.add.reduceat(high, starts)[which],
             parity_0=np.bitwise_xor.reduceat(flips * half, starts)[which],
             parity_1=np.bitwise_xor.reduceat(flips * (half ^ 1), starts)[which],
-            word=words[starts[which] + positions],
+            word=mix(rarity[codes[starts[which] + positions]]),
             size=sizes[which],
             position=positions,
             is_probe=1,
         )
 
 
-def _ordered_sets(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The line and the hash of each line's distinct words, rarest first, from one sort."""
-    hashes, offsets = word_hashes(lines)
-    word_bits = _LEVEL_BITS + _HASH_BITS
-    keys = owners(np.diff(offsets)).view(np.uint64) << word_bits
-    keys |= levels[_counters(hashes)].astype(np.uint64) << _HASH_BITS
-    keys |= hashes >> (64 - _HASH_BITS)
+def _rarity(words: pa.Array, levels: np.ndarray) -> np.ndarray:
+    """Each word's place in the order of all words: its frequency level, then its hash."""
+    hashes = hashed(words)
+    return levels[_counters(hashes)].astype(np.uint64) << 56 | hashes >> 8
+
+
+def _fingerprints(words: pa.Array) -> np.ndarray:
+    digests = b"".join(map(xxh3_128_digest, words.to_numpy(zero_copy_only=False)))
+    return np.frombuffer(digests, "<u8").reshape(-1, 2)
+
+
+def _ordered_sets(codes: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> tuple:
+    """The line and the code of each line's distinct words, rarest first."""
+    order, ranks = np.argsort(rarity), np.empty(len(rarity), np.int64)
+    ranks[order] = np.arange(len(order))
+    keys = owners(np.diff(offsets)) << 32 | ranks[codes]
     keys.sort()
     keys = keys[starts_run(keys)]
-    return (keys >> word_bits).view(np.int64), mix(keys << _LINE_BITS)
+    return keys >> 32, order[keys & 0xFFFFFFFF]

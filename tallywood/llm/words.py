@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallywood.llm.arrays import binaries, flat_bytes, hash_spans, list_offsets, lists
+from tallywood.llm.arrays import binaries, flat_bytes, hash_spans, list_offsets, lists, offsets_of
 from tallywood.llm.tasks import return_memory
 
 MEMO_WORDS = 2_000_000
@@ -34,8 +34,8 @@ def _is_blank(data: np.ndarray) -> np.ndarray:
     return (data == _SPACE) | ((data >= _TAB) & (data <= _RETURN))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash the lower-cased words between ASCII white space; return each text's offset too."""
+def _word_spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The lower-cased bytes, the start and length of each word in them, and each text's offset."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     # Both have one entry per gap between bytes: is there a word on its left, and on its right?
     on_left, on_right = np.zeros((2, len(data) + 1), bool)
@@ -43,7 +43,19 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_edge = on_left != on_right
     is_edge[offsets] = True
     starts, ends = np.flatnonzero(is_edge & on_right), np.flatnonzero(is_edge & on_left)
-    return hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets)
+    return data, starts, ends - starts, np.searchsorted(starts, offsets)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash the lower-cased words between ASCII white space; return each text's offset too."""
+    data, starts, lengths, offsets = _word_spans(texts)
+    return hash_spans(data, starts, lengths), offsets
+
+
+def coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Like `word_hashes`, but with codes that are equal only for equal words."""
+    data, _, lengths, offsets = _word_spans(texts)
+    return binaries(data[~_is_blank(data)], offsets_of(lengths)).dictionary_encode(), offsets
 
 
 def word_sets(texts: pa.Array) -> Iterator[set[bytes]]:

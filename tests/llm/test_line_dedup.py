@@ -4,7 +4,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tallywood.llm import line_dedup, queries
+from tallywood.llm import line_dedup, line_prefixes, queries
+from tallywood.llm.key_arrays import hashed
 from tallywood.llm.shards import Crowds
 from tests.llm.samples import altered, bag, documents, odd_rows, prose
 
@@ -75,6 +76,20 @@ def test_subsets_at_the_threshold_match_even_if_half_their_words_are_crowded(
     assert [row.removed for row in found] == [[1], [1], [], []] * 6
 
 
+def test_words_whose_hashes_collide_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(line_prefixes, "hashed", lambda words: hashed(words) >> 58 << 58)
+    rows = [*borderline_rows(), (20_001, "Order 13319205"), (20_002, "Order 11202172")]
+    found = line_dedup.repeated_lines(documents(spark, rows)).collect()
+    assert bag(found) == bag(by_definition(rows))
+
+
+def test_lines_that_differ_in_a_number_stay_even_in_a_very_long_text(spark):
+    orders = "\n".join(f"Order {number}" for number in range(150_000))
+    rows = [(1, "Order 13319205"), (2, "Order 11202172"), (3, f"{orders}\n7 order")]
+    found = sorted(line_dedup.repeated_lines(documents(spark, rows)).collect())
+    assert [row.removed for row in found] == [[], [], [150_000]]
+
+
 def test_emptied_documents_go_and_other_columns_stay(spark):
     rows = [(1, "a b\nc"), (2, "d\nB A\n\ne"), (3, "c\n\nc"), (4, None), (5, ""), (None, "c")]
     docs = documents(spark, rows)
