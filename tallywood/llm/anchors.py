@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallywood.llm.arrays import integers_at, mix, runs
+from tallywood.llm.arrays import integers_at, mix, owners, ranges, runs
 
 MIN_WINDOW_BYTES = 8
 
@@ -48,15 +48,31 @@ def longest_run(window: int) -> int:
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[AnchorRuns]:
     """Cover every window of the texts in `data` with runs, a bounded stretch at a time."""
     for begins in batched(range(0, len(data) - window + 1, _BLOCK_BYTES), _BLOCKS_AT_ONCE):
-        found = [_runs_from(data, begin, window) for begin in begins]
-        first, n_windows, anchor_at = map(np.concatenate, zip(*found))
-        row = np.searchsorted(offsets, anchor_at, "right") - 1
-        stop = np.minimum(first + n_windows, offsets[row + 1] - window + 1)
-        first = np.maximum(first, offsets[row])
-        anchor = np.zeros(len(first), np.uint64)
-        for skipped in range(0, anchor_bytes(window), 8):
-            anchor = mix(anchor + integers_at(data, "<u8")[anchor_at + skipped])
-        yield AnchorRuns(row, first, stop - first, anchor).take(stop > first)
+        found = (_joined(_runs_in_texts(data, offsets, begin, window), window) for begin in begins)
+        yield AnchorRuns(*map(np.concatenate, zip(*found)))
+
+
+def _runs_in_texts(data: np.ndarray, offsets: np.ndarray, begin: int, window: int) -> AnchorRuns:
+    first, n_windows, anchor_at = _runs_from(data, begin, window)
+    row = np.searchsorted(offsets, anchor_at, "right") - 1
+    stop = np.minimum(first + n_windows, offsets[row + 1] - window + 1)
+    first = np.maximum(first, offsets[row])
+    anchor = np.zeros(len(first), np.uint64)
+    for skipped in range(0, anchor_bytes(window), 8):
+        anchor = mix(anchor + integers_at(data, "<u8")[anchor_at + skipped])
+    return AnchorRuns(row, first, stop - first, anchor).take(stop > first)
+
+
+def _joined(found: AnchorRuns, window: int) -> AnchorRuns:
+    """Where a short period repeats, each period starts a run with the same anchor; fill those up."""
+    starts, _ = runs(found.row, found.anchor)
+    if len(starts) == len(found.row):
+        return found
+    totals, longest = np.add.reduceat(found.n_windows, starts), longest_run(window)
+    n_runs = -(-totals // longest)
+    which, skipped = owners(n_runs), longest * ranges(0, n_runs)
+    row, first, _, anchor = found.take(starts[which])
+    return AnchorRuns(row, first + skipped, np.minimum(totals[which] - skipped, longest), anchor)
 
 
 def _runs_from(data: np.ndarray, begin: int, window: int) -> tuple[np.ndarray, ...]:

@@ -1,9 +1,11 @@
 """What the tasks of `suffix_dedup` do with anchors, contexts and spans.
 
 A context is the text of one run of windows. All windows with the same anchor meet in one shard, so
-a suffix array over that shard's contexts holds every match that any of them has in the corpus.
+a suffix array over that shard's contexts holds every match that any of them has in the corpus. A
+context that one text repeats at even distances travels once, with that `step` and its `count`.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,7 +96,7 @@ class RepeatSearch:
     @property
     def _context(self) -> np.dtype:
         own = [("anchor", "<u4"), ("n_windows", "<i4"), ("text", "u1", self._width)]
-        return np.dtype([*_PLACE, *own])
+        return np.dtype([*_PLACE, ("step", "<i4"), ("count", "<i4"), *own])
 
     def contexts(self, batches: Batches) -> Batches:
         """Cut out the contexts of shared anchors, settling those that recur within a chunk."""
@@ -119,6 +121,8 @@ class RepeatSearch:
             doc_id=chunk["doc_id"].to_numpy()[found.row],
             variant=chunk["variant"].to_numpy()[found.row],
             start=found.first_byte - offsets[found.row],
+            step=0,
+            count=1,
             anchor=found.anchor,
             n_windows=found.n_windows,
             text=text_from[found.first_byte] * is_inside,
@@ -126,10 +130,10 @@ class RepeatSearch:
 
     def _sent(self, contexts: np.ndarray, crowded: bool) -> Batches:
         contexts, settled = self._without_later_copies(contexts)
-        yield settled
+        yield from settled
         if crowded:
             contexts, settled = self._without_later_copies(self._single_windows(contexts))
-            yield settled
+            yield from settled
         yield packets(contexts, contexts["anchor"] % self.n_shards)
 
     def _single_windows(self, contexts: np.ndarray) -> np.ndarray:
@@ -144,14 +148,15 @@ class RepeatSearch:
         singles["anchor"] = hash_spans(text.ravel(), np.arange(len(text)) * self.window, lengths)
         return singles
 
-    def _without_later_copies(self, contexts: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+    def _without_later_copies(self, contexts: np.ndarray) -> tuple[np.ndarray, Batches]:
         """A context that an earlier document has as a whole is a span to remove, unsorted."""
         kinds, doc_ids = _kinds(contexts), contexts["doc_id"]
         earliest = np.full(kinds.max(initial=0) + 1, np.iinfo(np.int64).max)
         np.minimum.at(earliest, kinds, doc_ids)
         is_later = doc_ids > earliest[kinds]
         later = contexts.compress(is_later)
-        return contexts.compress(~is_later), self._spans(later, 0, later["n_windows"])
+        first = _folded(contexts.compress(~is_later), kinds[~is_later])
+        return first, self._spans(later, 0, later["n_windows"])
 
     def matches(self, shard: int, batches: Batches) -> Batches:
         """Sort one shard's suffixes, and report those with a long enough previous factor."""
@@ -162,13 +167,13 @@ class RepeatSearch:
         for batch in batches:
             arrived = np.concatenate([contexts, unpacked([batch], self._context)])
             contexts, settled = self._without_later_copies(arrived)
-            yield settled
+            yield from settled
         _, anchors, n_alike = np.unique(contexts["anchor"], return_inverse=True, return_counts=True)
         contexts = contexts.compress(n_alike[anchors] > 1)
         _, distinct, kinds = np.unique(_kinds(contexts), return_index=True, return_inverse=True)
         is_repeat = self._repeated_windows(contexts.take(distinct))[kinds]
         which, at = np.nonzero(np.diff(is_repeat, axis=1, prepend=False, append=False))
-        yield self._spans(contexts.take(which[::2]), at[::2], at[1::2])
+        yield from self._spans(contexts.take(which[::2]), at[::2], at[1::2])
 
     def _repeated_windows(self, contexts: np.ndarray) -> np.ndarray:
         """A grid of contexts and their windows, which marks those that occur earlier."""
@@ -181,7 +186,7 @@ class RepeatSearch:
         is_repeat[which, skipped] = factors >= self.window
         return is_repeat
 
-    def _spans(self, contexts: np.ndarray, first_window, stop_window) -> pa.RecordBatch:
+    def _spans(self, contexts: np.ndarray, first_window, stop_window) -> Batches:
         spans = records_of(
             _SPAN,
             doc_id=contexts["doc_id"],
@@ -189,9 +194,9 @@ class RepeatSearch:
             start=contexts["start"] + first_window,
             end=contexts["start"] + stop_window + self.window - 1,
         )
-        spans = _merged(spans)
-        rows = mix((spans["doc_id"] + spans["variant"]).view(np.uint64))
-        return packets(spans, -1 - (rows % self.n_span_shards).view(np.int64))
+        for some in map(_merged, _unfolded(spans, contexts["step"], contexts["count"])):
+            rows = mix((some["doc_id"] + some["variant"]).view(np.uint64))
+            yield packets(some, -1 - (rows % self.n_span_shards).view(np.int64))
 
     @staticmethod
     def by_document(_shard: int, batches: Batches) -> Batches:
@@ -215,6 +220,32 @@ def _kinds(contexts: np.ndarray) -> np.ndarray:
     return strings.dictionary_encode().indices.to_numpy()
 
 
+def _folded(contexts: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Let the first of evenly spaced contexts stand for all. Those of one kind have one doc_id."""
+    recurs = (np.bincount(kinds)[kinds] > 2) & (contexts["count"] == 1)
+    if not len(at := np.flatnonzero(recurs)):
+        return contexts
+    at = at[np.lexsort((contexts["start"][at], contexts["variant"][at], kinds[at]))]
+    steps = np.diff(contexts["start"][at], prepend=0)
+    firsts, counts = runs(kinds[at], contexts["variant"][at], steps)
+    folded = contexts.take(at[firsts])
+    folded["step"], folded["count"] = steps[firsts], counts
+    return np.concatenate([contexts.compress(~recurs), folded])
+
+
+def _unfolded(spans: np.ndarray, steps: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Repeat each span `count` times, a `step` apart. Repeats that touch are one long span."""
+    touches = steps <= spans["end"] - spans["start"]
+    spans["end"] += touches * steps * (counts - 1)
+    counts = np.where(touches, 1, counts)
+    for some in bounded_slices(counts, _WINDOWS_AT_ONCE):
+        which = some.start + owners(counts[some])
+        repeats, shifts = spans.take(which), steps[which] * ranges(0, counts[some])
+        repeats["start"] += shifts
+        repeats["end"] += shifts
+        yield repeats
+
+
 def _merged(spans: np.ndarray) -> np.ndarray:
     """Join the spans of a document that overlap or touch."""
     spans = spans.take(np.lexsort((spans["start"], spans["variant"], spans["doc_id"])))

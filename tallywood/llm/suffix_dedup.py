@@ -13,7 +13,8 @@ It is built in shards instead, and only where a match is possible:
    match of each in an earlier document.
 
 A null text is empty. A row without an id is left alone and removes nothing. Rows that share an id
-remove nothing from each other, and repeated rows each get the same result. Other columns are
+remove nothing from each other, and repeated rows each get the same result. A very long text is
+scanned in bounded stretches, and one that repeats a period sends next to nothing. Other columns are
 ignored or passed through, and an empty table gives an empty result.
 """
 

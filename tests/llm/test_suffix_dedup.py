@@ -13,6 +13,8 @@ from tallywood.llm import queries, suffix_dedup
 from tallywood.llm.anchors import anchor_runs
 from tallywood.llm.arrays import flat_bytes
 from tallywood.llm.previous_factors import longest_previous_factors
+from tallywood.llm.repeat_search import RepeatSearch
+from tallywood.llm.shards import Crowds
 from tests.llm.samples import altered, bag, documents, odd_rows, prose
 
 
@@ -40,6 +42,8 @@ def repetitive_rows():
     texts += [prose(rng, 9) + passage[: rng.randint(20, 300)] + prose(rng, 9) for _ in range(60)]
     texts += ["".join(rng.choices("ab", [20, 1], k=300)) for _ in range(15)]
     texts += ["a" * 49, "a" * 50, "-=" * 30, prose(rng, 20) * 3, "é" * 40, "©" + "é" * 25 + "è"]
+    for period in "=", "-+", "abcdefg", prose(rng, 8), "z" * 60 + prose(rng, 15):
+        texts += [period * (2000 // len(period)), (period * 60)[:55], f"<{period * 40}>"]
     halves = prose(rng, 30)
     texts += [halves[:40], halves[40:80], halves[:80]]
     return odd_rows() + list(zip(rng.sample(range(100, 10_000), len(texts)), texts))
@@ -86,6 +90,31 @@ def test_crowded_anchors_and_many_shards_change_nothing(spark, small_crowds, mon
     assert bag(found) == bag(by_definition(rows, width))
 
 
+PERIODS = ["=", "-+", "abcdefg"]
+
+
+def test_very_long_runs_of_one_period_are_removed_exactly(spark):
+    n_bytes = 14 * 1_200_000
+    rows = [(n, period * 60, 1) for n, period in enumerate(PERIODS)]
+    rows += [(10 + n, period, n_bytes // len(period)) for n, period in enumerate(PERIODS)]
+    docs = spark.createDataFrame(rows, "doc_id long, period string, n int")
+    long = docs.selectExpr("doc_id", "concat(doc_id, repeat(period, n), '.', doc_id) AS text")
+    found = suffix_dedup.repeated_passages(long).where("doc_id >= 10").select("spans", "kept")
+    assert bag(found.collect()) == bag(
+        [([(1, n_bytes + 3)], b"110"), ([(1, n_bytes + 4)], b"11"), ([(1, n_bytes + 3)], b"112")]
+    )
+
+
+@pytest.mark.parametrize("period", PERIODS)
+def test_a_run_of_one_period_sends_a_sliver_of_its_size(period):
+    texts, nothing = pa.array([period * (4_000_000 // len(period))]), np.empty(0, np.int64)
+    anchors = np.concatenate([found.anchor for found in anchor_runs(*flat_bytes(texts), 50)])
+    shared = np.unique(anchors.astype("<u4")).tobytes()
+    chunk = pa.record_batch({"doc_id": [1], "variant": [0], "text": texts, "shared": [shared]})
+    sent = RepeatSearch(50, Crowds(nothing, nothing), 4, 4).contexts([chunk])
+    assert 0 < sum(batch.nbytes for batch in sent) < 200_000
+
+
 def test_cutting_keeps_texts_valid_and_other_columns_as_they_are(spark):
     shared = "x" * 50
     rows = [(1, f"é{shared}é"), (2, f"a©{shared}èb"), (3, f" {shared}\n"), (4, None), (5, "")]
