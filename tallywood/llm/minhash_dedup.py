@@ -7,12 +7,14 @@ two classes is lost, however large a bucket is, yet its pairs are never listed:
 1. Exact copies are set aside. So are documents that share no bucket, which are most.
 2. The others are sorted so that likely duplicates lie together, and are verified in chunks. That is
    repeated with one document of each class, which joins up groups of any size in linear time.
-3. Where a bucket still holds several classes, its minorities are compared with all its members, in
-   tiles of two bounded blocks.
+3. A bucket that still holds many classes is divided by `rare_shingles`.
+4. Where a bucket holds several classes, its minorities are compared with all its members, in tiles
+   of two bounded blocks.
 
 A text without words, or a null one, is like no other. A row without an id takes no part, has no
-class and is kept. Rows that share an id are in one class. Other columns are ignored or passed
-through, and an empty table gives an empty result.
+class and is kept. Rows that share an id are in one class. A very long text is a block of its own,
+and is compared whole. Other columns are ignored or passed through, and an empty table gives an
+empty result.
 """
 
 from dataclasses import dataclass
@@ -35,6 +37,7 @@ from tallywood.llm.documents import (
 )
 from tallywood.llm.near_links import verified_links
 from tallywood.llm.prob_minhash import Shingles, band_buckets, signatures
+from tallywood.llm.rare_shingles import with_crowds_divided
 from tallywood.llm.shards import Batches
 from tallywood.llm.tasks import text_chunks, workspace
 from tallywood.operators.joins import salted_join
@@ -45,6 +48,9 @@ BLOCK_ROWS = 2048
 BLOCKS_PER_TASK = 8
 LINKS_WORTH_A_SWEEP = 200
 
+# A sweep only saves work, so it tries a document's likeliest mates. The tiles try all the others.
+MATES_PER_SWEEP = 34
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -90,10 +96,12 @@ def _later_members(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         candidates = _candidates(sketches.where("doc_id = first_id"), texts, scratch)
         swept = components(_swept_links(candidates, rule, scratch), scratch)
         classed = candidates.join(swept.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
-            *ROW_KEY, "anchor", "buckets", "weight", "coalesce(root, doc_id) AS class_id"
+            *candidates.columns, "coalesce(root, doc_id) AS class_id"
         )
-        (n_blocks,) = only_row(candidates, f"coalesce(sum(weight), 0) DIV {BLOCK_BYTES}")
-        tiles = beside_texts(candidates, _tiles(_cells(classed, n_blocks, scratch), scratch))
+        classed = with_crowds_divided(classed, rule.shingle_words, rule.threshold, scratch)
+        (n_blocks,) = only_row(classed, f"coalesce(sum(weight), 0) DIV {BLOCK_BYTES}")
+        cells = _cells(classed.drop("text"), n_blocks, scratch)
+        tiles = beside_texts(classed.drop("class_id"), _tiles(cells, scratch))
         links = scratch.table(_tile_links(tiles, rule)).union(swept).union(copies)
         return staged_table(components(links, scratch).toDF("doc_id", "class_id"))
 
@@ -130,7 +138,7 @@ def _candidates(sketches: DataFrame, texts: DataFrame, scratch: Scratch) -> Data
 def _swept_links(candidates: DataFrame, rule: NearDuplicates, scratch: Scratch) -> DataFrame:
     def linked(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, BLOCK_ROWS):
-            yield verified_links(chunk, rule.shingle_words, rule.threshold)
+            yield verified_links(chunk, rule.shingle_words, rule.threshold, MATES_PER_SWEEP)
 
     left, sweeps = candidates.selectExpr("doc_id AS class_id", "anchor", "buckets", "text"), []
     while True:

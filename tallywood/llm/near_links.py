@@ -55,18 +55,20 @@ def _earlier_mates(buckets: pa.ListArray) -> Iterator[np.ndarray]:
         yield mates[np.argsort(-n_shared[mates])]
 
 
-def verified_links(group: pa.RecordBatch, n_words: int, threshold: float) -> pa.RecordBatch:
+def verified_links(
+    group: pa.RecordBatch, n_words: int, threshold: float, n_mates: int | None = None
+) -> pa.RecordBatch:
     """Link the classes of rows that share a bucket and are similar, as `node` and `parent`.
 
     The group has the columns class_id, buckets and text. If it also has a column `side`, rows on
-    the same side aren't compared.
+    the same side aren't compared. Each row tries its `n_mates` likeliest mates, by default all.
     """
     distributions = _Distributions(Shingles.of(group["text"], n_words))
     classes, least = group["class_id"].to_numpy().copy(), threshold - _ROUNDING
     sides = group["side"].to_numpy() if "side" in group.schema.names else np.arange(len(group))
     links = []
     for row, mates in enumerate(_earlier_mates(group["buckets"])):
-        mates, n_tries = mates[sides[mates] != sides[row]], _FIRST_TRIES
+        mates, n_tries = mates[sides[mates] != sides[row]][:n_mates], _FIRST_TRIES
         while len(mates := mates[classes[mates] != classes[row]]):
             for mate, *shares in distributions.common_shares(row, mates[:n_tries], least):
                 if classes[mate] != classes[row] and probability_jaccard(*shares) >= least:

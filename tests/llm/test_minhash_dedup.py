@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallywood.llm import minhash_dedup, queries
+from tallywood.llm import minhash_dedup, queries, rare_shingles
 from tallywood.llm.prob_minhash import Shingles, probability_jaccard, signatures, similarity_bound
 from tests.llm.samples import altered, bag, documents, odd_rows, prose, smallest_reachable
 
@@ -90,6 +90,30 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, many_partitions, monke
     assert bag(found) == bag(by_definition(rows))
 
 
+def test_buckets_divided_by_rare_shingles_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(rare_shingles, "MAX_CLASSES_PER_BUCKET", 1)
+    monkeypatch.setattr(minhash_dedup, "MATES_PER_SWEEP", 0)
+    rows = grouped_rows()
+    found = minhash_dedup.near_duplicate_classes(documents(spark, rows)).collect()
+    assert bag(found) == bag(by_definition(rows))
+
+
+def test_pages_from_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, tile_links, n_compared = random.Random(26), minhash_dedup._tile_links, []
+
+    def counting(tiles, rule):
+        n_compared.append(tiles.count())
+        return tile_links(tiles, rule)
+
+    monkeypatch.setattr(minhash_dedup, "_tile_links", counting)
+    template = prose(rng, 150)
+    pages = [(n, f"{template} p{n} {prose(rng, rng.choice([25, 40]))}") for n in range(3000)]
+    copies = [(5000 + n, f"{text} more") for n, text in pages[::100]]
+    found = minhash_dedup.near_duplicate_classes(documents(spark, pages + copies))
+    assert bag(found.where("NOT kept").collect()) == bag((n, n - 5000, False) for n, _ in copies)
+    assert n_compared == [0]
+
+
 def test_one_row_of_each_class_stays_with_its_other_columns(spark):
     nine = "a b c d e f g h i"
     stay = [(1, nine), (3, nine[:13] + " x"), (4, None), (5, ""), (None, nine), (None, nine)]
