@@ -1,24 +1,31 @@
 """Telling toxic from ordinary wording by which of two Zstandard dictionaries compresses it better.
 
-A few words decide whether a text is toxic, and in a long window the bytes that they save drown in
-the noise of all the others. So a window is one word. Its gain is its compressed length under the
+A text is cut into windows of a few words. A window's gain is its compressed length under the
 ordinary dictionary less that under the toxic one. Matches of parts of words count too, which
 carries over to spellings and endings that the training never saw.
+
+Dictionaries are trained in one of two ways. Zstandard's own trainer keeps what is frequent in each
+class, which suits toxic text that differs from ordinary text throughout. Where only a word in fifty
+differs, both classes have the same frequent strings, and the few bytes that count drown in the
+noise of a window. Then the dictionaries get the words that tell the classes apart, and a window is
+one word.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from tallywood.llm.arrays import list_offsets, offsets_of, owners
-from tallywood.llm.words import Memo, pre_tokens
+from tallywood.llm.arrays import flat_bytes, list_offsets, offsets_of, owners
+from tallywood.llm.words import Memo, pre_tokens, regrouped
 
 PASSAGE_WINDOWS = 100
+DICTIONARY_BYTES = 32 << 10
 
 # A word enters the toxic dictionary if this share of the documents with it is toxic, and if the log
 # likelihood ratio against chance, of the word or else of a stem that begins it, is this large.
@@ -27,49 +34,57 @@ MIN_WORD_EVIDENCE = 6.0
 MIN_STEM_EVIDENCE = 12.0
 STEM_LENGTHS = range(4, 9)
 
-_WINDOW = re.compile(r"[^\W_]{1,32}")
+_WORD = re.compile(r"[^\W_]{1,32}")
+_GAINS = pa.list_(pa.int16())
 
 # Zstandard stores very short inputs raw. Around a window, these make it always compress.
 _PADDING = b"\x01" * 24
-_SETTINGS = {
-    "strategy": zstandard.STRATEGY_BTLAZY2,
-    "min_match": 4,
-    "search_log": 8,
-    "window_log": 22,
-    "hash_log": 19,
-    "chain_log": 21,
-}
+_MARGIN = bytes(16)
 
 
-def windows(text: str) -> list[str]:
+def words_in(text: str) -> list[str]:
     """The lower-cased runs of letters and digits; a very long run gives several."""
-    return _WINDOW.findall(text.lower())
+    return _WORD.findall(text.lower())
+
+
+def windows(text: str, n_words: int) -> list[bytes]:
+    """What is compressed: the text's words, so many at a time, each between marks."""
+    return [f"<{'><'.join(some)}>".encode() for some in batched(words_in(text), n_words)]
 
 
 class Dictionaries(NamedTuple):
-    """The contents of the two dictionaries."""
+    """The contents of the two dictionaries, and the words in the windows that they are for."""
 
     toxic: bytes
     ordinary: bytes
+    window_words: int = 1
 
     @classmethod
-    def train(cls, words: Sequence[str], counts: np.ndarray, toxic_rate: float) -> "Dictionaries":
+    def from_texts(
+        cls, toxic: Iterable[str], ordinary: Iterable[str], window_words: int
+    ) -> "Dictionaries":
+        """Run Zstandard's trainer on each class's windows. Too few for it are kept whole."""
+
+        def trained(texts: Iterable[str]) -> bytes:
+            samples = [window for text in texts for window in windows(text, window_words)]
+            if sum(map(len, samples)) <= DICTIONARY_BYTES:
+                return _MARGIN + b"".join(samples)
+            return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=24, d=6).as_bytes()
+
+        return cls(trained(toxic), trained(ordinary), window_words)
+
+    @classmethod
+    def from_words(cls, words: pa.Array, counts: np.ndarray, toxic_rate: float) -> "Dictionaries":
         """Choose each dictionary's words, given in how many (ordinary, toxic) documents they occur.
 
-        Zstandard's own trainer picks what is frequent, which is the same in both classes. Here the
-        toxic dictionary gets what is typical of toxic text, and the other one all else that
+        The toxic dictionary gets what is typical of toxic text, and the other one all else that
         ordinary text has, so that harmless look-alikes of toxic words gain nothing.
         """
         evidence = _evidence(counts, toxic_rate)
-        stems = _toxic_stems(words, counts, evidence > 0, toxic_rate)
-        toxic = {
-            words[at]: None
-            for at in np.argsort(-evidence, kind="stable")[: np.count_nonzero(evidence)]
-            if evidence[at] >= MIN_WORD_EVIDENCE or not stems.isdisjoint(_stems(words[at]))
-        }
-        frequent = np.argsort(-counts[:, 0], kind="stable")[: np.count_nonzero(counts[:, 0])]
-        ordinary = [words[at] for at in frequent if words[at] not in toxic]
-        return cls(_content(list(toxic)), _content(ordinary))
+        is_toxic = evidence >= MIN_WORD_EVIDENCE
+        is_toxic |= _has_toxic_stem(words, counts, evidence > 0, toxic_rate)
+        worths = evidence * is_toxic, counts[:, 0] * ~is_toxic
+        return cls(*(_content(words, worth) for worth in worths))
 
 
 def _evidence(counts: np.ndarray, toxic_rate: float) -> np.ndarray:
@@ -80,47 +95,51 @@ def _evidence(counts: np.ndarray, toxic_rate: float) -> np.ndarray:
     return (counts * np.log(ratios)).sum(axis=1) * is_toxic
 
 
-def _stems(word: str) -> Iterable[str]:
-    return (word[:length] for length in STEM_LENGTHS if length <= len(word))
-
-
-def _toxic_stems(
-    words: Sequence[str], counts: np.ndarray, is_suspect: np.ndarray, toxic_rate: float
-) -> set[str]:
-    wanted = {stem for at in np.flatnonzero(is_suspect) for stem in _stems(words[at])}
-    members = defaultdict(list)
-    for at, word in enumerate(words):
-        for stem in _stems(word):
-            if stem not in wanted:
-                break
-            members[stem].append(at)
-    totals = np.array([counts[rows].sum(axis=0) for rows in members.values()]).reshape(-1, 2)
-    is_toxic = _evidence(totals, toxic_rate) >= MIN_STEM_EVIDENCE
-    return {stem for stem, toxic in zip(members, is_toxic) if toxic}
+def _has_toxic_stem(
+    words: pa.Array, counts: np.ndarray, is_suspect: np.ndarray, toxic_rate: float
+) -> np.ndarray:
+    """Mark the suspects that begin with a stem whose words, taken together, are clearly toxic."""
+    found, lengths = np.zeros(len(words), bool), pc.utf8_length(words).to_numpy()
+    related = np.arange(len(words))
+    for length in STEM_LENGTHS:
+        related = related[lengths[related] >= length]
+        stems = pc.utf8_slice_codeunits(words.take(related), 0, length).dictionary_encode()
+        stem, totals = stems.indices.to_numpy(), np.zeros((len(stems.dictionary), 2), np.int64)
+        np.add.at(totals, stem, counts[related])
+        found[related] |= (_evidence(totals, toxic_rate) >= MIN_STEM_EVIDENCE)[stem]
+        related = related[np.isin(stem, stem[is_suspect[related]])]
+    return found & is_suspect
 
 
-def _content(words: Sequence[str]) -> bytes:
-    """The most valuable words go last, where a match costs the fewest bits."""
-    return bytes(16) + b"".join(b"<%b>\0" % word.encode() for word in reversed(words)) + bytes(16)
+def _content(words: pa.Array, worth: np.ndarray) -> bytes:
+    """The words of any worth. The most valuable go last, where a match costs the fewest bits."""
+    chosen = np.argsort(-worth, kind="stable")[: np.count_nonzero(worth)][::-1]
+    marked = pc.binary_join_element_wise("<", words.take(chosen), ">\0", "")
+    return _MARGIN + flat_bytes(marked)[0].tobytes() + _MARGIN
 
 
 class CompressionJudge:
     """Compresses every window of a batch of texts with both dictionaries."""
 
-    def __init__(self, toxic: bytes, ordinary: bytes):
+    def __init__(self, toxic: bytes, ordinary: bytes, window_words: int = 1):
         self._toxic, self._ordinary = _compressor(toxic), _compressor(ordinary)
-        self._gains = Memo.word_by_word(self.best_gain, pa.int16())
+        self._window_words = window_words
+        self._known = Memo.word_by_word(self.gains, _GAINS)
+
+    def gains(self, text: str) -> list[int]:
+        """The bytes that the toxic dictionary saves on each window of a text."""
+        padded = (_PADDING + window + _PADDING for window in windows(text, self._window_words))
+        ordinary, toxic = self._ordinary.compress, self._toxic.compress
+        return [len(ordinary(data)) - len(toxic(data)) for data in padded]
 
     def best_gain(self, text: str) -> int:
-        """The most bytes that the toxic dictionary saves on any window of a text."""
-        padded = (b"%b<%b>%b" % (_PADDING, window.encode(), _PADDING) for window in windows(text))
-        lengths = ((self._ordinary.compress(data), self._toxic.compress(data)) for data in padded)
-        return max((len(ordinary) - len(toxic) for ordinary, toxic in lengths), default=0)
+        """The most bytes that it saves on any window."""
+        return max(self.gains(text), default=0)
 
     def tallies(self, texts: pa.Array, min_gains: Sequence[int]) -> np.ndarray:
-        """By threshold and text: the words that reach it, the most in a passage, all words."""
-        words = pre_tokens(texts)
-        gains, offsets = self._gains(words.flatten()).to_numpy(), list_offsets(words)
+        """By threshold and text: the windows that reach it, the most in a passage, all windows."""
+        by_text = self._gains_by_text(texts)
+        gains, offsets = by_text.flatten().to_numpy(), list_offsets(by_text)
         row = owners(np.diff(offsets))
         tallies = np.zeros((len(min_gains), len(texts), 3), np.int64)
         for tally, min_gain in zip(tallies, min_gains):
@@ -132,9 +151,25 @@ class CompressionJudge:
             np.maximum.at(tally[:, 1], row[at], np.arange(1, len(at) + 1) - first)
         return tallies
 
+    def _gains_by_text(self, texts: pa.Array) -> pa.ListArray:
+        """Windows of one word recur so often that they are worth remembering."""
+        if self._window_words > 1:
+            return pa.array(map(self.gains, texts.to_pylist()), _GAINS)
+        pieces = pre_tokens(texts)
+        return regrouped(self._known(pieces.flatten()), pieces)
+
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
+    """A compressor whose search reaches all of the dictionary."""
+    size_log = len(content).bit_length()
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_BTLAZY2,
+        min_match=4,
+        search_log=8,
+        window_log=max(22, size_log + 1),
+        hash_log=19,
+        chain_log=max(21, size_log + 1),
+    )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)

@@ -7,8 +7,9 @@ Scoring reads every window of every text and shuffles nothing.
 
 Only the text enters a score. Each row gets its own, whether its id is null or repeated, and a null
 or empty text scores like one without toxic windows. Null labels are ignored. An id or a text that
-is labelled both ways counts as toxic. Without any labels, nothing is toxic. Other columns are
-ignored or passed through, and an empty table gives an empty result.
+is labelled both ways counts as toxic. Without any labels, nothing is toxic. A very long text is
+scored whole, and a toxic passage counts wherever it stands. Other columns are ignored or passed
+through, and an empty table gives an empty result.
 """
 
 from collections import Counter
@@ -23,7 +24,12 @@ from pyspark.sql import functions as F
 
 from tallywood.frames import aggregate
 from tallywood.llm.arrays import runs
-from tallywood.llm.compression_judge import PASSAGE_WINDOWS, CompressionJudge, Dictionaries, windows
+from tallywood.llm.compression_judge import (
+    PASSAGE_WINDOWS,
+    CompressionJudge,
+    Dictionaries,
+    words_in,
+)
 from tallywood.llm.documents import revised, texts_of
 from tallywood.llm.shards import Batches
 from tallywood.llm.tasks import PerWorker, text_chunks, workspace
@@ -31,11 +37,14 @@ from tallywood.operators.joins import lookup, measure
 from tallywood.storage import Scratch
 
 N_FOLDS = 5
-MIN_GAINS = (1, 2, 3, 4, 5)
+MIN_GAINS = (1, 2, 3, 4, 5, 8, 12, 18)
 
 _RIDGE = 0.1
 _NEWTON_STEPS = 30
 
+Trainer = Callable[[np.ndarray], Dictionaries]
+"""Trains both dictionaries on the folds that a mask marks."""
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -51,27 +60,27 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 20_000,
-        max_words: int = 100_000,
+        max_bytes: int = 128 << 20,
+        window_words: int = 1,
     ) -> "ToxicityModel":
         """Learn from the column `toxic` of `labels`, which is 1 or 0 for some doc_ids.
 
-        At most `max_examples` labelled documents are used, chosen by the hashes of their ids. Spark
-        counts their words, and only the `max_words` most frequent of each class are fetched.
+        At most `max_examples` whole labelled documents are used, of at most `max_bytes` together.
+        Hashes choose them. For windows of one word, the dictionaries are made of all their words.
+        For longer ones, Zstandard's trainer makes them from the texts.
         """
         with workspace(docs.sparkSession) as scratch:
             examples = scratch.table(_examples(docs, labels, max_examples, scratch))
-            words, counts, totals = _word_counts(examples, max_words, scratch)
-
-            def trained(folds: np.ndarray) -> Dictionaries:
-                n_ordinary, n_toxic = totals[folds].sum(axis=0)
-                rate = n_toxic / max(n_ordinary + n_toxic, 1)
-                return Dictionaries.train(words, counts[:, folds].sum(axis=1), rate)
-
+            examples = _within(examples, max_bytes)
+            if window_words == 1:
+                trained = _word_trainer(examples)
+            else:
+                trained = _text_trainer(examples, window_words)
             folds = np.arange(N_FOLDS)
             tallies, is_toxic = _judged_by_fold(examples, [trained(folds != k) for k in folds])
         fits = [_logistic_fit(_features(tally), is_toxic) for tally in tallies]
         (_, weights), min_gain = max(zip(fits, MIN_GAINS))
-        return cls(trained(folds), min_gain, weights)
+        return cls(trained(np.full(N_FOLDS, True)), min_gain, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return doc_id and `score`, the estimated probability that the text is toxic."""
@@ -105,40 +114,55 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int, scratch: Scratch)
     return distinct.selectExpr("*", f"pmod(hash(text), {N_FOLDS}) AS fold")
 
 
-def _word_counts(examples: DataFrame, limit: int, scratch: Scratch) -> tuple:
-    """Frequent words, and the documents by fold and label: those with each word, and all."""
+def _within(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """The examples that fit into `max_bytes`, in the order of their hashes."""
+    sizes = examples.select(F.xxhash64("text"), F.octet_length("text")).collect()
+    for place, n_bytes in sorted(sizes):
+        if (max_bytes := max_bytes - n_bytes) < 0:
+            return examples.where(F.xxhash64("text") < place)
+    return examples
+
+
+def _text_trainer(examples: DataFrame, window_words: int) -> Trainer:
+    rows = examples.orderBy(F.xxhash64("text")).collect()
+
+    def trained(folds: np.ndarray) -> Dictionaries:
+        toxic = (row.text for row in rows if folds[row.fold] and row.toxic)
+        ordinary = (row.text for row in rows if folds[row.fold] and not row.toxic)
+        return Dictionaries.from_texts(toxic, ordinary, window_words)
+
+    return trained
+
+
+def _word_trainer(examples: DataFrame) -> Trainer:
+    """Count the documents by fold and label, those with each word and all, to train from."""
 
     def counted(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             counters = [Counter() for _ in range(2 * N_FOLDS)]
             for text, cell in zip(chunk["text"].to_pylist(), chunk["cell"].to_pylist()):
-                counters[cell].update(set(windows(text)))
+                counters[cell].update(set(words_in(text)))
             for cell, counter in enumerate(counters):
                 if counter:
                     columns = [[*counter], [cell] * len(counter), [*counter.values()]]
                     yield pa.record_batch(columns, ["word", "cell", "n"])
 
     celled = examples.selectExpr("text", "2 * fold + toxic AS cell")
-    by_cell = ", ".join(f"sum(IF(cell = {cell}, n, 0))" for cell in range(2 * N_FOLDS))
-    words = scratch.table(
-        aggregate(
-            celled.mapInArrow(counted, "word string, cell bigint, n bigint"),
-            ["word"],
-            f"array({by_cell}) AS counts",
-            "sum(n * (1 - cell % 2)) AS n_ordinary",
-            "sum(n * (cell % 2)) AS n_toxic",
-        )
-    )
-    ordinary, toxic = (
-        words.where(f"{n} > 0").orderBy(F.desc(n), "word").limit(limit)
-        for n in ("n_ordinary", "n_toxic")
-    )
-    frequent = ordinary.union(toxic).distinct().toArrow().sort_by("word")
-    totals = np.zeros(2 * N_FOLDS, np.int64)
+    by_cell = ", ".join(f"int(sum(IF(cell = {cell}, n, 0)))" for cell in range(2 * N_FOLDS))
+    seen = celled.mapInArrow(counted, "word string, cell bigint, n bigint")
+    table = aggregate(seen, ["word"], f"array({by_cell}) AS counts").toArrow().sort_by("word")
+    words, by_word = (column.combine_chunks() for column in table.columns)
+    counts = by_word.flatten().to_numpy().reshape(-1, N_FOLDS, 2)
+    totals = np.zeros((N_FOLDS, 2), np.int64)
     for cell, n_examples in celled.groupBy("cell").count().collect():
-        totals[cell] = n_examples
-    counts = frequent["counts"].combine_chunks().flatten().to_numpy().reshape(-1, N_FOLDS, 2)
-    return frequent["word"].to_pylist(), counts, totals.reshape(N_FOLDS, 2)
+        totals.flat[cell] = n_examples
+
+    def trained(folds: np.ndarray) -> Dictionaries:
+        n_ordinary, n_toxic = totals[folds].sum(axis=0)
+        rate = n_toxic / max(n_ordinary + n_toxic, 1)
+        return Dictionaries.from_words(words, counts[:, folds].sum(axis=1), rate)
+
+    return trained
 
 
 def _judged_by_fold(examples: DataFrame, dictionaries: Sequence[Dictionaries]) -> tuple:

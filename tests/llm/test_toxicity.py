@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +10,8 @@ import pytest
 from tallywood.llm import queries
 from tallywood.llm.compression_judge import CompressionJudge
 from tallywood.llm.toxicity import ToxicityModel
-from tests.llm.samples import bag, documents, odd_rows, words
+from tests.llm.samples import bag, documents, odd_rows, prose, words
+from tests.support import assert_rows
 
 # Made-up insults, which stand in for toxic wording.
 INSULTS = ["grobnik", "zarfhead", "dwimble", "snarg", "blughart", "quaxwit"]
@@ -54,6 +57,56 @@ def test_odd_rows_get_scores_that_depend_on_their_text_alone(spark, model):
     assert sorted(row.score for row in renamed) == sorted(row.score for row in found)
 
 
+def plain_score(model, judge, text):
+    """Compress each window of one text in turn, and count."""
+    hits = [gain >= model.min_gain for gain in judge.gains(text or "")]
+    densest = max((sum(hits[at : at + 100]) for at, hit in enumerate(hits) if hit), default=0)
+    features = [*map(math.log1p, (sum(hits), densest, len(hits) / 100)), 1]
+    return 1 / (1 + math.exp(-math.sumprod(features, model.weights)))
+
+
+def assert_as_recomputed(spark, model, rows):
+    judge = CompressionJudge(*model.dictionaries)
+    expected = [(doc_id, plain_score(model, judge, text)) for doc_id, text in rows]
+    assert_rows(model.score(documents(spark, rows)), expected)
+
+
+def test_scores_equal_a_plain_recomputation(spark, model):
+    long = "kalo minu " * 300_000 + " ".join(INSULTS)
+    labelled = [(100 + doc_id, text) for doc_id, text, _ in labelled_rows(27, 60)]
+    assert_as_recomputed(spark, model, [*odd_rows(), *labelled, (999, long)])
+
+
+def test_what_divides_the_words_changes_no_score(spark, model):
+    dividers = [" ", "\t", "\N{NO-BREAK SPACE}", "\r\n", " | ", ","]
+    rows = [(n, text.replace(" ", d)) for n, text, _ in labelled_rows(28, 40) for d in dividers]
+    assert model.score(documents(spark, rows)).distinct().count() == 40
+
+
+def test_dictionaries_trained_on_text_find_toxic_passages(spark):
+    rng = random.Random(29)
+
+    def text(toxic):
+        rant = " ".join(rng.choices([*INSULTS, "you", "utter"], k=12 * toxic))
+        return f"{prose(rng, 150)} {rant} {prose(rng, 30)}"
+
+    known, unseen = ([(n, text(n % 4 == 0)) for n in range(size)] for size in (300, 100))
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n, _ in known], LABELS)
+    model = ToxicityModel.fit(documents(spark, known), labels, max_bytes=350_000, window_words=4)
+    scores = dict(model.score(documents(spark, unseen)).collect())
+    ranked = [scores[a] > scores[b] for a in scores for b in scores if a % 4 == 0 and b % 4]
+    assert sum(ranked) > 0.9 * len(ranked)
+    assert_as_recomputed(spark, model, odd_rows() + [(100 + n, text) for n, text in unseen])
+
+
+def test_held_out_documents_of_the_generated_corpus_are_classified(spark, sample_dir):
+    data_dir = Path(sample_dir).with_name("sf0.1")
+    labels = spark.read.parquet(str(data_dir / "labels.parquet"))
+    judged = queries.toxicity_scores(spark, str(data_dir)).where("held_out").join(labels, "doc_id")
+    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
 def test_only_toxic_rows_are_dropped(spark, model):
     docs = documents(spark, [*odd_rows(), (70, "ka grobnik lo snarg"), (None, "dwimble quaxwit")])
     kept = model.without_toxic(docs)
