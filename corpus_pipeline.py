@@ -5,7 +5,8 @@ last return the columns of `docs`; where a text is shortened, its `n_chars` foll
 the Parquet tables `documents` and `labels`.
 
 Nulls, empty texts and rows without an id pass through the first four stages and are packed like any
-other row. Of repeated rows, one leaves the third stage. Each operator's module tells the details.
+other row. Of repeated rows, one leaves the third stage. Very long texts go through whole. Each
+operator's module tells the details.
 
     python corpus_pipeline.py --data tables/ --output corpus/
 """
@@ -36,8 +37,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    return without_near_duplicates(docs)
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Line dedup has cut out what near copies share, so the folder's uncut texts are compared too.
+    """
+    return without_near_duplicates(docs, uncut=read_table(spark, sf_dir, "documents"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ empty result.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -73,9 +74,17 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicate
     )
 
 
-def without_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """Return the rows of `docs` that are kept. Of rows with the same id and text, one stays."""
-    later = comparable_texts(docs).drop("text").join(_later_members(docs, rule), "doc_id", "semi")
+def without_near_duplicates(
+    docs: DataFrame, rule: NearDuplicates = NearDuplicates(), uncut: DataFrame | None = None
+) -> DataFrame:
+    """Return the rows of `docs` that are kept. Of rows with the same id and text, one stays.
+
+    An earlier step may have cut out what near copies share, and left scraps that are like nothing.
+    Given the `uncut` documents, ids that are in one class there are in one class here too.
+    """
+    known = [] if uncut is None else [_links_among(docs, _later_members(uncut, rule))]
+    members = _later_members(docs, rule, *known)
+    later = comparable_texts(docs).drop("text").join(members, "doc_id", "semi")
 
     def first_members(rows: DataFrame) -> DataFrame:
         any_fixed_order = "to_json(struct(* EXCEPT (text))) AS tie"
@@ -87,7 +96,15 @@ def without_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicat
     return revised(docs, first_members)
 
 
-def _later_members(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
+def _links_among(docs: DataFrame, later_members: DataFrame) -> DataFrame:
+    """Link the members of each class that `docs` still has to the first of them."""
+    members = later_members.union(later_members.select("class_id", "class_id").distinct())
+    present = staged_table(members.join(docs.select("doc_id").hint("merge"), "doc_id", "semi"))
+    firsts = aggregate(present, ["class_id"], "min(doc_id) AS first_id")
+    return salted_join(present, firsts.hint("merge"), ["class_id"]).select("doc_id", "first_id")
+
+
+def _later_members(docs: DataFrame, rule: NearDuplicates, *known_links: DataFrame) -> DataFrame:
     """The stored doc_id and class_id of each document that isn't the first of its class."""
     texts = comparable_texts(docs)
     with workspace(docs.sparkSession) as scratch:
@@ -102,7 +119,8 @@ def _later_members(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         (n_blocks,) = only_row(classed, f"coalesce(sum(weight), 0) DIV {BLOCK_BYTES}")
         cells = _cells(classed.drop("text"), n_blocks, scratch)
         tiles = beside_texts(classed.drop("class_id"), _tiles(cells, scratch))
-        links = scratch.table(_tile_links(tiles, rule)).union(swept).union(copies)
+        found = map(scratch.table, [_tile_links(tiles, rule), *known_links])
+        links = reduce(DataFrame.union, [*found, swept, copies])
         return staged_table(components(links, scratch).toDF("doc_id", "class_id"))
 
 

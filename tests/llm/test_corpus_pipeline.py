@@ -16,6 +16,7 @@ def corpus():
     line, body, passage = prose(rng, 12), prose(rng, 300), prose(rng, 60)
     intro, outro, own = (prose(rng, 40) for _ in range(3))
     rewrapped = altered(rng, body, 1).replace(" ", "\n", 150)
+    page = "\n".join(prose(rng, 15) for _ in range(30))
     given = {
         1000: f"{line}\n{body}\n{passage}",
         1001: "you grobnik, you snarg",
@@ -24,9 +25,16 @@ def corpus():
         1004: f"{intro} <{passage}> {outro}",
         1005: None,
         1006: "",
+        1007: page,
+        1008: f"{page}\nwith a line of its own",
         None: line,
     }
     kept = given | {1001: False, 1002: own, 1003: False, 1004: f"{intro} <> {outro}"}
+    kept[1008] = False
+    for doc_id, period in (1010, "="), (1012, "-+"), (1014, "abcdefg"):
+        long_run = period * (1_000_000 // len(period))
+        given |= {doc_id: period * 60, doc_id + 1: f"{doc_id}({long_run})"}
+        kept |= {doc_id: period * 60, doc_id + 1: f"{doc_id}()"}
     labelled = list(labelled_rows(20, 150))
     rows = [row[:2] for row in labelled] + [*given.items(), (1000, given[1000])]
     clean = {doc_id: text for doc_id, text, toxic in labelled if not toxic}
