@@ -1,19 +1,17 @@
-"""CSV input as whole files, whose headers differ and whose quoted fields may span lines.
+"""CSV files of any size or compression, whose headers differ and whose fields may span lines.
 
-The functions here work on a table of files: `file_id`, `file_name` and `csv_text`.
+The functions here work on a table of files, with `file_id`, `file_name` and `csv_text`, or on the
+`csv_parts` of such files.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywood.frames import aggregate, evaluated_once
+from tallywood.frames import aggregate, evaluated_once, spread
 from tallywood.functions import csv_text
 from tallywood.functions.sql import Sql, constant_array, translated
-from tallywood.operators.joins import lookup, measure
-from tallywood.operators.ranking import with_position
 from tallywood.sources.csv_inference import (
     all_names,
     column_keys,
@@ -21,36 +19,30 @@ from tallywood.sources.csv_inference import (
     positions_of,
     schema_of,
 )
+from tallywood.sources.csv_parts import parts_of, read_parts
 from tallywood.sources.csv_records import ParsedRecords, split_records, type_records, value_columns
 from tallywood.sources.tables import is_table, set_aside
 
 FILE_SCHEMA = "file_id bigint, file_name string, csv_text string"
 
-MAX_SHORT_FILE_BYTES = 128 * 1024
-RECORDS_PER_CHUNK = 1000
-
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of files, or make one from a CSV file, folder or glob pattern."""
+    """The parts of a Parquet table of files, or of a CSV file, folder or glob pattern."""
     if is_table(path):
-        return spark.read.schema(FILE_SCHEMA).parquet(path)
-    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
-    positions = with_position(files.select("file_name"), ["file_name"], "position")
-    return lookup(files, measure(positions), ["file_name"]).selectExpr(
-        "position + 1 AS file_id", "file_name", "string(content) AS csv_text"
-    )
+        return spread(parts_of(spark.read.schema(FILE_SCHEMA).parquet(path)))
+    return read_parts(spark, path)
 
 
 def _split_files(files: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
-    """Add each file's `records`, header first, its `header`, and the mapped `names` and `keys`.
+    """Add each part's `records`, header first, its `header`, and the mapped `names` and `keys`.
 
-    All are null if the file's quoting is broken.
+    All are null if the file is unreadable.
     """
     text = csv_text.without_byte_order_mark("csv_text")
     records = f"IF({csv_text.is_well_quoted_file(text)}, {csv_text.file_records(text)}, NULL)"
     header = csv_text.header_names("get(records, 0)")
     names = f"transform(header, name -> {translated('name', mapping)})" if mapping else "header"
-    headed = evaluated_once(evaluated_once(files, records=records), header=header)
+    headed = evaluated_once(evaluated_once(parts_of(files), records=records), header=header)
     return evaluated_once(headed.selectExpr("*", f"{names} AS names"), keys=column_keys("names"))
 
 
@@ -61,7 +53,15 @@ def _absent(expected: Sequence[str]) -> Sql:
 
 def column_names(files: DataFrame) -> list[str]:
     """The columns that any soundly quoted file names, in the order of their first appearance."""
-    return all_names(_split_files(files), "file_id")
+    return all_names(_split_files(files).where("is_first"), "file_id")
+
+
+def require_columns(files: DataFrame, names: Sequence[str]) -> None:
+    """Fail unless the header of every readable file has all these names."""
+    headers = _split_files(files).where("is_first")
+    lacking = headers.selectExpr("file_name", f"{_absent(names)} AS absent").where("absent != ''")
+    if first := lacking.orderBy("file_name").head():
+        raise KeyError(f"The header of {first.file_name} lacks the columns {first.absent}")
 
 
 def _split_records(
@@ -70,11 +70,7 @@ def _split_records(
     mapping: Mapping[str, str] | None,
     needed: Sequence[str],
 ) -> DataFrame:
-    """Split all data records, matching their fields to `columns` by their file's header.
-
-    A short file is parsed where it is read. Only the records of long ones are dealt out in chunks
-    first, so that none makes one long task.
-    """
+    """Split all data records, matching their fields to `columns` by their file's header."""
     layout = {
         "positions": positions_of(columns, "keys"),
         "n_names": "size(names)",
@@ -82,22 +78,16 @@ def _split_records(
         "absent_columns": _absent(needed),
     }
     data = "posexplode(IF(is_sound, slice(records, 2, size(records)), array(csv_text)))"
-    is_long = f"(octet_length(csv_text) > {MAX_SHORT_FILE_BYTES})"
-    short, long = (
-        evaluated_once(_split_files(files.where(condition), mapping), **layout).selectExpr(
-            "file_id", "file_name", *layout, f"{data} AS (record_no, raw_text)"
-        )
-        for condition in (f"{is_long} IS NOT TRUE", is_long)
+    records = evaluated_once(_split_files(files, mapping), **layout).selectExpr(
+        "file_id", "file_name", "first_record", "fault", *layout, f"{data} AS (place, raw_text)"
     )
-    records = short.union(long.repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_CHUNK}")))
-    # Catalyst would otherwise compile all the parsing once for each side of the union.
-    records = evaluated_once(records, record="IF(is_sound, raw_text, NULL)")
+    records = records.selectExpr("*", "IF(is_sound, raw_text, NULL) AS record")
     positions = [f"positions[{i}]" for i in range(len(columns))]
     return split_records(records, "record", "n_names", positions)
 
 
 class ParsedFiles(ParsedRecords):
-    """Data records with their verdicts. A file with broken quoting is one rejected record."""
+    """Data records with their verdicts. An unreadable file is one rejected record."""
 
     @classmethod
     def of(
@@ -122,9 +112,9 @@ class ParsedFiles(ParsedRecords):
         judged = type_records(split, schema).selectExpr(
             "file_id",
             "file_name",
-            "IF(is_sound, bigint(record_no), NULL) AS record_no",
+            "IF(is_sound, first_record + place, NULL) AS record_no",
             "IF(reason IS NULL, NULL, raw_text) AS raw_text",
-            "reason",
+            "coalesce(fault, reason) AS reason",
             "bad_column",
             "absent_columns",
             *value_columns(schema),
@@ -143,7 +133,10 @@ class ParsedFiles(ParsedRecords):
 
     @property
     def rejected(self) -> DataFrame:
-        """The rejected records and files with their reasons. A whole file has no `record_no`."""
+        """The rejected records and files with their reasons.
+
+        A whole file has no `record_no`, and its `raw_text` only if it is short.
+        """
         faulty = self.judged.where("reason IS NOT NULL")
         return faulty.drop("absent_columns", *value_columns(self.schema))
 
@@ -156,12 +149,12 @@ def layouts(
     headers = (
         _split_files(files, mapping)
         .where("names IS NOT NULL")
-        .selectExpr("concat_ws(',', header) AS layout", "names", "size(records) - 1 AS n_records")
+        .selectExpr("*", "concat_ws(',', header) AS layout", "size(records) - 1 AS n_records")
     )
     return aggregate(
         headers,
         ["layout"],
-        "count(*) AS n_files",
+        "count_if(is_first) AS n_files",
         "sum(n_records) AS n_records",
         "min(names) AS names",
     ).selectExpr(
@@ -177,7 +170,7 @@ def layouts(
 def read_multiline_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, quarantine: str | None = None
 ) -> DataFrame:
-    """Read whole files by their headers, inferring the columns unless they are given.
+    """Read any CSV files by their headers, inferring the columns unless they are given.
 
     Records and files that can't be loaded are written to `rejected_records` in the folder
     `quarantine`. Without such a folder they are an error.

@@ -50,17 +50,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df
 
 
-def staged_table(df: DataFrame) -> DataFrame:
+def staged_table(df: DataFrame, rows_per_group: int | None = None) -> DataFrame:
     """Compute `df` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint it is compressed and can be read by column, but it stays until the folder is
-    cleared. Tables that only one step needs belong in a `Scratch`.
+    cleared. Tables that only one step needs belong in a `Scratch`. Spark reads thousands of rows at
+    once, so a table of very long rows needs a small number of `rows_per_group`.
     """
-    return keeping_one_partition(_written(df, new_folder(df.sparkSession, "staged")))
+    options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    return keeping_one_partition(_written(df, new_folder(df.sparkSession, "staged"), **options))
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _written(df: DataFrame, path: str, **options: Any) -> DataFrame:
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
@@ -132,6 +134,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The length of all files under `path`; 0 if it doesn't exist."""
+    file_system, location = _locate(spark, path)
+    exists = file_system.exists(location)
+    return file_system.getContentSummary(location).getLength() if exists else 0
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

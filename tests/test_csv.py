@@ -145,11 +145,10 @@ def test_reordered_extra_and_repeated_columns_load_by_name(spark, tmp_path, read
         read(spark, str(tmp_path)).collect()
 
 
-def test_only_long_files_are_shuffled(spark, sample_dir):
+def test_short_files_are_read_once_and_never_shuffled(spark, sample_dir):
     files = csv_files.read_files(spark, f"{sample_dir}/test_csv.parquet")
     plan = physical_plan(csv_files.ParsedFiles.of(files, THREE_TEXTS).accepted)
-    in_place, shuffled = plan.split("Exchange")
-    assert in_place.count("FileScan") == shuffled.count("FileScan") == 1
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
 
 
 def test_a_folder_is_numbered_in_file_order_across_splits(spark, tmp_path, many_partitions):
