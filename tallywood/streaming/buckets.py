@@ -12,30 +12,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywood.functions.sql import literal, quoted
+from tallywood.functions.sql import Sql, literal, quoted
 from tallywood.storage import escape_glob
 
+ROWS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Buckets:
-    """Rows lie in `count` files by the hash of their `key`."""
+    """Rows lie in `count` buckets by the hash of their `key`, and within those in its order."""
 
     key: str
     count: int
 
+    def number_of(self, key: Sql) -> Sql:
+        """The bucket into which Spark puts a key."""
+        return f"pmod(hash({key}), {self.count})"
+
     def dealt(self, df: DataFrame) -> DataFrame:
         """Give each bucket a partition of its own."""
         return df.repartition(self.count, quoted(self.key))
 
     def save(self, spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-        """Write one file per bucket and partition."""
+        """Write each bucket as files of at most `ROWS_PER_FILE` consecutive keys."""
         if escape_glob(path) != path:
             raise ValueError(f"Spark's catalog would take {path} for a glob pattern")
+        ordered = writer.bucketBy(self.count, self.key).sortBy(self.key)
         with _table_name(spark) as name:
-            writer.bucketBy(self.count, self.key).saveAsTable(name, "parquet", path=path)
+            ordered.saveAsTable(name, "parquet", path=path, maxRecordsPerFile=ROWS_PER_FILE)
 
     def read(self, spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-        """Read the folders that match a glob pattern, with one partition per bucket."""
+        """Read the folders or files that match a glob pattern, with one partition per bucket."""
         with _table_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"

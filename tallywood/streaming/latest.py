@@ -5,19 +5,23 @@ ever shuffled; reading and compacting work bucket by bucket. Every so many batch
 one, and only when they have grown to a fair share of the snapshot is that written anew, with more
 buckets if it needs them. Nothing is deleted: folders before the newest snapshot are no longer
 read, and can be left to the storage's retention rules.
+
+Looking up a batch costs what the batch does, not what the table does. `key_ranges` picks the files
+that can hold its keys, and if those keys are few, Parquet skips the other pages of these files too.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
-from tallywood.frames import aggregate, estimated_bytes
+from tallywood.frames import aggregate, estimated_bytes, small_frame
 from tallywood.functions.missing import present
-from tallywood.functions.sql import Sql, listed, quoted, rows_of
+from tallywood.functions.sql import Sql, listed, literal, quoted, rows_of
 from tallywood.storage import child, escape_glob, read_manifest, write_manifest
 from tallywood.streaming.buckets import Buckets
+from tallywood.streaming.key_ranges import KeyRanges
 from tallywood.streaming.runner import for_each_batch
 from tallywood.streaming.versions import Versions
 
@@ -25,6 +29,10 @@ BATCHES_PER_FOLD = 32
 MAX_SHARE_OF_BATCHES = 0.25
 BUCKET_BYTES = 128 * 1024 * 1024
 MAX_BUCKETS = 1 << 16
+MAX_PUSHED_KEYS = 1000
+
+# A batch that is a larger share of the table than this has keys in nearly every file.
+MAX_SHARE_TO_PRUNE = 1 / 32
 
 SIGN = "__sign"
 
@@ -70,15 +78,23 @@ class LatestRecords:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table after a batch, by default after the last one."""
-        if version is None:
-            version = max(self._batches.finished(), default=0)
+        version = self._last_version() if version is None else version
         return self._latest(self._scan(version, self._folders(version)))
 
+    def find(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of `read` for the keys in a frame, from only the files that can hold them."""
+        version = self._last_version() if version is None else version
+        wanted = self._conformed(keys).select(quoted(self._key)).distinct()
+        dealt = self._buckets(self._base(version)).dealt(wanted)
+        return self._latest_among(self._scan_for(dealt, version), dealt)
+
     def effect_of(self, version: int) -> DataFrame:
         """The records that a merged batch replaced, with `SIGN` -1, and the new ones, with 1."""
         batch = self._scan(version - 1, [f"batches/v{version}"])
         stored = self._scan(version - 1, self._folders(version - 1))
-        earlier = self._latest(stored.join(batch.hint("shuffle_hash"), self._key, "left_semi"))
+        if estimated_bytes(batch) < MAX_SHARE_TO_PRUNE * estimated_bytes(stored):
+            stored = self._scan_for(batch, version - 1)
+        earlier = self._latest_among(stored, batch)
         before, after = (
             rows.selectExpr(quoted(self._key), f"struct({listed(self._schema.names)}) AS {name}")
             for rows, name in ((earlier, "__before"), (batch, "__after"))
@@ -88,6 +104,26 @@ class LatestRecords:
         changes = after.join(before, self._key, "left").where(is_news).selectExpr(signed)
         return changes.where("record IS NOT NULL").select("record.*", SIGN)
 
+    def _last_version(self) -> int:
+        return max(self._batches.finished(), default=0)
+
+    def _scan_for(self, keys: DataFrame, version: int) -> DataFrame:
+        """The stored records of `keys`, and as few others as can be had."""
+        key, folders = self._schema[self._key], self._folders(version)
+        ranges = KeyRanges(self._spark, self._folder, key, self._buckets(self._base(version)))
+        if not (files := ranges.files_with(keys, folders)):
+            return small_frame(self._spark, [], self._schema.toDDL()).limit(0)
+        stored = self._scan(version, files)
+        if isinstance(key.dataType, IntegralType | StringType):
+            few = keys.select(quoted(key.name)).take(MAX_PUSHED_KEYS + 1)
+            if len(few) <= MAX_PUSHED_KEYS:
+                values = ", ".join(literal(value) for (value,) in few)
+                return stored.where(f"{quoted(key.name)} IN ({values})")
+        return stored
+
+    def _latest_among(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        return self._latest(stored.join(keys.hint("shuffle_hash"), self._key, "left_semi"))
+
     def _compact(self, version: int) -> None:
         snapshot, *since = self._folders(version)
         recent, everything = self._scan(version, since), self._scan(version, [snapshot, *since])
@@ -113,8 +149,8 @@ class LatestRecords:
         parts = {"snapshots": [base], "folds": folds, "batches": batches}
         return [f"{name}/v{v}" for name, versions in parts.items() for v in versions]
 
-    def _scan(self, version: int, folders: Sequence[str]) -> DataFrame:
-        pattern = child(escape_glob(self._folder), "{" + ",".join(folders) + "}")
+    def _scan(self, version: int, paths: Sequence[str]) -> DataFrame:
+        pattern = child(escape_glob(self._folder), "{" + ",".join(paths) + "}")
         return self._buckets(self._base(version)).read(self._spark, pattern, self._schema)
 
     def _note_buckets(self, snapshot: int, n_bytes: int) -> Buckets:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallywood.passengers import LABELLED_SCHEMA
 from tallywood.plans import feeds, loading
 from tallywood.sources.tables import stream_table
-from tallywood.streaming import latest
+from tallywood.streaming import buckets, latest
 from tallywood.streaming.ingest import CsvIngest
 from tallywood.streaming.latest import LatestRecords
 from tallywood.streaming.scoring import score_records, stored_predictions
@@ -53,6 +53,7 @@ class Arrivals:
 @pytest.fixture
 def arrivals(awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(feeds, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(latest, "MAX_SHARE_TO_PRUNE", 1000)
     return Arrivals(awkward_dir, tmp_path)
 
 
@@ -157,6 +158,45 @@ def test_stored_records_are_never_shuffled(spark, frame, tmp_path):
     assert spark.catalog.listTables() == []
 
 
+def test_a_small_batch_reads_few_of_the_stored_files(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_FILE", 100)
+    schema = "id long, time int"
+    table = LatestRecords(spark, str(tmp_path), StructType.fromDDL(schema), "id", ["time"])
+    table.start_from(spark.range(20_000))
+    table.merge(frame(schema, [(n, 1) for n in range(19_900, 20_100)]), 1)
+    table.merge(frame(schema, [(7, 2), (19_950, 2), (20_050, 0), (50_000, 2)]), 2)
+    effect = table.effect_of(2)
+    assert_rows(effect, [(7, None, -1), (7, 2, 1), (19_950, 1, -1), (19_950, 2, 1), (50_000, 2, 1)])
+    assert len(table.read(1).inputFiles()) > 200
+    assert len([file for file in effect.inputFiles() if "/batches/v2/" not in file]) == 4
+    assert "In(id, [" in physical_plan(effect)
+
+    found = table.find(frame("id int", [0, 7, 7, 20_099, -1, None]))
+    assert_rows(found, [(0, None), (7, 2), (20_099, 1)])
+    assert len(found.inputFiles()) <= 5
+    unknown = table.find(frame("id long", [60_000]))
+    assert unknown.inputFiles() == unknown.collect() == []
+
+
+def test_ranges_of_text_keys_follow_the_table_through_compactions(
+    spark, frame, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(buckets, "ROWS_PER_FILE", 3)
+    monkeypatch.setattr(latest, "BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr(latest, "BUCKET_BYTES", 1000)
+    monkeypatch.setattr(latest, "MAX_PUSHED_KEYS", 5)
+    schema, current = "name string, time int", {}
+    names = [a + b for a in ("", "Z", "é", "'", "\U0001f6a2") for b in ("", " ", *"abcdef")]
+    table = LatestRecords(spark, str(tmp_path), StructType.fromDDL(schema), "name", ["time"])
+    for version in 1, 2, 3:
+        batch = dict.fromkeys(names[version :: version + 1], version)
+        table.merge(frame(schema, list(batch.items())), version)
+        current |= batch
+        asked = names[:: 3 * version]
+        expected = [(name, current[name]) for name in asked if name in current]
+        assert_rows(table.find(frame("name string", asked)), expected)
+
+
 def test_files_that_land_late_reach_the_age_report_across_stops(spark, arrivals, awkward_dir):
     feed = pq.read_table(f"{awkward_dir}/passenger_feed.parquet").sort_by("received_at")
     folder, query = arrivals.data_dir / "passenger_feed.parquet", feeds.incremental_age_distribution
