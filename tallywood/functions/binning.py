@@ -46,6 +46,11 @@ def coarse_bin(value: Sql) -> Sql:
     return _bin_name(f"IF(abs({value}) < {literal(2.0**900)}, {nudged}, {value})")
 
 
+def value_bin(value: Sql) -> Sql:
+    """Name a bin that holds one value only."""
+    return _bin_name(value)
+
+
 def finer_bin(value: Sql, low: Sql, high: Sql, size: Sql) -> Sql:
     """Name the parts of a bin that has `size` values between `low` and `high`.
 

@@ -16,12 +16,17 @@ from tallywood.trees.settings import TreeSettings
 
 
 def keep_contenders(
-    bins: pa.Table, weights: Sequence[str], settings: TreeSettings, impurity_floor: float
+    bins: pa.Table,
+    weights: Sequence[str],
+    settings: TreeSettings,
+    impurity_floor: float,
+    retained: Sequence[int] = (),
 ) -> pa.Table:
     """Keep the bin whose upper cut `is_best`, and those that `is_open` to a better cut inside.
 
     `weights` names the class counts and, last, the points. Each kept bin becomes its own parent,
-    so the result can be judged again with other bins. At least one bin is kept, for its counts.
+    so the result can be judged again with other bins. At least one bin `is_kept`, for its counts.
+    The other bins of the `retained` features are returned too.
     """
     bins = _as_own_parents(bins.sort_by([("feature", "ascending"), ("low", "ascending")]), weights)
     before, inside, after = (_matrix(bins, p, weights[:-1]) for p in ("before", "in", "after"))
@@ -45,8 +50,8 @@ def keep_contenders(
     is_kept = is_best | is_open
     is_kept[0] |= not is_kept.any()
     known = np.full(len(bins), least_cost)
-    verdicts = {"least_cost": known, "is_best": is_best, "is_open": is_open}
-    return _with_columns(bins, verdicts).filter(is_kept)
+    verdicts = {"least_cost": known, "is_best": is_best, "is_open": is_open, "is_kept": is_kept}
+    return _with_columns(bins, verdicts).filter(is_kept | np.isin(bins["feature"], retained))
 
 
 def _as_own_parents(bins: pa.Table, weights: Sequence[str]) -> pa.Table:

@@ -24,7 +24,7 @@ from tallywood.trees.branches import grow_branch
 from tallywood.trees.nodes import IS_LEAF, NODE_FIELDS, NODE_KEY, SPLIT_COLUMNS, Trees
 from tallywood.trees.points import Points
 from tallywood.trees.settings import TreeSettings
-from tallywood.trees.splits import SplitSearch
+from tallywood.trees.splits import Descent, SplitSearch
 
 # A task gets a core's fair share of the points, within these bounds on points times features.
 MIN_TASK_CELLS = 1_000_000
@@ -104,9 +104,9 @@ def _grow_from_crown(
     """Split `min_levels` levels, and on until every node fits a task; then finish the branches."""
     search = SplitSearch(points, _CROWN_KEY, settings, scratch)
     routed = stored = points.frame.selectExpr("*", "1L AS node")
-    crown, branches, stored_depth = [], [], 0
+    crown, branches, stored_depth, descent = [], [], 0, None
     for depth in itertools.count():
-        splits = search.run(routed)
+        splits = search.run(routed, descent)
         splits = splits.narrowed(splits.frame.selectExpr("*", f"{_path(depth)} AS node_path"))
         crown.append(splits.frame.select(*NODE_KEY, "class_counts", *SPLIT_COLUMNS))
         if depth + 1 == settings.depth_limit:
@@ -116,8 +116,8 @@ def _grow_from_crown(
             splits = _within_leaf_limit(splits, union_all(crown), settings)
         if splits.facts.largest_child is None:
             break
-        routed = _descend(routed, splits, depth, points)
         limit = task_points if depth + 1 >= min_levels else 0
+        routed, descent = _descend(routed, splits, depth, points, limit)
         small = routed.where(f"node_points <= {limit}").selectExpr(
             *points.frame.columns, f"{_path(depth + 1)} AS node_path"
         )
@@ -164,26 +164,47 @@ def _within_leaf_limit(splits: Measured, crown: DataFrame, settings: TreeSetting
         checkpoint(kept),
         smallest_child="min(least(left_points, right_points))",
         largest_child="max(greatest(left_points, right_points))",
+        all_children="sum(left_points + right_points)",
     )
 
 
-def _descend(routed: DataFrame, splits: Measured, depth: int, points: Points) -> DataFrame:
+def _descend(
+    routed: DataFrame, splits: Measured, depth: int, points: Points, task_points: int
+) -> tuple[DataFrame, Descent]:
     """Move points from their nodes at `depth` to the children. Points in leaves drop out."""
     rules = splits.frame.where(f"NOT {IS_LEAF}").drop("node_path", "class_counts", "left_counts")
-    goes_right = f"{array_of(points.value_columns)}[feature] > threshold"
-    if depth < MAX_NUMBERED_DEPTH:
-        child = f"2 * node + int({goes_right})"
-    else:
-        child = f"concat({_path(depth)}, IF({goes_right}, 'R', 'L'))"
-    if points.is_one_set and splits.n_rows <= MAX_INLINE_SPLITS:
-        ruled = routed.selectExpr("*", _rule_of_node(rules.drop("tree")))
-    else:
-        ruled = lookup(routed, splits.narrowed(rules), _CROWN_KEY, "inner")
-    return ruled.selectExpr(
+    rules = rules.withColumnRenamed("feature", "split_feature")
+    is_inline = points.is_one_set and splits.n_rows <= MAX_INLINE_SPLITS
+    inline_rule = _rule_of_node(rules.drop("tree")) if is_inline else None
+
+    def ruled(rows: DataFrame) -> DataFrame:
+        if inline_rule:
+            return rows.selectExpr("*", inline_rule)
+        return lookup(rows, splits.narrowed(rules), _CROWN_KEY, "inner")
+
+    def child(is_right: Sql) -> Sql:
+        if depth < MAX_NUMBERED_DEPTH:
+            return f"2 * node + int({is_right}) AS node"
+        return f"concat({_path(depth)}, IF({is_right}, 'R', 'L')) AS node"
+
+    goes_right = f"({array_of(points.value_columns)}[split_feature] > threshold)"
+    right_is_larger = "(right_points >= left_points)"
+    both_stay = f"least(left_points, right_points) > {task_points}"
+
+    def to_larger_child(rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name != "node"]
+        return ruled(rows).where(both_stay).selectExpr(*others, child(right_is_larger))
+
+    moved = ruled(routed).selectExpr(
         *points.frame.columns,
-        f"{child} AS node",
+        child(goes_right),
+        f"{both_stay} AND {goes_right} = {right_is_larger} AS is_larger",
         f"IF({goes_right}, right_points, left_points) AS node_points",
     )
+    other_step = "concat(left(node, length(node) - 1), translate(right(node, 1), 'LR', 'RL'))"
+    sibling = "node ^ 1" if depth < MAX_NUMBERED_DEPTH else other_step
+    sizes = splits.facts.largest_child, splits.facts.all_children
+    return moved, Descent(to_larger_child, sibling, *sizes)
 
 
 def _rule_of_node(rules: DataFrame) -> Sql:

@@ -5,9 +5,15 @@ from those counts, and the concavity of impurity bounds what a cut inside a bin
 points are then joined to the bins whose bound competes with the best cut so far, and counted again
 in finer bins, until no bin is left open. So the shuffles carry bin counts rather than rows. (The
 idea is that of CLOUDS: Alsabti, Ranka and Singh, 1998.)
+
+Below the root, two things save most of that work. Features that proved to have few values are
+counted only in the smaller of two siblings; the larger one's counts are its parent's less those.
+And once a level's other values are few enough to sort, each gets a bin of its own from the start,
+so that nothing is left open and one pass settles the level.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallywood.frames import aggregate, small_frame, sorted_report, union_all
 from tallywood.functions import binning
-from tallywood.functions.sql import array_of, constant_array, literal
+from tallywood.functions.sql import Sql, array_of, constant_array, literal, rows_of
 from tallywood.operators.joins import Measured, lookup, measure
 from tallywood.storage import Scratch, checkpoint, keeping_one_partition
 from tallywood.trees.contenders import keep_contenders
@@ -24,6 +30,27 @@ from tallywood.trees.points import Points
 from tallywood.trees.settings import TreeSettings
 
 BINS_PER_TASK = 250_000
+MAX_SUBTRACTED_BINS = 4096
+
+
+@dataclass(frozen=True)
+class Descent:
+    """What is known of a level from the one above it.
+
+    The level's points have the column `is_larger`, which marks the larger of two siblings that are
+    both still in it.
+
+    Attributes:
+        to_larger_child: Moves rows from their `node` to such a child, or drops them if it has none.
+        sibling: The other child of a `node`'s parent.
+        largest_node: A bound on the points of any node.
+        n_points: A bound on those of all nodes.
+    """
+
+    to_larger_child: Callable[[DataFrame], DataFrame]
+    sibling: Sql
+    largest_node: int
+    n_points: int
 
 
 class SplitSearch:
@@ -54,25 +81,34 @@ class SplitSearch:
             "next_value": "double(NULL)",
             "least_cost": literal(float("inf")),
         } | {f"{side}_{weight}": "0L" for side in ("before", "after") for weight in self._weights}
+        self._features = range(len(points.features))
+        self._few_valued: list[int] | None = None
+        self._last_bins: DataFrame | None = None
 
-    def run(self, routed: DataFrame) -> Measured:
+    def run(self, routed: DataFrame, descent: Descent | None = None) -> Measured:
         """Search the nodes that `routed`, a frame of points with their node keys, falls into.
 
         The result has each node's key, `class_counts`, `feature`, `threshold`, `left_counts`,
         `left_points` and `right_points`; the feature is null if it can't be split. Its facts
-        `smallest_child` and `largest_child` count points, and are None if nothing was split.
+        `smallest_child`, `largest_child` and `all_children` count points, and are None if nothing
+        was split. With a `descent`, the nodes are children of those in the previous search.
         """
         n_finer = f"least(in_points, {binning.max_finer_bins(self._bin_size)})"
         children = "before_points + in_points, after_points"
-        bins = self._histogram(routed, range(len(self._points.features)), [])
+        if descent is None:
+            bins, retained = self._histogram(routed, self._features, []), self._features
+        else:
+            bins, retained = self._histogram_below(routed, descent), self._few_valued
+        judged = self._last_bins = self._scratch.table(self._judged(bins, self._contest, retained))
         opened = []
         while True:
             contenders = measure(
-                keeping_one_partition(self._scratch.table(self._judged(bins, self._contest))),
+                keeping_one_partition(judged.where("is_kept")),
                 open_features="collect_set(IF(is_open, feature, NULL))",
                 max_finer_bins=f"sum(IF(is_open, {n_finer}, 0))",
                 smallest_child=f"min(IF(is_best, least({children}), NULL))",
                 largest_child=f"max(IF(is_best, greatest({children}), NULL))",
+                all_children="sum(IF(is_best, before_points + in_points + after_points, NULL))",
             )
             if not contenders.facts.open_features:
                 return contenders.narrowed(self._as_splits(contenders.frame))
@@ -82,19 +118,66 @@ class SplitSearch:
                 shard = f"pmod(xxhash64(feature, parent), {1 + n_extra_tasks}) AS shard"
                 finer = self._judged(finer.selectExpr("*", shard), [*self._contest, "shard"])
             bins = union_all([finer, contenders.frame.where("NOT is_open")]).select(*bins.columns)
+            judged = self._scratch.table(self._judged(bins, self._contest))
+
+    def _histogram_below(self, routed: DataFrame, descent: Descent) -> DataFrame:
+        """A level's first histogram, of which the level above has counted a good part already."""
+        if self._few_valued is None:
+            self._few_valued = self._few_valued_features()
+        few = self._few_valued
+        many = [feature for feature in self._features if feature not in few]
+        cores = routed.sparkSession.sparkContext.defaultParallelism
+        per_task = len(many) * max(descent.largest_node, descent.n_points / cores)
+        is_sortable = per_task <= BINS_PER_TASK and not self._settings.tolerance
+        first_bin = binning.value_bin if is_sortable else binning.coarse_bin
+        counted = self._histogram(routed, many, [], first_bin, in_smaller=few)
+        if not few:
+            return counted
+
+        is_few_valued = f"feature IN ({', '.join(map(str, few))})"
+        others = [name for name in counted.columns if name != "node"]
+        own, siblings = {"node": "node", "sign": "1"}, {"node": descent.sibling, "sign": "-1"}
+        signed = counted.selectExpr(*others, rows_of([own, siblings]))
+        inherited = descent.to_larger_child(self._last_bins.where(is_few_valued))
+        terms = union_all([signed.where(f"sign = 1 OR {is_few_valued}"), inherited])
+        sums = aggregate(
+            terms.repartition(*self._node_key),
+            [*self._node_key, "feature", "low", "high"],
+            "max(bin) AS bin",
+            *(f"sum(coalesce(sign, 1) * in_{name}) AS in_{name}" for name in self._weights),
+        )
+        whole_range = (f"{sql} AS {name}" for name, sql in self._whole_range.items())
+        return sums.where("in_points > 0").selectExpr("*", *whole_range).select(*counted.columns)
+
+    def _few_valued_features(self) -> list[int]:
+        """The features whose bins at the root are few, and each of one value."""
+        is_exact = f"every(low = high) AND count(DISTINCT low) <= {MAX_SUBTRACTED_BINS} AS is_exact"
+        verdicts = aggregate(keeping_one_partition(self._last_bins), ["feature"], is_exact)
+        return sorted(feature for feature, _ in verdicts.where("is_exact").collect())
 
     def _histogram(
-        self, routed: DataFrame, features: Sequence[int], opened: Sequence[Measured]
+        self,
+        routed: DataFrame,
+        features: Sequence[int],
+        opened: Sequence[Measured],
+        first_bin: Callable[[Sql], Sql] = binning.coarse_bin,
+        in_smaller: Sequence[int] = (),
     ) -> DataFrame:
-        """Count the points of some features in bins, within the bins opened by earlier passes."""
-        counts = self._points.count_columns
-        values = array_of(self._points.value_columns[feature] for feature in features)
+        """Count the points of some features in bins, within the bins opened by earlier passes.
+
+        The features `in_smaller` are counted too, but not in the larger of two siblings.
+        """
+        counts, features = self._points.count_columns, [*features, *in_smaller]
+        columns = [self._points.value_columns[feature] for feature in features]
+        values = array_of(columns)
+        if in_smaller:
+            values = f"IF(is_larger, {array_of(columns[: -len(in_smaller)])}, {values})"
         cell = [*self._node_key, *counts, "value"]
         bin_key = [*self._node_key, "feature", "bin"]
         cells = routed.selectExpr("*", f"posexplode({values}) AS (place, value)").selectExpr(
             *cell,
             f"{constant_array(features, 'int')}[place] AS feature",
-            f"{binning.coarse_bin('value')} AS bin",
+            f"{first_bin('value')} AS bin",
             *(f"{sql} AS {name}" for name, sql in self._whole_range.items()),
         )
         for open_bins in opened:
@@ -113,13 +196,17 @@ class SplitSearch:
             "count(*) AS in_points",
         )
 
-    def _judged(self, bins: DataFrame, keys: Sequence[str]) -> DataFrame:
-        rules = self._weights, self._settings, self._impurity_floor
+    def _judged(
+        self, bins: DataFrame, keys: Sequence[str], retained: Sequence[int] = ()
+    ) -> DataFrame:
+        rules = self._weights, self._settings, self._impurity_floor, retained
 
         def judge(histogram: pa.Table) -> pa.Table:
             return keep_contenders(histogram, *rules)
 
-        schema = StructType(list(bins.schema)).add("is_best", "boolean").add("is_open", "boolean")
+        schema = StructType(list(bins.schema))
+        for verdict in "is_best", "is_open", "is_kept":
+            schema.add(verdict, "boolean")
         return bins.groupBy(*keys).applyInArrow(judge, schema)
 
     def _as_splits(self, winners: DataFrame) -> DataFrame:

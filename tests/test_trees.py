@@ -122,6 +122,34 @@ def test_a_deep_crown_outgrows_its_node_numbers_and_stays_quick_to_plan(points_o
     assert estimate < 10**100
 
 
+@pytest.mark.parametrize("is_sortable", [True, False])
+def test_the_larger_siblings_counts_come_by_subtraction(points_of, monkeypatch, is_sortable):
+    passes, histogram = [], splits.SplitSearch._histogram
+
+    def noting_points_counted(search, routed, features, opened, *others, **named):
+        bins = histogram(search, routed, features, opened, *others, **named)
+        totals = bins.groupBy("feature").sum("in_points")
+        passes.append(None if opened else dict(totals.collect()))
+        return bins
+
+    monkeypatch.setattr(splits.SplitSearch, "_histogram", noting_points_counted)
+    monkeypatch.setattr(splits, "BINS_PER_TASK", 250_000 if is_sortable else 50)
+    examples = noisy_examples(600, 3, seed=2)
+    trees = grow(points_of(examples), TreeSettings(max_depth=3, task_points=1)).stored()
+    assert_tree(trees, cart.grow(examples, max_depth=3))
+    _, *below_root = filter(None, passes)
+    assert len(below_root) == 2 and all(2 * counted[0] <= counted[1] for counted in below_root)
+    assert (passes[-2:] == below_root) == is_sortable
+
+
+def test_subtraction_follows_nodes_that_go_by_their_paths(points_of, monkeypatch):
+    monkeypatch.setattr(growth, "MAX_NUMBERED_DEPTH", 1)
+    monkeypatch.setattr(growth, "MAX_INLINE_SPLITS", 0)
+    examples = [((a, b // 2 % 5, c * 4 // 1 % 4), y) for (a, b, c), y in noisy_examples(600, 3)]
+    trees = grow(points_of(examples), TreeSettings(max_depth=4, task_points=3)).stored()
+    assert_tree(trees, cart.grow(examples, max_depth=4))
+
+
 def test_large_bins_are_divided_repeatedly_and_joined_without_broadcast(points_of, monkeypatch):
     monkeypatch.setattr(binning, "MAX_SORTED_VALUES", 10)
     monkeypatch.setattr(binning, "FINER_PARTS", 8)
