@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from tallywood.jobs import (
     analysis,
     cleaning,
+    importing,
     inspection,
     intake,
     mapped_scoring,
     reporting,
     retraining,
+    saved_scoring,
     selection,
     training,
 )
@@ -31,6 +33,7 @@ INPUTS = {
     "table": "Parquet table of labelled passengers",
     "feed": "Parquet table of new and corrected passenger records",
     "model": "folder of a saved model",
+    "input": "CSV file, folder or glob pattern, or a Parquet table of rows or of files",
     "data": "folder of Parquet tables: passengers, passenger_feed and train_csv",
 }
 
@@ -54,6 +57,7 @@ class Job(NamedTuple):
 
 
 JOBS = {
+    "load": Job(importing.run, ("files",), "load CSV files of any size or compression"),
     "inspect": Job(inspection.run, _BOTH, "take a first look at both inputs"),
     "intake": Job(intake.run, ("files",), "unite and profile CSV files of unknown schemas"),
     "report": Job(reporting.run, _TRAIN, "write five CSV reports"),
@@ -63,6 +67,7 @@ JOBS = {
     "select": Job(selection.run, ("train", "evaluation"), "save the pruning that scores best"),
     "score": Job(training.run_scoring, _BOTH, "train on one input and predict for the other"),
     "score-mapped": Job(mapped_scoring.run, _BOTH, "score files whose column names differ"),
+    "predict": Job(saved_scoring.run, ("model", "input"), "score new data with a saved model"),
     "analyse": Job(analysis.run, _BOTH, "inspect, clean, train and study in one run"),
     "retrain": Job(retraining.run, ("table", "feed"), "publish a new tree beside the old one"),
     "rules": Job(training.run_rules, ("model",), "spell out a saved tree as rules"),
@@ -90,6 +95,8 @@ def _parser() -> argparse.ArgumentParser:
             _add_names(command, "--headers", "what the files call a column, if not by its name")
         if name in TREE_JOBS:
             _add_tree_options(command)
+        if name == "load":
+            command.add_argument("--schema", help="such as 'id bigint, name string'; else inferred")
         if name == "study":
             command.add_argument("--evaluate", help="labelled input on which to measure accuracy")
         if name == "score-mapped":
@@ -134,7 +141,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments += [_options(given)] if "train" in job.inputs or given.job in TREE_JOBS else []
     except ValueError as mistake:
         parser.error(str(mistake))
-    arguments += [given.evaluate] if "evaluate" in given else []
+    arguments += [getattr(given, name) for name in ("evaluate", "schema") if name in given]
     if "aliases" in given:
         arguments.append({header: column for column, header in given.aliases})
     job.run(build_session(f"tallywood {given.job}"), *arguments).show(n=30, truncate=40)

@@ -51,7 +51,8 @@ def _store_model_and_study(train: DataFrame, output_dir: str, options: Options)
     points = options.target.points(train, preparation)
 
     def fit_and_store() -> DataFrame:
-        model = TreeModel(preparation, grow(points, options.settings).stored(), options.settings)
+        tree = grow(points, options.settings).stored()
+        model = TreeModel(preparation, tree, options.settings, label=options.target.label)
         return store_model(model, output_dir, options)
 
     return concurrently(

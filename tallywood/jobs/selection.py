@@ -46,7 +46,7 @@ def run(
         train = target.points(rows, preparation)
         held_out = replace(target, classes=train.classes).points(unseen, preparation)
     study, alpha, tree = choose_pruning(train, options.settings, held_out)
-    model = TreeModel(preparation, tree, options.settings.unlimited, alpha)
+    model = TreeModel(preparation, tree, options.settings.unlimited, alpha, options.target.label)
     return concurrently(
         spark,
         lambda: write_table(study.select(*STUDY_COLUMNS), output_dir, "pruning_study"),

@@ -9,6 +9,7 @@ from tallywood.jobs import (
     intake,
     reporting,
     retraining,
+    saved_scoring,
     selection,
     training,
 )
@@ -17,8 +18,10 @@ from tallywood.passengers import (
     COLUMNS,
     MEASURES,
     NUMERIC_COLUMNS,
+    SURVIVAL_ALL_FEATURES,
     TEXT_COLUMNS,
     UNLABELLED_SCHEMA,
+    read_passengers,
     target_of,
 )
 from tallywood.plans import duckdb_sql as duck
@@ -32,7 +35,8 @@ from tallywood.plans.loading import (
 )
 from tallywood.plans.preparing import CLEAN_PASSENGERS_SQL
 from tallywood.sources.tables import table_path
-from tallywood.storage import new_folder
+from tallywood.storage import child, new_folder
+from tallywood.trees.model import TreeModel
 from tallywood.trees.settings import TreeSettings
 
 PORT_TREE = Options(
@@ -183,3 +187,14 @@ def retrain_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Each current passenger's leaf and prediction under the trees before and after the feed."""
     table, feed = (table_path(data_dir, name) for name in ("passengers", FEED))
     return retraining.run(spark, table, feed, output_dir or new_folder(spark, "retraining"))
+
+
+def saved_model_score_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score the unlabelled table from a saved model; by default the full seven-feature tree."""
+    folder = output_dir or new_folder(spark, "scoring")
+    if model_dir is None:
+        model_dir = child(folder, "model")
+        TreeModel.fit(read_passengers(spark, data_dir), SURVIVAL_ALL_FEATURES).save(model_dir)
+    return saved_scoring.run(spark, model_dir, table_path(data_dir, "test_passengers"), folder)

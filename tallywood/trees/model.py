@@ -18,6 +18,7 @@ from tallywood.storage import (
     latest_edition,
     new_edition,
     read_manifest,
+    stored_bytes,
     write_manifest,
 )
 from tallywood.trees import routing
@@ -28,6 +29,8 @@ from tallywood.trees.settings import TreeSettings
 
 MANIFEST = "model.json"
 
+_PARTS = ("nodes", "preparation")
+
 
 @dataclass(frozen=True)
 class Target:
@@ -70,13 +73,14 @@ class Target:
 class TreeModel:
     """Predicts from raw rows, and can be saved and loaded.
 
-    `settings`, if known, and `alpha` record how the tree was grown and pruned.
+    `settings` and `label`, if known, and `alpha` record how the tree was grown and pruned.
     """
 
     preparation: Preparation
     tree: Trees
     settings: TreeSettings | None = None
     alpha: float = 0.0
+    label: str | None = None
 
     @classmethod
     def fit(
@@ -89,12 +93,15 @@ class TreeModel:
         """Fit a tree, and prune it at the complexity cost `alpha` if that is above 0."""
         preparation = target.prepare(df)
         tree = grow_pruned(target.points(df, preparation), alpha, settings)
-        return cls(preparation, tree.stored(), settings, alpha)
+        return cls(preparation, tree.stored(), settings, alpha, target.label)
+
+    def predict(self, df: DataFrame, **leaf_counts: Sql) -> DataFrame:
+        """Prepare rows and add their `leaf_path` and `prediction`. Nothing is learned from them.
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Prepare rows and add their `leaf_path` and `prediction`. Nothing is learned from them."""
+        `leaf_counts` are further columns, computed from the leaf's `class_counts`.
+        """
         values = [f"double({self.preparation.feature(name)})" for name in self.tree.features]
-        return routing.predict(self.preparation.apply(df), self.tree, values)
+        return routing.predict(self.preparation.apply(df), self.tree, values, **leaf_counts)
 
     def accuracy(self, df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
         """Count `n_rows`, `n_correct` and `accuracy` over the rows labelled with a known class."""
@@ -125,6 +132,8 @@ class TreeModel:
         )
         description = {name: value for name, value in vars(self.tree).items() if name != "nodes"}
         description |= {"settings": self.settings and asdict(self.settings), "alpha": self.alpha}
+        sizes = {part: stored_bytes(spark, child(edition, part)) for part in _PARTS}
+        description |= {"label": self.label, "sizes": sizes}
         write_manifest(spark, child(edition, MANIFEST), description)
         return edition.rpartition("/")[2]
 
@@ -135,7 +144,10 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, edition: str | None = None) -> "TreeModel":
-        """Read the named edition, or else what the last finished `save` wrote."""
+        """Read the named edition, or else what the last finished `save` wrote.
+
+        It is an error if any of its files has gone since, as after a copy that was cut short.
+        """
         if edition is None:
             path, description = latest_edition(spark, folder, MANIFEST) or (folder, None)
         else:
@@ -143,9 +155,13 @@ class TreeModel:
             description = read_manifest(spark, child(path, MANIFEST))
         if description is None:
             raise FileNotFoundError(f"No saved model in {path}")
+        for part, n_bytes in description.pop("sizes", {}).items():
+            if stored_bytes(spark, child(path, part)) < n_bytes:
+                raise FileNotFoundError(f"The model in {path} is incomplete: it lacks some {part}")
         limits, alpha = description.pop("settings", None), description.pop("alpha", 0.0)
+        label = description.pop("label", None)
         description |= {name: tuple(description[name]) for name in ("features", "classes")}
         reader = spark.read.schema(f"tree int, {NODE_FIELDS}")
         tree = Trees(reader.parquet(child(escape_glob(path), "nodes")), **description)
         preparation = Preparation.load(spark, child(path, "preparation"))
-        return cls(preparation, tree, limits and TreeSettings(**limits), alpha)
+        return cls(preparation, tree, limits and TreeSettings(**limits), alpha, label)

@@ -28,22 +28,34 @@ _PATH_BELOW_PAGE = f"""IF(__page IS NULL, __path, aggregate(
 ))"""
 
 
-def predict(df: DataFrame, tree: Trees, values: Sequence[Sql]) -> DataFrame:
-    """Add each row's `leaf_path` and `prediction` under one tree; null if it has no nodes.
+def predict(df: DataFrame, tree: Trees, values: Sequence[Sql], **leaf_counts: Sql) -> DataFrame:
+    """Add each row's `leaf_path`, `prediction` and `leaf_counts`; null if the tree has no nodes.
 
     A small tree becomes a nested conditional, which needs no join and also works on a stream.
     """
-    rules = tree.nodes.selectExpr("node_path", "feature", "threshold", f"{MAJORITY} AS majority")
+    rules = tree.nodes.selectExpr(
+        "node_path",
+        "feature",
+        "threshold",
+        f"{MAJORITY} AS majority",
+        *(f"bigint({sql}) AS {name}" for name, sql in leaf_counts.items()),
+    )
     few = rules.take(MAX_INLINE_NODES + 1)
     if len(few) <= MAX_INLINE_NODES:
         by_path = {node.node_path: node for node in few}
-        path = _conditional(by_path, "", values, lambda leaf: literal(leaf.node_path))
-        majority = _conditional(by_path, "", values, lambda leaf: literal(leaf.majority))
+
+        def of_leaf(column: str) -> Sql:
+            return _conditional(by_path, "", values, lambda leaf: literal(leaf[column]))
+
+        majority = f"int({of_leaf('majority')})"
         return df.selectExpr(
-            "*", f"string({path}) AS leaf_path", f"{tree.label(f'int({majority})')} AS prediction"
+            "*",
+            f"string({of_leaf('node_path')}) AS leaf_path",
+            f"{tree.label(majority)} AS prediction",
+            *(f"bigint({of_leaf(name)}) AS {name}" for name in leaf_counts),
         )
     leaves = rules.where(IS_LEAF).selectExpr(
-        "node_path AS leaf_path", f"{tree.label('majority')} AS prediction"
+        "node_path AS leaf_path", f"{tree.label('majority')} AS prediction", *leaf_counts
     )
     return lookup(with_leaf_path(df, tree, values), measure(leaves), ["leaf_path"])
 
