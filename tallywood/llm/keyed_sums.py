@@ -64,7 +64,7 @@ def key_counts(
 
     def partial_counts(batches: Batches) -> Batches:
         held = []
-        for chunk in text_chunks(batches):
+        for chunk in _chunks(batches):
             held.append(pa.record_batch([*counted(keys_of(chunk["text"]).flatten())], ["key", "n"]))
             if sum(map(len, held)) >= MAX_HELD_COUNTS:
                 held = merged(held)
@@ -91,7 +91,7 @@ def scores(docs: DataFrame, models: Sequence[Model]) -> DataFrame:
             value_finder(answers[f"keys_{n}"].flatten(), answers[f"values_{n}"].flatten())
             for n in range(len(tallies))
         ]
-        for chunk in text_chunks(block):
+        for chunk in _chunks(block):
             columns = {"doc_id": chunk["doc_id"]}
             for tally, values_of in zip(tallies, finders):
                 keys = tally.keys_of(chunk["text"])
@@ -112,7 +112,7 @@ def _answers(texts: DataFrame, n_shards: int, model: Model, scratch: Scratch) ->
     keys_of, key_type = model.tally.keys_of, _sql_type(model.tally.key_type)
 
     def asked(block: pa.Scalar, batches: Batches) -> pa.RecordBatch:
-        keys = distinct(keys_of(chunk["text"]).flatten() for chunk in text_chunks(batches))
+        keys = distinct(keys_of(chunk["text"]).flatten() for chunk in _chunks(batches))
         shards = (hashed(keys) % n_shards).astype(np.int32)
         order = np.argsort(shards, kind="stable")
         starts, _ = runs(shards[order])
@@ -171,5 +171,10 @@ def _meeting(
     return ordered.mapInArrow(call, schema)
 
 
+def _chunks(batches: Batches) -> Batches:
+    """Keys can be many times the size of their texts, so these chunks are small."""
+    return text_chunks(batches, max_bytes=BLOCK_BYTES // 8)
+
+
 def _sql_type(key_type: pa.DataType) -> str:
     return from_arrow_type(key_type).simpleString()

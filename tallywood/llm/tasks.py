@@ -18,12 +18,13 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], max_rows: int = CHUNK_ROWS
+    batches: Iterable[pa.RecordBatch], max_rows: int = CHUNK_ROWS, max_bytes: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `CHUNK_BYTES` in its column `text`, or one row."""
+    """Cut batches so that each holds at most `max_bytes` in its column `text`, or one row."""
+    max_bytes = max_bytes or CHUNK_BYTES
     for batch in batches:
-        weights = np.maximum(pc.binary_length(batch["text"]), CHUNK_BYTES // max_rows)
-        for rows in bounded_slices(weights, CHUNK_BYTES):
+        weights = np.maximum(pc.binary_length(batch["text"]), max_bytes // max_rows)
+        for rows in bounded_slices(weights, max_bytes):
             yield batch[rows]
             return_memory()
 

@@ -32,7 +32,7 @@ from tallywood.llm.compression_judge import (
 )
 from tallywood.llm.documents import revised, texts_of
 from tallywood.llm.shards import Batches
-from tallywood.llm.tasks import PerWorker, text_chunks, workspace
+from tallywood.llm.tasks import PerWorker, return_memory, text_chunks, workspace
 from tallywood.operators.joins import lookup, measure
 from tallywood.storage import Scratch
 
@@ -150,8 +150,9 @@ def _word_trainer(examples: DataFrame) -> Trainer:
     celled = examples.selectExpr("text", "2 * fold + toxic AS cell")
     by_cell = ", ".join(f"int(sum(IF(cell = {cell}, n, 0)))" for cell in range(2 * N_FOLDS))
     seen = celled.mapInArrow(counted, "word string, cell bigint, n bigint")
-    table = aggregate(seen, ["word"], f"array({by_cell}) AS counts").toArrow().sort_by("word")
-    words, by_word = (column.combine_chunks() for column in table.columns)
+    summed = aggregate(seen, ["word"], f"array({by_cell}) AS counts")
+    words, by_word = (each.combine_chunks() for each in summed.toArrow().sort_by("word").columns)
+    return_memory()
     counts = by_word.flatten().to_numpy().reshape(-1, N_FOLDS, 2)
     totals = np.zeros((N_FOLDS, 2), np.int64)
     for cell, n_examples in celled.groupBy("cell").count().collect():
