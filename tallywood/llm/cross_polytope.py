@@ -33,17 +33,22 @@ def hadamard(values: np.ndarray) -> None:
 class CrossPolytope:
     """`n_tables` hash tables of 2 ** `n_bits` buckets, for vectors of `width` components.
 
-    A key holds the table's number above the bits of the bucket.
+    A key holds the table's number above the bits of the bucket. Only the `chosen` tables are used.
     """
 
     width: int
     n_tables: int
     n_bits: int
     seed: int = 0
+    chosen: slice = slice(None)
+
+    @property
+    def _tables(self) -> np.ndarray:
+        return np.arange(self.n_tables)[self.chosen]
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """Each vector's key in every table."""
-        keys = np.tile(np.arange(self.n_tables), (len(units), 1))
+        keys = np.tile(self._tables, (len(units), 1))
         for rows in self.slices(len(units)):
             for rotated in self._rotations(units[rows]):
                 axis = np.abs(rotated).argmax(axis=2, keepdims=True)
@@ -54,7 +59,7 @@ class CrossPolytope:
 
     def probes(self, units: np.ndarray, n_probes: int) -> np.ndarray:
         """Each vector's `n_probes` likeliest keys in every table, all in ascending order."""
-        keys = np.tile(np.arange(self.n_tables)[:, None], (len(units), 1, 1))
+        keys = np.tile(self._tables[:, None], (len(units), 1, 1))
         costs = np.zeros(keys.shape, np.float32)
         for rotated in self._rotations(units):
             signed = np.concatenate([rotated, -rotated], axis=2)
@@ -72,18 +77,18 @@ class CrossPolytope:
 
     def slices(self, n_vectors: int, n_probes: int = 1) -> Iterator[slice]:
         """Portions of vectors that can be hashed or probed in bounded memory."""
-        step = max(1, _NUMBERS_AT_ONCE // (self.n_tables * max(self.width, 2 * n_probes)))
+        step = max(1, _NUMBERS_AT_ONCE // (len(self._tables) * max(self.width, 2 * n_probes)))
         return (slice(start, start + step) for start in range(0, n_vectors, step))
 
     def _rotations(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """For each hash, the coordinates that it looks at, by vector and table."""
         size = 1 << (self.width - 1).bit_length()
         for bits_left in range(self.n_bits, 0, -size.bit_length()):
-            rotated = np.zeros((size, self.n_tables, len(units)), np.float32)
+            rotated = np.zeros((size, len(self._tables), len(units)), np.float32)
             rotated[: self.width] = units.T[:, None]
             serials = np.arange(_PASSES * size * self.n_tables, dtype=np.uint64)
             bits = mix(mix(serials * GOLDEN + self.seed) + bits_left) >> 63
             for signs in (1 - 2 * bits.astype(np.float32)).reshape(_PASSES, size, -1, 1):
-                rotated *= signs
+                rotated *= signs[:, self.chosen]
                 hadamard(rotated)
             yield np.ascontiguousarray(rotated[: 1 << (bits_left - 1)].T)

@@ -4,7 +4,9 @@ Every distinct vector is indexed in every table. How many buckets a query probes
 true neighbours of a bounded sample of the queries are found by brute force, and the probes are
 raised until they reach the wanted share of those. Vectors and probes then meet in cells, which are
 ranges of buckets, and all candidates are reranked by their exact cosine. A cell with too many
-vectors or queries is split into tiles.
+vectors or queries is split into tiles. The vectors are hashed and stored once. The tables are then
+searched in turn, with a running list of each query's best, so one table's shuffle is on disk at a
+time.
 
 Vectors that aren't usable (see `vectors`) take no part, as queries or as candidates. Repeated rows
 count once, and an id with several vectors stands for the least of them. Ties go to the smaller
@@ -12,7 +14,7 @@ vec_id. Other columns are ignored, and an empty table gives an empty result.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywood.frames import aggregate, only_row, union_all
-from tallywood.functions.sql import listed
+from tallywood.functions.sql import array_of, listed
 from tallywood.llm.arrays import bounded_slices, list_offsets, lists, owners, ranges, runs
 from tallywood.llm.cross_polytope import CrossPolytope
 from tallywood.llm.shards import Batches
@@ -32,6 +34,9 @@ from tallywood.storage import Scratch, staged_table
 BUCKET_ROWS = 8
 TILE_ROWS = 32_768
 
+# Tables share a pass only while their vectors have no more components than this together.
+COMPONENTS_PER_PASS = 1 << 23
+
 _PRODUCTS_AT_ONCE = 1 << 21
 _VECTOR = "first(embedding) AS embedding"
 
@@ -80,7 +85,8 @@ def _points(vectors: DataFrame, n_ids: int) -> DataFrame:
     """Each distinct embedding with its smallest `ids`. Its other copies lose every tie to those."""
     number = f"row_number() OVER (PARTITION BY {listed(FINGERPRINT)} ORDER BY vec_id) AS number"
     first = vectors.selectExpr("*", number).where(f"number <= {n_ids}")
-    return aggregate(first, FINGERPRINT, _VECTOR, "array_sort(collect_list(vec_id)) AS ids")
+    ids = "array_sort(collect_list(vec_id)) AS ids"
+    return aggregate(first, FINGERPRINT, _VECTOR, ids).drop(*FINGERPRINT)
 
 
 def _nearest_points(points: DataFrame, queries: DataFrame, search: Search, scratch: Scratch):
@@ -91,9 +97,12 @@ def _nearest_points(points: DataFrame, queries: DataFrame, search: Search, scrat
     family = CrossPolytope(max(width, query_width), search.n_tables, n_bits)
     n_probes = _probes_for_recall(family, points, queries, search)
     n_wanted, answers = min(search.k + 1, n_points), []
+    index = scratch.table(_hashed(points, family))
+    scratch.release(points)
+    step = max(1, COMPONENTS_PER_PASS // max(1, n_points * width))
+    passes = [replace(family, chosen=slice(t, t + step)) for t in range(0, search.n_tables, step)]
     while True:
-        tiles = _tiles(family, points, queries, n_probes, scratch)
-        answers.append(scratch.table(_best(_reranked(tiles, family.width, n_wanted), n_wanted)))
+        answers.append(_searched(passes, index, queries, n_probes, n_wanted, scratch))
         served = answers[-1].groupBy("query").count().where(f"count = {n_wanted}")
         queries = queries.join(served, "query", "anti")
         if n_probes >= 1 << n_bits or queries.isEmpty():
@@ -102,6 +111,37 @@ def _nearest_points(points: DataFrame, queries: DataFrame, search: Search, scrat
         n_probes *= 8
 
 
+def _hashed(points: DataFrame, family: CrossPolytope) -> DataFrame:
+    """Add each point's `keys` in all tables."""
+
+    def hashed(batches: Batches) -> Batches:
+        for batch in batches:
+            keys = family.keys(unit_matrix(batch["embedding"], family.width)).ravel()
+            offsets = family.n_tables * np.arange(len(batch) + 1)
+            yield batch.append_column("keys", lists(keys, offsets))
+
+    return points.mapInArrow(hashed, f"{points.schema.toDDL()}, keys array<bigint>")
+
+
+def _searched(
+    passes: list[CrossPolytope],
+    index: DataFrame,
+    queries: DataFrame,
+    n_probes: int,
+    n_points: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Each query's best points in the tables of all passes."""
+    so_far: list[DataFrame] = []
+    for family in passes:
+        probes = scratch.table(_probes(queries, family, n_probes))
+        found = _reranked(_tiles(family, index, probes, scratch), family.width, n_points)
+        best = scratch.table(_best(union_all([found, *so_far]), n_points))
+        scratch.release(probes, *so_far)
+        so_far = [best]
+    return best
+
+
 def _best(scored: DataFrame, n_points: int) -> DataFrame:
     """Each query's best points. One that several tables found has the same score in all."""
     place = "dense_rank() OVER (PARTITION BY query ORDER BY score DESC, ids[0]) AS place"
@@ -165,27 +205,34 @@ def _exact_neighbours(points: DataFrame, units: np.ndarray, n_points: int) -> Da
     return points.mapInArrow(scanned, f"{points.schema.toDDL()}, query bigint, score double")
 
 
+def _cell_bits(family: CrossPolytope) -> int:
+    return min(family.n_bits, (TILE_ROWS // (4 * BUCKET_ROWS)).bit_length())
+
+
+def _probes(queries: DataFrame, family: CrossPolytope, n_probes: int) -> DataFrame:
+    """Each query once for every cell that it probes, with its `keys` there."""
+    cell_bits = _cell_bits(family)
+
+    def by_cell(batches: Batches) -> Batches:
+        for batch in batches:
+            for some in family.slices(len(batch), n_probes):
+                keys = family.probes(unit_matrix(batch["embedding"][some], family.width), n_probes)
+                row, keys = np.repeat(np.arange(len(keys)), keys.shape[1]), keys.ravel()
+                starts, _ = runs(keys >> cell_bits, row)
+                copies = batch[some].take(row[starts])
+                yield copies.append_column("keys", lists(keys, np.append(starts, len(keys))))
+
+    return queries.mapInArrow(by_cell, f"{queries.schema.toDDL()}, keys array<bigint>")
+
+
 def _tiles(
-    family: CrossPolytope, points: DataFrame, queries: DataFrame, n_probes: int, scratch: Scratch
+    family: CrossPolytope, index: DataFrame, probes: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """Each point with its key, and each query with its `keys`, in every tile that needs them."""
-    cell_bits = min(family.n_bits, (TILE_ROWS // (4 * BUCKET_ROWS)).bit_length())
-
-    def keyed(rows: DataFrame, keys_of) -> DataFrame:
-        def by_cell(batches: Batches) -> Batches:
-            for batch in batches:
-                for some in family.slices(len(batch), n_probes):
-                    keys = keys_of(unit_matrix(batch["embedding"][some], family.width))
-                    row, keys = np.repeat(np.arange(len(keys)), keys.shape[1]), keys.ravel()
-                    starts, _ = runs(keys >> cell_bits, row)
-                    copies = batch[some].take(row[starts])
-                    yield copies.append_column("keys", lists(keys, np.append(starts, len(keys))))
-
-        return rows.mapInArrow(by_cell, f"{rows.schema.toDDL()}, keys array<bigint>")
-
-    probes = keyed(queries, lambda units: family.probes(units, n_probes))
-    rows = union_all([keyed(points, family.keys), probes])
-    rows = rows.selectExpr("*", f"shiftright(keys[0], {cell_bits}) AS cell")
+    tables = range(family.n_tables)[family.chosen]
+    own_keys = f"explode({array_of(f'array(keys[{table}])' for table in tables)}) AS keys"
+    rows = union_all([index.selectExpr("embedding", "ids", own_keys), probes])
+    rows = rows.selectExpr("*", f"shiftright(keys[0], {_cell_bits(family)}) AS cell")
     sizes = aggregate(
         rows,
         ["cell"],

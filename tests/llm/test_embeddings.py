@@ -140,11 +140,14 @@ def test_probes_start_at_the_own_bucket_and_grow_to_all(width):
     for few, more in zip(family.probes(units, 4), family.probes(units, 30)):
         assert set(few) < set(more)
     assert (family.probes(units, 512) == np.arange(3 * 512)).all()
+    last_two = CrossPolytope(width, n_tables=3, n_bits=9, chosen=slice(1, 3))
+    assert (last_two.probes(units, 4) == family.probes(units, 4)[:, 4:]).all()
 
 
 @pytest.mark.parametrize("tile_rows", [32_768, 64])
 def test_neighbours_reach_the_recall_with_exact_scores(frame, monkeypatch, tile_rows):
     monkeypatch.setattr(neighbours, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(neighbours, "COMPONENTS_PER_PASS", 5000 * tile_rows)
     rows = clustered_rows(2000, 24)
     vectors = table(frame, rows)
     asked = vectors.where("vec_id % 10 IN (0, 1, 3)")
