@@ -1,7 +1,7 @@
 """Counting and looking up a task's keys, which are 64-bit integers or non-empty byte strings.
 
 There is an integer key for every byte of a corpus. Sorting them, or reading them from a plain
-table, is several times faster than the general hash tables that the strings go through.
+table, is several times faster than a general hash table.
 """
 
 from collections.abc import Callable, Iterable
@@ -38,19 +38,26 @@ def distinct(parts: Iterable[pa.Array]) -> pa.Array:
 
 def hashed(keys: pa.Array) -> np.ndarray:
     """An unsigned hash of each key."""
+    return mix(_numbers(keys)) if pa.types.is_integer(keys.type) else _numbers(keys)
+
+
+def _numbers(keys: pa.Array) -> np.ndarray:
     if pa.types.is_integer(keys.type):
-        return mix(keys.to_numpy().view(np.uint64))
+        return keys.to_numpy().view(np.uint64)
     data, offsets = flat_bytes(keys)
     return hash_spans(data, offsets[:-1], np.diff(offsets))
 
 
 def value_finder(keys: pa.Array, values: pa.Array) -> Callable[[pa.Array], np.ndarray]:
-    """A function from any of the distinct `keys` to their finite `values`."""
-    values = values.to_numpy()
-    if pa.types.is_integer(keys.type):
-        table = _PerfectTable(keys.to_numpy().view(np.uint64), values)
-        return lambda wanted: table[wanted.to_numpy().view(np.uint64)]
-    return lambda wanted: values[pc.index_in(wanted, keys).to_numpy()]
+    """A function from any of the distinct `keys` to their finite `values`.
+
+    No other key is ever asked for, so strings can go by their hashes if those are all different.
+    """
+    values, numbers = values.to_numpy(), _numbers(keys)
+    if not np.diff(np.sort(numbers)).all():
+        return lambda wanted: values[pc.index_in(wanted, keys).to_numpy()]
+    table = _PerfectTable(numbers, values)
+    return lambda wanted: table[_numbers(wanted)]
 
 
 class _PerfectTable:

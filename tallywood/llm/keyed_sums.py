@@ -21,7 +21,7 @@ from tallywood.frames import aggregate, only_row, union_all
 from tallywood.llm.arrays import list_offsets, lists, runs
 from tallywood.llm.documents import texts_of
 from tallywood.llm.key_arrays import counted, distinct, hashed, value_finder
-from tallywood.llm.shards import Batches, shard_count
+from tallywood.llm.shards import Batches
 from tallywood.llm.tasks import text_chunks, workspace
 from tallywood.storage import Scratch, staged_table
 
@@ -83,7 +83,8 @@ def scores(docs: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Store doc_id and the columns of each model's `Tally`, for every row of `docs`."""
     texts, tallies = texts_of(docs), [model.tally for model in models]
     (n_bytes,) = only_row(texts, "coalesce(sum(64 + octet_length(text)), 0)")
-    n_blocks = shard_count(docs.sparkSession, n_bytes, BLOCK_BYTES)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = 1 + max(n_bytes // BLOCK_BYTES, min(cores - 1, 8 * n_bytes // BLOCK_BYTES))
     texts = texts.selectExpr(f"int(pmod(xxhash64(doc_id, text), {n_blocks})) AS block", "*")
 
     def summed(answers: pa.RecordBatch, block: Batches) -> Batches:

@@ -56,13 +56,8 @@ class ContextTrie:
             raise ValueError(f"The order must be from 0 to {MAX_ORDER}, not {order}")
         with workspace(docs.sparkSession) as scratch:
             longest = key_counts(docs, partial(grams, order=order), pa.int64())
-            levels = [scratch.table(longest.selectExpr(f"{order} AS level", "key AS gram", "n"))]
-            for _ in range(order):
-                novel = levels[-1].selectExpr("level - 1 AS level", "shiftright(gram, 8) AS gram")
-                levels.append(aggregate(novel, novel.columns, "count(*) AS n"))
-            weight = f"sum(n + 1) OVER (PARTITION BY level, {_CONTEXT}) AS weight"
-            counts = scratch.table(union_all(levels).selectExpr("*", weight))
-            symbols = staged_table(counts.selectExpr("level", "gram", "log10(weight / n) AS cost"))
+            counts = staged_table(_all_levels(scratch.table(longest), order))
+            symbols = counts.selectExpr("level", "gram", "log10(weight / n) AS cost")
             return cls(symbols, staged_table(_escapes(counts)), order)
 
     @property
@@ -80,15 +75,40 @@ class ContextTrie:
             matched.where("cost IS NULL")
             .selectExpr(*keys.columns, levels)
             .selectExpr("*", f"shiftright(key, 8 * ({self.order} - level)) AS gram")
-            .selectExpr("*", f"{_CONTEXT} AS context")
+            .selectExpr(*keys.columns, "level", f"explode(array(gram, ~({_CONTEXT}))) AS step")
         )
-        steps = scratch.table(salted_join(paths, self.symbols.hint("merge"), ["level", "gram"]))
-        steps = salted_join(steps, self.contexts.hint("merge"), ["level", "context"])
-        escapes = "coalesce(sum(IF(cost IS NULL, escape, NULL)), 0)"
-        deepest = "max_by(cost, level) FILTER (WHERE cost IS NOT NULL)"
-        value = f"{escapes} + coalesce({deepest}, {literal(math.log10(N_SYMBOLS))}) AS value"
+        # Grams and contexts are looked up in one join, the latter as negative numbers.
+        steps = union_all(
+            [
+                self.symbols.selectExpr("level", "gram AS step", "cost"),
+                self.contexts.selectExpr("level", "~context AS step", "escape"),
+            ]
+        )
+        walked = aggregate(
+            salted_join(paths, steps.hint("merge"), ["level", "step"]),
+            keys.columns,
+            *(
+                f"max(IF(level = {level}, {name}, NULL)) AS {name}_{level}"
+                for level in range(self.order + 1)
+                for name in ("cost", "escape")
+            ),
+        )
+        value = literal(math.log10(N_SYMBOLS))
+        for level in range(self.order + 1):
+            value = f"coalesce(cost_{level}, coalesce(escape_{level}, 0) + {value})"
         seen = matched.where("cost IS NOT NULL").withColumnRenamed("cost", "value")
-        return seen.unionByName(aggregate(steps, keys.columns, value))
+        return seen.unionByName(walked.selectExpr(*keys.columns, f"{value} AS value"))
+
+
+def _all_levels(longest: DataFrame, order: int) -> DataFrame:
+    """The count `n` of each gram on each level, and the `weight` of all in its `context`."""
+    levels = longest.selectExpr("*", f"explode(sequence(0, {order})) AS level")
+    cut = levels.selectExpr("level", f"shiftright(key, 8 * ({order} - level)) AS gram")
+    novel = cut.where("level > 0").distinct().selectExpr("level - 1", "shiftright(gram, 8)", "1L")
+    updates = longest.selectExpr(f"{order} AS level", "key AS gram", "n").union(novel)
+    by_node = updates.selectExpr("*", f"{_CONTEXT} AS context").repartition("level", "context")
+    counts = aggregate(by_node, ["level", "context", "gram"], "sum(n) AS n")
+    return counts.selectExpr("*", "sum(n + 1) OVER (PARTITION BY level, context) AS weight")
 
 
 def _escapes(counts: DataFrame) -> DataFrame:
@@ -96,7 +116,7 @@ def _escapes(counts: DataFrame) -> DataFrame:
     parents = counts.selectExpr(
         "level + 1 AS level", "gram AS shorter", "n AS parent_n", "weight AS parent_weight"
     )
-    children = counts.selectExpr("*", f"{_CONTEXT} AS context", "shiftright(gram, 8) AS shorter")
+    children = counts.selectExpr("*", "shiftright(gram, 8) AS shorter")
     whole = f"coalesce(max(parent_weight), {N_SYMBOLS})"
     share_left = f"({whole} - sum(coalesce(parent_n, 1))) / {whole}"
     return aggregate(

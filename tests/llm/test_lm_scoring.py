@@ -3,9 +3,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from tallywood.llm import keyed_sums, queries
+from tallywood.llm import key_arrays, keyed_sums, queries
 from tallywood.llm.lm_scoring import LanguageModel
 from tallywood.storage import Scratch
 from tests.llm.samples import documents, odd_rows, prose
@@ -85,6 +86,12 @@ def test_many_blocks_and_salted_joins_change_nothing(spark, salted_joins, monkey
     assert_as_defined(spark, model, training_rows(), odd_rows() + training_rows()[-30:])
 
 
+def test_words_whose_hashes_collide_keep_their_own_values(monkeypatch):
+    monkeypatch.setattr(key_arrays, "hash_spans", lambda data, starts, lengths: lengths.view("u8"))
+    values_of = key_arrays.value_finder(pa.array([b"a", b"b", b"cc"]), pa.array([1.0, 2.0, 3.0]))
+    assert values_of(pa.array([b"cc", b"b", b"a", b"b"])).tolist() == [3, 2, 1, 2]
+
+
 def test_the_probabilities_in_any_context_add_up_to_one(spark, frame, model):
     contexts = [b"kalo ", b"xxxka", b"?????", END * 5]
     grams = [(c.hex(), int.from_bytes([*c, b], "little")) for c in contexts for b in range(256)]
