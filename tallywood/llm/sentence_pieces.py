@@ -4,7 +4,8 @@ The `sentencepiece` library only reads the model file. Tasks encode with `prefix
 with a table of surfaces, and both give exactly what the library gives. Nothing is shuffled.
 
 Each row gets its own result, whether its id is null or repeated. A null text is empty, and so is
-a null list of ids. Other columns are ignored, and an empty table gives an empty result.
+a null list of ids. A very long text is encoded whole, in time and memory that are linear in its
+length. Other columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator

@@ -5,7 +5,8 @@ the text. `apply_edits` finds the leaves that each edit touches, encodes only th
 the sums above them. Its result can be stored and edited again. Neither step shuffles.
 
 Each row gets its own result, whether its id is null or repeated. A null text is empty and has no
-tokens. Other columns are ignored, and an empty table gives an empty result.
+tokens. A very long text is counted whole, and an edit to it still encodes only a few leaves. Other
+columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator, Sequence

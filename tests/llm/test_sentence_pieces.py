@@ -52,6 +52,11 @@ def test_the_table_equals_greedy_merging_even_with_tied_and_unordered_scores(sco
     assert [names[token] for token in ids] == merged_greedily(word, scores)
 
 
+def test_very_long_texts_with_and_without_spaces_encode_as_in_the_library(codec, library):
+    texts = ["the same few words again " * 100_000, "unbroken" * 20_000]
+    assert codec.encode(pa.array(texts), False).to_pylist() == library.encode(texts)
+
+
 def test_random_strings_of_pieces_and_characters_encode_as_in_the_library(codec, model, library):
     rng = random.Random(2)
     parts = [*model.pieces, *[" ", "  ", "\n"] * 2000, *map(chr, range(0xD000))]

@@ -48,7 +48,7 @@ def test_counts_stay_exact_through_many_batches_of_edits(request, spark, frame,
 
 
 def test_only_the_surroundings_of_an_edit_are_encoded(spark, frame, byte_vocabulary, byte_ids):
-    text = prose(random.Random(7), 20_000)
+    text = prose(random.Random(7), 200_000)
     indexed = index_tokens(documents(spark, [(1, text), (2, text)]), byte_vocabulary)
     log = frame(LOG, [(1, 50_000, 50_010, "[MASK]")])
     edited, untouched = sorted(apply_edits(with_edits(indexed, log), byte_vocabulary).collect())
