@@ -64,7 +64,7 @@ def _runs_in_texts(data: np.ndarray, offsets: np.ndarray, begin: int, window: in
 
 
 def _joined(found: AnchorRuns, window: int) -> AnchorRuns:
-    """Where a short period repeats, each period starts a run with the same anchor; fill those up."""
+    """A short period starts a run with the same anchor each time it repeats; fill those up."""
     starts, _ = runs(found.row, found.anchor)
     if len(starts) == len(found.row):
         return found
