@@ -40,7 +40,7 @@ def run(spark: SparkSession, model_dir: str, source: str, output_dir: str) -> Da
 
 
 def _csv_schema(model: TreeModel) -> StructType:
-    """The columns of unlabelled passengers, and any other feature with the type it was fitted on."""
+    """The columns of unlabelled passengers, and any other feature with its type in training."""
     schema, encoded = StructType(list(UNLABELLED_SCHEMA)), model.preparation.categories
     for name in model.tree.features:
         if name not in schema.names:

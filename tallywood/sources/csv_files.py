@@ -22,6 +22,7 @@ from tallywood.sources.csv_inference import (
 from tallywood.sources.csv_parts import parts_of, read_parts
 from tallywood.sources.csv_records import ParsedRecords, split_records, type_records, value_columns
 from tallywood.sources.tables import is_table, set_aside
+from tallywood.storage import staged_table
 
 FILE_SCHEMA = "file_id bigint, file_name string, csv_text string"
 
@@ -108,6 +109,9 @@ class ParsedFiles(ParsedRecords):
             names = column_names(files) if schema is None else schema.names
         split = _split_records(files, names, mapping, needed)
         if schema is None:
+            # The fields are read twice, to infer and to convert. None can be unfit for its type.
+            raw_text = "IF(layout_fault IS NULL, NULL, raw_text) AS raw_text"
+            split = staged_table(split.selectExpr("* EXCEPT (raw_text, record)", raw_text))
             schema = schema_of(count_kinds(split, names), reserved=["file_id", "record_no"])
         judged = type_records(split, schema).selectExpr(
             "file_id",

@@ -70,7 +70,7 @@ def parts_of(files: DataFrame) -> DataFrame:
 
 
 def read_parts(spark: SparkSession, path: str) -> DataFrame:
-    """The parts of a file, folder or glob pattern. `file_id` counts from 1 in order of the paths."""
+    """The parts of a file, folder or glob pattern. `file_id` counts from 1 in path order."""
     files = spark.read.format("binaryFile").load(path)
     compression, size = compression_of("_metadata.file_name"), "_metadata.file_size"
     # Spark applies conditions on `_metadata` to the listing, and never opens the other files.
@@ -115,7 +115,7 @@ def _unreadable(files: DataFrame) -> DataFrame:
 
 
 def _line_pieces(lines: DataFrame) -> DataFrame:
-    """Scan each `line` of the text reader, which yields those of one range together and in order."""
+    """Scan the text reader's lines, which come range by range and in order."""
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
         for batch in batches:
@@ -134,7 +134,7 @@ def _line_pieces(lines: DataFrame) -> DataFrame:
 
 
 def _content_pieces(files: DataFrame) -> DataFrame:
-    """Unpack and scan each file's `content`. If that proves short, it is one piece that is whole."""
+    """Unpack and scan each file's `content`. If that proves short, it is one whole piece."""
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):

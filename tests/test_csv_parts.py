@@ -45,7 +45,7 @@ def sound_text(seed: int, n_records: int) -> str:
     rng = random.Random(seed)
     records = [",".join(rng.choices(FIELDS, k=rng.randint(1, 5))) for _ in range(n_records)]
     records[n_records // 2] = '"' + "looks,like,records\n" * 40 + '"'
-    lines = ["﻿", " " * 70, "", 'a,b,c,"a long' + "\n" * 70 + 'name"', *records]
+    lines = ["\ufeff", " " * 70, "", 'a,b,c,"a long' + "\n" * 70 + 'name"', *records]
     return "".join(line + rng.choice(["\n", "\r\n"]) for line in lines) + "no,ending"
 
 
@@ -151,7 +151,7 @@ def test_an_archive_that_is_cut_anywhere_is_damaged(ending):
 def test_a_mixed_delivery_loads_whole_files_or_nothing(spark, tmp_path, small_pieces, monkeypatch):
     monkeypatch.setattr(csv_parts, "MAX_ARCHIVE_BYTES", 5000)
     inbox, output = tmp_path / "inbox", tmp_path / "output"
-    texts = {"long": sound_text(4, 60), "short": "﻿a,b,c\r\n1,2,3"}
+    texts = {"long": sound_text(4, 60), "short": "\ufeffa,b,c\r\n1,2,3"}
     intact = {
         f"{name}.csv{ending.upper() if name == 'long' else ending}": (text, pack(text.encode()))
         for name, text in texts.items()
