@@ -18,7 +18,6 @@ empty result.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -80,10 +79,13 @@ def without_near_duplicates(
     """Return the rows of `docs` that are kept. Of rows with the same id and text, one stays.
 
     An earlier step may have cut out what near copies share, and left scraps that are like nothing.
-    Given the `uncut` documents, ids that are in one class there are in one class here too.
+    The `uncut` documents are then compared too, and the first of a class that `docs` has stays.
     """
-    known = [] if uncut is None else [_links_among(docs, _later_members(uncut, rule))]
-    members = _later_members(docs, rule, *known)
+    if uncut is None:
+        members = _later_members(docs, rule)
+    else:
+        both = docs.select("doc_id", "text").union(uncut.select("doc_id", "text"))
+        members = _later_among(docs, _later_members(both, rule))
     later = comparable_texts(docs).drop("text").join(members, "doc_id", "semi")
 
     def first_members(rows: DataFrame) -> DataFrame:
@@ -96,15 +98,15 @@ def without_near_duplicates(
     return revised(docs, first_members)
 
 
-def _links_among(docs: DataFrame, later_members: DataFrame) -> DataFrame:
-    """Link the members of each class that `docs` still has to the first of them."""
+def _later_among(docs: DataFrame, later_members: DataFrame) -> DataFrame:
+    """The members that come after another of their class which `docs` has."""
     members = later_members.union(later_members.select("class_id", "class_id").distinct())
     present = staged_table(members.join(docs.select("doc_id").hint("merge"), "doc_id", "semi"))
     firsts = aggregate(present, ["class_id"], "min(doc_id) AS first_id")
-    return salted_join(present, firsts.hint("merge"), ["class_id"]).select("doc_id", "first_id")
+    return present.join(firsts.selectExpr("first_id AS doc_id").hint("merge"), "doc_id", "anti")
 
 
-def _later_members(docs: DataFrame, rule: NearDuplicates, *known_links: DataFrame) -> DataFrame:
+def _later_members(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The stored doc_id and class_id of each document that isn't the first of its class."""
     texts = comparable_texts(docs)
     with workspace(docs.sparkSession) as scratch:
@@ -119,8 +121,7 @@ def _later_members(docs: DataFrame, rule: NearDuplicates, *known_links: DataFram
         (n_blocks,) = only_row(classed, f"coalesce(sum(weight), 0) DIV {BLOCK_BYTES}")
         cells = _cells(classed.drop("text"), n_blocks, scratch)
         tiles = beside_texts(classed.drop("class_id"), _tiles(cells, scratch))
-        found = map(scratch.table, [_tile_links(tiles, rule), *known_links])
-        links = reduce(DataFrame.union, [*found, swept, copies])
+        links = scratch.table(_tile_links(tiles, rule)).union(swept).union(copies)
         return staged_table(components(links, scratch).toDF("doc_id", "class_id"))
 
 
