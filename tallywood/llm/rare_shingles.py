@@ -23,7 +23,8 @@ from tallywood.llm.tasks import text_chunks
 from tallywood.operators.joins import salted_join
 from tallywood.storage import Scratch
 
-MAX_CLASSES_PER_BUCKET = 64
+# Shuffling a document's shingles costs about as much as verifying it against this many others.
+MAX_CLASSES_PER_BUCKET = 512
 
 _ROUNDING = 1e-6
 
