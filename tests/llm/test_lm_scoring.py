@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallywood.llm import key_arrays, keyed_sums, queries
+from tallywood.llm.adaptive_matching import adaptive_scores
 from tallywood.llm.lm_scoring import LanguageModel
 from tallywood.storage import Scratch
 from tests.llm.samples import documents, odd_rows, prose
@@ -27,10 +28,13 @@ class PlainModel:
         self.words = Counter(token for text in texts for token in [*words_of(text), END])
         for text in texts:
             for contexts, byte in self.events(text):
-                for context in contexts:
-                    self.nodes[context][byte] += 1
-                    if self.nodes[context][byte] > 1:
-                        break
+                self.learn(contexts, byte)
+
+    def learn(self, contexts, byte):
+        for context in contexts:
+            self.nodes[context][byte] += 1
+            if self.nodes[context][byte] > 1:
+                break
 
     def events(self, text):
         stream = END * self.order + b"".join(word + b" " for word in words_of(text)) + END
@@ -125,3 +129,42 @@ def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, sampl
     plain = PlainModel([text for doc_id, text in sample_rows if not held_out[doc_id]], 5)
     expected = [(doc_id, held_out[doc_id], *plain.scores(text)) for doc_id, text in sample_rows]
     assert_rows(queries.language_model_scores(spark, sample_dir), expected)
+
+
+def plain_adaptive_scores(text, order, restart_bytes):
+    plain, logs = PlainModel([], order), []
+    for at, ((*contexts,), byte) in enumerate(plain.events(text)):
+        if at % restart_bytes == 0:
+            plain.nodes.clear()
+        logs.append(math.log10(plain.probability(contexts, byte)))
+        plain.learn(contexts, byte)
+    return len(logs), sum(logs), -sum(logs) * math.log2(10) / len(logs)
+
+
+def noise(rng, n_chars):
+    """Made-up junk, in which short contexts are followed by many different bytes."""
+    return "".join(chr(rng.randrange(33, 0x800)) for _ in range(n_chars))
+
+
+@pytest.mark.parametrize(("order", "restart_bytes"), [(0, 1 << 20), (2, 1), (5, 1 << 20), (6, 97)])
+def test_adaptive_scores_equal_coding_byte_by_byte(spark, order, restart_bytes):
+    rows = [*odd_rows(), *training_rows()[-30:], (900, noise(random.Random(26), 4000))]
+    expected = [(n, *plain_adaptive_scores(text, order, restart_bytes)) for n, text in rows]
+    docs = documents(spark, rows).selectExpr("doc_id", "text", "'x' AS score", "-1 AS n_bytes")
+    assert_rows(adaptive_scores(docs, order, restart_bytes), expected)
+
+
+def test_adaptive_scores_tell_loops_from_prose_and_noise_and_a_very_long_text_is_whole(spark):
+    rng = random.Random(27)
+    rows = [(1, "kalo mi " * 400_000), (2, prose(rng, 400)), (3, noise(rng, 1000))]
+    loop, ordinary, junk = sorted(adaptive_scores(documents(spark, rows)).collect())
+    assert loop.n_bytes == 3_200_001
+    assert 100 * loop.bits_per_byte < ordinary.bits_per_byte < junk.bits_per_byte / 1.5
+
+
+def test_adaptive_scores_of_an_empty_table_and_with_senseless_settings(spark):
+    assert adaptive_scores(documents(spark, [])).collect() == []
+    with pytest.raises(ValueError, match="order"):
+        adaptive_scores(documents(spark, []), order=7)
+    with pytest.raises(ValueError, match="restart_bytes"):
+        adaptive_scores(documents(spark, []), restart_bytes=0)
