@@ -3,6 +3,10 @@
 Each bucket of a folder is written in key order, and cut into files of a bounded size. So in any
 folder a key can be in only one file: that of its bucket whose least and greatest key enclose it.
 A small table per folder lists those ranges.
+
+A batch of corrections has few keys from all over the table, so its ranges enclose nearly any key.
+Its files therefore have Bloom filters too. Folds and snapshots have none: their ranges are narrow,
+and reading their filters would make a lookup's cost grow with the table.
 """
 
 from collections.abc import Sequence
@@ -16,6 +20,7 @@ from tallywood.frames import aggregate
 from tallywood.functions.sql import literal, quoted
 from tallywood.storage import child, escape_glob
 from tallywood.streaming.buckets import Buckets
+from tallywood.streaming.key_filters import key_filters, may_hold
 from tallywood.streaming.versions import Versions
 
 
@@ -35,25 +40,29 @@ class KeyRanges:
     def files_with(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
         """The files of `folders` that may hold any of `keys`, as paths from the root."""
         key, key_type = quoted(self.key.name), self.key.dataType.simpleString()
-        schema = f"file string, least {key_type}, greatest {key_type}, bucket int"
+        ends = f"least {key_type}, greatest {key_type}"
+        schema = f"file string, {ends}, bucket int, words array<bigint>"
         ranges = self.spark.read.schema(schema).parquet(*map(self._noted, folders))
         placed = keys.selectExpr(f"{key} AS key", f"{self.buckets.number_of(key)} AS place")
-        encloses = F.expr("place = bucket AND key BETWEEN least AND greatest")
-        found = ranges.join(placed.hint("merge"), encloses, "left_semi").select("file")
+        encloses = "place = bucket AND key BETWEEN least AND greatest"
+        admits = F.expr(f"{encloses} AND {may_hold('words', 'key')}")
+        found = ranges.join(placed.hint("merge"), admits, "left_semi").select("file")
         return sorted(file for (file,) in found.collect())
 
     def _noted(self, folder: str) -> str:
         kind, _, version = folder.rpartition("/v")
         notes = Versions(self.spark, child(self.root, "ranges", kind))
         if not notes.has(int(version)):
-            notes.write(self._measured(folder), int(version))
+            notes.write(self._measured(folder, with_filters=kind == "batches"), int(version))
         return escape_glob(child(self.root, "ranges", folder))
 
-    def _measured(self, folder: str) -> DataFrame:
+    def _measured(self, folder: str, with_filters: bool) -> DataFrame:
         reader = self.spark.read.schema(StructType([self.key]))
         keys = reader.parquet(escape_glob(child(self.root, folder))).selectExpr(
             f"{quoted(self.key.name)} AS key",
             f"concat({literal(folder)}, '/', _metadata.file_name) AS file",
         )
         ranges = aggregate(keys, ["file"], "min(key) AS least", "max(key) AS greatest")
+        if with_filters:
+            ranges = ranges.join(key_filters(keys).hint("merge"), "file", "left")
         return ranges.selectExpr("*", f"{self.buckets.number_of('least')} AS bucket")

@@ -178,6 +178,18 @@ def test_a_small_batch_reads_few_of_the_stored_files(spark, frame, tmp_path, mon
     assert unknown.inputFiles() == unknown.collect() == []
 
 
+def test_batches_of_scattered_keys_are_skipped_although_their_ranges_overlap(spark, tmp_path):
+    schema = StructType.fromDDL("id long, time int")
+    table = LatestRecords(spark, str(tmp_path), schema, "id", ["time"])
+    for version in 1, 2, 3:
+        scattered = spark.range(version, 20_000, 10)
+        table.merge(scattered.selectExpr("id", f"{version} AS time"), version)
+    found = table.find(spark.range(10_002, 12_000, 10))
+    assert_rows(found, [(n, 2) for n in range(10_002, 12_000, 10)])
+    assert all("/batches/v2/" in file for file in found.inputFiles())
+    assert table.find(spark.range(10_005, 12_000, 10)).inputFiles() == []
+
+
 def test_ranges_of_text_keys_follow_the_table_through_compactions(
     spark, frame, tmp_path, monkeypatch
 ):
