@@ -85,9 +85,13 @@ class Scratch:
     def __exit__(self, *failure) -> None:
         self._remove(self._folder)
 
+    def new_path(self) -> str:
+        """Return an unused path in the folder, for working files of any format."""
+        return child(self._folder, uuid.uuid4().hex)
+
     def table(self, df: DataFrame) -> DataFrame:
         """Compute `df` once into a Parquet table that survives the loss of any executor."""
-        path = child(self._folder, uuid.uuid4().hex)
+        path = self.new_path()
         self._tables[path] = _written(df, path)
         return self._tables[path]
 
