@@ -1,9 +1,13 @@
 """Finishing a small node's subtree inside one task, so deep trees need no job for each level.
 
-All nodes of a level are searched together. Arrays have one row per feature or class and one column
+Many nodes of a level are searched together. Arrays have one row per feature or class and one column
 per point, node or cut.
+
+A task holds little more than one copy of its points and their orders: cuts are scored a block at a
+time, the orders are divided in place, and nodes leave in blocks as soon as they are known.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +17,12 @@ from tallywood.trees.best_first import chosen_splits, cut_back, exact_gains
 from tallywood.trees.impurity import TIE_SLACK
 from tallywood.trees.settings import TreeSettings
 
+BLOCK_POINTS = 32_768
+BLOCK_NODES = 8192
+
 
 class _Level(NamedTuple):
-    """The nodes of one depth. `orders` lists their points node by node, by each feature's value.
+    """Some nodes of one depth. `orders` lists their points node by node, by each feature's value.
 
     `sizes` counts the listed points, and is 0 for a node that is known to be a leaf.
     """
@@ -39,28 +46,99 @@ class _Cuts(NamedTuple):
         return _Cuts(*(column.take(chosen, axis=-1) for column in self))
 
 
+class _Ranked(NamedTuple):
+    """A feature as each point's rank among its `distinct` values: one byte if those are few."""
+
+    distinct: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> "_Ranked":
+        distinct, ranks = np.unique(values, return_inverse=True)
+        return cls(distinct, _narrowed(ranks))
+
+    @classmethod
+    def joined(cls, pieces: Sequence["_Ranked"]) -> "_Ranked":
+        distinct = np.unique(np.concatenate([piece.distinct for piece in pieces]))
+        ranks = [_narrowed(distinct.searchsorted(own)).take(ranks) for own, ranks in pieces]
+        return cls(distinct, np.concatenate(ranks))
+
+    def take(self, points: np.ndarray) -> np.ndarray:
+        return self.distinct.take(self.ranks.take(points))
+
+    def argsort(self, kind: str) -> np.ndarray:
+        return self.ranks.argsort(kind=kind)
+
+
+Feature = np.ndarray | _Ranked
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def read_points(
+    batches: Iterable[pa.RecordBatch], value_columns: Sequence[str], count_columns: Sequence[str]
+) -> tuple[list[Feature], np.ndarray]:
+    """Gather the features and class counts of a node's points, without holding on to a batch."""
+    values, counts = [], []
+    for batch in batches:
+        values.append([_Ranked.of(batch[name].to_numpy()) for name in value_columns])
+        counts.append(_narrowed(np.stack([batch[name].to_numpy() for name in count_columns])))
+    return [_Ranked.joined(pieces) for pieces in zip(*values)], np.hstack(counts)
+
+
 def grow_branch(
-    values: np.ndarray, counts: np.ndarray, root: str, settings: TreeSettings
+    values: Sequence[Feature], counts: np.ndarray, root: str, settings: TreeSettings
 ) -> pa.Table:
     """Grow the subtree at path `root` from the features and class counts of its points."""
-    impurity = settings.impurity
-    totals = counts.sum(axis=1, keepdims=True)
-    sizes = values.shape[1] * _may_split(totals, len(root), settings)
-    orders = np.argsort(values[:, : sizes[0]], axis=1, kind="stable")
-    level = _Level(np.array([root], dtype=object), totals, sizes, orders)
+    nodes = pa.concat_tables(_grow_levels(values, counts, root, settings))
+    if settings.max_leaves:
+        return cut_back(nodes, root, settings.max_leaves, settings.impurity)
+    return nodes
+
+
+def stream_branch(
+    values: Sequence[Feature], counts: np.ndarray, root: str, settings: TreeSettings
+) -> Iterator[pa.Table]:
+    """`grow_branch` block by block, unless a leaf limit keeps it small and may yet undo splits."""
+    if settings.max_leaves:
+        yield grow_branch(values, counts, root, settings)
+    else:
+        yield from _grow_levels(values, counts, root, settings)
+
+
+def _grow_levels(
+    values: Sequence[Feature], counts: np.ndarray, root: str, settings: TreeSettings
+) -> Iterator[pa.Table]:
+    impurity, n_points = settings.impurity, counts.shape[1]
+    totals = counts.sum(axis=1, keepdims=True, dtype=np.int64)
+    sizes = n_points * _may_split(totals, len(root), settings)
+    orders = np.empty((len(values), n_points), dtype=np.int32)
+    for order, column in zip(orders, values):
+        order[:] = column.argsort(kind="stable")
+    waiting = [_Level(np.array([root], dtype=object), totals, sizes, orders[:, : sizes[0]])]
     gains: dict[str, int] = {}
-    tables = []
-    while len(level.paths):
+    while waiting:
+        level = waiting.pop()
         cuts = _best_cuts(values, counts, level, settings)
         if settings.max_leaves:
             paths, totals = level.paths[cuts.node], level.totals.T[cuts.node]
             gains |= exact_gains(impurity, paths, totals.tolist(), cuts.left.T.tolist())
             chosen = chosen_splits(gains, root, settings.max_leaves)
             cuts = cuts.take(np.flatnonzero([path in chosen for path in paths]))
-        tables.append(_node_table(level, cuts, _thresholds(values, level.orders, cuts)))
-        level = _children(level, cuts, values.shape[1], settings)
-    nodes = pa.concat_tables(tables)
-    return cut_back(nodes, root, settings.max_leaves, impurity) if settings.max_leaves else nodes
+        yield _node_table(level, cuts, _thresholds(values, level.orders, cuts))
+        waiting += _node_blocks(_children(level, cuts, n_points, settings))
+
+
+def _node_blocks(level: _Level) -> list[_Level]:
+    """Halve a wide level until its parts are narrow. They share its orders, and are grown apart."""
+    if len(level.paths) <= BLOCK_NODES:
+        return [level] if len(level.paths) else []
+    middle = len(level.paths) // 2
+    edges = middle, middle, middle, level.sizes[:middle].sum()
+    halves = zip(*(np.split(array, [edge], axis=-1) for array, edge in zip(level, edges)))
+    return [block for half in halves for block in _node_blocks(_Level(*half))]
 
 
 def _may_split(totals: np.ndarray, depth: int, settings: TreeSettings) -> np.ndarray:
@@ -69,7 +147,7 @@ def _may_split(totals: np.ndarray, depth: int, settings: TreeSettings) -> np.nda
 
 
 def _best_cuts(
-    values: np.ndarray, counts: np.ndarray, level: _Level, settings: TreeSettings
+    values: Sequence[Feature], counts: np.ndarray, level: _Level, settings: TreeSettings
 ) -> _Cuts:
     """Find the best cut of every node that has one."""
     impurity, totals = settings.impurity, level.totals
@@ -80,17 +158,15 @@ def _best_cuts(
     ceiling = np.full(len(n_rows), np.finfo(float).max)
     shortlists = []
     for feature, order in enumerate(level.orders):
-        ordered = values[feature].take(order)
-        position = np.flatnonzero(is_within_node & (ordered[:-1] < ordered[1:]))
-        node = owner.take(position)
-        left = counts.take(order, axis=1).cumsum(axis=1).take(position, axis=1)
-        left -= in_earlier_nodes.take(node, axis=1)
-        right = totals.take(node, axis=1) - left
-        cost = impurity.weighted(left) + impurity.weighted(right)
-        cost[np.minimum(left.sum(axis=0), right.sum(axis=0)) < settings.min_leaf_rows] = np.inf
-        np.minimum.at(ceiling, node, cost + TIE_SLACK * n_rows.take(node))
-        cuts = _Cuts(node, np.full(len(node), feature), position, cost, left)
-        shortlists.append(cuts.take(np.flatnonzero(cost <= ceiling.take(node))))
+        for position, left in _cut_blocks(values[feature], counts, order, is_within_node):
+            node = owner.take(position)
+            left -= in_earlier_nodes.take(node, axis=1)
+            right = totals.take(node, axis=1) - left
+            cost = impurity.weighted(left) + impurity.weighted(right)
+            cost[np.minimum(left.sum(axis=0), right.sum(axis=0)) < settings.min_leaf_rows] = np.inf
+            np.minimum.at(ceiling, node, cost + TIE_SLACK * n_rows.take(node))
+            cuts = _Cuts(node, np.full(len(node), feature), position, cost, left)
+            shortlists.append(cuts.take(np.flatnonzero(cost <= ceiling.take(node))))
 
     cuts = _Cuts(*(np.concatenate(parts, axis=-1) for parts in zip(*shortlists)))
     near = np.flatnonzero(cuts.cost <= ceiling[cuts.node])
@@ -102,8 +178,25 @@ def _best_cuts(
     return cuts.take(winners)
 
 
+def _cut_blocks(
+    column: Feature, counts: np.ndarray, order: np.ndarray, is_within_node: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of a feature's cuts and the class counts up to each, in at least one block."""
+    passed = 0
+    for start in range(0, max(len(order), 1), BLOCK_POINTS):
+        end = start + BLOCK_POINTS
+        ordered = column.take(order[start : end + 1])
+        position = np.flatnonzero(is_within_node[start:end] & (ordered[:-1] < ordered[1:]))
+        running = counts.take(order[start:end], axis=1).cumsum(axis=1, dtype=np.int64)
+        yield start + position, passed + running.take(position, axis=1)
+        passed = passed + running[:, -1:]
+
+
 def _children(level: _Level, cuts: _Cuts, n_points: int, settings: TreeSettings) -> _Level:
-    """Divide the points without sorting them again, and drop those of children that are leaves."""
+    """Divide the points without sorting them again, and drop those of children that are leaves.
+
+    The children's orders overwrite those of `level`.
+    """
     paths = np.concatenate([level.paths[cuts.node] + step for step in "LR"])
     totals = np.hstack([cuts.left, level.totals.take(cuts.node, axis=1) - cuts.left])
     ends = np.cumsum(level.sizes)[cuts.node]
@@ -111,20 +204,31 @@ def _children(level: _Level, cuts: _Cuts, n_points: int, settings: TreeSettings)
     sizes = np.concatenate([cuts.position + 1, ends]) - starts
     sizes *= _may_split(totals, len(level.paths[0]) + 1, settings)
 
-    starts += np.tile(cuts.feature, 2) * level.orders.shape[1]
-    places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    left, right = np.split(level.orders.take(places), [sizes[: len(cuts.node)].sum()])
+    kept = _stretches(level.orders, np.tile(cuts.feature, 2), starts, sizes)
+    left, right = np.split(kept, [sizes[: len(cuts.node)].sum()])
     side = np.zeros(n_points, dtype=np.int8)
     side[left], side[right] = 1, 2
-    orders = np.empty((len(level.orders), len(places)), dtype=np.intp)
+    orders = level.orders[:, : len(kept)]
     for old, new in zip(level.orders, orders):
         sides = side.take(old)
         new[: len(left)], new[len(left) :] = old.compress(sides == 1), old.compress(sides == 2)
     return _Level(paths, totals, sizes, orders)
 
 
-def _thresholds(values: np.ndarray, orders: np.ndarray, cuts: _Cuts) -> np.ndarray:
-    low, high = (values[cuts.feature, orders[cuts.feature, cuts.position + i]] for i in (0, 1))
+def _stretches(
+    orders: np.ndarray, features: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Put stretches of points end to end, each from the order of its own feature."""
+    places = (starts - (np.cumsum(sizes) - sizes)).astype(np.int32).repeat(sizes)
+    places += np.arange(len(places), dtype=np.int32)
+    return orders[_narrowed(features).repeat(sizes), places]
+
+
+def _thresholds(values: Sequence[Feature], orders: np.ndarray, cuts: _Cuts) -> np.ndarray:
+    low, high = np.empty((2, len(cuts.node)))
+    for feature in np.unique(cuts.feature):
+        column, own = values[feature], cuts.feature == feature
+        low[own], high[own] = (column.take(orders[feature, cuts.position[own] + i]) for i in (0, 1))
     with np.errstate(invalid="ignore"):
         midpoint = low / 2 + high / 2
     return np.where(midpoint < high, midpoint, low)

@@ -8,9 +8,9 @@ points nor nodes are collected; the loop below reads only a few counts per level
 
 import itertools
 import math
+from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
@@ -20,7 +20,7 @@ from tallywood.operators.joins import Measured, lookup, measure
 from tallywood.session import concurrently
 from tallywood.storage import Scratch, checkpoint
 from tallywood.trees.best_first import limit_leaves
-from tallywood.trees.branches import grow_branch
+from tallywood.trees.branches import read_points, stream_branch
 from tallywood.trees.nodes import IS_LEAF, NODE_FIELDS, NODE_KEY, SPLIT_COLUMNS, Trees
 from tallywood.trees.points import Points
 from tallywood.trees.settings import TreeSettings
@@ -222,12 +222,14 @@ def _grow_branches(
 ) -> DataFrame:
     value_columns, count_columns = points.value_columns, points.count_columns
 
-    def finish(node: pa.Table) -> pa.Table:
-        values = np.stack([node[name].to_numpy() for name in value_columns])
-        counts = np.stack([node[name].to_numpy() for name in count_columns])
-        grown = grow_branch(values, counts, node["node_path"][0].as_py(), settings)
-        tree, branch = (pa.repeat(node[key][0], len(grown)) for key in NODE_KEY)
-        return grown.add_column(0, "tree", tree).append_column("branch", branch)
+    def finish(
+        node: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        values, counts = read_points(batches, value_columns, count_columns)
+        for grown in stream_branch(values, counts, node[-1].as_py(), settings):
+            tree, branch = (pa.repeat(key, len(grown)) for key in node)
+            named = grown.add_column(0, "tree", tree).append_column("branch", branch)
+            yield from named.to_batches()
 
     schema = f"tree {routed.schema['tree'].dataType.simpleString()}, {NODE_FIELDS}"
     return routed.repartition(n_tasks, *NODE_KEY).groupBy(*NODE_KEY).applyInArrow(finish, schema)

@@ -1,17 +1,19 @@
 """Growing, pruning and applying trees, on the paths that large data takes and on the short ones."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallywood.functions import binning
 from tallywood.operators import joins, ranking
-from tallywood.trees import growth, pruning, routing, selection, splits
+from tallywood.trees import branches, growth, pruning, routing, selection, splits
 from tallywood.trees.branches import grow_branch
 from tallywood.trees.growth import grow
 from tallywood.trees.model import Target, TreeModel
@@ -89,6 +91,49 @@ def test_a_branch_equals_the_definition_however_many_splits_tie(examples, limits
     }
 
 
+@pytest.mark.parametrize(("block_points", "block_nodes"), [(1, 1), (7, 3), (64, 1000)])
+@pytest.mark.parametrize("limits", [(None, 1, None, "gini"), (6, 2, 12, "entropy")])
+def test_a_branch_is_the_same_in_blocks_of_any_size(monkeypatch, block_points, block_nodes, limits):
+    monkeypatch.setattr(branches, "BLOCK_POINTS", block_points)
+    monkeypatch.setattr(branches, "BLOCK_NODES", block_nodes)
+    examples = noisy_examples(200, 3) + XOR * 5
+    values = np.array([values for values, _ in examples]).T
+    counts = np.array([[label == k for _, label in examples] for k in range(3)], dtype=np.int8)
+    nodes = pa.concat_tables(branches.stream_branch(values, counts, "", TreeSettings(*limits)))
+    assert sorted(zip(*nodes.drop_columns("left_counts").to_pydict().values())) == sorted(
+        (path, node.feature, node.threshold, [node.counts[k] for k in range(3)])
+        for path, node in cart.grow(examples, *limits).items()
+    )
+
+
+@pytest.mark.parametrize("n_values", [3, 300, 70_000])
+def test_points_are_read_exactly_when_only_a_late_batch_needs_wide_numbers(n_values):
+    x = np.array([*np.arange(n_values)[::-1] / 3, 0, 1e300, np.inf, -np.inf, 5e-324])
+    c0 = np.array([*[255] * (len(x) - 1), 2**60 + 1])
+    table = pa.table({"x": x, "c0": c0, "c1": np.arange(len(x))})
+    (values,), counts = branches.read_points(table.to_batches(100), ["x"], ["c0", "c1"])
+    assert values.take(np.arange(len(x))).tolist() == x.tolist()
+    assert values.argsort(kind="stable").tolist() == x.argsort(kind="stable").tolist()
+    assert counts.tolist() == [c0.tolist(), list(range(len(x)))]
+
+
+def test_growing_a_large_branch_takes_less_memory_than_its_points_do():
+    rng = np.random.default_rng(0)
+    values = rng.random((7, 500_000))
+    is_second = values[0] + values[1] > 2 * rng.random(500_000)
+    counts = np.array([~is_second, is_second], dtype=np.int64)
+    # Arrow imports modules on first use, which is no part of what a branch needs.
+    grow_branch(values[:, :10], counts[:, :10], "", TreeSettings())
+    tracemalloc.start()
+    try:
+        nodes = grow_branch(values, counts, "", TreeSettings(max_depth=3))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(nodes) == 15
+    assert peak < values.nbytes + counts.nbytes
+
+
 @both_ways
 @pytest.mark.parametrize("examples", [STEPS, XOR], ids=["steps", "xor"])
 def test_splits_without_gain_or_new_prediction_are_kept(points_of, examples, task_points):
