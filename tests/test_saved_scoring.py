@@ -7,7 +7,9 @@ import pytest
 from tallywood.__main__ import main
 from tallywood.jobs import saved_scoring
 from tallywood.plans import loading, runs
+from tallywood.trees import branches, growth
 from tallywood.trees.model import Target, TreeModel
+from tallywood.trees.settings import TreeSettings
 from tests import plain_cart as cart
 from tests.support import assert_rows, duck_records, records
 from tests.test_tree_plans import SEVEN
@@ -36,6 +38,32 @@ def test_the_full_tree_scores_as_its_definition_does(spark, data_dir):
     assert_rows(runs.saved_model_score_job(spark, data_dir), expected)
 
 
+def test_a_saved_model_is_whole_although_no_branch_was_ever_held_whole(
+    spark, frame, tmp_path, monkeypatch
+):
+    def in_small_blocks(*branch):
+        for nodes in branches.stream_branch(*branch):
+            assert len(nodes) <= 4
+            yield nodes
+
+    monkeypatch.setattr(branches, "BLOCK_POINTS", 16)
+    monkeypatch.setattr(branches, "BLOCK_NODES", 4)
+    monkeypatch.setattr(growth, "stream_branch", in_small_blocks)
+    examples = [((float(i % 17), i * 37 % 401 / 3), i * i % 7 % 2) for i in range(400)]
+    known = frame("age double, fare double, survived int", [(*x, label) for x, label in examples])
+    model, source = str(tmp_path / "model"), str(tmp_path / "new.parquet")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    try:
+        target = Target("survived", ("age", "fare"))
+        TreeModel.fit(known, target, TreeSettings(task_points=400)).save(model)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    known.drop("survived").write.parquet(source)
+    tree = cart.grow(examples)
+    found = saved_scoring.run(spark, model, source, str(tmp_path / "scored"))
+    assert_rows(found, [leaf_of(tree, values) for values, _ in examples])
+
+
 def test_a_training_jobs_model_scores_csv_files(spark, sample_dir, tmp_path):
     runs.train_tree_job(spark, sample_dir, str(tmp_path / "trained"))
     source = loading.unlabelled_input(sample_dir)
