@@ -3,8 +3,9 @@
 Many nodes of a level are searched together. Arrays have one row per feature or class and one column
 per point, node or cut.
 
-A task holds little more than one copy of its points and their orders: cuts are scored a block at a
-time, the orders are divided in place, and nodes leave in blocks as soon as they are known.
+A task holds little more than one copy of its points and their orders by the features that vary.
+Points are sorted, scored and divided a block at a time, and nodes leave in blocks as soon as they
+are known.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -67,7 +68,18 @@ class _Ranked(NamedTuple):
         return self.distinct.take(self.ranks.take(points))
 
     def argsort(self, kind: str) -> np.ndarray:
-        return self.ranks.argsort(kind=kind)
+        """A counting sort, which needs no second array as long as its result."""
+        free = np.zeros(len(self.distinct) + 1, dtype=np.int32)
+        np.add.at(free[1:], self.ranks, np.int32(1))
+        np.cumsum(free, out=free)
+        order = np.empty(len(self.ranks), dtype=np.int32)
+        for start in range(0, len(order), BLOCK_POINTS):
+            block = self.ranks[start : start + BLOCK_POINTS]
+            points = block.argsort(kind=kind)
+            ranks, sizes = np.unique(block.take(points), return_counts=True)
+            order[_places(free[ranks], sizes)] = start + points
+            free[ranks] += sizes
+        return order
 
 
 Feature = np.ndarray | _Ranked
@@ -114,6 +126,8 @@ def _grow_levels(
     impurity, n_points = settings.impurity, counts.shape[1]
     totals = counts.sum(axis=1, keepdims=True, dtype=np.int64)
     sizes = n_points * _may_split(totals, len(root), settings)
+    features = np.array([i for i, column in enumerate(values) if _varies(column)] or [0])
+    values = [values[feature] for feature in features]
     orders = np.empty((len(values), n_points), dtype=np.int32)
     for order, column in zip(orders, values):
         order[:] = column.argsort(kind="stable")
@@ -127,10 +141,16 @@ def _grow_levels(
             gains |= exact_gains(impurity, paths, totals.tolist(), cuts.left.T.tolist())
             chosen = chosen_splits(gains, root, settings.max_leaves)
             cuts = cuts.take(np.flatnonzero([path in chosen for path in paths]))
-        yield _node_table(level, cuts, _thresholds(values, level.orders, cuts))
+        thresholds = _thresholds(values, level.orders, cuts)
+        yield _node_table(level, cuts._replace(feature=features.take(cuts.feature)), thresholds)
         waiting += _node_blocks(_children(level, cuts, n_points, settings))
 
 
+def _varies(column: Feature) -> bool:
+    values = column.distinct if isinstance(column, _Ranked) else column
+    return bool((values != values[:1]).any())
+
+
 def _node_blocks(level: _Level) -> list[_Level]:
     """Halve a wide level until its parts are narrow. They share its orders, and are grown apart."""
     if len(level.paths) <= BLOCK_NODES:
@@ -153,13 +173,13 @@ def _best_cuts(
     impurity, totals = settings.impurity, level.totals
     n_rows = totals.sum(axis=0)
     in_earlier_nodes = np.cumsum(totals * (level.sizes > 0), axis=1) - totals
-    owner = np.repeat(np.arange(len(n_rows)), level.sizes)
+    owner = _narrowed(np.arange(len(n_rows))).repeat(level.sizes)
     is_within_node = owner[:-1] == owner[1:]
     ceiling = np.full(len(n_rows), np.finfo(float).max)
     shortlists = []
     for feature, order in enumerate(level.orders):
         for position, left in _cut_blocks(values[feature], counts, order, is_within_node):
-            node = owner.take(position)
+            node = owner.take(position).astype(np.intp)
             left -= in_earlier_nodes.take(node, axis=1)
             right = totals.take(node, axis=1) - left
             cost = impurity.weighted(left) + impurity.weighted(right)
@@ -208,20 +228,34 @@ def _children(level: _Level, cuts: _Cuts, n_points: int, settings: TreeSettings)
     left, right = np.split(kept, [sizes[: len(cuts.node)].sum()])
     side = np.zeros(n_points, dtype=np.int8)
     side[left], side[right] = 1, 2
-    orders = level.orders[:, : len(kept)]
-    for old, new in zip(level.orders, orders):
-        sides = side.take(old)
-        new[: len(left)], new[len(left) :] = old.compress(sides == 1), old.compress(sides == 2)
-    return _Level(paths, totals, sizes, orders)
+    for order in level.orders:
+        _divide(order, side, spare=right)
+    return _Level(paths, totals, sizes, level.orders[:, : len(kept)])
+
+
+def _divide(order: np.ndarray, side: np.ndarray, spare: np.ndarray) -> None:
+    """Move the points of side 1 to the front. Those of side 2 wait in `spare`, and then follow."""
+    n_left = n_right = 0
+    for start in range(0, len(order), BLOCK_POINTS):
+        block = order[start : start + BLOCK_POINTS]
+        sides = side.take(block)
+        left, right = block.compress(sides == 1), block.compress(sides == 2)
+        order[n_left : n_left + len(left)], spare[n_right : n_right + len(right)] = left, right
+        n_left, n_right = n_left + len(left), n_right + len(right)
+    order[n_left : n_left + n_right] = spare
 
 
 def _stretches(
     orders: np.ndarray, features: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:
     """Put stretches of points end to end, each from the order of its own feature."""
+    return orders[_narrowed(features).repeat(sizes), _places(starts, sizes)]
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     places = (starts - (np.cumsum(sizes) - sizes)).astype(np.int32).repeat(sizes)
     places += np.arange(len(places), dtype=np.int32)
-    return orders[_narrowed(features).repeat(sizes), places]
+    return places
 
 
 def _thresholds(values: Sequence[Feature], orders: np.ndarray, cuts: _Cuts) -> np.ndarray:

@@ -16,6 +16,7 @@ from tallywood.operators import joins, ranking
 from tallywood.trees import branches, growth, pruning, routing, selection, splits
 from tallywood.trees.branches import grow_branch
 from tallywood.trees.growth import grow
+from tallywood.trees.impurity import Gini
 from tallywood.trees.model import Target, TreeModel
 from tallywood.trees.points import Points
 from tallywood.trees.pruning import Prunable, grow_pruned
@@ -57,6 +58,13 @@ def points_of(table_of):
     return lambda examples: Points.gather(table_of(examples), NAMES, "y")
 
 
+@pytest.fixture
+def set_batch_rows(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    yield lambda n_rows: spark.conf.set(setting, n_rows)
+    spark.conf.unset(setting)
+
+
 def assert_tree(trees, expected):
     report = trees.report().drop("tree", "class_name")
     assert_rows(report, cart.node_rows(expected, NAMES, trees.classes, trees.criterion))
@@ -134,6 +142,47 @@ def test_growing_a_large_branch_takes_less_memory_than_its_points_do():
     assert peak < values.nbytes + counts.nbytes
 
 
+def test_a_branch_needs_little_besides_the_orders_of_the_features_that_vary():
+    rng, n_points = np.random.default_rng(0), 1_000_000
+    columns = {f"x{i}": rng.integers(n, size=n_points) / 2 for i, n in enumerate([1, 9, 1, 10**5])}
+    is_second = (columns["x1"] / 4 + columns["x3"] / 50_000 > 2 * rng.random(n_points)).astype(int)
+    table = pa.table(columns | {"c0": 1 - is_second, "c1": is_second})
+    values, counts = branches.read_points(table.to_batches(10_000), list(columns), ["c0", "c1"])
+    # Arrow imports modules on first use, which is no part of what a branch needs.
+    grow_branch(rng.random((1, 10)), counts[:, :10], "", TreeSettings())
+    tracemalloc.start()
+    try:
+        nodes = grow_branch(values, counts, "", TreeSettings(max_depth=3))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(nodes) == 15 and set(nodes["feature"].to_pylist()) == {1, 3, None}
+    assert peak < (2 * 4 + 16) * n_points
+
+
+def test_no_task_holds_a_whole_histogram(points_of, set_batch_rows):
+    class NarrowGini(Gini):
+        def weighted(self, counts):
+            assert counts.shape[1] <= 200
+            return super().weighted(counts)
+
+    class NarrowSettings(TreeSettings):
+        impurity = NarrowGini()
+
+    examples = noisy_examples(1000)
+    points = points_of(examples)
+    set_batch_rows(50)
+    trees = grow(points, NarrowSettings(max_depth=2, task_points=1)).stored()
+    assert_tree(trees, cart.grow(examples, max_depth=2))
+
+
+def test_ties_between_batches_go_to_the_earlier_feature_and_threshold(points_of, set_batch_rows):
+    examples = [((float(x), float(-x), 1e7 + x), int(3 <= x < 9)) for x in range(12)]
+    points = points_of(examples)
+    set_batch_rows(1)
+    assert_tree(grow(points, TreeSettings(task_points=1)).stored(), cart.grow(examples))
+
+
 @both_ways
 @pytest.mark.parametrize("examples", [STEPS, XOR], ids=["steps", "xor"])
 def test_splits_without_gain_or_new_prediction_are_kept(points_of, examples, task_points):
